@@ -21,8 +21,8 @@ from serialis.operators import lookups, names
 from serialis.operators.entities import journal_entities
 from serialis.operators.journals import FIELDS, FIELDS_SCHEMA
 from serialis.operators.keyed import union_all
-from serialis.operators.overlap import subjects_by_overlap
-from serialis.operators.subjects import subjects_by_id_string
+from serialis.operators.overlap import BY_OVERLAP
+from serialis.operators.subjects import BY_ID_STRING
 from serialis.sources.tables import RECORD_SCHEMA, empty_table, literal_column
 
 # Beyond this many sources, one scan per source costs more than handling them singly is worth.
@@ -39,7 +39,9 @@ def split_sources(table: DataFrame, *, highest_first: bool = False) -> list[Data
     """
     numbers = table.select("source_no").distinct().take(MOST_SEPARATE_SOURCES + 1)
     if len(numbers) > MOST_SEPARATE_SOURCES:
-        return [table.withColumn("source_no", F.bitwise_not("source_no")) if highest_first else table]
+        return [
+            table.withColumn("source_no", F.bitwise_not("source_no")) if highest_first else table
+        ]
     return [
         table.where(F.col("source_no") == number)
         for (number,) in sorted(numbers, reverse=highest_first)
@@ -57,9 +59,9 @@ def _in_rank_order(sources: Sequence[DataFrame], *columns: str) -> DataFrame:
 class Catalog:
     """An immutable, ordered set of sources; where they disagree, the one added first wins.
 
-    A journal source is a listing (``clean_rows``, or the ``listing()`` of a store); a category source
-    is a table of records. Every question returns a lazy DataFrame. With ``by_overlap``, journals
-    and records match through any shared ISSN instead of through whole id strings.
+    A journal source is a listing (``clean_rows``, or the ``listing()`` of a store); a category
+    source is a table of records. Every question returns a lazy DataFrame. With ``by_overlap``,
+    journals and records match through any shared ISSN instead of through whole id strings.
     """
 
     spark: SparkSession
@@ -85,23 +87,27 @@ class Catalog:
 
     @property
     def listing(self) -> DataFrame:
-        """The rows of all journal sources, with ``source_no`` as their rank in the catalogue."""
+        """The rows of all journal sources, with ``source_no`` as their rank here."""
         if not self.journal_sources:
             return empty_table(self.spark, f"source_no int, row_id bigint, {FIELDS_SCHEMA}")
         return _in_rank_order(self.journal_sources, "row_id", *FIELDS)
 
     @property
     def records(self) -> DataFrame:
-        """The records of all category sources, with ``source_no`` as their rank in the catalogue."""
+        """The records of all category sources, with ``source_no`` as their rank here."""
         if not self.category_sources:
             return empty_table(self.spark, f"source_no int, record_id bigint, {RECORD_SCHEMA}")
-        return _in_rank_order(self.category_sources, "record_id", "identifiers", "categories", "areas")
+        return _in_rank_order(
+            self.category_sources, "record_id", "identifiers", "categories", "areas"
+        )
 
-    def journals(self, *, any_row: Column | None = None, subjects: Column | None = None) -> DataFrame:
+    def journals(
+        self, *, any_row: Column | None = None, subjects: Sequence[Column] = ()
+    ) -> DataFrame:
         """Every journal once, or those that meet conditions as in ``journal_entities``."""
-        matcher = subjects_by_overlap if self.by_overlap else subjects_by_id_string
+        matching = BY_OVERLAP if self.by_overlap else BY_ID_STRING
         return journal_entities(
-            self.listing, self.records, any_row=any_row, subjects=subjects, matcher=matcher
+            self.listing, self.records, any_row=any_row, subjects=subjects, matching=matching
         )
 
     def journals_with_title(self, phrase: str) -> DataFrame:
@@ -133,19 +139,19 @@ class Catalog:
         """
         ranks = chosen(quartiles)
         every_rank = set(ranks) == set(QUARTILES)
-        return self.journals(subjects=in_categories(categories, None if every_rank else ranks))
+        return self.journals(subjects=[in_categories(categories, None if every_rank else ranks)])
 
     def journals_in_areas_with_license(
         self, areas: Choices = None, licenses: Choices = None
     ) -> DataFrame:
         """Journals in one of the areas for which some source gives one of the licences."""
-        return self.journals(any_row=offers_license(licenses), subjects=in_areas(areas))
+        return self.journals(any_row=offers_license(licenses), subjects=[in_areas(areas)])
 
     def diamond_journals(
         self, *, areas: Choices = None, categories: Choices = None, quartiles: Choices = None
     ) -> DataFrame:
         """Fee-free journals in one of the areas and, independently, in a category and quartile."""
-        wanted = in_areas(areas) & in_categories(categories, quartiles)
+        wanted = [in_categories(categories, quartiles), in_areas(areas)]
         return self.journals(subjects=wanted).where(~F.col("apc"))
 
     def categories(self) -> DataFrame:
@@ -168,13 +174,12 @@ class Catalog:
         """The areas that share a record with one of the categories."""
         return names.areas_assigned_to_categories(self.records, categories)
 
-    def entities_by_id(self, requests: DataFrame) -> DataFrame:
-        """Resolve every distinct ``lookup_id`` of a table to a journal, a category or an area."""
-        return lookups.entities_by_id(
-            requests, self.listing, self.records, by_overlap=self.by_overlap
-        )
+    def entities(self, ids: DataFrame | Choices) -> DataFrame:
+        """Resolve ids, or a table's ``lookup_id`` column, to journals, categories and areas."""
+        if not isinstance(ids, DataFrame):
+            ids = literal_column(self.spark, "lookup_id", chosen(ids))
+        return lookups.entities_by_id(ids, self.listing, self.records, by_overlap=self.by_overlap)
 
-    def entity_by_id(self, lookup_id: str) -> Row | None:
-        """Resolve one id, or return ``None``. For many ids use ``entities_by_id``."""
-        answers = self.entities_by_id(literal_column(self.spark, "lookup_id", [lookup_id]))
-        return answers.where(F.col("kind") != "none").first()
+    def entity(self, lookup_id: str) -> Row | None:
+        """Resolve one id, or return ``None``. For many ids, call ``entities`` once instead."""
+        return self.entities(lookup_id).where(F.col("kind") != "none").first()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from serialis.functions.conditions import Choices, matches_pattern
 from serialis.functions.identifiers import TIDY_ID_STRING
 from serialis.operators.keyed import last_per_key
-from serialis.operators.subjects import best_match, subject_index
+from serialis.operators.records import usable
+from serialis.operators.subjects import best_match, category_index
 
 ASSIGNMENT_FIELDS = ("internal_id", "journal_ids", "category", "quartile", "area")
 
@@ -36,7 +37,7 @@ def rows_with_values(assignments: DataFrame, wanted: Mapping[str, str]) -> DataF
 
 
 def subjects_by_journal_id(assignments: DataFrame, requests: DataFrame) -> DataFrame:
-    """The stored subjects of each requested id string, or else of its first piece that is stored."""
+    """The stored subjects of each requested id string, or else of its first stored piece."""
     named = assignments.unpivot(
         ["row_no", "journal_ids", "quartile"], ["category", "area"], "kind", "name"
     )
@@ -45,15 +46,23 @@ def subjects_by_journal_id(assignments: DataFrame, requests: DataFrame) -> DataF
         F.max_by("quartile", "row_no").alias("quartile"),
     )
     is_category = F.col("kind") == "category"
-    entry = F.when(is_category & F.isnotnull("name"), F.struct(F.col("name").alias("id"), "quartile"))
+    entry = F.when(
+        is_category & F.isnotnull("name"), F.struct(F.col("name").alias("id"), "quartile")
+    )
     index = per_name.groupBy("ids_key").agg(
-        F.min("first")["journal_ids"].alias("journal_ids"),
+        F.min("first")["journal_ids"].alias("spelling"),
+        F.lit(1).alias("source_no"),
         F.sort_array(F.collect_list(entry)).alias("categories"),
         F.sort_array(F.collect_list(F.when(~is_category, F.col("name")))).alias("areas"),
     )
-    asked = requests.select("lookup_id").where(F.col("lookup_id").rlike(TIDY_ID_STRING)).distinct()
-    answers = best_match(asked, index.withColumn("source_no", F.lit(1)), "lookup_id")
-    return answers.select("lookup_id", "journal_ids", "categories", "areas")
+    asked = requests.select(F.col("lookup_id").alias("journal_ids"))
+    answers = best_match(asked.where(F.col("journal_ids").rlike(TIDY_ID_STRING)).distinct(), index)
+    return answers.select(
+        F.col("journal_ids").alias("lookup_id"),
+        F.col("spelling").alias("journal_ids"),
+        "categories",
+        "areas",
+    )
 
 
 def edition_changes(assignments: DataFrame, records: DataFrame) -> DataFrame:
@@ -65,8 +74,8 @@ def edition_changes(assignments: DataFrame, records: DataFrame) -> DataFrame:
         "row_no",
         F.col("quartile").alias("old_quartile"),
     )
-    new = subject_index(records).select(
-        "ids_key", "source_no", F.inline("categories").alias("category", "new_quartile")
+    new = category_index(usable(records)).select(
+        "ids_key", "source_no", F.inline_outer("categories").alias("category", "new_quartile")
     )
     change = (
         F.when(F.isnull("row_no"), "added")

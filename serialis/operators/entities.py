@@ -1,6 +1,6 @@
 """Journal entities: each journal once, with its languages, categories and areas."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from serialis.functions.text import join_list, list_items, or_empty
 from serialis.operators.journals import distinct_ids, first_versions, identified
 from serialis.operators.keyed import skew_join
-from serialis.operators.subjects import subjects_by_id_string
-
-Matcher = Callable[[DataFrame, DataFrame], DataFrame]
+from serialis.operators.subjects import BY_ID_STRING, Matching
 
 
 def journal_entities(
@@ -18,24 +16,28 @@ def journal_entities(
     records: DataFrame,
     *,
     any_row: Column | None = None,
-    subjects: Column | None = None,
-    matcher: Matcher = subjects_by_id_string,
+    subjects: Sequence[Column] = (),
+    matching: Matching = BY_ID_STRING,
 ) -> DataFrame:
     """Build the entities of all journals, or of those that meet the conditions.
 
     ``any_row`` must hold for some row of the journal, not necessarily for the first, whose values
-    are returned. ``subjects`` must hold for its ``categories`` and ``areas``, which are returned
-    whole. Both are settled on id strings alone, before the wide rows are aggregated.
+    are returned. Each of ``subjects`` asks for some element of its ``categories`` or ``areas``,
+    which are returned whole; put the most selective first. The conditions narrow down the id
+    strings before any rows or records are aggregated.
     """
     ids = distinct_ids(listing if any_row is None else listing.where(any_row))
-    matched = matcher(ids, records).select("journal_ids", "categories", "areas")
-    if subjects is not None:
-        ids = matched = matched.where(subjects)
-    if any_row is None and subjects is None:
-        rows = identified(listing)
-    else:
-        rows = skew_join(listing, ids, ["journal_ids"], "left_semi")
+    if subjects:
+        ids = matching.ids_reaching(ids, records.where(subjects[0]))
+    narrowed = any_row is not None or bool(subjects)
+    rows = skew_join(
+        listing, ids, ["journal_ids"], "left_semi"
+    ) if narrowed else identified(listing)
+
+    matched = matching.subjects(ids, records, prune=narrowed).drop("source_no")
     entities = first_versions(rows).join(matched, "journal_ids", "left")
+    for condition in subjects:
+        entities = entities.where(condition)
     return entities.withColumns({name: or_empty(name) for name in ("categories", "areas")})
 
 

@@ -32,7 +32,7 @@ def issn_clusters(listing: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def categories_via_links(listing: DataFrame, records: DataFrame) -> DataFrame:
-    """The categories that each listed ISSN reaches through shared rows, and in how many ``hops``."""
+    """The categories that each listed ISSN reaches through shared rows, with the ``hops``."""
     holders = usable(records).select(
         F.explode(linkable_issns("identifiers")).alias("node"),
         F.explode(name_keys("categories.id")).alias("label"),

@@ -53,7 +53,9 @@ def _combine_by_gathering(facts: DataFrame) -> DataFrame:
         return F.filter("facts", lambda fact: fact["predicate"] == predicate)["object_value"]
 
     journals = rows.where(F.array_contains("facts.predicate", TYPE_PREDICATE))
-    values = journals.select("subject", *[values_of(PREDICATES[name]).alias(name) for name in FIELDS])
+    values = journals.select(
+        "subject", *[values_of(PREDICATES[name]).alias(name) for name in FIELDS]
+    )
     return values.select("subject", *[F.explode(name).alias(name) for name in FIELDS])
 
 
@@ -61,7 +63,9 @@ def _combine_by_joining(facts: DataFrame) -> DataFrame:
     rows = facts.where(_declares_journal()).select("subject")
     for field, predicate in PREDICATES.items():
         values = facts.where(F.col("predicate") == predicate)
-        rows = skew_join(rows, values.select("subject", F.col("object_value").alias(field)), ["subject"])
+        rows = skew_join(
+            rows, values.select("subject", F.col("object_value").alias(field)), ["subject"]
+        )
     return rows
 
 
@@ -84,13 +88,13 @@ def from_triples(triples: DataFrame, most_gathered: int = MOST_GATHERED_TRIPLES)
 
 
 def missing_journals(listing: DataFrame, triples: DataFrame) -> DataFrame:
-    """The distinct rows of a listing that the graph does not hold, each with its first ``row_id``."""
+    """The distinct rows of a listing that the graph lacks, each with its first ``row_id``."""
     delivered = listing.groupBy(*FIELDS).agg(F.min("row_id").alias("row_id"))
     return delivered.join(from_triples(triples), list(FIELDS), "left_anti")
 
 
 def audit(triples: DataFrame) -> DataFrame:
-    """The required properties that a journal lacks, which hides it, or repeats, which multiplies it.
+    """The properties that a journal lacks, which hides it, or repeats, which multiplies it.
 
     Untyped subjects are audited too: an upload may have stopped before it wrote their type.
     """
@@ -100,7 +104,10 @@ def audit(triples: DataFrame) -> DataFrame:
         .groupBy("subject")
         .agg(
             F.bool_or(_declares_journal()).alias("is_journal"),
-            *[F.count_if(F.col("predicate") == predicate).alias(predicate) for predicate in required],
+            *[
+                F.count_if(F.col("predicate") == predicate).alias(predicate)
+                for predicate in required
+            ],
         )
     )
     problem = F.when(F.col("value_count") == 0, "missing").otherwise("multiple")

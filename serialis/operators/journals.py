@@ -47,7 +47,8 @@ def identified(listing: DataFrame) -> DataFrame:
 
 def distinct_ids(listing: DataFrame) -> DataFrame:
     """The ``journal_ids`` of every journal, once."""
-    return identified(listing).select("journal_ids").distinct()
+    # Joins would add this filter to some uses only, and keep them from sharing one shuffle.
+    return identified(listing).select("journal_ids").where(F.isnotnull("journal_ids")).distinct()
 
 
 def first_rows(listing: DataFrame, *columns: str) -> DataFrame:

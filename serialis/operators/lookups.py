@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import anchor, anchors, candidates, is_journal_id
 from serialis.functions.text import join_list, list_pieces, or_empty
-from serialis.operators.journals import FIELDS, PRECEDENCE, VERSION_FIELDS, first_versions
+from serialis.operators.journals import FIELDS, VERSION_FIELDS, first_versions
 from serialis.operators.keyed import first_per_key, skew_join
 from serialis.operators.names import name_index
-from serialis.operators.overlap import subjects_by_overlap
-from serialis.operators.subjects import subjects_by_id_string
+from serialis.operators.overlap import BY_OVERLAP
+from serialis.operators.subjects import BY_ID_STRING
 
 
 def _asked_ids(requests: DataFrame) -> DataFrame:
@@ -35,9 +35,10 @@ def _containing(sought: DataFrame, anchored: DataFrame) -> DataFrame:
 
 
 def id_index(listing: DataFrame) -> DataFrame:
-    """Every listed id string under each of its anchors, with the precedence of its first row."""
-    ids = listing.select("journal_ids", *PRECEDENCE)
-    return _anchored(first_per_key(ids, ["journal_ids"], PRECEDENCE))
+    """Every listed id string under each of its anchors, with its first row in each source."""
+    return _anchored(
+        listing.groupBy("journal_ids", "source_no").agg(F.min("row_id").alias("row_id"))
+    )
 
 
 def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -62,7 +63,8 @@ def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
 def lookup_journals(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """The fields of the best journal for each distinct ISSN-like request that has one."""
     found = best_id_strings(requests, id_index(listing))
-    journals = first_versions(listing, list_pieces).withColumn("languages", join_list("languages"))
+    rows = skew_join(listing, found.select("journal_ids").distinct(), ["journal_ids"], "left_semi")
+    journals = first_versions(rows, list_pieces).withColumn("languages", join_list("languages"))
     return skew_join(found, journals, ["journal_ids"]).select("lookup_id", *FIELDS)
 
 
@@ -95,12 +97,12 @@ def entities_by_id(
     through all ISSNs of the journal that answers it.
     """
     journals = lookup_journals(requests, listing)
-    if by_overlap:
-        subjects = subjects_by_overlap(journals.select("journal_ids").distinct(), records)
-        journals = skew_join(journals, subjects, ["journal_ids"], "left")
-    else:
-        subjects = subjects_by_id_string(_asked_journals(requests), records, "lookup_id")
-        journals = journals.join(subjects, "lookup_id", "left")
+    matching, id_column = (BY_OVERLAP, "journal_ids") if by_overlap else (BY_ID_STRING, "lookup_id")
+    ids = (journals if by_overlap else _asked_journals(requests)).select(id_column).distinct()
+    subjects = matching.subjects(ids.toDF("journal_ids"), records, prune=True)
+    journals = skew_join(
+        journals, subjects.withColumnRenamed("journal_ids", id_column), [id_column], "left"
+    )
     journals = journals.withColumns(
         {"kind": F.lit("journal"), "categories": or_empty("categories"), "areas": or_empty("areas")}
     )

@@ -39,7 +39,8 @@ class NaiveBayes:
         """Learn from rows with the string arrays ``features`` and ``labels``.
 
         A feature speaks for a label only as far as it makes it more than ``least_lift`` times as
-        likely as usual. A value above 1 silences stop words and keeps a model of many labels sparse.
+        likely as usual. A value above 1 silences stop words and keeps a model of many labels
+        sparse.
         """
         # Every example also has the feature null, under which the labels themselves are counted.
         features = F.explode(F.array_append("features", F.lit(None))).alias("feature")
@@ -63,7 +64,7 @@ class NaiveBayes:
         return skew_join(features, self.weights, ["feature"], "left")
 
     def predict(self, examples: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        """The likeliest label that the features speak for; without evidence, the commonest label."""
+        """The likeliest label that the features speak for; without evidence, the commonest."""
         commonest = self.labels.agg(F.min(F.struct(-F.col("examples"), "label"))["label"]).scalar()
         best = (
             self._evidence(examples, keys)
@@ -74,8 +75,10 @@ class NaiveBayes:
         )
         return best.withColumn(name, F.coalesce(name, commonest))
 
-    def probability(self, examples: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:
-        """The probability of ``label`` in a model of two labels; one half if nothing was learned."""
+    def probability(
+        self, examples: DataFrame, keys: Sequence[str], label: str, name: str
+    ) -> DataFrame:
+        """The probability of ``label`` in a model of two labels; one half without examples."""
         is_label = F.col("label") == label
         totals = [F.sum(F.when(side, F.col("examples"))) for side in (is_label, ~is_label)]
         with_label, without = (1 + (total or 0) for total in self.labels.agg(*totals).first())

@@ -49,20 +49,22 @@ def _first_meanings(named: DataFrame, wanted: Column | None) -> DataFrame:
 def name_index(records: DataFrame) -> DataFrame:
     """What each lower-cased name resolves to: its ``kind``, ``name`` and ``quartile``."""
     kind = F.when(F.col("is_area"), "area").otherwise("category")
-    meanings = _first_meanings(mentions(records), None)
+    meanings = _first_meanings(mentions(usable(records)), None)
     return meanings.select("name_key", kind.alias("kind"), "name", "quartile")
 
 
 def categories(records: DataFrame, any_mention: Column | None = None) -> DataFrame:
     """Every category, or those with a mention that meets the condition, with its quartiles."""
-    return _first_meanings(mentions(records).where("is_category"), any_mention).select(
+    named = mentions(usable(records)).where("is_category")
+    return _first_meanings(named, any_mention).select(
         F.col("name_key").alias("category_key"), F.col("name").alias("category"), "quartile"
     )
 
 
 def areas(records: DataFrame, any_mention: Column | None = None) -> DataFrame:
     """Every area, or those with a mention that meets the condition."""
-    return _first_meanings(mentions(records).where(~F.col("is_category")), any_mention).select(
+    named = mentions(usable(records)).where(~F.col("is_category"))
+    return _first_meanings(named, any_mention).select(
         F.col("name_key").alias("area_key"), F.col("name").alias("area")
     )
 
@@ -94,7 +96,7 @@ def quartiles_by_source(records: DataFrame) -> DataFrame:
         .groupBy("source_no", "name_key")
         .agg(F.count("*").alias("record_count"))
     )
-    quartiles = _names_per_source(mentions(records).where("is_category"), F.lit(True))
+    quartiles = _names_per_source(mentions(usable(records)).where("is_category"), F.lit(True))
     return record_counts.join(quartiles, ["source_no", "name_key"]).select(
         "source_no",
         F.col("name_key").alias("category_key"),
@@ -111,7 +113,10 @@ def ambiguous_names(records: DataFrame) -> DataFrame:
         return (
             _records_per_name(records, names)
             .groupBy("name_key")
-            .agg(F.count("*").alias(f"{role}_records_count"), F.min("source_no").alias(f"{role}_source"))
+            .agg(
+                F.count("*").alias(f"{role}_records_count"),
+                F.min("source_no").alias(f"{role}_source"),
+            )
         )
 
     both = usage("categories.id", "category").join(usage("areas", "area"), "name_key")

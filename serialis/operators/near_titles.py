@@ -1,10 +1,11 @@
-"""Find the journal whose title is nearest to a row's, without comparing all of a publisher's titles.
-
-Two edits cannot touch all three thirds of a title, so two titles within that distance share a third
-at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2012). Titles are bucketed by
-such thirds. Stock phrases like "Journal of the" still crowd some buckets; there, what remains of the
-titles must again be within two edits, so the remainder is cut into thirds in turn. No match is lost,
-and the number of comparisons stays linear in the size of the buckets.
+"""Find the journal with the nearest title, without comparing all titles of a publisher.
+
+Titles are bucketed by publisher and length, and compared directly where one side of a bucket is
+small. A crowded bucket is split: two edits cannot touch all three thirds of a title, so titles
+within that distance share a third at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join",
+PVLDB 5(3), 2011). Stock phrases like "Journal of the" crowd some of the new buckets too. There,
+what remains of the titles must again be within two edits, so it is cut into thirds in turn. No
+match is lost, and the number of comparisons stays linear in the size of the buckets.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +31,9 @@ def _each(name: str, first: Column | int, last: Column | int) -> Column:
 def _split_buckets(items: DataFrame) -> DataFrame:
     """Move every item into one bucket per part that it may share, and cut that part from ``rest``.
 
-    A journal (an item with ``journal_ids``) offers its own parts. A sought title, ``surplus`` longer
-    than the journals it is after, offers the text wherever edits may have shifted these parts.
+    A journal (an item with ``journal_ids``) offers its own parts. A sought title, ``surplus``
+    longer than the journals it is after, offers the text wherever edits may have shifted these
+    parts.
     """
     part, shift, surplus = F.col("part"), F.col("shift"), F.col("surplus")
     length = F.length("rest") - surplus
@@ -76,12 +78,16 @@ def _compare(items: DataFrame) -> DataFrame:
         first_per_key(interchangeable.select(*columns), ["bucket"], ["journal_ids"])
     )
     sought = items.where(F.isnull("journal_ids")).select("bucket", "publisher", "title")
-    pairs = skew_join(sought, contenders.withColumnRenamed("title", "other"), ["bucket", "publisher"])
+    pairs = skew_join(
+        sought, contenders.withColumnRenamed("title", "other"), ["bucket", "publisher"]
+    )
     distance = F.levenshtein("title", "other", MAX_EDITS).alias("distance")
     return pairs.select("publisher", "title", distance, "journal_ids").where(F.col("distance") >= 0)
 
 
-def nearest_titles(sought: DataFrame, journals: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
+def nearest_titles(
+    sought: DataFrame, journals: DataFrame, crowded_above: int = CROWDED_ABOVE
+) -> DataFrame:
     """For each sought (``publisher``, ``title``), the ``journal_ids`` at the least ``distance``.
 
     Only journals of an equal publisher within ``MAX_EDITS`` count; ties go to the smallest id.
@@ -93,17 +99,18 @@ def nearest_titles(sought: DataFrame, journals: DataFrame, crowded_above: int =
     first_bucket = F.xxhash64("publisher", F.length("title") - F.col("surplus"))
     items = items.withColumns({"bucket": first_bucket, "rest": F.col("title")})
 
-    levels, crowded = [], True
-    while crowded:
-        marked = _mark_crowded(_split_buckets(items), crowded_above)
-        level, crowded = materialize_counting(marked, F.col("crowded"))
+    levels = []
+    while True:
+        level, crowded = materialize_counting(_mark_crowded(items, crowded_above), F.col("crowded"))
         levels.append(level)
-        items = level.where("crowded").drop("crowded")
+        if not crowded:
+            break
+        items = _split_buckets(level.where("crowded").drop("crowded"))
     return first_per_key(_compare(union_all(levels)), text, ["distance", "journal_ids"])
 
 
 def match_unidentified_rows(listing: DataFrame) -> DataFrame:
-    """For each row without a usable id, the journal of its publisher with nearly its title, if any."""
+    """For each row without a usable id, its publisher's journal of nearly the same title."""
     folded = {name: fold(name) for name in ("publisher", "title")}
     comparable = (F.col("publisher") != "") & (F.col("title") != "")
     rows = listing.where(~is_journal_id("journal_ids")).withColumns(folded)

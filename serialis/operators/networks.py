@@ -1,8 +1,8 @@
 """Components and distances in a network of string nodes.
 
-The network is given as *groups*: a table whose ``nodes`` array lists nodes that are all one hop from
-each other. Groups are never expanded into pairs. Intermediate results are written to shared scratch
-space, so lineage stays short and a lost executor costs one step at most.
+The network is given as *groups*: a table whose ``nodes`` array lists nodes that are all one hop
+from each other. Groups are never expanded into pairs. Intermediate results are written to shared
+scratch space, so lineage stays short and a lost executor costs one step at most.
 """
 
 import math
@@ -80,12 +80,14 @@ def _search_by_joins(facts: DataFrame) -> DataFrame:
 def label_distances(
     groups: DataFrame, holders: DataFrame, most_steps_per_task: int = MOST_STEPS_PER_TASK
 ) -> DataFrame:
-    """For every ``node`` of a group and every ``label`` it reaches, the fewest ``hops`` to a holder.
+    """For each ``node`` of a group and each ``label`` it reaches, the fewest ``hops`` to a holder.
 
     Components are sized first. Small ones are spread over tasks and searched there, however long
     their chains. Those too large for a task are searched by joins, hop by hop.
     """
-    members = groups.select(F.explode("nodes").alias("node"), F.md5(join_list("nodes")).alias("group"))
+    members = groups.select(
+        F.explode("nodes").alias("node"), F.md5(join_list("nodes")).alias("group")
+    )
     facts = members.unionByName(holders, allowMissingColumns=True).distinct()
     facts = materialize(skew_join(facts, components(groups), ["node"]))
 

@@ -12,7 +12,7 @@ from serialis.functions.text import fold, join_list
 from serialis.operators.journals import distinct_ids, first_rows
 from serialis.operators.keyed import skew_join
 from serialis.operators.records import mentions, usable
-from serialis.operators.subjects import subject_lists, winning_mentions
+from serialis.operators.subjects import Matching, area_list, category_list, winning_mentions
 
 # Ways in which a journal can find a record, best first.
 MATCH_CLASSES = ["whole", "piece", "overlap", "none"]
@@ -22,71 +22,76 @@ def _record_issns() -> Column:
     return F.array_distinct(F.array_compact(F.transform("identifiers", fold)))
 
 
-def _journal_issns() -> Column:
-    return issns(F.lower("journal_ids"))
+def _journal_issns(journal_ids: str = "journal_ids") -> Column:
+    return issns(F.lower(journal_ids))
 
 
-def _last_mention_per_name(ordered: str) -> Column:
-    def is_last(mention: Column, place: Column) -> Column:
-        following = F.get(ordered, place + 1)
-        same_role = following["is_category"].eqNullSafe(mention["is_category"])
-        return ~(same_role & following["name"].eqNullSafe(mention["name"]))
-
-    return F.filter(ordered, is_last)
+def _keyed_by_issn(records: DataFrame) -> DataFrame:
+    return usable(records).withColumn("ids_key", F.explode(_record_issns()))
 
 
-def subjects_by_overlap(ids: DataFrame, records: DataFrame) -> DataFrame:
-    """``source_no``, ``categories`` and ``areas`` of each journal sharing an ISSN with a record.
-
-    Only the lowest matching source counts. Records are reduced to one row per ISSN first, so a
-    journal gathers one row for each ISSN of its own.
-    """
-    by_issn = winning_mentions(mentions(records.withColumn("issn", F.explode(_record_issns()))), "issn")
-    matches = skew_join(ids.withColumn("issn", F.explode(_journal_issns())), by_issn, ["issn"])
+def _merge_over_issns(ids: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Pool the subjects of a journal's ISSNs; it gathers one index row for each of them."""
+    matches = skew_join(BY_OVERLAP.keys_of(ids), winning_mentions(mentions(keyed)), ["ids_key"])
     gathered = matches.groupBy("journal_ids").agg(
         F.min("source_no").alias("source_no"), F.flatten(F.collect_list("winners")).alias("named")
     )
+
+    def is_last_of_its_name(mention: Column, place: Column) -> Column:
+        following = F.get("named", place + 1)
+        same_role = following["is_category"].eqNullSafe(mention["is_category"])
+        return ~(same_role & following["name"].eqNullSafe(mention["name"]))
+
     in_best_source = F.filter("named", lambda mention: mention["priority"] == -F.col("source_no"))
     return (
         gathered.withColumn("named", F.sort_array(in_best_source))
-        .withColumn("winners", _last_mention_per_name("named"))
-        .select("journal_ids", "source_no", *subject_lists("winners"))
+        .withColumn("winners", F.filter("named", is_last_of_its_name))
+        .select("journal_ids", "source_no", category_list(), area_list())
     )
 
 
-def overlapping_record_counts(ids: DataFrame, records: DataFrame) -> DataFrame:
+BY_OVERLAP = Matching(_journal_issns, _keyed_by_issn, _merge_over_issns)
+
+
+def _record_counts(ids: DataFrame, records: DataFrame) -> DataFrame:
     """Per journal and source, the ``record_count`` of usable records sharing an ISSN with it.
 
     Pairing journals with records would square the size of a popular ISSN. Instead, a journal takes
     the ready total of its most popular ISSN and visits only the ISSN sets behind its other ones,
     adding those that no more popular ISSN has counted.
     """
+    journal = ("journal_ids", "source_no")
     issn_sets = (
         usable(records)
         .groupBy("source_no", F.sort_array(_record_issns()).alias("issn_set"))
         .agg(F.count("*").alias("records"))
-        .withColumn("issn", F.explode("issn_set"))
+        .withColumn("ids_key", F.explode_outer("issn_set"))
     )
-    totals = issn_sets.groupBy("issn", "source_no").agg(F.sum("records").alias("records"))
-    by_popularity = F.sort_array(F.collect_list(F.struct("records", "issn")), asc=False)
+    totals = issn_sets.groupBy("ids_key", "source_no").agg(F.sum("records").alias("records"))
+    by_popularity = F.sort_array(F.collect_list(F.struct("records", "ids_key")), asc=False)
     steps = (
-        skew_join(ids.withColumn("issn", F.explode(_journal_issns())), totals, ["issn"])
-        .groupBy("journal_ids", "source_no")
+        skew_join(BY_OVERLAP.keys_of(ids), totals, ["ids_key"])
+        .groupBy(*journal)
         .agg(by_popularity.alias("ranked"))
         .select("*", F.posexplode("ranked").alias("place", "step"))
     )
-    first = steps.where(F.col("place") == 0).select("journal_ids", "source_no", "step.records")
+    first = steps.where(F.col("place") == 0).select(*journal, "step.records")
     others = steps.where(F.col("place") > 0).select(
-        "journal_ids", "source_no", "step.issn", F.slice("ranked.issn", 1, "place").alias("counted")
+        *journal, "step.ids_key", F.slice("ranked.ids_key", 1, "place").alias("counted")
     )
-    uncounted = skew_join(others, issn_sets, ["issn", "source_no"]).where(
+    uncounted = skew_join(others, issn_sets, ["ids_key", "source_no"]).where(
         ~F.arrays_overlap("issn_set", "counted")
     )
-    return (
-        first.unionByName(uncounted.select(*first.columns))
-        .groupBy("journal_ids", "source_no")
-        .agg(F.sum("records").alias("record_count"))
-    )
+    counts = first.unionByName(uncounted.select(*first.columns))
+    return counts.groupBy(*journal).agg(F.sum("records").alias("record_count"))
+
+
+def subjects_by_overlap(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """Each journal's subjects in the lowest source sharing an ISSN, with its record count."""
+    ids = distinct_ids(listing)
+    counts = _record_counts(ids, records)
+    matched = counts.join(BY_OVERLAP.subjects(ids, records), ["journal_ids", "source_no"])
+    return matched.withColumnRenamed("source_no", "category_source_no")
 
 
 def match_coverage(listing: DataFrame, records: DataFrame) -> DataFrame:
@@ -96,7 +101,9 @@ def match_coverage(listing: DataFrame, records: DataFrame) -> DataFrame:
         def tagged(is_issn: bool):
             return lambda key: F.struct(key.alias("key"), F.lit(is_issn).alias("is_issn"))
 
-        return F.concat(F.transform(id_strings, tagged(False)), F.transform(single_issns, tagged(True)))
+        return F.concat(
+            F.transform(id_strings, tagged(False)), F.transform(single_issns, tagged(True))
+        )
 
     known = usable(records).select(F.inline(keys(F.array("ids_key"), _record_issns()))).distinct()
     tried = first_rows(listing).select(

@@ -26,7 +26,9 @@ def _scan_for(rows: DataFrame, key: str, fields: Sequence[str], phrases: list[Ro
     return rows.select(F.explode(hits).alias("search_id"), key)
 
 
-def _join_on_grams(rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame) -> DataFrame:
+def _join_on_grams(
+    rows: DataFrame, key: str, fields: Sequence[str], phrases: DataFrame
+) -> DataFrame:
     def grams(length: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length("text") - length + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.substr("text", start, length))
@@ -52,9 +54,9 @@ def phrase_hits(
 ) -> DataFrame:
     """The distinct (``search_id``, key) pairs where a row's field contains a phrase, ignoring case.
 
-    ``phrases`` has ``search_id``, ``field`` and ``phrase``. A short list is tested in one scan with no
-    join. A longer one is equi-joined: a phrase meets only the texts in which its first characters
-    occur, and is then compared in full.
+    ``phrases`` has ``search_id``, ``field`` and ``phrase``. A short list is tested in one scan with
+    no join. A longer one is equi-joined: a phrase meets only the texts in which its first
+    characters occur, and is then compared in full.
     """
     rows = rows.select(key, *[F.lower(field).alias(field) for field in fields])
     phrases = phrases.select("search_id", "field", F.lower("phrase").alias("phrase"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from serialis.functions.conditions import QUARTILES
 from serialis.functions.identifiers import linkable_issns
-from serialis.functions.text import fold, is_yes_or_no, list_items, name_keys, or_blank
+from serialis.functions.text import fold, is_yes_or_no, list_items, or_blank
 from serialis.operators.journals import first_rows, with_journal_ids
 from serialis.operators.keyed import skew_join
 from serialis.operators.naive_bayes import NaiveBayes
-from serialis.operators.subjects import best_match, subject_index
+from serialis.operators.records import usable
+from serialis.operators.subjects import area_index, best_match
 from serialis.sources.workspace import materialize
 
 HOLD_OUT_EVERY = 5
@@ -48,8 +49,10 @@ def _split(journals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def predict_areas(listing: DataFrame, records: DataFrame) -> DataFrame:
     """Suggest an area for each journal that no ranking covers, from the words of its title."""
-    index = subject_index(records).select("ids_key", "source_no", name_keys("areas").alias("labels"))
-    journals = best_match(first_rows(listing, "title").drop("source_no"), index, keep_unmatched=True)
+    index = area_index(usable(records)).withColumnRenamed("area_keys", "labels")
+    journals = best_match(
+        first_rows(listing, "title").drop("source_no"), index, keep_unmatched=True
+    )
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0))
     training, open_cases = _split(journals.withColumn("features", words))
     model = NaiveBayes.fit(training, _LEAST_WORD_LIFT)
@@ -79,7 +82,9 @@ def impute_quartiles(records: DataFrame) -> DataFrame:
 
     Records count as the same journal if they have the same smallest ISSN.
     """
-    journal = F.coalesce(F.array_min(linkable_issns("identifiers")), F.col("record_id").cast("string"))
+    journal = F.coalesce(
+        F.array_min(linkable_issns("identifiers")), F.col("record_id").cast("string")
+    )
     rank = F.nullif(F.array_position(F.lit(list(QUARTILES)), F.col("entry.quartile")), F.lit(0))
     held_out = rank.isNotNull() & (F.col("cat_pos") == 0) & _in_holdout("record_id")
     entries = (
@@ -96,7 +101,9 @@ def impute_quartiles(records: DataFrame) -> DataFrame:
             F.when(~held_out, rank).alias("rank"),
         )
     )
-    totals = entries.groupBy("journal").agg(F.count("rank").alias("ranks"), F.sum("rank").alias("rank_sum"))
+    totals = entries.groupBy("journal").agg(
+        F.count("rank").alias("ranks"), F.sum("rank").alias("rank_sum")
+    )
     siblings = F.col("ranks") - F.isnotnull("rank").cast("int")
     sibling_mean = F.try_divide(F.col("rank_sum") - F.coalesce("rank", F.lit(0)), siblings)
     standing = F.concat_ws(

@@ -1,4 +1,4 @@
-"""Column profiles of any table: exact ones, and one-pass estimates for tables too big to wait for."""
+"""Column profiles of any table: exact ones, and one-pass estimates from sketches."""
 
 from collections.abc import Sequence
 
@@ -68,13 +68,17 @@ def describe_values(
         F.min(F.struct(-filled, "value"))["value"].alias("top_value"),
         F.max(filled).alias("top_count"),
     )
-    return _one_row_per_column(summary, columns, ["row_count", "non_null", "unique_count", "top_count"])
+    return _one_row_per_column(
+        summary, columns, ["row_count", "non_null", "unique_count", "top_count"]
+    )
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
     """``describe_values`` for every column of a table, with its ``data_type``."""
     types = F.create_map(*[F.lit(text) for name_and_type in table.dtypes for text in name_and_type])
-    return describe_values(table, table.columns).withColumn("data_type", types[F.col("column_name")])
+    return describe_values(table, table.columns).withColumn(
+        "data_type", types[F.col("column_name")]
+    )
 
 
 def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,31 +87,34 @@ def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     Quartiles are read off a distributed running count of the distinct values, so no task ever holds
     a column's values, as Spark's exact ``percentile`` would.
     """
-    cells = _cells(table, columns, "double").dropna()
-    moments = cells.groupBy("column_name").agg(
-        F.count("*").alias("non_null"), F.avg("value").alias("mean"), F.stddev("value").alias("std")
-    )
     order = ["column_name", "value"]
-    ranked = with_running_total(cells.groupBy(*order).count(), "reached", F.col("count"), order)
-    starts = ranked.groupBy("column_name").agg(F.min(F.col("reached") - F.col("count")).alias("start"))
+    value, count, size = F.col("value"), F.col("count"), F.col("non_null")
+    histogram = _cells(table, columns, "double").dropna().groupBy(*order).count()
+    ranked = with_running_total(histogram, "reached", count, order)
+    per_column = ranked.groupBy("column_name").agg(
+        F.min(F.col("reached") - count).alias("start"),
+        F.sum(count).alias("non_null"),
+        (F.sum(value * count) / F.sum(count)).alias("mean"),
+    )
 
     def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("reached") - F.col("start") > index, F.col("value")))
+        return F.min(F.when(F.col("reached") - F.col("start") > index, value))
 
     def quantile(percent: int) -> Column:
-        place = (F.col("non_null") - 1) * (percent / 100)
+        place = (size - 1) * (percent / 100)
         below, above = value_at(F.floor(place)), value_at(F.ceil(place))
         return (below + (above - below) * (place - F.floor(place))).alias(f"p{percent}")
 
-    # One row per profiled column.
-    per_column = F.broadcast(moments.join(starts, "column_name"))
+    variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), size - 1)
+    # The broadcast side has one row for each of ``columns``.
     summary = (
-        ranked.join(per_column, "column_name")
-        .groupBy(*moments.columns)
+        ranked.join(F.broadcast(per_column), "column_name")
+        .groupBy("column_name", "non_null", "mean")
         .agg(
-            F.min("value").alias("min_value"),
+            F.sqrt(variance).alias("std"),
+            F.min(value).alias("min_value"),
             *[quantile(percent) for percent in PERCENTILES],
-            F.max("value").alias("max_value"),
+            F.max(value).alias("max_value"),
         )
     )
     return _one_row_per_column(summary, columns, ["non_null"])
@@ -135,10 +142,15 @@ def estimate_cardinality(table: DataFrame, columns: Sequence[str], group: str) -
             F.hll_sketch_agg(_filled("value"), _CARDINALITY_SKETCH_BITS).alias("sketch"),
         )
     )
-    return sketches.groupingSets([["column_name", group], ["column_name"]], "column_name", group).agg(
-        F.sum("cells").alias("filled_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
-    )
+
+    def estimates(*keys: str) -> DataFrame:
+        return sketches.groupBy("column_name", *keys).agg(
+            F.sum("cells").alias("filled_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+
+    overall = _one_row_per_column(estimates(), columns, ["filled_count", "approx_distinct"])
+    return estimates(group).unionByName(overall, allowMissingColumns=True)
 
 
 def estimate_quartiles(table: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
@@ -154,7 +166,9 @@ def estimate_quartiles(table: DataFrame, columns: Sequence[str], group: str) ->
         )
     )
     each = F.inline(F.arrays_zip(F.lit(list(PERCENTILES)), "values")).alias("pct", "approx_value")
-    return estimates.select("*", each).select(group, "column_name", "pct", "non_null", "approx_value")
+    return estimates.select("*", each).select(
+        group, "column_name", "pct", "non_null", "approx_value"
+    )
 
 
 def estimate_frequent_values(table: DataFrame, column: str, share: float = 0.01) -> DataFrame:
@@ -164,7 +178,11 @@ def estimate_frequent_values(table: DataFrame, column: str, share: float = 0.01)
     error can therefore neither hide such a value nor admit one with less than half the share.
     """
     cut = 0.75 * share
-    top = F.call_function("approx_top_k", column, F.lit(int(2 / share)), F.lit(_FREQUENT_VALUES_TRACKED))
-    sketch = table.where(F.col(column) != "").agg(top.alias("top"), F.count("*").alias("total_rows"))
+    top = F.call_function(
+        "approx_top_k", column, F.lit(int(2 / share)), F.lit(_FREQUENT_VALUES_TRACKED)
+    )
+    sketch = table.where(F.col(column) != "").agg(
+        top.alias("top"), F.count("*").alias("total_rows")
+    )
     values = sketch.select(F.inline("top").alias(column, "approx_rows"), "total_rows")
     return values.where(F.col("approx_rows") >= cut * F.col("total_rows"))

@@ -1,7 +1,7 @@
 """Group the spellings of each publishing house.
 
-Spellings that differ only in case, spacing, punctuation or a leading "The" are one name. A name is a
-misspelling of a commoner one that is a single edit away if
+Spellings that differ only in case, spacing, punctuation or a leading "The" are one name. A name is
+a misspelling of a commoner one that is a single edit away if
 
 * both are given for the same ISSN, or
 * it is rare and the edit is a slip of the fingers: a letter dropped, doubled or swapped.
@@ -52,7 +52,12 @@ def _commoner_neighbours(names: DataFrame) -> DataFrame:
     leaders = contested.groupBy("form").agg(F.max(standing).alias("leader"))
     return (
         contested.join(leaders, "form")
-        .select("name", "rows", F.col("leader.name").alias("other"), F.col("leader.rows").alias("other_rows"))
+        .select(
+            "name",
+            "rows",
+            F.col("leader.name").alias("other"),
+            F.col("leader.rows").alias("other_rows"),
+        )
         .where(F.col("name") != F.col("other"))
         .distinct()
     )
@@ -87,8 +92,8 @@ def group_spellings(listing: DataFrame) -> DataFrame:
     """One row per ``publisher`` spelling, with the ``canonical_publisher`` of its house.
 
     The canonical spelling is the group's commonest. ``row_count`` counts the spelling's rows;
-    ``group_rows`` and ``group_spellings`` describe the group. Blanks and markers like ``N/A`` name no
-    house and are left out.
+    ``group_rows`` and ``group_spellings`` describe the group. Blanks and markers like ``N/A`` name
+    no house and are left out.
     """
     named = listing.where(~trim("publisher").isin(*MISSING_MARKERS))
     name = F.coalesce(F.nullif(_name(), F.lit("")), fold("publisher")).alias("name")
@@ -96,7 +101,9 @@ def group_spellings(listing: DataFrame) -> DataFrame:
     spellings = materialize(counts.select("*", name))
     names = spellings.groupBy("name").agg(F.sum("row_count").alias("rows"))
     issns = F.explode(linkable_issns(F.split("journal_ids", ","))).alias("issn")
-    corrections = _corrections(names, named.select(name, "journal_ids").select("name", issns).distinct())
+    corrections = _corrections(
+        names, named.select(name, "journal_ids").select("name", issns).distinct()
+    )
 
     housed = spellings.join(corrections, "name", "left").select(
         "publisher", "row_count", F.coalesce("other", "name").alias("house")

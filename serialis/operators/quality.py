@@ -1,6 +1,8 @@
 """Checks that show which input is lost, doubtful or silently overruled."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,16 @@ from serialis.operators.journals import (
     with_journal_ids,
 )
 from serialis.operators.keyed import last_per_key
-from serialis.operators.records import mentions
+from serialis.operators.records import mentions, usable
 
 
-def _judge(rows: DataFrame, errors: Mapping[str, Column], warnings: Mapping[str, Column]) -> DataFrame:
+def _judge(
+    rows: DataFrame, errors: Mapping[str, Column], warnings: Mapping[str, Column]
+) -> DataFrame:
     checks = {**errors, **warnings}
     violations = F.array_compact(F.array(*[F.when(checks[code], code) for code in sorted(checks)]))
-    valid = ~F.arrays_overlap("violations", F.lit(list(errors)))
-    return rows.withColumn("violations", violations).withColumn("valid", valid)
+    failed = reduce(operator.or_, errors.values()).eqNullSafe(True)
+    return rows.withColumns({"valid": ~failed, "violations": violations})
 
 
 def check_journal_rows(rows: DataFrame) -> DataFrame:
@@ -31,9 +35,11 @@ def check_journal_rows(rows: DataFrame) -> DataFrame:
 
     Only a row without a usable id is invalid, as it can never be a journal; the rest are warnings.
     """
-    has_id = F.col("journal_ids") != ""
-    errors = {"no_id": ~has_id, "bad_id": has_id & ~is_journal_id("journal_ids")}
-    blank = {f"blank_{name}": trim(or_blank(name)) == "" for name in ("title", "languages", "license")}
+    ids = F.col("journal_ids")
+    errors = {"no_id": ids == "", "bad_id": ~is_journal_id(ids) & (ids != "")}
+    blank = {
+        f"blank_{name}": trim(or_blank(name)) == "" for name in ("title", "languages", "license")
+    }
     unclear = {f"unclear_{name}": ~is_yes_or_no(name) for name in ("apc", "seal")}
     return _judge(with_journal_ids(rows), errors, blank | unclear)
 
@@ -41,7 +47,10 @@ def check_journal_rows(rows: DataFrame) -> DataFrame:
 def check_category_records(records: DataFrame) -> DataFrame:
     """Add the sorted ``violations`` and ``valid``; missing parts are errors, odd ones warnings."""
     errors = {
-        **{f"no_{name}": F.size(or_empty(name)) == 0 for name in ("identifiers", "categories", "areas")},
+        **{
+            f"no_{name}": F.size(or_empty(name)) == 0
+            for name in ("identifiers", "categories", "areas")
+        },
         "null_identifier": F.exists("identifiers", F.isnull),
         "null_category": F.exists("categories.id", F.isnull),
         "null_area": F.exists("areas", F.isnull),
@@ -74,7 +83,9 @@ def source_conflicts(listing: DataFrame) -> DataFrame:
         for name in fields
     ]
     journals = first_rows(listing, *fields).join(spread, "journal_ids")
-    return journals.select("journal_ids", F.inline(F.array(*per_field))).where(F.col("value_count") > 1)
+    return journals.select("journal_ids", F.inline(F.array(*per_field))).where(
+        F.col("value_count") > 1
+    )
 
 
 def shared_issns(listing: DataFrame) -> DataFrame:
@@ -97,7 +108,7 @@ def quartile_conflicts(records: DataFrame) -> DataFrame:
     keys = ("source_no", "ids_key", "category")
     order = ("record_id", "position")
     entries = (
-        mentions(records)
+        mentions(usable(records))
         .where(F.col("is_category") & (F.col("ids_key") != ""))
         .withColumnRenamed("name", "category")
         .select(*keys, "quartile", *order)

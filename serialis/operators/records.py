@@ -17,8 +17,8 @@ def usable(records: DataFrame) -> DataFrame:
     return records.where(complete).withColumn("ids_key", F.lower(join_list("identifiers")))
 
 
-def mentions(records: DataFrame) -> DataFrame:
-    """One row per category entry and per area of each usable record.
+def mentions(usable_records: DataFrame) -> DataFrame:
+    """One row per category entry and per area of each record.
 
     Adds ``name``, ``is_category``, ``quartile`` and ``position`` to the record's columns. Unlike
     assignments, mentions grow with the sum of the two lists, not with their product.
@@ -28,7 +28,7 @@ def mentions(records: DataFrame) -> DataFrame:
         "is_category": F.col("position") < F.size("categories"),
         "quartile": F.get("categories", "position")["quartile"],
     }
-    return usable(records).select("*", names).where(F.isnotnull("name")).withColumns(details)
+    return usable_records.select("*", names).where(F.isnotnull("name")).withColumns(details)
 
 
 def to_assignments(records: DataFrame, *kept: str) -> DataFrame:

@@ -3,24 +3,25 @@
 Every journal counts once, with the values of its first row.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serialis.functions.conditions import QUARTILES
 from serialis.functions.text import list_items, name_keys
 from serialis.operators.journals import distinct_ids, first_rows, first_versions, identified
 from serialis.operators.keyed import skew_join
-from serialis.operators.subjects import best_match, subject_index, subjects_with_journal_counts
-
-
-def _area_index(records: DataFrame, *more: Column) -> DataFrame:
-    area_keys = name_keys("areas").alias("area_keys")
-    return subject_index(records).select("ids_key", "source_no", area_keys, *more)
+from serialis.operators.records import usable
+from serialis.operators.subjects import (
+    area_index,
+    best_match,
+    categories_with_journal_counts,
+    subject_index,
+)
 
 
 def _journals_per_area(listing: DataFrame, records: DataFrame, *fields: str) -> DataFrame:
     journals = first_rows(listing, *fields).select("journal_ids", *fields)
-    matched = best_match(journals, _area_index(records))
+    matched = best_match(journals, area_index(usable(records)))
     return matched.select(F.explode("area_keys").alias("area_key"), *fields)
 
 
@@ -68,7 +69,12 @@ def license_mix(listing: DataFrame, records: DataFrame) -> DataFrame:
 
 def publisher_portfolios(listing: DataFrame, records: DataFrame) -> DataFrame:
     """Per publisher: its journals, their fees, seals and top ranks, and the areas they cover."""
-    index = _area_index(records, F.array_contains("categories.quartile", "Q1").alias("has_q1"))
+    index = subject_index(usable(records)).select(
+        "ids_key",
+        "source_no",
+        name_keys("areas").alias("area_keys"),
+        F.array_contains("categories.quartile", "Q1").alias("has_q1"),
+    )
     fields = ("publisher", "seal", "apc")
     journals = first_rows(listing, *fields).where(F.col("publisher") != "")
     matched = best_match(journals.select("journal_ids", *fields), index, keep_unmatched=True)
@@ -104,10 +110,13 @@ def category_quartile_matrix(listing: DataFrame, records: DataFrame) -> DataFram
         "other_rank": ~quartile.isin(*QUARTILES),
         "journals": F.lit(True),
     }
-    weighted = subjects_with_journal_counts(distinct_ids(listing), records)
+    weighted = categories_with_journal_counts(distinct_ids(listing), records)
     entries = weighted.select("journals", F.inline("categories").alias("category", "quartile"))
     return entries.groupBy("category").agg(
-        *[F.sum(F.when(holds, F.col("journals")).otherwise(0)).alias(name) for name, holds in cells.items()]
+        *[
+            F.sum(F.when(holds, F.col("journals")).otherwise(0)).alias(name)
+            for name, holds in cells.items()
+        ]
     )
 
 
@@ -118,7 +127,7 @@ def category_cooccurrence(listing: DataFrame, records: DataFrame) -> DataFrame:
     once however many journals hold it, and every pair spelled out is part of the result.
     """
     sets = (
-        subjects_with_journal_counts(distinct_ids(listing), records)
+        categories_with_journal_counts(distinct_ids(listing), records)
         .groupBy(F.sort_array(name_keys("categories.id")).alias("held"))
         .agg(F.sum("journals").alias("journals"))
     )
@@ -131,17 +140,23 @@ def category_cooccurrence(listing: DataFrame, records: DataFrame) -> DataFrame:
     )
     sizes = members.groupBy("category_a").agg(F.sum("journals"))
     for side in "ab":
-        pairs = skew_join(pairs, sizes.toDF(f"category_{side}", f"size_{side}"), [f"category_{side}"])
+        pairs = skew_join(
+            pairs, sizes.toDF(f"category_{side}", f"size_{side}"), [f"category_{side}"]
+        )
     shared = F.col("shared_journals")
     jaccard = shared / (F.col("size_a") + F.col("size_b") - shared)
     return pairs.select("category_a", "category_b", shared, jaccard.alias("jaccard"))
 
 
 def language_counts(listing: DataFrame) -> DataFrame:
-    """Per language: the journals that accept it, the fee-free ones, and those accepting no other."""
-    journals = first_versions(identified(listing)).select("apc", name_keys("languages").alias("keys"))
+    """Per language: its journals, the fee-free ones, and those that accept no other."""
+    journals = first_versions(identified(listing)).select(
+        "apc", name_keys("languages").alias("keys")
+    )
     return (
-        journals.select("apc", F.size("keys").alias("known"), F.explode("keys").alias("language_key"))
+        journals.select(
+            "apc", F.size("keys").alias("known"), F.explode("keys").alias("language_key")
+        )
         .groupBy("language_key")
         .agg(
             F.count("*").alias("journals"),

@@ -12,8 +12,8 @@ from serialis.functions.text import fold, name_keys, or_blank, or_empty
 from serialis.operators.journals import distinct_ids, first_rows, identified
 from serialis.operators.keyed import skew_join
 from serialis.operators.phrases import phrase_hits
-from serialis.operators.records import mentions
-from serialis.operators.subjects import best_match, subject_index
+from serialis.operators.records import mentions, usable
+from serialis.operators.subjects import area_index, best_match, category_index, subject_index
 
 TEXT_SEARCH_KINDS = ("title", "publisher", "license")
 
@@ -39,16 +39,20 @@ def text_searches(searches: DataFrame, listing: DataFrame) -> DataFrame:
     wanted = F.when(F.col("search_kind") == "license", licenses).otherwise(F.array("phrase"))
     phrases = (
         _of_kind(searches, *TEXT_SEARCH_KINDS)
-        .select("search_id", F.col("search_kind").alias("field"), F.explode_outer(wanted).alias("phrase"))
+        .select(
+            "search_id",
+            F.col("search_kind").alias("field"),
+            F.explode_outer(wanted).alias("phrase"),
+        )
         .withColumn("phrase", or_blank("phrase"))
     )
     return phrase_hits(identified(listing), "journal_ids", TEXT_SEARCH_KINDS, phrases)
 
 
 def subject_searches(searches: DataFrame, records: DataFrame) -> DataFrame:
-    """The lower-cased categories or areas that each search by quartile, area or category returns."""
+    """The lower-cased categories or areas found by each search for subjects."""
     combinations = (
-        mentions(records)
+        mentions(usable(records))
         .where("is_category")
         .select("name", "quartile", F.explode("areas").alias("area"))
         .dropna(subset="area")
@@ -62,7 +66,9 @@ def subject_searches(searches: DataFrame, records: DataFrame) -> DataFrame:
     }
     links, arguments = [], []
     for kind, (argument, matched, returned) in kinds.items():
-        links.append(F.struct(F.lit(kind).alias("kind"), matched.alias("name"), returned.alias("name_key")))
+        links.append(
+            F.struct(F.lit(kind).alias("kind"), matched.alias("name"), returned.alias("name_key"))
+        )
         arguments.append(F.when(F.col("search_kind") == kind, argument))
     offers = combinations.select(F.inline(F.array(*links)))
     questions = _of_kind(searches, *kinds).select(
@@ -87,9 +93,8 @@ def _searches_per_journal(
     return best_match(ids, answered).select("journal_ids", "search_ids")
 
 
-def _category_offers(records: DataFrame) -> DataFrame:
-    index = subject_index(records).withColumn("area_keys", name_keys("areas"))
-    entries = index.select("ids_key", "source_no", "area_keys", F.inline("categories"))
+def _category_offers(index: DataFrame) -> DataFrame:
+    entries = index.select("*", F.inline_outer("categories")).drop("categories")
     return entries.withColumn("name", F.lower("id"))
 
 
@@ -113,7 +118,7 @@ def category_mashups(searches: DataFrame, listing: DataFrame, records: DataFrame
     """The journals that each ``in_categories`` search finds."""
     found = _searches_per_journal(
         distinct_ids(listing),
-        _category_offers(records),
+        _category_offers(category_index(usable(records))),
         _category_questions(searches, "in_categories"),
         _quartile_passes() | (F.size("ranks") == len(QUARTILES)),
     )
@@ -122,10 +127,11 @@ def category_mashups(searches: DataFrame, listing: DataFrame, records: DataFrame
 
 def diamond_mashups(searches: DataFrame, listing: DataFrame, records: DataFrame) -> DataFrame:
     """The fee-free journals that each ``diamond`` search finds."""
+    index = subject_index(usable(records)).withColumn("area_keys", name_keys("areas"))
     in_area = (F.size("asked_areas") == 0) | F.arrays_overlap("asked_areas", "area_keys")
     found = _searches_per_journal(
         first_rows(listing, "apc").where(~F.col("apc")).select("journal_ids"),
-        _category_offers(records),
+        _category_offers(index),
         _category_questions(searches, "diamond"),
         _quartile_passes() & in_area,
     )
@@ -139,9 +145,7 @@ def area_license_mashups(searches: DataFrame, listing: DataFrame, records: DataF
         name_keys("areas").alias("names"),
         F.transform(_given("licenses"), fold).alias("licenses"),
     )
-    offers = subject_index(records).select(
-        "ids_key", "source_no", F.explode(name_keys("areas")).alias("name")
-    )
+    offers = area_index(usable(records)).withColumn("name", F.explode_outer("area_keys"))
     by_area = _searches_per_journal(distinct_ids(listing), offers, questions, F.lit(True))
     licensed = identified(listing).select("journal_ids", F.lower("license").alias("license"))
     offers_license = F.exists("licenses", lambda wanted: F.contains("license", wanted))

@@ -1,9 +1,13 @@
 """Find the categories and areas (the *subjects*) that belong to an id string.
 
-Records are first boiled down to one row per key and only then joined to journals. However many
-records and journals share a key, each journal therefore meets at most one row per candidate.
+Records are first boiled down to an index of one row per key, and only then joined to journals.
+However many records and journals share a key, a journal meets at most one row for each of its own
+keys. *Keyed* records are usable records with an ``ids_key``.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,75 +16,126 @@ from serialis.operators.keyed import first_per_key, last_per_key, skew_join
 from serialis.operators.records import mentions, usable
 
 
-def winning_mentions(keyed_mentions: DataFrame, key: str) -> DataFrame:
-    """Per key: its lowest ``source_no`` and, as ``winners``, that source's last mention of each name.
+def winning_mentions(named: DataFrame) -> DataFrame:
+    """Per key: its lowest ``source_no`` and, as ``winners``, the last mention of each name there.
 
     Mentions are reduced to one per name before they are gathered, so the array is bounded by the
     vocabulary of subjects and not by the number of records.
     """
+    name = ("ids_key", "is_category", "name")
     order = ("priority", "record_id", "position")
-    ranked = keyed_mentions.withColumn("priority", -F.col("source_no").cast("long"))
-    names = (key, "is_category", "name")
-    last = last_per_key(ranked.select(*names, *order, "quartile"), names, order)
-    gathered = last.groupBy(key).agg(
+    ranked = named.withColumn("priority", -F.col("source_no").cast("long"))
+    last = last_per_key(ranked.select(*name, *order, "quartile"), name, order)
+    gathered = last.groupBy("ids_key").agg(
         F.max("priority").alias("best"),
         F.collect_list(F.struct("is_category", "name", *order, "quartile")).alias("named"),
     )
     winners = F.filter("named", lambda mention: mention["priority"] == F.col("best"))
-    return gathered.select(key, (-F.col("best")).alias("source_no"), winners.alias("winners"))
+    return gathered.select("ids_key", (-F.col("best")).alias("source_no"), winners.alias("winners"))
 
 
-def subject_lists(winners: str) -> list[Column]:
-    """The sorted ``categories`` and ``areas`` arrays for an array with one mention per name."""
-    categories = F.transform(
-        F.filter(winners, lambda mention: mention["is_category"]),
+def category_list() -> Column:
+    """The ``categories`` among the ``winners``, sorted, each with its quartile."""
+    entries = F.transform(
+        F.filter("winners", lambda mention: mention["is_category"]),
         lambda entry: F.struct(entry["name"].alias("id"), entry["quartile"].alias("quartile")),
     )
-    areas = F.filter(winners, lambda mention: ~mention["is_category"])["name"]
-    return [F.sort_array(categories).alias("categories"), F.sort_array(areas).alias("areas")]
+    return F.sort_array(entries).alias("categories")
+
 
+def area_list() -> Column:
+    """The ``areas`` among the ``winners``, sorted."""
+    areas = F.filter("winners", lambda mention: ~mention["is_category"])
+    return F.sort_array(areas["name"]).alias("areas")
 
-def subject_index(records: DataFrame) -> DataFrame:
-    """One row per ``ids_key``: its lowest ``source_no`` and the ``categories`` and ``areas`` there.
+
+def subject_index(keyed: DataFrame) -> DataFrame:
+    """Per ``ids_key``: its lowest ``source_no`` and the ``categories`` and ``areas`` it has there.
 
     Where that source ranks a category several times the last quartile wins, even a null one.
     """
-    winners = winning_mentions(mentions(records), "ids_key")
-    return winners.select("ids_key", "source_no", *subject_lists("winners"))
+    winners = winning_mentions(mentions(keyed))
+    return winners.select("ids_key", "source_no", category_list(), area_list())
+
+
+def category_index(keyed: DataFrame) -> DataFrame:
+    """A cheaper ``subject_index`` that holds only ``categories``."""
+    winners = winning_mentions(mentions(keyed).where("is_category"))
+    return winners.select("ids_key", "source_no", category_list())
+
+
+def area_index(keyed: DataFrame) -> DataFrame:
+    """A cheaper ``subject_index`` that holds only ``area_keys``, the distinct lower-cased areas."""
+    gathered = (
+        keyed.select("ids_key", "source_no", F.explode("areas").alias("area"))
+        .where(F.isnotnull("area"))
+        .groupBy("ids_key", F.lower("area").alias("area_key"))
+        .agg(F.min("source_no").alias("lowest"))
+        .groupBy("ids_key")
+        .agg(
+            F.min("lowest").alias("source_no"),
+            F.collect_list(F.struct("lowest", "area_key")).alias("named"),
+        )
+    )
+    winners = F.filter("named", lambda area: area["lowest"] == F.col("source_no"))
+    return gathered.select("ids_key", "source_no", winners["area_key"].alias("area_keys"))
 
 
-def best_match(
-    ids: DataFrame,
-    index: DataFrame,
-    id_column: str = "journal_ids",
-    *,
-    keep_unmatched: bool = False,
-) -> DataFrame:
-    """Join each distinct id to its best row of an index with ``ids_key`` and ``source_no``.
+def best_match(ids: DataFrame, index: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
+    """Join each distinct ``journal_ids`` to its best row of an index.
 
     The lowest ``source_no`` wins; within it the whole id string beats its pieces, and an earlier
     piece beats a later one.
     """
-    tried = ids.select("*", F.posexplode(candidates(id_column)).alias("preference", "ids_key"))
+    tried = ids.select("*", F.posexplode(candidates("journal_ids")).alias("preference", "ids_key"))
     matches = skew_join(tried, index, ["ids_key"], "left" if keep_unmatched else "inner")
     ranked = matches.withColumn("missed", F.isnull("source_no"))
-    best = first_per_key(ranked, [id_column], ["missed", "source_no", "preference"])
+    best = first_per_key(ranked, ["journal_ids"], ["missed", "source_no", "preference"])
     return best.drop("missed", "preference")
 
 
-def subjects_by_id_string(
-    ids: DataFrame, records: DataFrame, id_column: str = "journal_ids"
-) -> DataFrame:
-    """``categories`` and ``areas`` of each id that equals a record's id string, whole or in part."""
-    matched = best_match(ids, subject_index(records), id_column)
-    return matched.select(id_column, "categories", "areas")
+def categories_with_journal_counts(ids: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``category_index`` rows that journals use, with the number of ``journals`` using each.
 
-
-def subjects_with_journal_counts(ids: DataFrame, records: DataFrame) -> DataFrame:
-    """The ``subject_index`` rows that journals use, with the number of ``journals`` using each.
-
-    Reports can weigh a subject list by this number instead of copying it to every journal.
+    Reports can weigh a list of categories by this number instead of copying it to every journal.
     """
-    keys = usable(records).groupBy("ids_key").agg(F.min("source_no").alias("source_no"))
+    keyed = usable(records)
+    keys = keyed.groupBy("ids_key").agg(F.min("source_no").alias("source_no"))
     counts = best_match(ids, keys).groupBy("ids_key").agg(F.count("*").alias("journals"))
-    return subject_index(records).join(counts, "ids_key")
+    return category_index(keyed).join(counts, "ids_key")
+
+
+@dataclass(frozen=True)
+class Matching:
+    """A way to pair journals with records: the keys of either side, and how a journal chooses."""
+
+    journal_keys: Callable[[str], Column]
+    keyed: Callable[[DataFrame], DataFrame]
+    choose: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def keys_of(self, ids: DataFrame) -> DataFrame:
+        """One row per id string and ``ids_key`` under which it may find records."""
+        return ids.withColumn("ids_key", F.explode(self.journal_keys("journal_ids")))
+
+    def ids_reaching(self, ids: DataFrame, records: DataFrame) -> DataFrame:
+        """The distinct id strings that have a key in common with one of the records."""
+        keys = self.keyed(records).select("ids_key").distinct()
+        reaching = skew_join(self.keys_of(ids), keys, ["ids_key"], "left_semi")
+        return reaching.select("journal_ids").distinct()
+
+    def subjects(self, ids: DataFrame, records: DataFrame, *, prune: bool = False) -> DataFrame:
+        """``source_no``, ``categories`` and ``areas`` of each distinct id string that has a match.
+
+        ``prune`` first discards the records that none of the ids can reach. That pays when the ids
+        are only a part of the catalogue.
+        """
+        keyed = self.keyed(records)
+        if prune:
+            keys = self.keys_of(ids).select("ids_key").distinct()
+            keyed = skew_join(keyed, keys, ["ids_key"], "left_semi")
+        return self.choose(ids, keyed).select("journal_ids", "source_no", "categories", "areas")
+
+
+BY_ID_STRING = Matching(
+    candidates, usable, lambda ids, keyed: best_match(ids, subject_index(keyed))
+)

@@ -1,5 +1,5 @@
 """Ready-made jobs over a folder of tables.
 
-Every job is a function ``job(spark, data_dir, ...)`` that returns a DataFrame. Further arguments have
-defaults. A job that writes takes a ``target`` folder, and uses scratch space when given none.
+Every job is a function ``job(spark, data_dir, ...)`` that returns a DataFrame. Further arguments
+have defaults. A job that writes takes a ``target`` folder, and uses scratch space when given none.
 """

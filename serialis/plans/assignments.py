@@ -19,17 +19,29 @@ def store_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.distinct_names(_stored(spark, data_dir))
 
 
-def store_pairs_by_area_pattern(spark: SparkSession, data_dir: str, patterns: Choices = ("CLINICAL CARE", "%and mem%", "comp_ting")) -> DataFrame:
+def store_pairs_by_area_pattern(
+    spark: SparkSession,
+    data_dir: str,
+    patterns: Choices = ("CLINICAL CARE", "%and mem%", "comp_ting"),
+) -> DataFrame:
     """Which categories go with the areas that fit one of the wildcard patterns."""
     return assignments.pairs_matching(_stored(spark, data_dir), "area", patterns)
 
 
-def store_pairs_by_category_pattern(spark: SparkSession, data_dir: str, patterns: Choices = ("ONCOLOGY", "% (general)", "%ecolog_")) -> DataFrame:
+def store_pairs_by_category_pattern(
+    spark: SparkSession, data_dir: str, patterns: Choices = ("ONCOLOGY", "% (general)", "%ecolog_")
+) -> DataFrame:
     """Which areas go with the categories that fit one of the wildcard patterns."""
     return assignments.pairs_matching(_stored(spark, data_dir), "category", patterns)
 
 
-def store_rows_by_name(spark: SparkSession, data_dir: str, category: str = "oncology", area: str = "COMPUTING", journal_ids: str = PLACEHOLDER_ISSN) -> DataFrame:
+def store_rows_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    category: str = "oncology",
+    area: str = "COMPUTING",
+    journal_ids: str = PLACEHOLDER_ISSN,
+) -> DataFrame:
     """The distinct stored rows of a category, of an area and of an id string."""
     wanted = {"category": category, "area": area, "journal_ids": journal_ids}
     return assignments.rows_with_values(_stored(spark, data_dir), wanted)
@@ -46,7 +58,9 @@ def category_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assignments.edition_changes(_stored(spark, data_dir), read_records(spark, data_dir))
 
 
-def replace_category_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def replace_category_store(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Make the flattened records the whole content of a stored table, and return it."""
     store = AssignmentStore(spark, target_or_scratch(spark, target))
     store.replace(read_records(spark, data_dir))

@@ -14,7 +14,11 @@ def has_definition(job_name: str) -> bool:
     return (_FOLDER / f"{job_name}.sql").is_file()
 
 
+def with_common(query: str) -> str:
+    """Make a query self-contained by putting the shared subqueries before it."""
+    return f"{(_FOLDER / 'common.sql').read_text('utf-8')}SELECT * FROM (\n{query})"
+
+
 def definition(job_name: str) -> str:
-    """A self-contained query for the job's result, over views named like the tables."""
-    common, own = ((_FOLDER / f"{name}.sql").read_text("utf-8") for name in ("common", job_name))
-    return f"{common}SELECT * FROM (\n{own})"
+    """A query for the job's result, over views named like the tables."""
+    return with_common((_FOLDER / f"{job_name}.sql").read_text("utf-8"))

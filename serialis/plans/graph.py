@@ -20,17 +20,23 @@ def graph_all_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.from_triples(read_table(spark, data_dir, "journal_triples")).select(*FIELDS)
 
 
-def graph_journals_with_title(spark: SparkSession, data_dir: str, phrase: str = "JOURNAL OF") -> DataFrame:
+def graph_journals_with_title(
+    spark: SparkSession, data_dir: str, phrase: str = "JOURNAL OF"
+) -> DataFrame:
     """The rows whose title has the phrase in it."""
     return graph_all_journals(spark, data_dir).where(contains("title", phrase))
 
 
-def graph_journals_published_by(spark: SparkSession, data_dir: str, phrase: str = "UNIVERSIT") -> DataFrame:
+def graph_journals_published_by(
+    spark: SparkSession, data_dir: str, phrase: str = "UNIVERSIT"
+) -> DataFrame:
     """The rows whose publisher has the phrase in its name."""
     return graph_all_journals(spark, data_dir).where(contains("publisher", phrase))
 
 
-def graph_journals_with_license(spark: SparkSession, data_dir: str, licenses: Choices = (" CC BY-NC ", "cc by-nc", "CC0")) -> DataFrame:
+def graph_journals_with_license(
+    spark: SparkSession, data_dir: str, licenses: Choices = (" CC BY-NC ", "cc by-nc", "CC0")
+) -> DataFrame:
     """The rows that name one of the licences or a stricter form of it."""
     return graph_all_journals(spark, data_dir).where(offers_license(licenses))
 
@@ -62,14 +68,18 @@ def graph_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reconcile(triples, read_listing(spark, data_dir))
 
 
-def export_journal_graph(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def export_journal_graph(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store every journal row as eight triples, and return the stored graph."""
     store = GraphStore(spark, target_or_scratch(spark, target))
     store.export(read_listing(spark, data_dir))
     return store.triples()
 
 
-def append_journal_store(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def append_journal_store(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the existing graph, add the delivered rows that it lacks, and return those."""
     store = GraphStore(spark, target_or_scratch(spark, target))
     store.add_triples(read_table(spark, data_dir, "journal_triples"))

@@ -6,7 +6,7 @@ from serialis.catalog import Catalog, split_sources
 from serialis.functions.conditions import Choices
 from serialis.operators import entities
 from serialis.operators.journals import distinct_ids, first_versions, identified
-from serialis.operators.subjects import subjects_by_id_string
+from serialis.operators.subjects import BY_ID_STRING
 from serialis.plans.inputs import open_catalog, read_listing, read_records
 
 # The standing question about fee-free journals.
@@ -25,12 +25,16 @@ def entities_with_title(spark: SparkSession, data_dir: str, phrase: str = "ECOLO
     return open_catalog(spark, data_dir).journals_with_title(phrase)
 
 
-def entities_published_by(spark: SparkSession, data_dir: str, phrase: str = "quorvane") -> DataFrame:
+def entities_published_by(
+    spark: SparkSession, data_dir: str, phrase: str = "quorvane"
+) -> DataFrame:
     """Journals whose publisher, according to some source, has the phrase in its name."""
     return open_catalog(spark, data_dir).journals_published_by(phrase)
 
 
-def entities_with_license(spark: SparkSession, data_dir: str, licenses: Choices = ("cc by-nc", "cc0")) -> DataFrame:
+def entities_with_license(
+    spark: SparkSession, data_dir: str, licenses: Choices = ("cc by-nc", "cc0")
+) -> DataFrame:
     """Journals that some source lists with one of the licences or a stricter form of it."""
     return open_catalog(spark, data_dir).journals_with_license(licenses)
 
@@ -45,23 +49,45 @@ def entities_with_seal(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_catalog(spark, data_dir).journals_with_seal()
 
 
-def journals_in_categories_with_quartile(spark: SparkSession, data_dir: str, categories: Choices = ("Oncology",), quartiles: Choices = ("Q1",)) -> DataFrame:
+def journals_in_categories_with_quartile(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Choices = ("Oncology",),
+    quartiles: Choices = ("Q1",),
+) -> DataFrame:
     """Journals that reach one of the quartiles in one of the categories, or are unranked there."""
     return open_catalog(spark, data_dir).journals_in_categories_with_quartile(categories, quartiles)
 
 
-def journals_in_areas_with_license(spark: SparkSession, data_dir: str, areas: Choices = ("Clinical Care", "Computing"), licenses: Choices = ("cc by-nc",)) -> DataFrame:
+def journals_in_areas_with_license(
+    spark: SparkSession,
+    data_dir: str,
+    areas: Choices = ("Clinical Care", "Computing"),
+    licenses: Choices = ("cc by-nc",),
+) -> DataFrame:
     """Journals of the areas in which one can publish under one of the licences."""
     return open_catalog(spark, data_dir).journals_in_areas_with_license(areas, licenses)
 
 
-def diamond_journals(spark: SparkSession, data_dir: str, areas: Choices = DIAMOND_AREAS, categories: Choices = DIAMOND_CATEGORIES, quartiles: Choices = DIAMOND_QUARTILES) -> DataFrame:
+def diamond_journals(
+    spark: SparkSession,
+    data_dir: str,
+    areas: Choices = DIAMOND_AREAS,
+    categories: Choices = DIAMOND_CATEGORIES,
+    quartiles: Choices = DIAMOND_QUARTILES,
+) -> DataFrame:
     """Where an author can publish for free in a field, at a given standing."""
     catalog = open_catalog(spark, data_dir)
     return catalog.diamond_journals(areas=areas, categories=categories, quartiles=quartiles)
 
 
-def diamond_journals_by_overlap(spark: SparkSession, data_dir: str, areas: Choices = DIAMOND_AREAS, categories: Choices = DIAMOND_CATEGORIES, quartiles: Choices = DIAMOND_QUARTILES) -> DataFrame:
+def diamond_journals_by_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    areas: Choices = DIAMOND_AREAS,
+    categories: Choices = DIAMOND_CATEGORIES,
+    quartiles: Choices = DIAMOND_QUARTILES,
+) -> DataFrame:
     """``diamond_journals`` with rankings matched through any shared ISSN."""
     catalog = open_catalog(spark, data_dir, by_overlap=True)
     return catalog.diamond_journals(areas=areas, categories=categories, quartiles=quartiles)
@@ -88,4 +114,4 @@ def flatten_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_journal_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companion of ``flatten_journals``: one row per journal and category or area."""
     ids = distinct_ids(read_listing(spark, data_dir))
-    return entities.flatten_subjects(subjects_by_id_string(ids, read_records(spark, data_dir)))
+    return entities.flatten_subjects(BY_ID_STRING.subjects(ids, read_records(spark, data_dir)))

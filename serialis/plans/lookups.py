@@ -10,7 +10,7 @@ from serialis.sources.tables import read_table
 def entities_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal, category or area behind each distinct requested id."""
     requests = read_table(spark, data_dir, "lookup_requests")
-    return open_catalog(spark, data_dir).entities_by_id(requests)
+    return open_catalog(spark, data_dir).entities(requests)
 
 
 def lookup_journals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,4 +22,6 @@ def lookup_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 def unresolved_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What users ask for in vain, how often, and why it is not found."""
     requests = read_table(spark, data_dir, "lookup_requests")
-    return lookups.unresolved(requests, read_listing(spark, data_dir), read_records(spark, data_dir))
+    return lookups.unresolved(
+        requests, read_listing(spark, data_dir), read_records(spark, data_dir)
+    )

@@ -1,20 +1,14 @@
 """Finding what belongs together when ids and names do not agree exactly."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from serialis.operators import families, near_titles, overlap, publishers
-from serialis.operators.journals import distinct_ids
 from serialis.plans.inputs import read_listing, read_records
 
 
 def journal_subjects_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each journal's subjects when one shared ISSN is enough, with the source and records used."""
-    ids, records = distinct_ids(read_listing(spark, data_dir)), read_records(spark, data_dir)
-    counts = overlap.overlapping_record_counts(ids, records)
-    matched = overlap.subjects_by_overlap(ids, records).join(counts, ["journal_ids", "source_no"])
-    source = F.col("source_no").cast("int").alias("category_source_no")
-    return matched.select("journal_ids", source, "record_count", "categories", "areas")
+    return overlap.subjects_by_overlap(read_listing(spark, data_dir), read_records(spark, data_dir))
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def unique_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.unique_values(_rows(spark, data_dir), "publisher", "row_id")
 
 
-def journals_with_exact_title(spark: SparkSession, data_dir: str, title: str = "Revista de Talvenia") -> DataFrame:
+def journals_with_exact_title(
+    spark: SparkSession, data_dir: str, title: str = "Revista de Talvenia"
+) -> DataFrame:
     """The uncleaned rows with precisely this title, for inspecting what the sources sent."""
     rows = _rows(spark, data_dir)
     return rows.where(rows["title"] == title).drop("updated_at")

@@ -8,14 +8,18 @@ from serialis.sources.tables import read_table
 from serialis.stores.validated import ValidatedCategoryRecords, ValidatedJournalRows
 
 
-def validate_journal_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def validate_journal_rows(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Sort the raw rows into a valid table and a quarantine, and return every row's verdict."""
     store = ValidatedJournalRows(spark, target_or_scratch(spark, target))
     store.validate(read_table(spark, data_dir, "journal_rows"))
     return store.verdicts().select("row_id", "journal_ids", "valid", "violations")
 
 
-def validate_category_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def validate_category_records(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Sort the records into a valid table and a quarantine, and return every record's verdict."""
     store = ValidatedCategoryRecords(spark, target_or_scratch(spark, target))
     store.validate(read_records(spark, data_dir))

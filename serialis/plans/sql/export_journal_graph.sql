@@ -4,6 +4,7 @@ SELECT 'journal-' || row_id AS subject,
         'schema:hasDOAJSeal', 'schema:license', 'schema:hasAPC'
     ]) AS predicate,
     unnest([
-        'schema:Periodical', journal_ids, title, languages, publisher, seal::TEXT, license, apc::TEXT
+        'schema:Periodical', journal_ids, title, languages, publisher,
+        seal::TEXT, license, apc::TEXT
     ]) AS object_value
 FROM listing

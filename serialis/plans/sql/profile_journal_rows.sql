@@ -9,11 +9,16 @@ WITH counts AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )
-SELECT column_name, sum(cells)::BIGINT AS row_count,
+SELECT column_name, coalesce(sum(cells), 0)::BIGINT AS row_count,
     coalesce(sum(cells) FILTER (filled IS NOT NULL), 0)::BIGINT AS non_null,
     count(filled) AS unique_count,
     first(filled ORDER BY cells DESC, filled) FILTER (filled IS NOT NULL) AS top_value,
     coalesce(max(cells) FILTER (filled IS NOT NULL), 0) AS top_count,
-    CASE column_name WHEN 'article_count' THEN 'bigint' WHEN 'review_weeks' THEN 'int'
-        ELSE 'string' END AS data_type
-FROM counts GROUP BY column_name
+    data_type
+FROM (
+    VALUES ('title', 'string'), ('issn', 'string'), ('eissn', 'string'), ('languages', 'string'),
+        ('publisher', 'string'), ('seal', 'string'), ('license', 'string'), ('apc', 'string'),
+        ('article_count', 'bigint'), ('review_weeks', 'int')
+) AS profiled(column_name, data_type)
+LEFT JOIN counts USING (column_name)
+GROUP BY column_name, data_type

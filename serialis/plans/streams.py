@@ -36,7 +36,9 @@ def stream_category_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     store = CategoryEditions(spark, scratch_folder(spark, "editions"))
     _replay_table(store, data_dir, "category_files")
     named = store.assignments().dropna(subset="category")
-    return named.groupBy("source_no", "category", "upload_no").agg(F.count("*").alias("stored_rows"))
+    return named.groupBy("source_no", "category", "upload_no").agg(
+        F.count("*").alias("stored_rows")
+    )
 
 
 def stream_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,13 @@ def stream_publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.counts()
 
 
-def stream_diamond_journals(spark: SparkSession, data_dir: str, areas: Choices = DIAMOND_AREAS, categories: Choices = DIAMOND_CATEGORIES, quartiles: Choices = DIAMOND_QUARTILES) -> DataFrame:
+def stream_diamond_journals(
+    spark: SparkSession,
+    data_dir: str,
+    areas: Choices = DIAMOND_AREAS,
+    categories: Choices = DIAMOND_CATEGORIES,
+    quartiles: Choices = DIAMOND_QUARTILES,
+) -> DataFrame:
     """The answer to ``diamond_journals``, kept up to date as rows arrive."""
     subjects = in_areas(areas) & in_categories(categories, quartiles)
     records = read_records(spark, data_dir)

@@ -17,17 +17,25 @@ def all_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.areas(read_records(spark, data_dir))
 
 
-def categories_with_quartile(spark: SparkSession, data_dir: str, quartiles: Choices = ("Q1", "Q2")) -> DataFrame:
+def categories_with_quartile(
+    spark: SparkSession, data_dir: str, quartiles: Choices = ("Q1", "Q2")
+) -> DataFrame:
     """The categories in which any source awards one of the quartiles."""
     return names.categories_with_quartile(read_records(spark, data_dir), quartiles)
 
 
-def categories_assigned_to_areas(spark: SparkSession, data_dir: str, areas: Choices = ("clinical care", "LETTERS, ARTS AND MEMORY")) -> DataFrame:
+def categories_assigned_to_areas(
+    spark: SparkSession,
+    data_dir: str,
+    areas: Choices = ("clinical care", "LETTERS, ARTS AND MEMORY"),
+) -> DataFrame:
     """The categories of the journals in the areas."""
     return names.categories_assigned_to_areas(read_records(spark, data_dir), areas)
 
 
-def areas_assigned_to_categories(spark: SparkSession, data_dir: str, categories: Choices = ("ONCOLOGY", "Cross-Field Studies")) -> DataFrame:
+def areas_assigned_to_categories(
+    spark: SparkSession, data_dir: str, categories: Choices = ("ONCOLOGY", "Cross-Field Studies")
+) -> DataFrame:
     """The areas of the journals in the categories."""
     return names.areas_assigned_to_categories(read_records(spark, data_dir), categories)
 

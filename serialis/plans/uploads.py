@@ -15,21 +15,34 @@ from serialis.stores.merging import LatestJournals
 from serialis.stores.uploads import CategoryStore, JournalStore, upload_categories, upload_journals
 
 
-def upload_journal_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upload_journal_files(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the delivered CSV files, and return the store's rows."""
     target = target_or_scratch(spark, target)
     upload_journals(spark, table_path(data_dir, "journal_files"), target).raise_for_error()
     return JournalStore(spark, target).journals()
 
 
-def upload_category_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def upload_category_files(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the delivered JSON files, and return the rows of each source's newest edition."""
     target = target_or_scratch(spark, target)
     upload_categories(spark, table_path(data_dir, "category_files"), target).raise_for_error()
     return CategoryStore(spark, target).assignments().drop("row_no")
 
 
-def load_and_query_catalog(spark: SparkSession, data_dir: str, journal_input: str | None = None, category_input: str | None = None, journal_target: str | None = None, category_target: str | None = None, categories: Choices = ("Oncology",), quartiles: Choices = ("Q1",)) -> DataFrame:
+def load_and_query_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    journal_input: str | None = None,
+    category_input: str | None = None,
+    journal_target: str | None = None,
+    category_target: str | None = None,
+    categories: Choices = ("Oncology",),
+    quartiles: Choices = ("Q1",),
+) -> DataFrame:
     """From raw files to an answer: fill both stores, then ask them for well-ranked journals.
 
     The inputs default to the data folder's tables of delivered files. Both targets are checked
@@ -69,7 +82,9 @@ def upload_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resume_journal_upload(spark: SparkSession, data_dir: str, target: str | None = None, steps: int = 2) -> DataFrame:
+def resume_journal_upload(
+    spark: SparkSession, data_dir: str, target: str | None = None, steps: int = 2
+) -> DataFrame:
     """Break off an upload after its first step, finish it in a second run, and tally the store.
 
     The second run knows nothing of the first but what the store's ledger says.
@@ -83,9 +98,13 @@ def resume_journal_upload(spark: SparkSession, data_dir: str, target: str | None
     return restarted.progress()
 
 
-def upsert_latest_journals(spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = 3) -> DataFrame:
+def upsert_latest_journals(
+    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = 3
+) -> DataFrame:
     """Merge the rows, delivery by delivery, into a table of each source's newest versions."""
     store = LatestJournals(spark, target_or_scratch(spark, target))
-    for delivery in split_by_range(read_table(spark, data_dir, "journal_rows"), "row_id", deliveries):
+    for delivery in split_by_range(
+        read_table(spark, data_dir, "journal_rows"), "row_id", deliveries
+    ):
         store.merge(delivery)
     return store.journals()

@@ -22,9 +22,11 @@ def _with_reason(files: DataFrame) -> DataFrame:
     records = F.get("arrays", 0)
     damaged = F.isnotnull("damage") | F.isnull("complete") | (F.size("arrays") > 1)
     reason = (
-        F.when(F.isnull("file_text"), "file not found")
+        F.when(F.isnull("file_text"), "file not found or unreadable")
         .when(~damaged & (F.size("arrays") == 0), "file is empty")
-        .when(damaged | records.isNull() | F.exists(records, F.isnull), "not a JSON array of records")
+        .when(
+            damaged | records.isNull() | F.exists(records, F.isnull), "not a JSON array of records"
+        )
     )
     opened = files.select("*", F.inline_outer(F.array(parsed)))
     return opened.withColumns({"reason": reason, "records": F.when(reason.isNull(), records)})
@@ -37,16 +39,18 @@ def check_files(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame, *kept: str) -> DataFrame:
-    """The records of every acceptable file; ``record_id`` is the zero-based position in the file."""
-    records = _with_reason(files).select(*kept, F.posexplode("records").alias("record_id", "record"))
+    """The records of every acceptable file; ``record_id`` is their zero-based position."""
+    records = _with_reason(files).select(
+        *kept, F.posexplode("records").alias("record_id", "record")
+    )
     return records.select(*kept, "record_id", "record.*")
 
 
 def read_export(spark: SparkSession, path: str, *, json_lines: bool = False) -> DataFrame:
     """Read a large export through Spark's JSON reader, as the records of one source.
 
-    Only JSON Lines lets a single file be split over many tasks. ``record_id`` rises within each file;
-    its values depend on how the files are split. A damaged record fails the job.
+    Only JSON Lines lets a single file be split over many tasks. ``record_id`` rises within each
+    file; its values depend on how the files are split. A damaged record fails the job.
     """
     export = spark.read.json(path, RECORD_SCHEMA, multiLine=not json_lines, mode="FAILFAST")
     record_id = F.monotonically_increasing_id().alias("record_id")

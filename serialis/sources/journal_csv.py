@@ -1,8 +1,8 @@
 """Journal listings in CSV.
 
-Directories order their columns as they like, and a damaged file has to be refused whole. Spark's CSV
-reader can do neither: it applies one layout to all files and judges records one at a time. Delivered
-files are therefore taken as text, one per row, and parsed by column expressions.
+Directories order their columns as they like, and a damaged file has to be refused whole. Spark's
+CSV reader can do neither: it applies one layout to all files and judges records one at a time.
+Delivered files are therefore taken as text, one per row, and parsed by column expressions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,29 +45,29 @@ def _unquote(cell: Column) -> Column:
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    """Add ``records``, the text of each non-empty record with the header first, and ``header``."""
+    """Add ``records`` (the cells of each, the header first), ``header`` and ``reason``."""
     text = F.ltrim("file_text", F.lit("\N{BYTE ORDER MARK}"))
-    split = files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-    return split.withColumn("header", F.transform(_cells(F.get("records", 0)), _unquote))
-
-
-def _with_reason(files: DataFrame) -> DataFrame:
     missing = F.array_except(F.lit(REQUIRED_HEADERS), "header")
-    too_long = F.exists("records", lambda record: F.size(_cells(record)) > F.size("header"))
+    too_long = F.exists("records", lambda cells: F.size(cells) > F.size("header"))
     reason = (
-        F.when(F.isnull("records"), "file not found")
-        .when(F.size("records") == 0, "file is empty")
-        .when(~F.element_at("records", -1).rlike(_CLOSED_RECORD), "file ends inside quotes")
+        F.when(F.isnull("lines"), "file not found or unreadable")
+        .when(F.size("lines") == 0, "file is empty")
+        .when(~F.element_at("lines", -1).rlike(_CLOSED_RECORD), "file ends inside quotes")
         .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), join_list(missing)))
         .when(too_long, "a record has more cells than the header")
     )
-    return _split_files(files).withColumn("reason", reason)
+    return (
+        files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .withColumn("records", F.transform("lines", _cells))
+        .withColumn("header", F.transform(F.get("records", 0), _unquote))
+        .withColumn("reason", reason)
+    )
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add to each ``file_text`` the ``reason`` for rejecting it or else its ``record_count``."""
     record_count = F.when(F.isnull("reason"), F.size("records") - 1).cast("long")
-    return _with_reason(files).select(*files.columns, record_count.alias("record_count"), "reason")
+    return _split_files(files).select(*files.columns, record_count.alias("record_count"), "reason")
 
 
 def parse_files(files: DataFrame, *kept: str) -> DataFrame:
@@ -76,25 +76,23 @@ def parse_files(files: DataFrame, *kept: str) -> DataFrame:
     Cells that a record or a file lacks are empty.
     """
     body = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
-    places = F.transform(F.lit(list(HEADERS)), lambda header: F.array_position("header", header) - 1)
+    places = F.transform(F.lit(list(HEADERS)), lambda name: F.array_position("header", name) - 1)
+    declared = F.transform("places", lambda place: or_blank(_unquote(F.get("cells", place))))
     records = (
-        _with_reason(files)
+        _split_files(files)
         .withColumn("places", places.cast("array<int>"))
-        .select(*kept, "places", F.posexplode(body).alias("row_no", "record"))
-        .withColumn("cells", _cells(F.col("record")))
+        .select(*kept, "places", F.posexplode(body).alias("row_no", "cells"))
+        .withColumn("declared", declared)
     )
-    cells = [
-        or_blank(_unquote(F.get("cells", F.col("places")[place]))).alias(name)
-        for place, name in enumerate(HEADERS.values())
-    ]
+    cells = [F.col("declared")[place].alias(name) for place, name in enumerate(HEADERS.values())]
     return records.select(*kept, F.col("row_no").cast("long"), *cells)
 
 
 def read_export(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Stream a large export of one layout through Spark's CSV reader, as raw rows of one source.
 
-    Without ``multiline`` (line breaks inside cells), a single file is split over many tasks. ``row_id``
-    rises within each file; its values depend on how the files are split.
+    Without ``multiline`` (line breaks inside cells), a single file is split over many tasks.
+    ``row_id`` rises within each file; its values depend on how the files are split.
     """
     options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
     export = spark.read.options(**options).csv(path)

@@ -45,9 +45,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def literal_column(spark: SparkSession, name: str, values: list[str]) -> DataFrame:
     """A one-column table of a few strings."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(name))
+    strings = F.lit(values).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(strings).alias(name))

@@ -19,7 +19,7 @@ class AssignmentStore(Store):
     }
 
     def replace(self, records: DataFrame) -> None:
-        """Store these records in place of all earlier ones, which stay readable if the load fails."""
+        """Store these records in place of the earlier ones, which stay if the load fails."""
         with self.commit() as commit:
             commit.replace("assignments", to_assignments(records, "source_no", "record_id"))
 

@@ -35,7 +35,7 @@ class GraphStore(Store):
         return self.read("triples")
 
     def listing(self) -> DataFrame:
-        """The graph as a journal source. A graph has no order, so subjects get a fixed arbitrary one."""
+        """The graph as a journal source; its unordered subjects get a fixed arbitrary order."""
         order = {"source_no": F.lit(1), "row_id": F.xxhash64("subject")}
         return from_triples(self.triples()).withColumns(order)
 
@@ -49,10 +49,12 @@ class GraphStore(Store):
 
     def _add_distinct(self, triples: DataFrame) -> None:
         with self.commit() as commit:
-            commit.append("triples", triples.join(commit.read("triples"), triples.columns, "left_anti"))
+            commit.append(
+                "triples", triples.join(commit.read("triples"), triples.columns, "left_anti")
+            )
 
     def add_missing_journals(self, listing: DataFrame) -> DataFrame:
-        """Add the distinct rows that equal no stored journal, under new subjects, and return them."""
+        """Add the distinct rows that the graph lacks under new subjects, and return them."""
         with self.commit() as commit:
             stored = commit.read("triples")
             named = with_subjects(missing_journals(listing, stored), _unused_prefix(stored))

@@ -52,7 +52,9 @@ class MergedTable:
         old, new = F.struct(*fields("old", self.order)), F.struct(*fields("new", self.order))
         same_key = [a == b for a, b in zip(fields("old", self.keys), fields("new", self.keys))]
         holds_its_place = old >= new if self.last_wins else old <= new
-        gains = offered.alias("new").join(stored.alias("old"), [*same_key, holds_its_place], "left_anti")
+        gains = offered.alias("new").join(
+            stored.alias("old"), [*same_key, holds_its_place], "left_anti"
+        )
         won = commit.append(self.name, gains)
         return won, self._winners(stored.join(won, list(self.keys), "left_semi"))
 
@@ -72,7 +74,9 @@ class LatestJournals(Store):
         unusable = listing.where(~is_journal_id("journal_ids"))
         with self.commit() as commit:
             self._JOURNALS.merge(commit, identified(listing))
-            commit.append("quarantine", unusable.join(commit.read("quarantine"), "row_id", "left_anti"))
+            commit.append(
+                "quarantine", unusable.join(commit.read("quarantine"), "row_id", "left_anti")
+            )
 
     def journals(self) -> DataFrame:
         """One row per source and journal."""

@@ -1,9 +1,10 @@
 """Parquet tables under one folder that change together or not at all.
 
-Spark's own ``overwrite`` deletes a table before it writes the new one, and ``append`` can be seen half
-done. Here every write goes to a new folder, and a small numbered manifest, published last, lists the
-folders that make up each table. Nothing is ever changed or deleted, so a failed job leaves the store
-as it was and a DataFrame that was read earlier stays valid. A store takes one writer at a time.
+Spark's own ``overwrite`` deletes a table before it writes the new one, and ``append`` can be seen
+half done. Here every write goes to a new folder, and a small numbered manifest, published last,
+lists the folders that make up each table. Nothing is ever changed or deleted, so a failed job
+leaves the store as it was and a DataFrame that was read earlier stays valid. A store takes one
+writer at a time.
 """
 
 import json
@@ -14,6 +15,7 @@ from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from serialis.sources.folders import Folder
 from serialis.sources.tables import empty_table
@@ -32,7 +34,9 @@ class Snapshot:
         text = store.folder.read_text(_manifest_name(self.version)) if self.version else "{}"
         manifest = json.loads(text)
         self.batch_id: int | None = manifest.get("batch_id")
-        self.folders: dict[str, list[str]] = manifest.get("tables", {name: [] for name in store.TABLES})
+        self.folders: dict[str, list[str]] = manifest.get(
+            "tables", {name: [] for name in store.TABLES}
+        )
         if self.folders.keys() != store.TABLES.keys():
             raise ValueError(f"{store.folder.location} holds another kind of store")
 
@@ -56,8 +60,7 @@ class Commit(Snapshot):
         Rows are kept apart by their ``partition`` text, if one is given, for ``keep_partitions``.
         """
         folder, name = self._store.folder, f"{table}/{uuid.uuid4().hex}"
-        schema = self._read(table, []).schema
-        rows = rows.to(schema)
+        rows = rows.to(StructType.fromDDL(self._store.TABLES[table]))
         if partition is None:
             rows.write.parquet(folder.path(name))
             written = [name]

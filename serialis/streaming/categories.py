@@ -8,7 +8,7 @@ from serialis.streaming.following import FollowingStore
 
 
 class CategoryEditions(FollowingStore, CategoryStore):
-    """A ``CategoryStore`` that loads files as they arrive; late files of old editions add no rows."""
+    """A ``CategoryStore`` fed as files arrive; late files of replaced editions add no rows."""
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         self.load(batch, commit)

@@ -22,7 +22,7 @@ _STATE_SETTINGS = {
 def read_arrivals(
     spark: SparkSession, inbox: str, table: str, most_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere under a folder, with the schema of ``table``."""
+    """Stream the Parquet files that arrive under a folder, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
     if most_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", most_files_per_batch)
@@ -32,8 +32,8 @@ def read_arrivals(
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first occurs.
 
-    ``dropDuplicates`` sends every copy of a row to one task. An aggregate combines copies before the
-    shuffle; a row is new while the first and the last batch that brought it are the same.
+    ``dropDuplicates`` sends every copy of a row to one task. An aggregate combines copies before
+    the shuffle; a row is new while the first and the last batch that brought it are the same.
     """
     is_new = F.min("batch_time") == F.max("batch_time")
     timed = stream.withColumn("batch_time", F.current_timestamp())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from serialis.operators.journals import FIELDS, FIELDS_SCHEMA, PRECEDENCE, clean_rows, identified
 from serialis.operators.keyed import skew_join
+from serialis.operators.records import usable
 from serialis.operators.subjects import best_match, subject_index
 from serialis.sources.workspace import materialize
 from serialis.stores.merging import RECENCY, MergedTable
@@ -84,14 +85,18 @@ class DiamondList(FollowingStore):
 
     def __init__(self, spark: SparkSession, location: str, records: DataFrame, subjects: Column):
         super().__init__(spark, location)
-        verdicts = subject_index(records).select("ids_key", "source_no", subjects.alias("qualifies"))
+        verdicts = subject_index(usable(records)).select(
+            "ids_key", "source_no", subjects.alias("qualifies")
+        )
         self._verdicts = materialize(verdicts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(clean_rows(stream))
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        qualified = best_match(batch.select("journal_ids").distinct(), self._verdicts).where("qualifies")
+        qualified = best_match(
+            batch.select("journal_ids").distinct(), self._verdicts
+        ).where("qualifies")
         self._CONTENDERS.merge(commit, skew_join(batch, qualified, ["journal_ids"], "left_semi"))
 
     def journals(self) -> DataFrame:

@@ -11,12 +11,14 @@ from serialis.streaming.following import FollowingStore, read_arrivals
 def replay(store: FollowingStore, rows: DataFrame, table: str, deliveries: int) -> None:
     """Feed all rows to a new store in several deliveries, scattered out of order.
 
-    The job stops after each delivery and resumes from its checkpoint for the next, as it does when a
-    scheduler starts it.
+    The job stops after each delivery and resumes from its checkpoint for the next, as it does when
+    a scheduler starts it.
     """
     folder = Folder(store.spark, scratch_folder(store.spark, "replay"))
     delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path("waiting"))
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
+        folder.path("waiting")
+    )
     folder.create_folder("inbox")
     arrivals = read_arrivals(store.spark, folder.path("inbox"), table)
     for number, name in enumerate(folder.subfolders("waiting")):

@@ -57,7 +57,9 @@ class DailyLookupCounts(FollowingStore):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         day = ("asked_on", "id_kind")
-        new = batch.select(*day, *[F.isnotnull(name).cast("long") for name in ("request_id", "lookup_id")])
+        new = batch.select(
+            *day, *[F.isnotnull(name).cast("long") for name in ("request_id", "lookup_id")]
+        )
         totals = [F.sum(name).alias(name) for name in ("requests", "distinct_ids")]
         commit.replace("counts", commit.read("counts").union(new).groupBy(*day).agg(*totals))
 
