@@ -18,6 +18,8 @@ SINGLE_ISSN = rf"\A{ISSN}\z"
 COMPLETE_ISSN = r"\A\d{4}-\d{3}[\dX]\z"
 PLACEHOLDER_ISSN = "0000-0000"
 
+# A complete ISSN whose hyphen may be missing, a space or some other dash.
+_LOOSE_ISSN = r"(?<!\d)(\d{4})[\p{Pd}\p{Zs}]?(\d{3}[\dX])(?!\d)"
 _STEM = r"\d{4}-\d{3}"
 _NEXT_STEM = rf"\d?x?\s*,\s*{_STEM}"
 
@@ -47,6 +49,12 @@ def linkable_issns(values: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(complete, PLACEHOLDER_ISSN))
 
 
+def repaired(journal_ids: ColumnOrName) -> Column:
+    """A malformed id string rebuilt from its recognisable ISSNs; empty if there are none."""
+    found = F.regexp_extract_all(F.upper(journal_ids), F.lit(_LOOSE_ISSN), 0)
+    return F.regexp_replace(join_list(found), _LOOSE_ISSN, "$1-$2")
+
+
 def candidates(journal_ids: ColumnOrName) -> Column:
     """The lower-cased keys to try for an id string, best first: all of it, then each piece."""
     whole = F.lower(journal_ids)

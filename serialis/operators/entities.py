@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from serialis.functions.text import join_list, list_items, or_empty
 from serialis.operators.journals import distinct_ids, first_versions, identified
-from serialis.operators.keyed import skew_join
+from serialis.operators.keyed import with_keys_in
 from serialis.operators.subjects import BY_ID_STRING, Matching
 
 
@@ -30,9 +30,7 @@ def journal_entities(
     if subjects:
         ids = matching.ids_reaching(ids, records.where(subjects[0]))
     narrowed = any_row is not None or bool(subjects)
-    rows = skew_join(
-        listing, ids, ["journal_ids"], "left_semi"
-    ) if narrowed else identified(listing)
+    rows = with_keys_in(listing, ids, ["journal_ids"]) if narrowed else identified(listing)
 
     matched = matching.subjects(ids, records, prune=narrowed).drop("source_no")
     entities = first_versions(rows).join(matched, "journal_ids", "left")

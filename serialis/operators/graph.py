@@ -24,6 +24,8 @@ SUBJECT_PREFIX = "journal-"
 # The most triples of one subject that are gathered in memory; larger subjects are joined instead.
 MOST_GATHERED_TRIPLES = 1_000
 
+_UNNUMBERED = 2**63 - 1
+
 
 def _declares_journal() -> Column:
     return (F.col("predicate") == TYPE_PREDICATE) & (F.col("object_value") == JOURNAL_CLASS)
@@ -87,6 +89,13 @@ def from_triples(triples: DataFrame, most_gathered: int = MOST_GATHERED_TRIPLES)
     return rows.withColumns({flag: F.col(flag) == "true" for flag in FLAG_FIELDS})
 
 
+def to_listing(triples: DataFrame) -> DataFrame:
+    """The graph as a journal source. It has no order, so rows rank by their subject's number."""
+    number = F.regexp_extract("subject", r"\d*\z", 0).try_cast("bigint")
+    order = {"source_no": F.lit(1), "row_id": F.coalesce(number, F.lit(_UNNUMBERED))}
+    return from_triples(triples).withColumns(order)
+
+
 def missing_journals(listing: DataFrame, triples: DataFrame) -> DataFrame:
     """The distinct rows of a listing that the graph lacks, each with its first ``row_id``."""
     delivered = listing.groupBy(*FIELDS).agg(F.min("row_id").alias("row_id"))

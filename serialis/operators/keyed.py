@@ -44,6 +44,11 @@ def skew_join(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``; either side may have hot keys."""
+    return skew_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name."""
     return reduce(DataFrame.unionByName, tables)

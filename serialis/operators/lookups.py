@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from serialis.functions.identifiers import anchor, anchors, candidates, is_journal_id
 from serialis.functions.text import join_list, list_pieces, or_empty
 from serialis.operators.journals import FIELDS, VERSION_FIELDS, first_versions
-from serialis.operators.keyed import first_per_key, skew_join
+from serialis.operators.keyed import first_per_key, skew_join, with_keys_in
 from serialis.operators.names import name_index
 from serialis.operators.overlap import BY_OVERLAP
 from serialis.operators.subjects import BY_ID_STRING
@@ -63,7 +63,7 @@ def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
 def lookup_journals(requests: DataFrame, listing: DataFrame) -> DataFrame:
     """The fields of the best journal for each distinct ISSN-like request that has one."""
     found = best_id_strings(requests, id_index(listing))
-    rows = skew_join(listing, found.select("journal_ids").distinct(), ["journal_ids"], "left_semi")
+    rows = with_keys_in(listing, found, ["journal_ids"])
     journals = first_versions(rows, list_pieces).withColumn("languages", join_list("languages"))
     return skew_join(found, journals, ["journal_ids"]).select("lookup_id", *FIELDS)
 

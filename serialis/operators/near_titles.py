@@ -69,18 +69,20 @@ def _mark_crowded(items: DataFrame, crowded_above: int) -> DataFrame:
 
 
 def _compare(items: DataFrame) -> DataFrame:
+    """Measure the sought titles against the journals of their uncrowded buckets."""
     journals = items.where(F.isnotnull("journal_ids"))
     columns = ("bucket", "publisher", "title", "journal_ids")
     # A remainder this short can be edited away whole. That costs the same for every journal of the
     # bucket, so the smallest id stands for them all.
     interchangeable = journals.where(F.col("crowded") & (F.length("rest") <= MAX_EDITS))
-    contenders = journals.where(~F.col("crowded")).select(*columns).unionByName(
-        first_per_key(interchangeable.select(*columns), ["bucket"], ["journal_ids"])
-    )
+    contenders = union_all(
+        [
+            journals.where(~F.col("crowded")).select(*columns),
+            first_per_key(interchangeable.select(*columns), ["bucket"], ["journal_ids"]),
+        ]
+    ).withColumnRenamed("title", "other")
     sought = items.where(F.isnull("journal_ids")).select("bucket", "publisher", "title")
-    pairs = skew_join(
-        sought, contenders.withColumnRenamed("title", "other"), ["bucket", "publisher"]
-    )
+    pairs = skew_join(sought, contenders, ["bucket", "publisher"])
     distance = F.levenshtein("title", "other", MAX_EDITS).alias("distance")
     return pairs.select("publisher", "title", distance, "journal_ids").where(F.col("distance") >= 0)
 

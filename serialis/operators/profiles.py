@@ -38,6 +38,8 @@ _CARDINALITY_SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 1_000
 # Counts are off by less than 0.1% of all rows.
 _FREQUENT_VALUES_TRACKED = 3_000
+# The sketches of all tasks are merged in this many shards first, not by one task.
+_SKETCH_SHARDS = 256
 
 
 def _cells(table: DataFrame, columns: Sequence[str], data_type: str, *kept: str) -> DataFrame:
@@ -49,6 +51,10 @@ def _filled(name: str) -> Column:
     return F.nullif(name, F.lit(""))
 
 
+def _shard() -> Column:
+    return F.spark_partition_id() % _SKETCH_SHARDS
+
+
 def _one_row_per_column(summary: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
     names = literal_column(summary.sparkSession, "column_name", list(columns))
     return names.join(summary, "column_name", "left").fillna(0, counts)
@@ -136,7 +142,8 @@ def estimate_cardinality(table: DataFrame, columns: Sequence[str], group: str) -
     """Filled cells and estimated distinct values per column, for each group and (null) overall."""
     sketches = (
         _cells(table, columns, "string", group)
-        .groupBy("column_name", group)
+        .withColumn("shard", _shard())
+        .groupBy("column_name", group, "shard")
         .agg(
             F.count(_filled("value")).alias("cells"),
             F.hll_sketch_agg(_filled("value"), _CARDINALITY_SKETCH_BITS).alias("sketch"),
@@ -177,12 +184,20 @@ def estimate_frequent_values(table: DataFrame, column: str, share: float = 0.01)
     The cut lies at three quarters of ``share``. For shares of half a percent or more, the sketch's
     error can therefore neither hide such a value nor admit one with less than half the share.
     """
-    cut = 0.75 * share
-    top = F.call_function(
-        "approx_top_k", column, F.lit(int(2 / share)), F.lit(_FREQUENT_VALUES_TRACKED)
-    )
-    sketch = table.where(F.col(column) != "").agg(
-        top.alias("top"), F.count("*").alias("total_rows")
+    tracked = F.lit(_FREQUENT_VALUES_TRACKED)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
+    # Grouping by a constant gives no row for an empty table, where there is no sketch to read.
+    return (
+        table.where(F.col(column) != "")
+        .select(column, _shard().alias("shard"))
+        .groupBy("shard")
+        .agg(
+            F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        .groupBy(F.lit(True))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
+        .select(F.inline("top").alias(column, "approx_rows"), "total_rows")
+        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
     )
-    values = sketch.select(F.inline("top").alias(column, "approx_rows"), "total_rows")
-    return values.where(F.col("approx_rows") >= cut * F.col("total_rows"))

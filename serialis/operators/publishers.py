@@ -10,7 +10,7 @@ A changed or added letter is not enough without an ISSN, since different houses
 that. Misspellings attach only to names that are not misspellings, so groups cannot drift.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import linkable_issns
@@ -27,7 +27,9 @@ SHORTEST_SLIPPED_NAME = 10
 
 
 def _name() -> Column:
-    return F.regexp_replace(fold("publisher"), r"\Athe\s|[^\p{L}\p{M}\p{N}]", "")
+    """The publisher reduced to its letters and digits, unless it has none."""
+    letters = F.regexp_replace(fold("publisher"), r"\Athe\s|[^\p{L}\p{M}\p{N}]", "")
+    return F.coalesce(F.nullif(letters, F.lit("")), fold("publisher")).alias("name")
 
 
 def _without_letter(name: str, place: Column) -> Column:
@@ -42,16 +44,16 @@ def _places(name: str) -> Column:
 def _commoner_neighbours(names: DataFrame) -> DataFrame:
     """Pair each name with the commonest name of each one-letter-shorter form that it has.
 
-    Taking only the commonest keeps the pairs linear in the number of names.
+    The names of one form differ in a single letter, so the alphabet bounds their number; taking
+    only the commonest keeps the pairs linear in it.
     """
     forms = F.transform(_places("name"), lambda place: F.xxhash64(_without_letter("name", place)))
     shortened = names.withColumn("form", F.explode(F.array_distinct(forms)))
     shared = shortened.groupBy("form").count().where(F.col("count") > 1)
-    contested = shortened.join(shared, "form", "left_semi")
     standing = F.struct("rows", F.length("name").alias("length"), "name")
-    leaders = contested.groupBy("form").agg(F.max(standing).alias("leader"))
     return (
-        contested.join(leaders, "form")
+        shortened.join(shared, "form", "left_semi")
+        .withColumn("leader", F.max(standing).over(Window.partitionBy("form")))
         .select(
             "name",
             "rows",
@@ -96,14 +98,12 @@ def group_spellings(listing: DataFrame) -> DataFrame:
     no house and are left out.
     """
     named = listing.where(~trim("publisher").isin(*MISSING_MARKERS))
-    name = F.coalesce(F.nullif(_name(), F.lit("")), fold("publisher")).alias("name")
     counts = named.groupBy("publisher").agg(F.count("*").alias("row_count"))
-    spellings = materialize(counts.select("*", name))
+    spellings = materialize(counts.select("*", _name()))
     names = spellings.groupBy("name").agg(F.sum("row_count").alias("rows"))
     issns = F.explode(linkable_issns(F.split("journal_ids", ","))).alias("issn")
-    corrections = _corrections(
-        names, named.select(name, "journal_ids").select("name", issns).distinct()
-    )
+    name_issns = named.select(_name(), "journal_ids").select("name", issns).distinct()
+    corrections = _corrections(names, name_issns)
 
     housed = spellings.join(corrections, "name", "left").select(
         "publisher", "row_count", F.coalesce("other", "name").alias("house")

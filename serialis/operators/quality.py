@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.conditions import QUARTILES
-from serialis.functions.identifiers import SINGLE_ISSN, is_journal_id, issns
+from serialis.functions.identifiers import SINGLE_ISSN, is_journal_id, issns, repaired
 from serialis.functions.text import fold, is_yes_or_no, or_blank, or_empty, trim
 from serialis.operators.journals import (
     PRECEDENCE,
     VERSION_FIELDS,
+    distinct_ids,
     first_rows,
     identified,
     with_journal_ids,
 )
-from serialis.operators.keyed import last_per_key
+from serialis.operators.keyed import last_per_key, skew_join
 from serialis.operators.records import mentions, usable
 
 
@@ -62,6 +63,26 @@ def check_category_records(records: DataFrame) -> DataFrame:
     return _judge(records, errors, warnings)
 
 
+def suggest_id_repairs(listing: DataFrame) -> DataFrame:
+    """For each row with a malformed id, the ``repaired_ids`` it probably means and the ``outcome``.
+
+    The outcome says whether the row would then join a ``known_journal`` or be a ``new_journal``, or
+    that it is ``beyond_repair``.
+    """
+    malformed = listing.where(~is_journal_id("journal_ids") & (F.col("journal_ids") != ""))
+    repairs = malformed.select(
+        "row_id", "journal_ids", F.nullif(repaired("journal_ids"), F.lit("")).alias("repaired_ids")
+    )
+    known = distinct_ids(listing).toDF("repaired_ids").withColumn("known", F.lit(True))
+    outcome = (
+        F.when(F.isnull("repaired_ids"), "beyond_repair")
+        .when(F.col("known"), "known_journal")
+        .otherwise("new_journal")
+    )
+    checked = skew_join(repairs, known, ["repaired_ids"], "left")
+    return checked.select(*repairs.columns, outcome.alias("outcome"))
+
+
 def source_conflicts(listing: DataFrame) -> DataFrame:
     """The fields in which a journal's rows disagree, with the value that the catalogue keeps."""
     fields = [name for name in VERSION_FIELDS if name != "journal_ids"]

@@ -5,7 +5,7 @@ plus ``source_no`` and ``record_id``. An *assignment* is the flat form: one row
 entry and area.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.text import SEPARATOR, join_list
@@ -52,14 +52,14 @@ def to_assignments(records: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def from_assignments(assignments: DataFrame, source_no: Column, order: Column) -> DataFrame:
+def from_assignments(assignments: DataFrame) -> DataFrame:
     """Present flat rows as records of one entry each, so that a catalogue can use them.
 
-    ``order`` is a number that rises in stored order; it decides which quartile came last.
+    Their ``row_no`` must rise in stored order; it decides which quartile came last.
     """
     return assignments.select(
-        source_no.alias("source_no"),
-        order.alias("record_id"),
+        "source_no",
+        F.col("row_no").alias("record_id"),
         F.split("journal_ids", SEPARATOR).alias("identifiers"),
         F.array(F.struct(F.col("category").alias("id"), "quartile")).alias("categories"),
         F.array("area").alias("areas"),

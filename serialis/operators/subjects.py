@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import candidates
-from serialis.operators.keyed import first_per_key, last_per_key, skew_join
+from serialis.operators.keyed import first_per_key, last_per_key, skew_join, with_keys_in
 from serialis.operators.records import mentions, usable
 
 
@@ -119,8 +119,7 @@ class Matching:
 
     def ids_reaching(self, ids: DataFrame, records: DataFrame) -> DataFrame:
         """The distinct id strings that have a key in common with one of the records."""
-        keys = self.keyed(records).select("ids_key").distinct()
-        reaching = skew_join(self.keys_of(ids), keys, ["ids_key"], "left_semi")
+        reaching = with_keys_in(self.keys_of(ids), self.keyed(records), ["ids_key"])
         return reaching.select("journal_ids").distinct()
 
     def subjects(self, ids: DataFrame, records: DataFrame, *, prune: bool = False) -> DataFrame:
@@ -131,8 +130,7 @@ class Matching:
         """
         keyed = self.keyed(records)
         if prune:
-            keys = self.keys_of(ids).select("ids_key").distinct()
-            keyed = skew_join(keyed, keys, ["ids_key"], "left_semi")
+            keyed = with_keys_in(keyed, self.keys_of(ids), ["ids_key"])
         return self.choose(ids, keyed).select("journal_ids", "source_no", "categories", "areas")
 
 

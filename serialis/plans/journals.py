@@ -1,13 +1,17 @@
 """Journals across all sources, with their categories and areas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serialis.catalog import Catalog, split_sources
 from serialis.functions.conditions import Choices
 from serialis.operators import entities
+from serialis.operators.graph import to_listing
 from serialis.operators.journals import distinct_ids, first_versions, identified
+from serialis.operators.records import from_assignments
 from serialis.operators.subjects import BY_ID_STRING
 from serialis.plans.inputs import open_catalog, read_listing, read_records
+from serialis.sources.tables import read_table
 
 # The standing question about fee-free journals.
 DIAMOND_AREAS = ("Clinical Care", "Living Systems")
@@ -106,6 +110,14 @@ def entities_after_source_change(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def stored_journal_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as the existing stores know it: the graph joined to the flat category table."""
+    graph = to_listing(read_table(spark, data_dir, "journal_triples"))
+    flat = read_table(spark, data_dir, "category_store").withColumn("source_no", F.lit(1))
+    catalog = Catalog(spark).add_journal_sources(graph).add_category_sources(from_assignments(flat))
+    return catalog.journals()
+
+
 def flatten_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's journals without nested values, ready for a CSV export."""
     return entities.flatten_journals(first_versions(identified(read_listing(spark, data_dir))))

@@ -26,6 +26,11 @@ def validate_category_records(
     return store.verdicts().select("record_id", "valid", "violations")
 
 
+def repair_journal_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections for the mistyped ISSNs that keep rows out of the catalogue."""
+    return quality.suggest_id_repairs(read_listing(spark, data_dir))
+
+
 def journal_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields on which a journal's rows contradict each other, and the value that prevails."""
     return quality.source_conflicts(read_listing(spark, data_dir))

@@ -208,8 +208,9 @@ name_answers AS (
     QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY source_no, kind DESC) = 1
 ),
 triples AS (SELECT DISTINCT * FROM journal_triples),
-graph_listing AS (
-    SELECT i.object_value AS journal_ids, t.object_value AS title, g.object_value AS languages,
+subject_listing AS (
+    SELECT k.subject,
+        i.object_value AS journal_ids, t.object_value AS title, g.object_value AS languages,
         p.object_value AS publisher, s.object_value = 'true' AS seal, l.object_value AS license,
         a.object_value = 'true' AS apc
     FROM triples k
@@ -222,6 +223,7 @@ graph_listing AS (
     JOIN triples a ON a.subject = k.subject AND a.predicate = 'schema:hasAPC'
     WHERE k.predicate = 'rdf:type' AND k.object_value = 'schema:Periodical'
 ),
+graph_listing AS (SELECT * EXCLUDE (subject) FROM subject_listing),
 searches AS (
     SELECT search_id, search_kind, lower(coalesce(phrase, '')) AS phrase,
         coalesce([lower(x) FOR x IN areas IF x IS NOT NULL], []) AS areas,

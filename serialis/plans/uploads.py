@@ -83,7 +83,7 @@ def upload_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_journal_upload(
-    spark: SparkSession, data_dir: str, target: str | None = None, steps: int = 2
+    spark: SparkSession, data_dir: str, target: str | None = None, steps: int = 3
 ) -> DataFrame:
     """Break off an upload after its first step, finish it in a second run, and tally the store.
 

@@ -30,4 +30,4 @@ class AssignmentStore(Store):
 
     def records(self) -> DataFrame:
         """The stored rows as a category source for a catalogue."""
-        return from_assignments(self.assignments(), F.col("source_no"), F.col("row_no"))
+        return from_assignments(self.assignments())

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from serialis.operators.graph import (
     SUBJECT_PREFIX,
-    from_triples,
     missing_journals,
+    to_listing,
     to_triples,
     with_subjects,
 )
@@ -35,9 +35,8 @@ class GraphStore(Store):
         return self.read("triples")
 
     def listing(self) -> DataFrame:
-        """The graph as a journal source; its unordered subjects get a fixed arbitrary order."""
-        order = {"source_no": F.lit(1), "row_id": F.xxhash64("subject")}
-        return from_triples(self.triples()).withColumns(order)
+        """The stored journals as a journal source for a catalogue."""
+        return to_listing(self.triples())
 
     def add_triples(self, triples: DataFrame) -> None:
         """Add the triples that the graph does not hold yet."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import is_journal_id
 from serialis.operators.journals import FIELDS_SCHEMA, clean_rows, identified
-from serialis.operators.keyed import first_per_key, last_per_key
+from serialis.operators.keyed import first_per_key, last_per_key, with_keys_in
 from serialis.stores.store import Commit, Snapshot, Store
 
 # The order in which rows age; a row without a time is older than any with one.
@@ -21,52 +21,55 @@ COMPACT_AFTER = 32
 class MergedTable:
     """A table in which the last (or first) row of each key by ``order`` counts.
 
-    A merge appends just the rows that beat the stored ones, and reading picks the winners. The cost
-    of writing thus follows the delivery and not the table, and neither the order of deliveries nor
-    a replay changes the outcome.
+    A merge appends just the rows that beat the stored ones, and reading picks the winners. What is
+    written thus follows the size of the delivery and not of the table, and neither the order of
+    deliveries nor a replay changes the outcome.
     """
 
     name: str
+    row_schema: str
     keys: tuple[str, ...]
     order: tuple[str, ...]
     last_wins: bool = True
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        pick = last_per_key if self.last_wins else first_per_key
-        return pick(rows, self.keys, self.order).select(*rows.columns)
+    @property
+    def schema(self) -> str:
+        """A stored row also holds the row that it ``displaced``, or null if its key was new."""
+        return f"{self.row_schema}, displaced struct<{self.row_schema}>"
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The winning row of each key."""
-        return self._winners(snapshot.read(self.name))
+        rows = snapshot.read(self.name).drop("displaced")
+        pick = last_per_key if self.last_wins else first_per_key
+        return pick(rows, self.keys, self.order).select(*rows.columns)
 
-    def merge(self, commit: Commit, delivery: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Merge rows into the table; return those that won and the rows they displaced."""
+    def merge(self, commit: Commit, delivery: DataFrame) -> DataFrame:
+        """Merge rows into the table, and return those that won with the rows they ``displaced``."""
         if len(commit.folders[self.name]) >= COMPACT_AFTER:
-            commit.replace(self.name, self.read(commit))
-        stored = commit.read(self.name)
-        offered = self._winners(delivery.select(*stored.columns))
-
-        def fields(side: str, names: tuple[str, ...]):
-            return [F.col(f"{side}.{name}") for name in names]
-
-        old, new = F.struct(*fields("old", self.order)), F.struct(*fields("new", self.order))
-        same_key = [a == b for a, b in zip(fields("old", self.keys), fields("new", self.keys))]
-        holds_its_place = old >= new if self.last_wins else old <= new
-        gains = offered.alias("new").join(
-            stored.alias("old"), [*same_key, holds_its_place], "left_anti"
+            commit.replace(self.name, self.read(commit).withColumn("displaced", F.lit(None)))
+        held = with_keys_in(commit.read(self.name).drop("displaced"), delivery, self.keys)
+        contest = held.withColumn("is_new", F.lit(False)).unionByName(
+            delivery.select(*held.columns, F.lit(True).alias("is_new"))
+        )
+        row = F.struct(*self.order, *[name for name in held.columns if name not in self.order])
+        best = F.max if self.last_wins else F.min
+        outcome = contest.groupBy(*self.keys).agg(
+            best(row).alias("winner"), best(F.when(~F.col("is_new"), row)).alias("displaced")
         )
-        won = commit.append(self.name, gains)
-        return won, self._winners(stored.join(won, list(self.keys), "left_semi"))
+        changed = outcome.where(~F.col("winner").eqNullSafe(F.col("displaced")))
+        return commit.append(self.name, changed.select("winner.*", "displaced"))
 
 
 class LatestJournals(Store):
     """Each source's newest row for every journal; rows without a usable id are quarantined."""
 
-    TABLES = dict.fromkeys(
-        ("journals", "quarantine"),
+    _JOURNALS = MergedTable(
+        "journals",
         f"source_no int, {FIELDS_SCHEMA}, row_id bigint, updated_at timestamp_ntz",
+        keys=("source_no", "journal_ids"),
+        order=RECENCY,
     )
-    _JOURNALS = MergedTable("journals", ("source_no", "journal_ids"), RECENCY)
+    TABLES = {"journals": _JOURNALS.schema, "quarantine": _JOURNALS.row_schema}
 
     def merge(self, rows: DataFrame) -> None:
         """Apply a delivery of raw rows: insert new journals and update older versions."""
@@ -74,9 +77,8 @@ class LatestJournals(Store):
         unusable = listing.where(~is_journal_id("journal_ids"))
         with self.commit() as commit:
             self._JOURNALS.merge(commit, identified(listing))
-            commit.append(
-                "quarantine", unusable.join(commit.read("quarantine"), "row_id", "left_anti")
-            )
+            set_aside = commit.read("quarantine")
+            commit.append("quarantine", unusable.join(set_aside, "row_id", "left_anti"))
 
     def journals(self) -> DataFrame:
         """One row per source and journal."""

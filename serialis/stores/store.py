@@ -54,13 +54,11 @@ class Snapshot:
 class Commit(Snapshot):
     """A snapshot that is being changed; it sees its own writes before anyone else does."""
 
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table, and return them as stored.
-
-        Rows are kept apart by their ``partition`` text, if one is given, for ``keep_partitions``.
-        """
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, taking its columns by name, and return them as stored."""
         folder, name = self._store.folder, f"{table}/{uuid.uuid4().hex}"
         rows = rows.to(StructType.fromDDL(self._store.TABLES[table]))
+        partition = self._store.partition_name(table)
         if partition is None:
             rows.write.parquet(folder.path(name))
             written = [name]
@@ -90,6 +88,10 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, location)
 
+    def partition_name(self, table: str) -> Column | None:
+        """The plain text by which a table's rows are kept in separate folders, if they are."""
+        return None
+
     def version(self) -> int:
         """The number of commits so far, found without listing them all."""
 
@@ -117,6 +119,13 @@ class Store:
         manifest = json.dumps({"batch_id": last_batch, "tables": commit.folders}, indent=1)
         self.folder.publish_text(_manifest_name(commit.version + 1), manifest)
 
+    def compact(self) -> None:
+        """Rewrite each table that many small commits have scattered over several folders."""
+        with self.commit() as commit:
+            for table in self.TABLES:
+                if len(commit.folders[table]) > 1:
+                    commit.replace(table, commit.read(table))
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes; they can go once no job is running."""
         snapshot = Snapshot(self)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.operators.journals import FIELDS, FIELDS_SCHEMA, PRECEDENCE, clean_rows, identified
-from serialis.operators.keyed import skew_join
+from serialis.operators.keyed import with_keys_in
 from serialis.operators.records import usable
 from serialis.operators.subjects import best_match, subject_index
 from serialis.sources.workspace import materialize
@@ -36,14 +36,16 @@ class PublisherCounts(FollowingStore):
     journal that changes publisher moves from one count to the other.
     """
 
+    _CURRENT = MergedTable(
+        "current",
+        "journal_ids string, updated_at timestamp_ntz, row_id long, publisher string, apc boolean",
+        keys=("journal_ids",),
+        order=RECENCY,
+    )
     TABLES = {
-        "current": (
-            "journal_ids string, updated_at timestamp_ntz, row_id bigint, publisher string, "
-            "apc boolean"
-        ),
+        "current": _CURRENT.schema,
         "counts": "publisher string, journals bigint, apc_journals bigint",
     }
-    _CURRENT = MergedTable("current", ("journal_ids",), RECENCY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(clean_rows(stream)).select("journal_ids", *RECENCY, "publisher", "apc")
@@ -52,11 +54,11 @@ class PublisherCounts(FollowingStore):
         def counted(rows: DataFrame, step: int) -> DataFrame:
             return rows.select("publisher", F.lit(step), F.col("apc").cast("int") * step)
 
-        won, displaced = self._CURRENT.merge(commit, batch)
+        changes = self._CURRENT.merge(commit, batch)
         counts = (
             commit.read("counts")
-            .union(counted(won, 1))
-            .union(counted(displaced, -1))
+            .union(counted(changes, 1))
+            .union(counted(changes.select("displaced.*"), -1))
             .where(F.col("publisher") != "")
             .groupBy("publisher")
             .agg(F.sum("journals").alias("journals"), F.sum("apc_journals").alias("apc_journals"))
@@ -71,34 +73,33 @@ class PublisherCounts(FollowingStore):
 class DiamondList(FollowingStore):
     """The fee-free journals whose subjects, in a fixed table of records, meet a condition.
 
-    Only journals with such subjects are stored. A better-ranked row replaces the stored one; if it
-    charges a fee, it stays as a marker that keeps the journal off the list when worse rows follow.
+    A journal with such subjects is inserted with its first row, and updated when a better-ranked
+    row arrives. If that row charges a fee, it removes the journal from the list, and is stored as a
+    marker so that worse rows cannot bring the journal back.
     """
 
-    TABLES = {
-        "contenders": (
-            "journal_ids string, source_no int, row_id bigint, title string, publisher string, "
-            "license string, apc boolean"
-        )
-    }
-    _CONTENDERS = MergedTable("contenders", ("journal_ids",), PRECEDENCE, last_wins=False)
+    _LIST = MergedTable(
+        "list",
+        "journal_ids string, source_no int, row_id bigint, title string, publisher string, "
+        "license string, removed boolean",
+        keys=("journal_ids",),
+        order=PRECEDENCE,
+        last_wins=False,
+    )
+    TABLES = {"list": _LIST.schema}
 
     def __init__(self, spark: SparkSession, location: str, records: DataFrame, subjects: Column):
         super().__init__(spark, location)
-        verdicts = subject_index(usable(records)).select(
-            "ids_key", "source_no", subjects.alias("qualifies")
-        )
-        self._verdicts = materialize(verdicts)
+        index = subject_index(usable(records))
+        self._verdicts = materialize(index.select("ids_key", "source_no", subjects.alias("wanted")))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(clean_rows(stream))
+        return identified(clean_rows(stream)).withColumnRenamed("apc", "removed")
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        qualified = best_match(
-            batch.select("journal_ids").distinct(), self._verdicts
-        ).where("qualifies")
-        self._CONTENDERS.merge(commit, skew_join(batch, qualified, ["journal_ids"], "left_semi"))
+        verdicts = best_match(batch.select("journal_ids").distinct(), self._verdicts)
+        self._LIST.merge(commit, with_keys_in(batch, verdicts.where("wanted"), ["journal_ids"]))
 
     def journals(self) -> DataFrame:
         """The current list."""
-        return self._CONTENDERS.read(Snapshot(self)).where(~F.col("apc")).drop("row_id", "apc")
+        return self._LIST.read(Snapshot(self)).where(~F.col("removed")).drop("row_id", "removed")

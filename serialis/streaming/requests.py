@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import is_journal_id
+from serialis.operators.keyed import with_keys_in
 from serialis.operators.lookups import id_index, resolve
 from serialis.operators.names import name_index
 from serialis.sources.workspace import materialize
@@ -23,8 +24,9 @@ class AnsweredLookups(FollowingStore):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         requests = batch.select("request_id", "lookup_id").distinct()
+        answered = with_keys_in(commit.read("answers"), batch, ["request_id"])
         answers = resolve(requests, self._ids, self._names)
-        commit.append("answers", answers.join(commit.read("answers"), "request_id", "left_anti"))
+        commit.append("answers", answers.join(answered, "request_id", "left_anti"))
 
     def answers(self) -> DataFrame:
         """The stored answers."""

@@ -52,6 +52,16 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert values(store.read("odd"), "id") == [3]
 
 
+def test_compaction_keeps_the_rows_and_frees_their_old_folders(spark, tmp_path):
+    store = Numbers(spark, tmp_path)
+    for number in (1, 3):
+        with store.commit() as commit:
+            commit.append("odd", spark.range(number, number + 1))
+    store.compact()
+    assert values(store.read("odd"), "id") == [1, 3]
+    assert len(store.unused_folders()) == 2
+
+
 def test_version_counts_commits(spark, tmp_path):
     store = Numbers(spark, tmp_path)
     for commits in range(10):

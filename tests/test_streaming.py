@@ -92,6 +92,7 @@ def test_late_files_of_a_replaced_edition_are_ignored(spark, tmp_path, deliver):
     store = CategoryEditions(spark, tmp_path / "store")
     deliver(store, "category_files", file(1, 1))
     deliver(store, "category_files", file(2, 2), file(3, 3) | {"file_text": "{}"})
+    store.compact()
     deliver(store, "category_files", file(4, 1), file(5, 2))
     assert values(store.assignments(), "file_id") == [2, 5]
     assert values(store.quarantine(), "file_id") == [3]
