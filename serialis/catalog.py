@@ -39,9 +39,8 @@ def split_sources(table: DataFrame, *, highest_first: bool = False) -> list[Data
     """
     numbers = table.select("source_no").distinct().take(MOST_SEPARATE_SOURCES + 1)
     if len(numbers) > MOST_SEPARATE_SOURCES:
-        return [
-            table.withColumn("source_no", F.bitwise_not("source_no")) if highest_first else table
-        ]
+        rank = F.bitwise_not("source_no") if highest_first else F.col("source_no")
+        return [table.withColumn("source_no", rank)]
     return [
         table.where(F.col("source_no") == number)
         for (number,) in sorted(numbers, reverse=highest_first)
@@ -97,9 +96,8 @@ class Catalog:
         """The records of all category sources, with ``source_no`` as their rank here."""
         if not self.category_sources:
             return empty_table(self.spark, f"source_no int, record_id bigint, {RECORD_SCHEMA}")
-        return _in_rank_order(
-            self.category_sources, "record_id", "identifiers", "categories", "areas"
-        )
+        lists = ("identifiers", "categories", "areas")
+        return _in_rank_order(self.category_sources, "record_id", *lists)
 
     def journals(
         self, *, any_row: Column | None = None, subjects: Sequence[Column] = ()

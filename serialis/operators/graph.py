@@ -51,23 +51,20 @@ def _combine_by_gathering(facts: DataFrame) -> DataFrame:
     by_subject = facts.repartition("subject").groupBy("subject")
     rows = by_subject.agg(F.collect_set(F.struct("predicate", "object_value")).alias("facts"))
 
-    def values_of(predicate: str) -> Column:
-        return F.filter("facts", lambda fact: fact["predicate"] == predicate)["object_value"]
+    def values_of(field: str) -> Column:
+        own = F.filter("facts", lambda fact: fact["predicate"] == PREDICATES[field])
+        return own["object_value"].alias(field)
 
     journals = rows.where(F.array_contains("facts.predicate", TYPE_PREDICATE))
-    values = journals.select(
-        "subject", *[values_of(PREDICATES[name]).alias(name) for name in FIELDS]
-    )
+    values = journals.select("subject", *map(values_of, FIELDS))
     return values.select("subject", *[F.explode(name).alias(name) for name in FIELDS])
 
 
 def _combine_by_joining(facts: DataFrame) -> DataFrame:
     rows = facts.where(_declares_journal()).select("subject")
     for field, predicate in PREDICATES.items():
-        values = facts.where(F.col("predicate") == predicate)
-        rows = skew_join(
-            rows, values.select("subject", F.col("object_value").alias(field)), ["subject"]
-        )
+        values = facts.where(F.col("predicate") == predicate).select("subject", "object_value")
+        rows = skew_join(rows, values.toDF("subject", field), ["subject"])
     return rows
 
 
@@ -99,7 +96,8 @@ def to_listing(triples: DataFrame) -> DataFrame:
 def missing_journals(listing: DataFrame, triples: DataFrame) -> DataFrame:
     """The distinct rows of a listing that the graph lacks, each with its first ``row_id``."""
     delivered = listing.groupBy(*FIELDS).agg(F.min("row_id").alias("row_id"))
-    return delivered.join(from_triples(triples), list(FIELDS), "left_anti")
+    stored = from_triples(triples).select(*FIELDS).distinct()
+    return delivered.join(stored, list(FIELDS), "left_anti")
 
 
 def audit(triples: DataFrame) -> DataFrame:
@@ -108,17 +106,9 @@ def audit(triples: DataFrame) -> DataFrame:
     Untyped subjects are audited too: an upload may have stopped before it wrote their type.
     """
     required = [TYPE_PREDICATE, *PREDICATES.values()]
-    counts = (
-        triples.distinct()
-        .groupBy("subject")
-        .agg(
-            F.bool_or(_declares_journal()).alias("is_journal"),
-            *[
-                F.count_if(F.col("predicate") == predicate).alias(predicate)
-                for predicate in required
-            ],
-        )
-    )
+    tallies = [F.count_if(F.col("predicate") == name).alias(name) for name in required]
+    is_journal = F.bool_or(_declares_journal()).alias("is_journal")
+    counts = triples.distinct().groupBy("subject").agg(is_journal, *tallies)
     problem = F.when(F.col("value_count") == 0, "missing").otherwise("multiple")
     return (
         counts.where(F.col("is_journal") | (F.col(TYPE_PREDICATE) == 0))

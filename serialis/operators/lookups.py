@@ -13,7 +13,7 @@ from serialis.operators.journals import FIELDS, VERSION_FIELDS, first_versions
 from serialis.operators.keyed import first_per_key, skew_join, with_keys_in
 from serialis.operators.names import name_index
 from serialis.operators.overlap import BY_OVERLAP
-from serialis.operators.subjects import BY_ID_STRING
+from serialis.operators.subjects import BY_ID_STRING, Matching
 
 
 def _asked_ids(requests: DataFrame) -> DataFrame:
@@ -36,9 +36,8 @@ def _containing(sought: DataFrame, anchored: DataFrame) -> DataFrame:
 
 def id_index(listing: DataFrame) -> DataFrame:
     """Every listed id string under each of its anchors, with its first row in each source."""
-    return _anchored(
-        listing.groupBy("journal_ids", "source_no").agg(F.min("row_id").alias("row_id"))
-    )
+    ids = listing.groupBy("journal_ids", "source_no").agg(F.min("row_id").alias("row_id"))
+    return _anchored(ids)
 
 
 def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -51,9 +50,8 @@ def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
     tried = _asked_journals(requests).select(
         "lookup_id", F.posexplode(candidates("lookup_id")).alias("preference", "candidate")
     )
-    hits = _containing(tried.select("candidate").distinct(), index).withColumn(
-        "partial", F.lower("journal_ids") != F.col("candidate")
-    )
+    partial = F.lower("journal_ids") != F.col("candidate")
+    hits = _containing(tried.select("candidate").distinct(), index).withColumn("partial", partial)
     best_hits = first_per_key(hits, ["candidate"], ["source_no", "partial", "row_id"])
     answers = skew_join(tried, best_hits, ["candidate"]).drop("candidate")
     best = first_per_key(answers, ["lookup_id"], ["source_no", "preference", "partial", "row_id"])
@@ -88,6 +86,18 @@ def lookup_names(requests: DataFrame, names: DataFrame) -> DataFrame:
     return skew_join(asked.withColumn("name_key", F.lower("lookup_id")), names, ["name_key"])
 
 
+def _with_subjects(
+    journals: DataFrame, ids: DataFrame, records: DataFrame, matching: Matching
+) -> DataFrame:
+    """Add subjects by the one column of ``ids``, which the journals have as well."""
+    (column,) = ids.columns
+    subjects = matching.subjects(ids.distinct().toDF("journal_ids"), records, prune=True)
+    joined = skew_join(
+        journals, subjects.withColumnRenamed("journal_ids", column), [column], "left"
+    )
+    return joined.withColumns({name: or_empty(name) for name in ("categories", "areas")})
+
+
 def entities_by_id(
     requests: DataFrame, listing: DataFrame, records: DataFrame, *, by_overlap: bool = False
 ) -> DataFrame:
@@ -97,17 +107,14 @@ def entities_by_id(
     through all ISSNs of the journal that answers it.
     """
     journals = lookup_journals(requests, listing)
-    matching, id_column = (BY_OVERLAP, "journal_ids") if by_overlap else (BY_ID_STRING, "lookup_id")
-    ids = (journals if by_overlap else _asked_journals(requests)).select(id_column).distinct()
-    subjects = matching.subjects(ids.toDF("journal_ids"), records, prune=True)
-    journals = skew_join(
-        journals, subjects.withColumnRenamed("journal_ids", id_column), [id_column], "left"
-    )
-    journals = journals.withColumns(
-        {"kind": F.lit("journal"), "categories": or_empty("categories"), "areas": or_empty("areas")}
-    )
+    if by_overlap:
+        journals = _with_subjects(journals, journals.select("journal_ids"), records, BY_OVERLAP)
+    else:
+        journals = _with_subjects(journals, _asked_journals(requests), records, BY_ID_STRING)
     named = lookup_names(requests, name_index(records))
-    found = journals.unionByName(named, allowMissingColumns=True)
+    found = named.unionByName(
+        journals.withColumn("kind", F.lit("journal")), allowMissingColumns=True
+    )
     answers = _asked_ids(requests).join(found, "lookup_id", "left").fillna({"kind": "none"})
     return answers.select("lookup_id", "kind", *FIELDS, "categories", "areas", "name", "quartile")
 

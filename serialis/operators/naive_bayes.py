@@ -51,7 +51,8 @@ class NaiveBayes:
         prior = F.col("examples") / labels.agg(F.sum("examples")).scalar()
         feature_total = F.sum("count").over(Window.partitionBy("feature"))
         floor = F.greatest(F.lit(SMOOTHING), least_lift * (feature_total + SMOOTHING))
-        weights = counts.dropna().join(labels.withColumn("prior", prior), "label").select(
+        with_priors = skew_join(counts.dropna(), labels.withColumn("prior", prior), ["label"])
+        weights = with_priors.select(
             "feature",
             "label",
             _log_weight((F.col("count") / F.col("prior") + SMOOTHING) / floor).alias("weight"),

@@ -85,9 +85,8 @@ def label_distances(
     Components are sized first. Small ones are spread over tasks and searched there, however long
     their chains. Those too large for a task are searched by joins, hop by hop.
     """
-    members = groups.select(
-        F.explode("nodes").alias("node"), F.md5(join_list("nodes")).alias("group")
-    )
+    named = groups.withColumn("group", F.md5(join_list("nodes")))
+    members = named.select(F.explode("nodes").alias("node"), "group")
     facts = members.unionByName(holders, allowMissingColumns=True).distinct()
     facts = materialize(skew_join(facts, components(groups), ["node"]))
 

@@ -19,9 +19,8 @@ def with_running_total(
     differently. Each range is then summed on its own and shifted by the ranges before it; only one
     total per range is collected.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    )
+    numbered = rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(numbered)
     totals = dict(ranges.groupBy("range_no").agg(F.sum(weight)).collect())
     offsets = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
     so_far = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import candidates, issns
-from serialis.functions.text import fold, join_list
+from serialis.functions.text import fold, join_list, or_empty
 from serialis.operators.journals import distinct_ids, first_rows
 from serialis.operators.keyed import skew_join
 from serialis.operators.records import mentions, usable
@@ -19,7 +19,7 @@ MATCH_CLASSES = ["whole", "piece", "overlap", "none"]
 
 
 def _record_issns() -> Column:
-    return F.array_distinct(F.array_compact(F.transform("identifiers", fold)))
+    return or_empty(F.array_distinct(F.array_compact(F.transform("identifiers", fold))))
 
 
 def _journal_issns(journal_ids: str = "journal_ids") -> Column:
@@ -94,20 +94,18 @@ def subjects_by_overlap(listing: DataFrame, records: DataFrame) -> DataFrame:
     return matched.withColumnRenamed("source_no", "category_source_no")
 
 
-def match_coverage(listing: DataFrame, records: DataFrame) -> DataFrame:
-    """Per journal source, how many journals fall in each of the ``MATCH_CLASSES``."""
-
-    def keys(id_strings: Column, single_issns: Column) -> Column:
-        def tagged(is_issn: bool):
-            return lambda key: F.struct(key.alias("key"), F.lit(is_issn).alias("is_issn"))
+def _tagged_keys(id_strings: Column, single_issns: Column) -> Column:
+    """One row per ``key`` of either kind, so that a single join can try both."""
+    as_id_strings = F.transform(id_strings, lambda key: F.struct(key.alias("key"), F.lit(False)))
+    as_issns = F.transform(single_issns, lambda key: F.struct(key.alias("key"), F.lit(True)))
+    return F.inline(F.concat(as_id_strings, as_issns)).alias("key", "is_issn")
 
-        return F.concat(
-            F.transform(id_strings, tagged(False)), F.transform(single_issns, tagged(True))
-        )
 
-    known = usable(records).select(F.inline(keys(F.array("ids_key"), _record_issns()))).distinct()
+def match_coverage(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """Per journal source, how many journals fall in each of the ``MATCH_CLASSES``."""
+    known = usable(records).select(_tagged_keys(F.array("ids_key"), _record_issns())).distinct()
     tried = first_rows(listing).select(
-        "journal_ids", "source_no", F.inline(keys(candidates("journal_ids"), _journal_issns()))
+        "journal_ids", "source_no", _tagged_keys(candidates("journal_ids"), _journal_issns())
     )
     grade = (
         F.when(F.isnull("found"), MATCH_CLASSES.index("none"))

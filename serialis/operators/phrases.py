@@ -13,17 +13,15 @@ MOST_INLINE_PHRASES = 256
 _GRAM_LENGTH = 4
 
 
-def _scan_for(rows: DataFrame, key: str, fields: Sequence[str], phrases: list[Row]) -> DataFrame:
-    def searches_hitting(field: str) -> Column:
-        own = [phrase for phrase in phrases if phrase.field == field]
-        return F.zip_with(
-            F.lit([phrase.phrase for phrase in own]).cast("array<string>"),
-            F.lit([phrase.search_id for phrase in own]).cast("array<bigint>"),
-            lambda phrase, search_id: F.when(F.contains(field, phrase), search_id),
-        )
-
-    hits = F.array_compact(F.concat(*[searches_hitting(field) for field in fields]))
-    return rows.select(F.explode(hits).alias("search_id"), key)
+def _scan_for(rows: DataFrame, key: str, phrases: list[Row]) -> DataFrame:
+    """Reduce each key to one flag per search, so that hits are spelled out after the shuffle."""
+    tests: dict[int, Column] = {}
+    for search_id, field, phrase in phrases:
+        test = F.contains(field, F.lit(phrase))
+        tests[search_id] = tests[search_id] | test if search_id in tests else test
+    hits = F.array(*[F.when(F.bool_or(test), search_id) for search_id, test in tests.items()])
+    per_key = rows.groupBy(key).agg(hits.cast("array<bigint>").alias("hits"))
+    return per_key.select(F.explode_outer("hits").alias("search_id"), key).dropna()
 
 
 def _join_on_grams(
@@ -62,5 +60,5 @@ def phrase_hits(
     phrases = phrases.select("search_id", "field", F.lower("phrase").alias("phrase"))
     few = phrases.take(most_inline + 1)
     if len(few) <= most_inline:
-        return _scan_for(rows, key, fields, few).distinct()
+        return _scan_for(rows, key, few)
     return _join_on_grams(rows, key, fields, phrases).distinct()

@@ -50,9 +50,8 @@ def _split(journals: DataFrame) -> tuple[DataFrame, DataFrame]:
 def predict_areas(listing: DataFrame, records: DataFrame) -> DataFrame:
     """Suggest an area for each journal that no ranking covers, from the words of its title."""
     index = area_index(usable(records)).withColumnRenamed("area_keys", "labels")
-    journals = best_match(
-        first_rows(listing, "title").drop("source_no"), index, keep_unmatched=True
-    )
+    titles = first_rows(listing, "title").drop("source_no")
+    journals = best_match(titles, index, keep_unmatched=True)
     words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0))
     training, open_cases = _split(journals.withColumn("features", words))
     model = NaiveBayes.fit(training, _LEAST_WORD_LIFT)
@@ -77,18 +76,16 @@ def predict_fees(rows: DataFrame) -> DataFrame:
     return model.probability(open_cases, ["journal_ids", "held_out"], "yes", "apc_probability")
 
 
-def impute_quartiles(records: DataFrame) -> DataFrame:
-    """Predict each missing quartile from its category and the journal's other quartiles.
+def _ranked_entries(records: DataFrame) -> DataFrame:
+    """The named category entries; ``rank`` is 1 to 4 for those to learn from and otherwise null.
 
-    Records count as the same journal if they have the same smallest ISSN.
+    Records count as the same ``journal`` if they have the same smallest ISSN.
     """
-    journal = F.coalesce(
-        F.array_min(linkable_issns("identifiers")), F.col("record_id").cast("string")
-    )
+    smallest_issn = F.array_min(linkable_issns("identifiers"))
     rank = F.nullif(F.array_position(F.lit(list(QUARTILES)), F.col("entry.quartile")), F.lit(0))
     held_out = rank.isNotNull() & (F.col("cat_pos") == 0) & _in_holdout("record_id")
-    entries = (
-        records.withColumn("journal", journal)
+    return (
+        records.withColumn("journal", F.coalesce(smallest_issn, F.col("record_id").cast("string")))
         .select("record_id", "journal", F.posexplode("categories").alias("cat_pos", "entry"))
         .where(F.isnotnull("entry.id"))
         .select(
@@ -101,23 +98,26 @@ def impute_quartiles(records: DataFrame) -> DataFrame:
             F.when(~held_out, rank).alias("rank"),
         )
     )
+
+
+def _with_standing(entries: DataFrame) -> DataFrame:
+    """Add the mean of the journal's other ranks, in half steps, and roughly how many there are."""
     totals = entries.groupBy("journal").agg(
         F.count("rank").alias("ranks"), F.sum("rank").alias("rank_sum")
     )
     siblings = F.col("ranks") - F.isnotnull("rank").cast("int")
-    sibling_mean = F.try_divide(F.col("rank_sum") - F.coalesce("rank", F.lit(0)), siblings)
-    standing = F.concat_ws(
-        " of ", F.rint(2 * sibling_mean), F.least(siblings, F.lit(_MOST_SIBLINGS_TOLD_APART))
-    )
+    mean = F.try_divide(F.col("rank_sum") - F.coalesce("rank", F.lit(0)), siblings)
+    support = F.least(siblings, F.lit(_MOST_SIBLINGS_TOLD_APART))
+    standing = F.concat_ws(" of ", F.rint(2 * mean) / 2, support)
+    return skew_join(entries, totals, ["journal"]).withColumn("standing", standing)
+
+
+def impute_quartiles(records: DataFrame) -> DataFrame:
+    """Predict each missing quartile from its category and the journal's other quartiles."""
     keys = ["record_id", "cat_pos", "category", "held_out"]
-    examples = materialize(
-        skew_join(entries, totals, ["journal"]).select(
-            *keys,
-            "is_open",
-            "rank",
-            _features(category=fold("category"), standing=standing).alias("features"),
-        )
-    )
+    features = _features(category=fold("category"), standing=F.col("standing")).alias("features")
+    entries = _with_standing(_ranked_entries(records))
+    examples = materialize(entries.select(*keys, "is_open", "rank", features))
     labels = F.array(F.concat(F.lit("Q"), "rank"))
     model = NaiveBayes.fit(examples.dropna(subset="rank").withColumn("labels", labels))
     predicted = model.predict(examples.where("is_open"), keys, "predicted_quartile")

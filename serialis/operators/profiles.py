@@ -74,17 +74,15 @@ def describe_values(
         F.min(F.struct(-filled, "value"))["value"].alias("top_value"),
         F.max(filled).alias("top_count"),
     )
-    return _one_row_per_column(
-        summary, columns, ["row_count", "non_null", "unique_count", "top_count"]
-    )
+    tallies = ["row_count", "non_null", "unique_count", "top_count"]
+    return _one_row_per_column(summary, columns, tallies)
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
     """``describe_values`` for every column of a table, with its ``data_type``."""
     types = F.create_map(*[F.lit(text) for name_and_type in table.dtypes for text in name_and_type])
-    return describe_values(table, table.columns).withColumn(
-        "data_type", types[F.col("column_name")]
-    )
+    profile = describe_values(table, table.columns)
+    return profile.withColumn("data_type", types[F.col("column_name")])
 
 
 def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -32,6 +32,26 @@ def _name() -> Column:
     return F.coalesce(F.nullif(letters, F.lit("")), fold("publisher")).alias("name")
 
 
+def _spellings(named: DataFrame) -> DataFrame:
+    """Each ``publisher`` with its ``row_count``, its ``name`` and its ``plausibility``.
+
+    Plausibility decides between spellings that are equally common. It favours words that many
+    publishers use ("Press" over "Pres"), then a letter kept over one dropped, then brevity.
+    """
+    counts = named.groupBy("publisher").agg(F.count("*").alias("row_count"))
+    own_words = F.split(F.regexp_replace(trim("publisher"), r"(?i)\Athe\s+", ""), r"\s+")
+    words = counts.withColumn("word", F.explode_outer(own_words))
+    usage = words.groupBy("word").agg(F.count("*").alias("users"))
+    single_letters = F.length(F.regexp_replace("name", r"(.)\1++", "$1"))
+    return (
+        skew_join(words, usage, ["word"])
+        .groupBy("publisher", "row_count")
+        .agg(F.sum(F.col("users") - 1).alias("familiarity"))
+        .select("*", _name())
+        .withColumn("plausibility", F.array("familiarity", single_letters, -F.length("publisher")))
+    )
+
+
 def _without_letter(name: str, place: Column) -> Column:
     return F.overlay(name, F.lit(""), place, F.lit(1))
 
@@ -50,7 +70,7 @@ def _commoner_neighbours(names: DataFrame) -> DataFrame:
     forms = F.transform(_places("name"), lambda place: F.xxhash64(_without_letter("name", place)))
     shortened = names.withColumn("form", F.explode(F.array_distinct(forms)))
     shared = shortened.groupBy("form").count().where(F.col("count") > 1)
-    standing = F.struct("rows", F.length("name").alias("length"), "name")
+    standing = F.struct("rows", "plausibility", "name")
     return (
         shortened.join(shared, "form", "left_semi")
         .withColumn("leader", F.max(standing).over(Window.partitionBy("form")))
@@ -98,19 +118,20 @@ def group_spellings(listing: DataFrame) -> DataFrame:
     no house and are left out.
     """
     named = listing.where(~trim("publisher").isin(*MISSING_MARKERS))
-    counts = named.groupBy("publisher").agg(F.count("*").alias("row_count"))
-    spellings = materialize(counts.select("*", _name()))
-    names = spellings.groupBy("name").agg(F.sum("row_count").alias("rows"))
+    spellings = materialize(_spellings(named))
+    names = spellings.groupBy("name").agg(
+        F.sum("row_count").alias("rows"), F.max("plausibility").alias("plausibility")
+    )
     issns = F.explode(linkable_issns(F.split("journal_ids", ","))).alias("issn")
     name_issns = named.select(_name(), "journal_ids").select("name", issns).distinct()
     corrections = _corrections(names, name_issns)
 
     housed = spellings.join(corrections, "name", "left").select(
-        "publisher", "row_count", F.coalesce("other", "name").alias("house")
+        "publisher", "row_count", "plausibility", F.coalesce("other", "name").alias("house")
     )
-    preference = F.struct(-F.col("row_count"), F.length("publisher"), "publisher")
+    preference = F.struct("row_count", "plausibility", "publisher")
     houses = housed.groupBy("house").agg(
-        F.min(preference)["publisher"].alias("canonical_publisher"),
+        F.max(preference)["publisher"].alias("canonical_publisher"),
         F.sum("row_count").alias("group_rows"),
         F.count("*").alias("group_spellings"),
     )

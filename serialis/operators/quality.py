@@ -11,6 +11,7 @@ from serialis.functions.conditions import QUARTILES
 from serialis.functions.identifiers import SINGLE_ISSN, is_journal_id, issns, repaired
 from serialis.functions.text import fold, is_yes_or_no, or_blank, or_empty, trim
 from serialis.operators.journals import (
+    FLAG_FIELDS,
     PRECEDENCE,
     VERSION_FIELDS,
     distinct_ids,
@@ -22,7 +23,7 @@ from serialis.operators.keyed import last_per_key, skew_join
 from serialis.operators.records import mentions, usable
 
 
-def _judge(
+def _with_verdict(
     rows: DataFrame, errors: Mapping[str, Column], warnings: Mapping[str, Column]
 ) -> DataFrame:
     checks = {**errors, **warnings}
@@ -38,20 +39,18 @@ def check_journal_rows(rows: DataFrame) -> DataFrame:
     """
     ids = F.col("journal_ids")
     errors = {"no_id": ids == "", "bad_id": ~is_journal_id(ids) & (ids != "")}
-    blank = {
-        f"blank_{name}": trim(or_blank(name)) == "" for name in ("title", "languages", "license")
-    }
+    required = ("title", "languages", "license")
+    blank = {f"blank_{name}": trim(or_blank(name)) == "" for name in required}
     unclear = {f"unclear_{name}": ~is_yes_or_no(name) for name in ("apc", "seal")}
-    return _judge(with_journal_ids(rows), errors, blank | unclear)
+    return _with_verdict(with_journal_ids(rows), errors, blank | unclear)
 
 
 def check_category_records(records: DataFrame) -> DataFrame:
     """Add the sorted ``violations`` and ``valid``; missing parts are errors, odd ones warnings."""
     errors = {
-        **{
-            f"no_{name}": F.size(or_empty(name)) == 0
-            for name in ("identifiers", "categories", "areas")
-        },
+        "no_identifiers": F.size(or_empty("identifiers")) == 0,
+        "no_categories": F.size(or_empty("categories")) == 0,
+        "no_areas": F.size(or_empty("areas")) == 0,
         "null_identifier": F.exists("identifiers", F.isnull),
         "null_category": F.exists("categories.id", F.isnull),
         "null_area": F.exists("areas", F.isnull),
@@ -60,7 +59,7 @@ def check_category_records(records: DataFrame) -> DataFrame:
         "odd_identifier": F.exists("identifiers", lambda issn: ~issn.rlike(SINGLE_ISSN)),
         "odd_quartile": F.exists("categories.quartile", lambda rank: ~rank.isin(*QUARTILES)),
     }
-    return _judge(records, errors, warnings)
+    return _with_verdict(records, errors, warnings)
 
 
 def suggest_id_repairs(listing: DataFrame) -> DataFrame:
@@ -86,12 +85,18 @@ def suggest_id_repairs(listing: DataFrame) -> DataFrame:
 def source_conflicts(listing: DataFrame) -> DataFrame:
     """The fields in which a journal's rows disagree, with the value that the catalogue keeps."""
     fields = [name for name in VERSION_FIELDS if name != "journal_ids"]
+
+    def value_count(name: str) -> Column:
+        if name in FLAG_FIELDS:
+            return (F.min(name) != F.max(name)).cast("long") + 1
+        return F.count_distinct(name)
+
     spread = (
         identified(listing)
         .groupBy("journal_ids")
         .agg(
             F.count_distinct("source_no").alias("source_count"),
-            *[F.count_distinct(name).alias(f"{name}_values") for name in fields],
+            *[value_count(name).alias(f"{name}_values") for name in fields],
         )
     )
     per_field = [
@@ -104,9 +109,8 @@ def source_conflicts(listing: DataFrame) -> DataFrame:
         for name in fields
     ]
     journals = first_rows(listing, *fields).join(spread, "journal_ids")
-    return journals.select("journal_ids", F.inline(F.array(*per_field))).where(
-        F.col("value_count") > 1
-    )
+    cells = journals.select("journal_ids", F.inline(F.array(*per_field)))
+    return cells.where(F.col("value_count") > 1)
 
 
 def shared_issns(listing: DataFrame) -> DataFrame:

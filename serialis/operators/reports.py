@@ -112,12 +112,8 @@ def category_quartile_matrix(listing: DataFrame, records: DataFrame) -> DataFram
     }
     weighted = categories_with_journal_counts(distinct_ids(listing), records)
     entries = weighted.select("journals", F.inline("categories").alias("category", "quartile"))
-    return entries.groupBy("category").agg(
-        *[
-            F.sum(F.when(holds, F.col("journals")).otherwise(0)).alias(name)
-            for name, holds in cells.items()
-        ]
-    )
+    weights = {name: F.when(holds, F.col("journals")).otherwise(0) for name, holds in cells.items()}
+    return entries.groupBy("category").agg(*[F.sum(weights[name]).alias(name) for name in cells])
 
 
 def category_cooccurrence(listing: DataFrame, records: DataFrame) -> DataFrame:
@@ -139,10 +135,8 @@ def category_cooccurrence(listing: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.sum("journals").alias("shared_journals"))
     )
     sizes = members.groupBy("category_a").agg(F.sum("journals"))
-    for side in "ab":
-        pairs = skew_join(
-            pairs, sizes.toDF(f"category_{side}", f"size_{side}"), [f"category_{side}"]
-        )
+    pairs = skew_join(pairs, sizes.toDF("category_a", "size_a"), ["category_a"])
+    pairs = skew_join(pairs, sizes.toDF("category_b", "size_b"), ["category_b"])
     shared = F.col("shared_journals")
     jaccard = shared / (F.col("size_a") + F.col("size_b") - shared)
     return pairs.select("category_a", "category_b", shared, jaccard.alias("jaccard"))
@@ -150,13 +144,10 @@ def category_cooccurrence(listing: DataFrame, records: DataFrame) -> DataFrame:
 
 def language_counts(listing: DataFrame) -> DataFrame:
     """Per language: its journals, the fee-free ones, and those that accept no other."""
-    journals = first_versions(identified(listing)).select(
-        "apc", name_keys("languages").alias("keys")
-    )
     return (
-        journals.select(
-            "apc", F.size("keys").alias("known"), F.explode("keys").alias("language_key")
-        )
+        first_versions(identified(listing))
+        .select("apc", name_keys("languages").alias("keys"))
+        .select("apc", F.size("keys").alias("known"), F.explode("keys").alias("language_key"))
         .groupBy("language_key")
         .agg(
             F.count("*").alias("journals"),

@@ -49,6 +49,11 @@ def area_list() -> Column:
     return F.sort_array(areas["name"]).alias("areas")
 
 
+def source_index(keyed: DataFrame) -> DataFrame:
+    """The lowest ``source_no`` of each ``ids_key``: all it takes to find a journal's best key."""
+    return keyed.groupBy("ids_key").agg(F.min("source_no").alias("source_no"))
+
+
 def subject_index(keyed: DataFrame) -> DataFrame:
     """Per ``ids_key``: its lowest ``source_no`` and the ``categories`` and ``areas`` it has there.
 
@@ -100,8 +105,8 @@ def categories_with_journal_counts(ids: DataFrame, records: DataFrame) -> DataFr
     Reports can weigh a list of categories by this number instead of copying it to every journal.
     """
     keyed = usable(records)
-    keys = keyed.groupBy("ids_key").agg(F.min("source_no").alias("source_no"))
-    counts = best_match(ids, keys).groupBy("ids_key").agg(F.count("*").alias("journals"))
+    matched = best_match(ids, source_index(keyed))
+    counts = matched.groupBy("ids_key").agg(F.count("*").alias("journals"))
     return category_index(keyed).join(counts, "ids_key")
 
 

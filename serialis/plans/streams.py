@@ -6,7 +6,7 @@ To follow live data instead, hand ``read_arrivals`` to the ``follow`` method of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialis.functions.conditions import Choices, in_areas, in_categories
+from serialis.functions.conditions import Choices
 from serialis.plans.inputs import read_listing, read_records
 from serialis.plans.journals import DIAMOND_AREAS, DIAMOND_CATEGORIES, DIAMOND_QUARTILES
 from serialis.sources.tables import read_table
@@ -71,8 +71,13 @@ def stream_diamond_journals(
     quartiles: Choices = DIAMOND_QUARTILES,
 ) -> DataFrame:
     """The answer to ``diamond_journals``, kept up to date as rows arrive."""
-    subjects = in_areas(areas) & in_categories(categories, quartiles)
-    records = read_records(spark, data_dir)
-    store = DiamondList(spark, scratch_folder(spark, "diamond-list"), records, subjects)
+    store = DiamondList(
+        spark,
+        scratch_folder(spark, "diamond-list"),
+        read_records(spark, data_dir),
+        areas=areas,
+        categories=categories,
+        quartiles=quartiles,
+    )
     _replay_table(store, data_dir, "journal_rows")
     return store.journals()

@@ -21,12 +21,11 @@ def _with_reason(files: DataFrame) -> DataFrame:
     parsed = F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT)
     records = F.get("arrays", 0)
     damaged = F.isnotnull("damage") | F.isnull("complete") | (F.size("arrays") > 1)
+    not_records = records.isNull() | F.exists(records, F.isnull)
     reason = (
         F.when(F.isnull("file_text"), "file not found or unreadable")
         .when(~damaged & (F.size("arrays") == 0), "file is empty")
-        .when(
-            damaged | records.isNull() | F.exists(records, F.isnull), "not a JSON array of records"
-        )
+        .when(damaged | not_records, "not a JSON array of records")
     )
     opened = files.select("*", F.inline_outer(F.array(parsed)))
     return opened.withColumns({"reason": reason, "records": F.when(reason.isNull(), records)})

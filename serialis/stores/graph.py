@@ -48,9 +48,8 @@ class GraphStore(Store):
 
     def _add_distinct(self, triples: DataFrame) -> None:
         with self.commit() as commit:
-            commit.append(
-                "triples", triples.join(commit.read("triples"), triples.columns, "left_anti")
-            )
+            missing = triples.join(commit.read("triples"), triples.columns, "left_anti")
+            commit.append("triples", missing)
 
     def add_missing_journals(self, listing: DataFrame) -> DataFrame:
         """Add the distinct rows that the graph lacks under new subjects, and return them."""

@@ -1,5 +1,7 @@
 """Stores that part valid input from input that is set aside."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,12 @@ from serialis.stores.store import Snapshot, Store
 _VERDICT_SCHEMA = "valid boolean, violations array<string>"
 
 
-class ValidatedStore(Store):
+class ValidatedStore(Store, ABC):
     """The tables ``valid`` and ``quarantine``; every checked row is in exactly one of them."""
 
+    @abstractmethod
     def check(self, rows: DataFrame) -> DataFrame:
         """Add ``valid`` and ``violations`` to the rows."""
-        raise NotImplementedError
 
     def validate(self, rows: DataFrame) -> None:
         """Check the rows and make them the content of the two tables."""

@@ -1,5 +1,6 @@
 """Apply a stream to a store exactly once, across stops and failures."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,7 +16,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -52,7 +53,7 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-class FollowingStore(Store):
+class FollowingStore(Store, ABC):
     """A store that a stream keeps current.
 
     Each batch is one commit that records its batch id, and the stream's checkpoint lies inside the
@@ -63,9 +64,9 @@ class FollowingStore(Store):
         """The streaming part of the job, which may keep state."""
         return stream
 
+    @abstractmethod
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         """Write one batch of the prepared stream."""
-        raise NotImplementedError
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         applied = Snapshot(self).batch_id

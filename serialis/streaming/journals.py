@@ -1,12 +1,13 @@
 """Jobs that follow a stream of raw journal rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serialis.functions.conditions import Choices, in_areas, in_categories
 from serialis.operators.journals import FIELDS, FIELDS_SCHEMA, PRECEDENCE, clean_rows, identified
-from serialis.operators.keyed import with_keys_in
+from serialis.operators.keyed import first_per_key, skew_join, with_keys_in
 from serialis.operators.records import usable
-from serialis.operators.subjects import best_match, subject_index
+from serialis.operators.subjects import BY_ID_STRING, best_match, source_index, subject_index
 from serialis.sources.workspace import materialize
 from serialis.stores.merging import RECENCY, MergedTable
 from serialis.stores.store import Commit, Snapshot
@@ -71,7 +72,7 @@ class PublisherCounts(FollowingStore):
 
 
 class DiamondList(FollowingStore):
-    """The fee-free journals whose subjects, in a fixed table of records, meet a condition.
+    """The fee-free journals that a fixed table of records puts in given areas and categories.
 
     A journal with such subjects is inserted with its first row, and updated when a better-ranked
     row arrives. If that row charges a fee, it removes the journal from the list, and is stored as a
@@ -88,17 +89,38 @@ class DiamondList(FollowingStore):
     )
     TABLES = {"list": _LIST.schema}
 
-    def __init__(self, spark: SparkSession, location: str, records: DataFrame, subjects: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        records: DataFrame,
+        *,
+        areas: Choices = None,
+        categories: Choices = None,
+        quartiles: Choices = None,
+    ):
         super().__init__(spark, location)
-        index = subject_index(usable(records))
-        self._verdicts = materialize(index.select("ids_key", "source_no", subjects.alias("wanted")))
+        keyed, ranked = usable(records), in_categories(categories, quartiles)
+        promising = subject_index(with_keys_in(keyed, keyed.where(ranked), ["ids_key"]))
+        self._wanted_keys = materialize(promising.where(ranked & in_areas(areas)).select("ids_key"))
+        self._all_keys = materialize(source_index(keyed))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(clean_rows(stream)).withColumnRenamed("apc", "removed")
+        row = F.struct(*PRECEDENCE, "title", "publisher", "license", F.col("apc").alias("removed"))
+        return identified(clean_rows(stream)).select("journal_ids", row.alias("row"))
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        verdicts = best_match(batch.select("journal_ids").distinct(), self._verdicts)
-        self._LIST.merge(commit, with_keys_in(batch, verdicts.where("wanted"), ["journal_ids"]))
+        def under_wanted_key(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, self._wanted_keys, ["ids_key"], "left_semi")
+
+        # A journal that can reach a wanted key may still have a better key that is not wanted.
+        hopeful = under_wanted_key(BY_ID_STRING.keys_of(batch)).drop("ids_key")
+        matched = best_match(first_per_key(hopeful, ["journal_ids"], ["row"]), self._all_keys)
+        delivery = under_wanted_key(matched).select("journal_ids", "row.*").persist()
+        try:
+            self._LIST.merge(commit, delivery)
+        finally:
+            delivery.unpersist()
 
     def journals(self) -> DataFrame:
         """The current list."""

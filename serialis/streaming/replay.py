@@ -16,9 +16,8 @@ def replay(store: FollowingStore, rows: DataFrame, table: str, deliveries: int)
     """
     folder = Folder(store.spark, scratch_folder(store.spark, "replay"))
     delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
-        folder.path("waiting")
-    )
+    scattered = rows.withColumn("delivery", delivery)
+    scattered.write.partitionBy("delivery").parquet(folder.path("waiting"))
     folder.create_folder("inbox")
     arrivals = read_arrivals(store.spark, folder.path("inbox"), table)
     for number, name in enumerate(folder.subfolders("waiting")):

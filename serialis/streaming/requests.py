@@ -48,6 +48,7 @@ class DailyLookupCounts(FollowingStore):
             .when(is_journal_id("lookup_id"), "journal")
             .otherwise("name")
         )
+        # A request becomes two rows, so that it and its id are each recognised as new on their own.
         each = F.stack(F.lit(2), "request_id", F.lit(None), F.lit(None), "lookup_id")
         return first_sightings(
             stream.select(
@@ -59,9 +60,7 @@ class DailyLookupCounts(FollowingStore):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         day = ("asked_on", "id_kind")
-        new = batch.select(
-            *day, *[F.isnotnull(name).cast("long") for name in ("request_id", "lookup_id")]
-        )
+        new = batch.groupBy(*day).agg(F.count("request_id"), F.count("lookup_id"))
         totals = [F.sum(name).alias(name) for name in ("requests", "distinct_ids")]
         commit.replace("counts", commit.read("counts").union(new).groupBy(*day).agg(*totals))
 

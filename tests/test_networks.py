@@ -43,11 +43,8 @@ def test_distances_equal_a_plain_search(spark, most_steps_per_task):
     holders = {"one": ["c000", "a", "outsider"], "two": ["c001", "q", "q", "alone"]}
     held = [(node, label) for label, nodes in holders.items() for node in nodes]
 
-    found = label_distances(
-        as_table(spark, groups), frame(
-            spark, "node string, label string", held
-        ), most_steps_per_task
-    )
+    labelled = frame(spark, "node string, label string", held)
+    found = label_distances(as_table(spark, groups), labelled, most_steps_per_task)
     assert bag(found) == bag(
         (node, label, hops)
         for label, nodes in holders.items()

@@ -18,6 +18,11 @@ CASES = [
     ("Another House", 1, "1000-0001", "Another House"),
     ("Издательство Север", 5, None, "Издательство Север"),
     ("Издатльство Север", 1, None, "Издательство Север"),
+    ("Elmsgrove Press", 1, None, "Elmsgrove Press"),
+    ("Elmsgrove Prses", 1, None, "Elmsgrove Press"),
+    ("Oakenholt Press", 1, None, "Oakenholt Press"),
+    ("Oaknholt Press", 1, None, "Oakenholt Press"),
+    ("Oakkenholt Press", 1, None, "Oakenholt Press"),
     ("QRST", 50, None, "QRST"),
     ("QRS", 1, None, "QRS"),
     ("???", 1, None, "???"),

@@ -57,13 +57,12 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, plan_of)
 
 
 def test_journals_and_records_sharing_one_issn_are_not_paired(spark):
+    entry = F.struct(F.lit("A").alias("id"), F.lit("Q1").alias("quartile"))
     records = crowd(spark).select(
         F.col("id").alias("record_id"),
         "source_no",
         F.array(F.lit(HOT_ISSN), "own").alias("identifiers"),
-        F.array(
-            F.struct(F.lit("A").alias("id"), F.lit("Q1").alias("quartile"))
-        ).alias("categories"),
+        F.array(entry).alias("categories"),
         F.lit(["B"]).alias("areas"),
     )
     counts = subjects_by_overlap(crowded_listing(spark), records).groupBy("record_count").count()

@@ -11,7 +11,7 @@ from serialis.operators.journals import FIELDS
 from serialis.plans.inputs import read_listing
 from serialis.sources import category_json, journal_csv
 from serialis.sources.folders import UnsupportedLocation
-from serialis.sources.tables import read_table
+from serialis.sources.tables import read_table, table_path
 from serialis.sources.workspace import CHECKPOINT_SETTING, scratch_folder
 from serialis.stores import merging
 from serialis.stores.assignments import AssignmentStore
@@ -105,6 +105,13 @@ def test_csv_files_are_added_once_and_bad_ones_quarantined(spark, tmp_path):
     assert values(store.quarantine(), "reason") == ["file is empty", "file not found or unreadable"]
 
 
+def test_a_table_of_files_cannot_follow_loose_files(spark, awkward_dir, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_text("A"))
+    assert upload_journals(spark, tmp_path / "a.csv", tmp_path / "store")
+    report = upload_journals(spark, table_path(awkward_dir, "journal_files"), tmp_path / "store")
+    assert not report and "collide" in str(report.error)
+
+
 def test_an_upload_that_fails_midway_leaves_no_trace(spark, tmp_path, monkeypatch):
     files = make(spark, "journal_files", {"file_text": csv_text("A")}, {"file_text": csv_text("B")})
     store, append = JournalStore(spark, tmp_path), Commit.append

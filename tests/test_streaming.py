@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from serialis.functions.conditions import in_categories
 from serialis.streaming.categories import CategoryEditions
 from serialis.streaming.following import FollowingStore, read_arrivals
 from serialis.streaming.journals import DiamondList, DistinctJournalRows, PublisherCounts
@@ -71,7 +70,7 @@ def test_a_journal_moves_between_publishers(spark, tmp_path, deliver):
 def test_a_better_source_updates_and_removes_listed_journals(spark, tmp_path, deliver):
     ranked = [record([issn], [("Sleep", "Q1")]) for issn in (FIRST, SECOND)]
     records = make(spark, "category_records", *ranked)
-    store = DiamondList(spark, tmp_path / "store", records, in_categories("sleep"))
+    store = DiamondList(spark, tmp_path / "store", records, categories="sleep")
 
     def from_source(source_no, first_apc):
         first = {"row_id": 2 * source_no, "issn": FIRST, "apc": first_apc}
