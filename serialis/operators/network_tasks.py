@@ -11,8 +11,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def component_roots(links: pd.DataFrame) -> pd.DataFrame:
-    """Map each linked node to one ``parent`` that its whole component shares."""
-    codes, nodes = pd.factorize(pd.concat([links["node"], links["neighbour"]]))
+    """Map each linked node to its component's smallest, so that a retried task agrees."""
+    codes, nodes = pd.factorize(pd.concat([links["node"], links["neighbour"]]), sort=True)
     left, right = np.split(codes, 2)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():

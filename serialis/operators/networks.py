@@ -15,10 +15,10 @@ from serialis.operators.keyed import skew_join, union_all
 from serialis.operators.network_tasks import component_roots, nearest_holders
 from serialis.sources.workspace import materialize, materialize_counting
 
-# The most links that one task is given once contraction has shrunk the network.
+# The most links, or memberships of nodes in groups, that are worked on inside one task.
 MOST_LINKS_PER_TASK = 500_000
-# The most search steps (memberships times labels) that a component may cost inside one task.
-MOST_STEPS_PER_TASK = 2_000_000
+# The search steps (memberships times labels) that a task is given on average.
+STEPS_PER_TASK = 2_000_000
 
 _ENDS = ("node", "neighbour")
 
@@ -30,7 +30,7 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["parent"].alias("parent"))
 
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
+def _links_between_parents(links: DataFrame, parents: DataFrame) -> DataFrame:
     """The distinct links that remain between different parents."""
     for end in _ENDS:
         moved = skew_join(links, parents.toDF(end, "parent"), [end])
@@ -50,7 +50,7 @@ def components(groups: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK
     levels = []
     while True:
         levels.append(materialize(_choose_parents(links, seed=len(levels))))
-        links, remaining = materialize_counting(_contract(links, levels[-1]))
+        links, remaining = materialize_counting(_links_between_parents(links, levels[-1]))
         if remaining <= most_links_per_task:
             break
     if remaining:
@@ -77,38 +77,48 @@ def _search_by_joins(facts: DataFrame) -> DataFrame:
     return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
 
 
+def _search_in_tasks(facts: DataFrame, total_steps: int) -> DataFrame:
+    """Deal the components out to tasks; a costly one goes to several, which share its labels."""
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    shares = max(cores, math.ceil(total_steps / STEPS_PER_TASK))
+    copies = F.ceil(F.col("steps") / STEPS_PER_TASK)
+    every_copy, one_copy = F.sequence(F.lit(0), copies - 1), F.pmod(F.xxhash64("label"), copies)
+    own_copies = F.when(F.isnull("label"), every_copy).otherwise(F.array(one_copy))
+    share = (F.pmod(F.xxhash64("component"), F.lit(shares)) + F.col("copy")) % shares
+    return (
+        facts.withColumn("copy", F.explode(own_copies))
+        .select(share.alias("share"), "node", "group", "label")
+        # A fixed number of partitions, because the small input says little about the work.
+        .repartition(shares, "share")
+        .groupBy("share")
+        .applyInPandas(nearest_holders, "node string, label string, hops int")
+    )
+
+
 def label_distances(
-    groups: DataFrame, holders: DataFrame, most_steps_per_task: int = MOST_STEPS_PER_TASK
+    groups: DataFrame, holders: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK
 ) -> DataFrame:
     """For each ``node`` of a group and each ``label`` it reaches, the fewest ``hops`` to a holder.
 
-    Components are sized first. Small ones are spread over tasks and searched there, however long
-    their chains. Those too large for a task are searched by joins, hop by hop.
+    Components are sized first. Those that fit a task are searched there, in one stage however long
+    their chains. Larger ones are searched by joins, hop by hop.
     """
     named = groups.withColumn("group", F.md5(join_list("nodes")))
     members = named.select(F.explode("nodes").alias("node"), "group")
     facts = members.unionByName(holders, allowMissingColumns=True).distinct()
     facts = materialize(skew_join(facts, components(groups), ["node"]))
 
-    steps = F.col("steps")
-    fits = steps <= most_steps_per_task
-    costs = (
-        facts.groupBy("component")
-        .agg((F.count("group") * F.count_distinct("label")).alias("steps"))
-        .where(steps > 0)
+    fits, steps = F.col("fits"), F.col("steps")
+    costs = facts.groupBy("component").agg(
+        (F.count("group") <= most_links_per_task).alias("fits"),
+        (F.count("group") * F.count_distinct("label")).alias("steps"),
     )
-    small_steps, large_count = costs.agg(F.sum(F.when(fits, steps)), F.count_if(~fits)).first()
+    costs = costs.where(steps > 0)
+    fitting_steps, oversized = costs.agg(F.sum(F.when(fits, steps)), F.count_if(~fits)).first()
 
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    shares = max(cores, math.ceil((small_steps or 0) / most_steps_per_task))
-    distances = (
-        skew_join(facts, costs.where(fits), ["component"], "left_semi")
-        .withColumn("share", F.pmod(F.xxhash64("component"), F.lit(shares)))
-        .drop("component")
-        .groupBy("share")
-        .applyInPandas(nearest_holders, "node string, label string, hops int")
-    )
-    if not large_count:
+    fitting = skew_join(facts, costs.where(fits), ["component"])
+    distances = _search_in_tasks(fitting, fitting_steps or 0)
+    if not oversized:
         return distances
     large = skew_join(facts, costs.where(~fits), ["component"], "left_semi")
     return distances.unionByName(_search_by_joins(large))

@@ -36,7 +36,7 @@ def license_mix_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which categories are neighbours, judging by the journals ranked in both."""
+    """Which categories are neighbours, going by the journals ranked in both."""
     return reports.category_cooccurrence(*_both(spark, data_dir))
 
 

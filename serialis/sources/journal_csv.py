@@ -1,7 +1,7 @@
 """Journal listings in CSV.
 
 Directories order their columns as they like, and a damaged file has to be refused whole. Spark's
-CSV reader can do neither: it applies one layout to all files and judges records one at a time.
+CSV reader can do neither: it applies one layout to all files and checks records one at a time.
 Delivered files are therefore taken as text, one per row, and parsed by column expressions.
 """
 

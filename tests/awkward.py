@@ -23,8 +23,8 @@ ID_CELLS = [
     "0000-0000",
     "1111-111",
     "1111-111x",
-    " 2222-2221\t",
-    "　3333-333X ",
+    "\u00a02222-2221\t",
+    "\u30003333-333X\u2028",
     "1111-1111,2222-2221",
     "1111-1111 , 3333-3331",
     "4444-4441,  5555-5551",
@@ -74,11 +74,11 @@ CSV_TEXTS = [
     None,
     "",
     "\n\r\n",
-    "﻿",
+    "\ufeff",
     CSV_HEADER,
     f"{CSV_HEADER}\n{RECORD}",
     f"{CSV_HEADER}\n{RECORD}",
-    f"﻿\n{CSV_HEADER}\r\n\r\n{RECORD}\r\n{RECORD}\r\n",
+    f"\ufeff\n{CSV_HEADER}\r\n\r\n{RECORD}\r\n{RECORD}\r\n",
     f'{CSV_HEADER}\n"A ""b"",\r\n\nc", 2222-2221 ,"3333-3331",,"\\",YES,"","Yes "\n',
     f'{CSV_HEADER}\n5" disks,NA\n"closed"and more\n""\n \n,\n',
     f'{CSV_HEADER}\n"{"long " * 20_000}",4444-4441',
@@ -194,7 +194,7 @@ def _tables(pick):
                 "areas": some(AREAS),
                 "categories": some(CATEGORIES),
                 "quartiles": some(QUARTILES, 9),
-                "licenses": some([*LICENSES, "\tcc0 "]),
+                "licenses": some([*LICENSES, "\tcc0\u00a0"]),
             }
             for kind in kinds.split() * 8
         ],

@@ -7,6 +7,9 @@ from serialis import build_session
 from tests.awkward import write_awkward_tables
 from tests.support import connect
 
+# The tests run many short plans, on which the optimising compiler would only waste time.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +17,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

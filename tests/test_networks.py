@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from serialis.operators import networks
 from serialis.operators.networks import components, label_distances
 from tests.support import bag, frame
 
@@ -36,15 +37,16 @@ def test_components_equal_a_plain_search(spark, most_links_per_task):
     assert bag(map(sorted, found.values())) == bag(expected)
 
 
-@pytest.mark.parametrize("most_steps_per_task", [12, 10_000])
-def test_distances_equal_a_plain_search(spark, most_steps_per_task):
+@pytest.mark.parametrize("most_links_per_task", [2, 10_000])
+def test_distances_equal_a_plain_search(spark, most_links_per_task, monkeypatch):
+    monkeypatch.setattr(networks, "STEPS_PER_TASK", 10)
     ring = [*chain("c", 6), ["c006", "c000"], ["c003", "p", "q"]]
     groups = [*ring, ["a", "b"], ["alone"], ["no", "labels"]]
     holders = {"one": ["c000", "a", "outsider"], "two": ["c001", "q", "q", "alone"]}
     held = [(node, label) for label, nodes in holders.items() for node in nodes]
 
     labelled = frame(spark, "node string, label string", held)
-    found = label_distances(as_table(spark, groups), labelled, most_steps_per_task)
+    found = label_distances(as_table(spark, groups), labelled, most_links_per_task)
     assert bag(found) == bag(
         (node, label, hops)
         for label, nodes in holders.items()

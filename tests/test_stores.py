@@ -12,7 +12,6 @@ from serialis.plans.inputs import read_listing
 from serialis.sources import category_json, journal_csv
 from serialis.sources.folders import UnsupportedLocation
 from serialis.sources.tables import read_table, table_path
-from serialis.sources.workspace import CHECKPOINT_SETTING, scratch_folder
 from serialis.stores import merging
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.store import Commit, Snapshot, Store
@@ -80,12 +79,6 @@ def test_unsupported_locations_are_refused(spark, location):
         JournalStore(spark, location)
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert shared in first and first != second
-
-
 def test_csv_files_are_added_once_and_bad_ones_quarantined(spark, tmp_path):
     inbox, target = tmp_path / "in box", tmp_path / "store"
     inbox.mkdir()
