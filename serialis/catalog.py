@@ -49,7 +49,7 @@ def split_sources(table: DataFrame, *, highest_first: bool = False) -> list[Data
 
 def _in_rank_order(sources: Sequence[DataFrame], *columns: str) -> DataFrame:
     return union_all(
-        source.select((F.col("source_no") + place * _RANKS_PER_TABLE).alias("source_no"), *columns)
+        source.selectExpr(f"source_no + {place * _RANKS_PER_TABLE} AS source_no", *columns)
         for place, source in enumerate(sources)
     )
 

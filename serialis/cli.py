@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from serialis.catalog import Catalog
 from serialis.plans.registry import JOBS
 from serialis.session import build_session
-from serialis.stores.store import Store
 from serialis.stores.uploads import (
     CategoryStore,
     JournalStore,
@@ -66,16 +65,17 @@ def _upload(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report else 1
 
 
-def _filled(store: Store) -> Any:
-    if not store.version():
-        raise ValueError(f"nothing has been uploaded to {store.folder.location}")
-    return store
-
-
 def _ask(spark: SparkSession, options: argparse.Namespace) -> int:
-    listings = [_filled(JournalStore(spark, path)).listing() for path in options.journals]
-    records = [_filled(CategoryStore(spark, path)).records() for path in options.categories]
-    catalog = Catalog(spark, tuple(listings), tuple(records), options.overlap)
+    journals = [JournalStore(spark, path) for path in options.journals]
+    rankings = [CategoryStore(spark, path) for path in options.categories]
+    for store in (*journals, *rankings):
+        if not store.version():
+            raise ValueError(f"nothing has been uploaded to {store.folder.location}")
+    catalog = (
+        Catalog(spark, by_overlap=options.overlap)
+        .add_journal_sources(*[store.listing() for store in journals])
+        .add_category_sources(*[store.records() for store in rankings])
+    )
     return _deliver(_call(getattr(catalog, options.question), **options.arguments), options)
 
 

@@ -67,15 +67,12 @@ def first_versions(
     many versions is spread over as many groups.
     """
     cells = listing.groupBy(*FIELDS, "source_no").agg(F.min("row_id").alias("row_id"))
-    in_order = F.sort_array(F.collect_list(F.struct(*PRECEDENCE, "languages")))
+    in_order = "sort_array(collect_list(struct(source_no, row_id, languages))) AS cells"
     versions = (
         cells.groupBy(*VERSION_FIELDS)
-        .agg(in_order.alias("cells"))
-        .select(
-            *VERSION_FIELDS,
-            *[F.col("cells")[0][name].alias(name) for name in PRECEDENCE],
-            join_list("cells.languages").alias("languages"),
-        )
+        .agg(F.expr(in_order))
+        .withColumn("languages", join_list("cells.languages"))
+        .selectExpr(*FIELDS, "cells[0].source_no AS source_no", "cells[0].row_id AS row_id")
     )
     first = first_per_key(versions, ["journal_ids"], PRECEDENCE).select(*FIELDS)
     return first.withColumn("languages", F.array_distinct(split_languages(F.col("languages"))))

@@ -1,17 +1,18 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def _pick_per_key(
-    pick: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("picked"))
+    fields = ", ".join(f"`{name}`" for name in (*order, *others))
+    picked = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct({fields})) AS picked"))
     return picked.select(*keys, "picked.*")
 
 
@@ -21,12 +22,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     It is an aggregate, not a window, so every task sends on one row per key. All columns travel
     with the row: select the ones you need beforehand.
     """
-    return _pick_per_key(F.min, rows, keys, order)
+    return _pick_per_key("min", rows, keys, order)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by the ``order`` columns; see ``first_per_key``."""
-    return _pick_per_key(F.max, rows, keys, order)
+    return _pick_per_key("max", rows, keys, order)
 
 
 def skew_join(

@@ -1,6 +1,7 @@
 """The steps of the network operators that run inside a task, on a part of checked size."""
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,9 @@ def component_roots(links: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "parent": nodes[root]})
 
 
-def _stepper(origins: np.ndarray, targets: np.ndarray, label_count: int):
+def _stepper(
+    origins: np.ndarray, targets: np.ndarray, label_count: int
+) -> Callable[[np.ndarray], np.ndarray]:
     """A function that carries labels along the given arrows; (place, label) is one integer."""
     order = np.argsort(origins)
     origins, targets = origins[order], targets[order]

@@ -12,7 +12,7 @@ from serialis.functions.text import fold, join_list, or_empty
 from serialis.operators.journals import distinct_ids, first_rows
 from serialis.operators.keyed import skew_join
 from serialis.operators.records import mentions, usable
-from serialis.operators.subjects import Matching, area_list, category_list, winning_mentions
+from serialis.operators.subjects import AREA_LIST, CATEGORY_LIST, Matching, winning_mentions
 
 # Ways in which a journal can find a record, best first.
 MATCH_CLASSES = ["whole", "piece", "overlap", "none"]
@@ -33,20 +33,19 @@ def _keyed_by_issn(records: DataFrame) -> DataFrame:
 def _merge_over_issns(ids: DataFrame, keyed: DataFrame) -> DataFrame:
     """Pool the subjects of a journal's ISSNs; it gathers one index row for each of them."""
     matches = skew_join(BY_OVERLAP.keys_of(ids), winning_mentions(mentions(keyed)), ["ids_key"])
-    gathered = matches.groupBy("journal_ids").agg(
-        F.min("source_no").alias("source_no"), F.flatten(F.collect_list("winners")).alias("named")
-    )
-
-    def is_last_of_its_name(mention: Column, place: Column) -> Column:
-        following = F.get("named", place + 1)
-        same_role = following["is_category"].eqNullSafe(mention["is_category"])
-        return ~(same_role & following["name"].eqNullSafe(mention["name"]))
-
-    in_best_source = F.filter("named", lambda mention: mention["priority"] == -F.col("source_no"))
+    in_order = "sort_array(filter(named, m -> m.priority = -source_no))"
+    last_of_each_name = """filter(named, (m, place) -> NOT (
+        get(named, place + 1).name <=> m.name
+        AND get(named, place + 1).is_category <=> m.is_category
+    ))"""
     return (
-        gathered.withColumn("named", F.sort_array(in_best_source))
-        .withColumn("winners", F.filter("named", is_last_of_its_name))
-        .select("journal_ids", "source_no", category_list(), area_list())
+        matches.groupBy("journal_ids")
+        .agg(
+            F.expr("min(source_no) AS source_no"), F.expr("flatten(collect_list(winners)) AS named")
+        )
+        .withColumn("named", F.expr(in_order))
+        .withColumn("winners", F.expr(last_of_each_name))
+        .selectExpr("journal_ids", "source_no", CATEGORY_LIST, AREA_LIST)
     )
 
 

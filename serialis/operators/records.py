@@ -13,7 +13,7 @@ from serialis.functions.text import SEPARATOR, join_list
 
 def usable(records: DataFrame) -> DataFrame:
     """The records that name a category and an area, keyed by their lower-cased id string."""
-    complete = F.array_max("categories.id").isNotNull() & F.array_max("areas").isNotNull()
+    complete = "array_max(categories.id) IS NOT NULL AND array_max(areas) IS NOT NULL"
     return records.where(complete).withColumn("ids_key", F.lower(join_list("identifiers")))
 
 
@@ -23,12 +23,13 @@ def mentions(usable_records: DataFrame) -> DataFrame:
     Adds ``name``, ``is_category``, ``quartile`` and ``position`` to the record's columns. Unlike
     assignments, mentions grow with the sum of the two lists, not with their product.
     """
-    names = F.posexplode(F.concat("categories.id", "areas")).alias("position", "name")
-    details = {
-        "is_category": F.col("position") < F.size("categories"),
-        "quartile": F.get("categories", "position")["quartile"],
-    }
-    return usable_records.select("*", names).where(F.isnotnull("name")).withColumns(details)
+    names = "posexplode(categories.id || areas) AS (position, name)"
+    named = usable_records.selectExpr("*", names).where("name IS NOT NULL")
+    return named.selectExpr(
+        "*",
+        "position < size(categories) AS is_category",
+        "get(categories, position).quartile AS quartile",
+    )
 
 
 def to_assignments(records: DataFrame, *kept: str) -> DataFrame:

@@ -15,6 +15,13 @@ from serialis.functions.identifiers import candidates
 from serialis.operators.keyed import first_per_key, last_per_key, skew_join, with_keys_in
 from serialis.operators.records import mentions, usable
 
+# The two sorted lists of an entity, drawn from an array of ``winners`` with one mention per name.
+CATEGORY_LIST = """
+    sort_array(transform(filter(winners, m -> m.is_category), m -> (m.name AS id, m.quartile)))
+    AS categories
+"""
+AREA_LIST = "sort_array(filter(winners, m -> NOT m.is_category).name) AS areas"
+
 
 def winning_mentions(named: DataFrame) -> DataFrame:
     """Per key: its lowest ``source_no`` and, as ``winners``, the last mention of each name there.
@@ -24,29 +31,18 @@ def winning_mentions(named: DataFrame) -> DataFrame:
     """
     name = ("ids_key", "is_category", "name")
     order = ("priority", "record_id", "position")
-    ranked = named.withColumn("priority", -F.col("source_no").cast("long"))
-    last = last_per_key(ranked.select(*name, *order, "quartile"), name, order)
-    gathered = last.groupBy("ids_key").agg(
-        F.max("priority").alias("best"),
-        F.collect_list(F.struct("is_category", "name", *order, "quartile")).alias("named"),
+    ranked = named.selectExpr(
+        *name, "-bigint(source_no) AS priority", "record_id", "position", "quartile"
     )
-    winners = F.filter("named", lambda mention: mention["priority"] == F.col("best"))
-    return gathered.select("ids_key", (-F.col("best")).alias("source_no"), winners.alias("winners"))
-
-
-def category_list() -> Column:
-    """The ``categories`` among the ``winners``, sorted, each with its quartile."""
-    entries = F.transform(
-        F.filter("winners", lambda mention: mention["is_category"]),
-        lambda entry: F.struct(entry["name"].alias("id"), entry["quartile"].alias("quartile")),
+    mention = "struct(is_category, name, priority, record_id, position, quartile)"
+    return (
+        last_per_key(ranked, name, order)
+        .groupBy("ids_key")
+        .agg(F.expr("max(priority) AS best"), F.expr(f"collect_list({mention}) AS named"))
+        .selectExpr(
+            "ids_key", "-best AS source_no", "filter(named, m -> m.priority = best) AS winners"
+        )
     )
-    return F.sort_array(entries).alias("categories")
-
-
-def area_list() -> Column:
-    """The ``areas`` among the ``winners``, sorted."""
-    areas = F.filter("winners", lambda mention: ~mention["is_category"])
-    return F.sort_array(areas["name"]).alias("areas")
 
 
 def source_index(keyed: DataFrame) -> DataFrame:
@@ -60,30 +56,30 @@ def subject_index(keyed: DataFrame) -> DataFrame:
     Where that source ranks a category several times the last quartile wins, even a null one.
     """
     winners = winning_mentions(mentions(keyed))
-    return winners.select("ids_key", "source_no", category_list(), area_list())
+    return winners.selectExpr("ids_key", "source_no", CATEGORY_LIST, AREA_LIST)
 
 
 def category_index(keyed: DataFrame) -> DataFrame:
     """A cheaper ``subject_index`` that holds only ``categories``."""
     winners = winning_mentions(mentions(keyed).where("is_category"))
-    return winners.select("ids_key", "source_no", category_list())
+    return winners.selectExpr("ids_key", "source_no", CATEGORY_LIST)
 
 
 def area_index(keyed: DataFrame) -> DataFrame:
     """A cheaper ``subject_index`` that holds only ``area_keys``, the distinct lower-cased areas."""
-    gathered = (
-        keyed.select("ids_key", "source_no", F.explode("areas").alias("area"))
-        .where(F.isnotnull("area"))
-        .groupBy("ids_key", F.lower("area").alias("area_key"))
-        .agg(F.min("source_no").alias("lowest"))
+    return (
+        keyed.selectExpr("ids_key", "source_no", "explode(areas) AS area")
+        .where("area IS NOT NULL")
+        .groupBy("ids_key", F.expr("lower(area) AS area_key"))
+        .agg(F.expr("min(source_no) AS lowest"))
         .groupBy("ids_key")
         .agg(
-            F.min("lowest").alias("source_no"),
-            F.collect_list(F.struct("lowest", "area_key")).alias("named"),
+            F.expr("min(lowest) AS source_no"), F.expr("collect_list((lowest, area_key)) AS named")
+        )
+        .selectExpr(
+            "ids_key", "source_no", "filter(named, a -> a.lowest = source_no).area_key AS area_keys"
         )
     )
-    winners = F.filter("named", lambda area: area["lowest"] == F.col("source_no"))
-    return gathered.select("ids_key", "source_no", winners["area_key"].alias("area_keys"))
 
 
 def best_match(ids: DataFrame, index: DataFrame, *, keep_unmatched: bool = False) -> DataFrame:
@@ -93,10 +89,11 @@ def best_match(ids: DataFrame, index: DataFrame, *, keep_unmatched: bool = False
     piece beats a later one.
     """
     tried = ids.select("*", F.posexplode(candidates("journal_ids")).alias("preference", "ids_key"))
+    order = ["source_no", "preference"]
     matches = skew_join(tried, index, ["ids_key"], "left" if keep_unmatched else "inner")
-    ranked = matches.withColumn("missed", F.isnull("source_no"))
-    best = first_per_key(ranked, ["journal_ids"], ["missed", "source_no", "preference"])
-    return best.drop("missed", "preference")
+    if keep_unmatched:
+        matches, order = matches.withColumn("missed", F.isnull("source_no")), ["missed", *order]
+    return first_per_key(matches, ["journal_ids"], order).drop("missed", "preference")
 
 
 def categories_with_journal_counts(ids: DataFrame, records: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def _unquote(cell: Column) -> Column:
 
 def _split_files(files: DataFrame) -> DataFrame:
     """Add ``records`` (the cells of each, the header first), ``header`` and ``reason``."""
-    text = F.ltrim("file_text", F.lit("\N{BYTE ORDER MARK}"))
+    text = F.regexp_replace("file_text", "^\N{BYTE ORDER MARK}", "")
     missing = F.array_except(F.lit(REQUIRED_HEADERS), "header")
     too_long = F.exists("records", lambda cells: F.size(cells) > F.size("header"))
     reason = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from serialis.sources.tables import SCHEMAS
+from serialis.sources.workspace import is_local
 from serialis.stores.store import Commit, Snapshot, Store
 
 # Rows may be late by any amount, so state never expires; RocksDB keeps it off the heap.
@@ -43,9 +44,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    """Supply the state settings that the session leaves open; a query copies them as it starts."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition opens a database of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
