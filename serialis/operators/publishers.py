@@ -126,7 +126,7 @@ def group_spellings(listing: DataFrame) -> DataFrame:
     name_issns = named.select(_name(), "journal_ids").select("name", issns).distinct()
     corrections = _corrections(names, name_issns)
 
-    housed = spellings.join(corrections, "name", "left").select(
+    housed = skew_join(spellings, corrections, ["name"], "left").select(
         "publisher", "row_count", "plausibility", F.coalesce("other", "name").alias("house")
     )
     preference = F.struct("row_count", "plausibility", "publisher")

@@ -45,6 +45,12 @@ def awkward_dir(data_root, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Each of the two sets of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_sql(awkward_dir):
     return connect(awkward_dir)

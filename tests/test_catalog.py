@@ -54,6 +54,26 @@ def test_the_source_added_first_wins_until_the_sources_are_cleared(spark):
     assert both.categories().collect() == []
 
 
+def test_the_first_source_describes_a_subject_that_any_source_selects(spark):
+    first = make(
+        spark, "category_records", record([], [("Sleep", "Q3"), ("Sleep", "Q2")], ["Mind"])
+    )
+    second = make(
+        spark,
+        "category_records",
+        record([], [("SLEEP", "Q1")], ["Brain"]),
+        record([], [("Pain", rank) for rank in ("Q2", "Q3", "Q4", "-")], ["MIND"]),
+    )
+    sources = Catalog(spark).add_category_sources(first, second)
+    sleep, pain = ("sleep", "Sleep", "Q2, Q3"), ("pain", "Pain", None)
+
+    assert bag(sources.categories_with_quartile("Q1")) == bag([sleep])
+    assert bag(sources.categories_assigned_to_areas("brain")) == bag([sleep])
+    assert bag(sources.categories_assigned_to_areas()) == bag([sleep, pain])
+    assert values(sources.areas_assigned_to_categories("pain"), "area") == ["Mind"]
+    assert values(sources.areas(), "area") == ["Brain", "Mind"]
+
+
 def test_very_many_sources_can_be_reversed_without_splitting_them(spark):
     count = catalog.MOST_SEPARATE_SOURCES + 1
     rows = [JOURNAL | {"source_no": number, "title": str(number)} for number in range(count)]

@@ -2,6 +2,7 @@
 
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from serialis.operators.predictions import impute_quartiles, predict_areas, predict_fees
@@ -84,6 +85,20 @@ def test_quartiles_beat_chance_without_the_held_out_answers(spark, sample_dir):
     assert bag(impute_quartiles(altered)) == bag(result)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        predictions.predict_journal_area,
+        predictions.predict_unknown_apc,
+        predictions.impute_missing_quartiles,
+    ],
+)
+def test_awkward_rows_get_one_prediction_each(spark, awkward_dir, job):
+    result = job(spark, awkward_dir).collect()
+    assert result and all(None not in row for row in result)
+    assert len({row[:-1] for row in result}) == len(result)
+
+
 def test_predictions_without_anything_to_learn_from(spark):
     row = {"issn": "1000-0001"}
     records = make(spark, "category_records", record([], [("Sleep", None)]))

@@ -12,9 +12,9 @@ from tests.support import bag, frame, read_dicts, values
 KEEP_ALL_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-@pytest.fixture(scope="module")
-def cells(sample_dir):
-    rows = read_dicts(sample_dir, "journal_rows")
+@pytest.fixture
+def cells(data_dir):
+    rows = read_dicts(data_dir, "journal_rows")
 
     def filled(column, source_no=None):
         in_source = [row[column] for row in rows if source_no in (None, row["source_no"])]
@@ -23,8 +23,8 @@ def cells(sample_dir):
     return filled
 
 
-def test_cardinality_estimates_are_close(spark, sample_dir, cells):
-    result = profiles.approx_column_cardinality(spark, sample_dir).collect()
+def test_cardinality_estimates_are_close(spark, data_dir, cells):
+    result = profiles.approx_column_cardinality(spark, data_dir).collect()
     assert len(result) == len(profiles.TEXT_COLUMNS) * (len(set(cells("source_no"))) + 1)
     for row in result:
         filled = cells(row.column_name, row.source_no)
@@ -32,9 +32,15 @@ def test_cardinality_estimates_are_close(spark, sample_dir, cells):
         assert row.approx_distinct == pytest.approx(len(set(filled)), rel=0.03)
 
 
-def test_quartile_estimates_are_close_in_rank(spark, sample_dir, cells):
-    result = profiles.approx_numeric_quartiles(spark, sample_dir).collect()
-    assert len(result) == len(profiles.NUMERIC_COLUMNS) * len(set(cells("source_no"))) * 3
+def test_quartile_estimates_are_close_in_rank(spark, data_dir, cells):
+    result = profiles.approx_numeric_quartiles(spark, data_dir).collect()
+    assert bag(row[:3] for row in result) == bag(
+        (source_no, column, percent)
+        for source_no in set(cells("source_no"))
+        for column in profiles.NUMERIC_COLUMNS
+        if cells(column, source_no)
+        for percent in (25, 50, 75)
+    )
     for row in result:
         numbers = np.array(cells(row.column_name, row.source_no))
         assert row.non_null == len(numbers) and row.approx_value in numbers
@@ -42,10 +48,10 @@ def test_quartile_estimates_are_close_in_rank(spark, sample_dir, cells):
         assert 100 * np.mean(numbers <= row.approx_value) >= row.pct - 0.5
 
 
-def test_frequent_publishers_are_all_found(spark, sample_dir, cells):
+def test_frequent_publishers_are_all_found(spark, data_dir, cells):
     counts = Counter(cells("publisher"))
     total = counts.total()
-    result = profiles.approx_frequent_publishers(spark, sample_dir).collect()
+    result = profiles.approx_frequent_publishers(spark, data_dir).collect()
     frequent = {name for name, count in counts.items() if count >= 0.01 * total}
     assert frequent and frequent <= {row.publisher for row in result}
     for row in result:

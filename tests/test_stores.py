@@ -5,7 +5,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from serialis import CategoryStore, GraphStore, JournalStore, upload_categories, upload_journals
+from serialis import (
+    Catalog,
+    CategoryStore,
+    GraphStore,
+    JournalStore,
+    upload_categories,
+    upload_journals,
+)
 from serialis.operators.graph import from_triples
 from serialis.operators.journals import FIELDS
 from serialis.plans.inputs import read_listing
@@ -181,6 +188,19 @@ def test_an_exported_graph_gives_back_its_rows(spark, awkward_dir, tmp_path):
     assert bag(store.listing().select(*FIELDS)) == bag(listing.select(*FIELDS))
 
 
+def test_stores_of_different_kinds_serve_one_catalogue(spark, tmp_path):
+    graph, files = GraphStore(spark, tmp_path / "graph"), JournalStore(spark, tmp_path / "files")
+    flat = AssignmentStore(spark, tmp_path / "flat")
+    graph.export(listing_of(spark, {"issn": "1000-0000", "title": "From the graph"}))
+    files.upload(make(spark, "journal_files", {"file_text": csv_text("Overruled", "From a file")}))
+    ranked_twice = record(["1000-0001"], [("Sleep", "Q4"), ("Sleep", "Q1")], record_id=2**63 - 1)
+    flat.replace(make(spark, "category_records", ranked_twice))
+
+    catalog = Catalog(spark, (graph.listing(), files.listing()), (flat.records(),))
+    expected = [("From the graph", []), ("From a file", [("Sleep", "Q1")])]
+    assert bag(catalog.journals().select("title", "categories")) == bag(expected)
+
+
 def test_oversized_subjects_give_the_same_rows(spark, awkward_dir):
     triples = read_table(spark, awkward_dir, "journal_triples")
     assert bag(from_triples(triples, most_gathered=9)) == bag(from_triples(triples))

@@ -84,9 +84,9 @@ def test_file_profile(spark, awkward_dir, journal_files):
     assert bag(profiles.profile_journal_files(spark, awkward_dir)) == bag(map(profile, HEADERS))
 
 
-def test_whole_run(spark, sample_dir):
-    assignments = stored_assignments(read_dicts(sample_dir, "category_files"))
-    rows = stored_journals(read_dicts(sample_dir, "journal_files"))
+def test_whole_run(spark, data_dir):
+    assignments = stored_assignments(read_dicts(data_dir, "category_files"))
+    rows = stored_journals(read_dicts(data_dir, "journal_files"))
     journals = {}
     for row in sorted(rows, key=lambda row: row["source_no"]):
         if re.fullmatch(r"\d{4}-\d{3,4}X?(\s*,\s*\d{4}-\d{3,4}X?)*", row["journal_ids"], re.ASCII):
@@ -108,7 +108,7 @@ def test_whole_run(spark, sample_dir):
         for journal_ids in filter(is_top_in_oncology, journals)
     ]
     assert expected
-    assert bag(uploads.load_and_query_catalog(spark, sample_dir)) == bag(expected)
+    assert bag(uploads.load_and_query_catalog(spark, data_dir)) == bag(expected)
 
 
 def test_whole_run_checks_both_targets_before_writing(spark, awkward_dir, tmp_path):
