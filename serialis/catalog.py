@@ -174,9 +174,11 @@ class Catalog:
 
     def entities(self, ids: DataFrame | Choices) -> DataFrame:
         """Resolve ids, or a table's ``lookup_id`` column, to journals, categories and areas."""
-        if not isinstance(ids, DataFrame):
-            ids = literal_column(self.spark, "lookup_id", chosen(ids))
-        return lookups.entities_by_id(ids, self.listing, self.records, by_overlap=self.by_overlap)
+        few = not isinstance(ids, DataFrame)
+        requests = literal_column(self.spark, "lookup_id", chosen(ids)) if few else ids
+        return lookups.entities_by_id(
+            requests, self.listing, self.records, by_overlap=self.by_overlap, prune=few
+        )
 
     def entity(self, lookup_id: str) -> Row | None:
         """Resolve one id, or return ``None``. For many ids, call ``entities`` once instead."""

@@ -33,14 +33,15 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which adaptive execution can split the hot keys of ``rows``.
+    """Join on text or integer keys so that adaptive execution can split hot keys of ``rows``.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
     just aggregated on the join key is not shuffled again, which silently turns the splitting off.
     Joining on the key's hash as well gives both sides a shuffle of their own. A side that turns out
     to be small is still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    # Keys are hashed as text, because equal numbers of different widths hash differently.
+    key_hash = F.xxhash64(*[F.expr(f"string(`{key}`)") for key in keys])
     left, right = rows.withColumn("key_hash", key_hash), other.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 

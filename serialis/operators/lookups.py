@@ -58,10 +58,13 @@ def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
     return best.select("lookup_id", "journal_ids")
 
 
-def lookup_journals(requests: DataFrame, listing: DataFrame) -> DataFrame:
-    """The fields of the best journal for each distinct ISSN-like request that has one."""
+def lookup_journals(requests: DataFrame, listing: DataFrame, *, prune: bool = False) -> DataFrame:
+    """The fields of the best journal for each distinct ISSN-like request that has one.
+
+    ``prune`` builds only the journals that were found, which pays when the requests are few.
+    """
     found = best_id_strings(requests, id_index(listing))
-    rows = with_keys_in(listing, found, ["journal_ids"])
+    rows = with_keys_in(listing, found, ["journal_ids"]) if prune else listing
     journals = first_versions(rows, list_pieces).withColumn("languages", join_list("languages"))
     return skew_join(found, journals, ["journal_ids"]).select("lookup_id", *FIELDS)
 
@@ -87,11 +90,11 @@ def lookup_names(requests: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _with_subjects(
-    journals: DataFrame, ids: DataFrame, records: DataFrame, matching: Matching
+    journals: DataFrame, ids: DataFrame, records: DataFrame, matching: Matching, prune: bool
 ) -> DataFrame:
     """Add subjects by the one column of ``ids``, which the journals have as well."""
     (column,) = ids.columns
-    subjects = matching.subjects(ids.distinct().toDF("journal_ids"), records, prune=True)
+    subjects = matching.subjects(ids.distinct().toDF("journal_ids"), records, prune=prune)
     joined = skew_join(
         journals, subjects.withColumnRenamed("journal_ids", column), [column], "left"
     )
@@ -99,18 +102,24 @@ def _with_subjects(
 
 
 def entities_by_id(
-    requests: DataFrame, listing: DataFrame, records: DataFrame, *, by_overlap: bool = False
+    requests: DataFrame,
+    listing: DataFrame,
+    records: DataFrame,
+    *,
+    by_overlap: bool = False,
+    prune: bool = False,
 ) -> DataFrame:
     """One row per distinct requested id; ``kind`` tells which of the other columns apply.
 
     A journal's subjects are those of the id as it was asked. With ``by_overlap`` they are found
     through all ISSNs of the journal that answers it.
     """
-    journals = lookup_journals(requests, listing)
+    journals = lookup_journals(requests, listing, prune=prune)
     if by_overlap:
-        journals = _with_subjects(journals, journals.select("journal_ids"), records, BY_OVERLAP)
+        ids, matching = journals.select("journal_ids"), BY_OVERLAP
     else:
-        journals = _with_subjects(journals, _asked_journals(requests), records, BY_ID_STRING)
+        ids, matching = _asked_journals(requests), BY_ID_STRING
+    journals = _with_subjects(journals, ids, records, matching, prune)
     named = lookup_names(requests, name_index(records))
     found = named.unionByName(
         journals.withColumn("kind", F.lit("journal")), allowMissingColumns=True

@@ -56,6 +56,11 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, plan_of)
     assert "skew=true" in plan_of(joined)
 
 
+def test_keys_of_different_widths_still_join(spark):
+    narrow, wide = (frame(spark, f"key {kind}", [(1,), (None,)]) for kind in ("int", "bigint"))
+    assert bag(skew_join(narrow, wide, ["key"])) == bag([(1,)])
+
+
 def test_journals_and_records_sharing_one_issn_are_not_paired(spark):
     entry = F.struct(F.lit("A").alias("id"), F.lit("Q1").alias("quartile"))
     records = crowd(spark).select(
