@@ -11,16 +11,21 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def smallest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the smallest one that the links lead to."""
+    root = np.arange(count)
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def component_roots(links: pd.DataFrame) -> pd.DataFrame:
     """Map each linked node to its component's smallest, so that a retried task agrees."""
     codes, nodes = pd.factorize(pd.concat([links["node"], links["neighbour"]]), sort=True)
-    left, right = np.split(codes, 2)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        ends = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, ends[1], ends[0])
-        while (root[root] != root).any():
-            root = root[root]
+    root = smallest_reachable(*np.split(codes, 2), len(nodes))
     return pd.DataFrame({"node": nodes, "parent": nodes[root]})
 
 

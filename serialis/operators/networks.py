@@ -1,4 +1,4 @@
-"""Components and distances in a network of string nodes.
+"""Components and distances in a network whose nodes are strings or integers.
 
 The network is given as *groups*: a table whose ``nodes`` array lists nodes that are all one hop
 from each other. Groups are never expanded into pairs. Intermediate results are written to shared
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from serialis.functions.text import join_list
 from serialis.operators.keyed import skew_join, union_all
 from serialis.operators.network_tasks import component_roots, nearest_holders
-from serialis.sources.workspace import materialize, materialize_counting
+from serialis.sources.workspace import materialize, materialize_counting, release
 
 # The most links, or memberships of nodes in groups, that are worked on inside one task.
 MOST_LINKS_PER_TASK = 500_000
@@ -24,42 +24,65 @@ _ENDS = ("node", "neighbour")
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    """Point each node to whichever of itself and its neighbours has the lowest seeded hash."""
+    """Point each node to the lowest of itself and its neighbours.
+
+    The first pass ranks nodes by name, which folds every group into its smallest node at once.
+    Later passes rank them by a seeded hash, which shortens chains in whatever order they run.
+    """
+    ends = F.explode(F.array(*_ENDS)).alias("node")
+    if not seed:
+        offers = links.select(ends, F.least(*_ENDS).alias("offer"))
+        return offers.groupBy("node").agg(F.min("offer").alias("parent"))
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("parent")) for end in _ENDS]
-    offers = links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*ranked).alias("offer"))
+    offers = links.select(ends, F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["parent"].alias("parent"))
 
 
 def _links_between_parents(links: DataFrame, parents: DataFrame) -> DataFrame:
     """The distinct links that remain between different parents."""
+    is_open = F.col("node") != F.col("neighbour")
+    links = links.where(is_open)
     for end in _ENDS:
         moved = skew_join(links, parents.toDF(end, "parent"), [end])
         links = moved.withColumn(end, F.col("parent")).drop("parent")
-    between = links.where(F.col("node") != F.col("neighbour"))
-    return between.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+    return links.where(is_open).select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
+
+
+def _lift(parents: DataFrame, roots: DataFrame) -> DataFrame:
+    """Replace each parent by its own parent in ``roots``, if it has one there."""
+    lifted = skew_join(parents, roots.toDF("parent", "root"), ["parent"], "left")
+    return lifted.select("node", F.coalesce("root", "parent").alias("parent"))
 
 
 def components(groups: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK) -> DataFrame:
-    """The ``component`` of every ``node``, named after one of its members.
+    """The ``component`` of every ``node``, named after its smallest member.
 
-    Each pass merges every node into a pseudo-randomly ranked neighbour. That shrinks any network by
-    a constant factor, so the number of passes is logarithmic even for long chains. When few enough
-    links remain between the merged nodes, one task finishes them.
+    Each pass merges every node into a neighbour. That shrinks any network by a constant factor, so
+    the number of passes is logarithmic even for long chains. When few enough links remain between
+    the merged nodes, one task finishes them.
     """
     links = groups.select(F.array_min("nodes"), F.explode("nodes")).toDF(*_ENDS)
     levels = []
     while True:
         levels.append(materialize(_choose_parents(links, seed=len(levels))))
+        superseded = links
         links, remaining = materialize_counting(_links_between_parents(links, levels[-1]))
+        if len(levels) > 1:
+            release(superseded)
         if remaining <= most_links_per_task:
             break
-    if remaining:
-        levels.append(links.groupBy().applyInPandas(component_roots, "node string, parent string"))
 
-    roots = levels.pop()
-    for parents in reversed(levels):
-        lifted = skew_join(parents, roots.toDF("parent", "root"), ["parent"], "left")
-        roots = lifted.select("node", F.coalesce("root", "parent"))
+    *lower, roots = levels
+    if remaining:
+        roots = _lift(roots, links.groupBy().applyInPandas(component_roots, roots.schema))
+    else:
+        release(links)
+    if lower:
+        for parents in reversed(lower):
+            roots = _lift(parents, roots)
+        roots = materialize(roots)
+        release(*levels)
+        roots = _lift(roots, roots.groupBy("parent").agg(F.min("node")))
     return roots.toDF("node", "component")
 
 

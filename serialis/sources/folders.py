@@ -76,9 +76,17 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def temporary_subfolder(self, purpose: str) -> str:
-        """Make a new, uniquely named folder that is removed when the application ends."""
-        name = f"{purpose}-{uuid.uuid4().hex}"
-        self.create_folder(name)
-        self._files.deleteOnExit(self._entry(name))
-        return self.path(name)
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent`` that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/serialis-{purpose}-{uuid.uuid4().hex}")
+        self._root = self._new_path(self.location)
+        self._files.mkdirs(self._root)
+        self._files.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)

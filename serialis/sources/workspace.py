@@ -2,13 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from serialis.sources.folders import Folder
+from serialis.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -16,31 +22,47 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
-        return configured
-    if not is_local(spark):
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="serialis-"))
-    return context.getCheckpointDir()
+    return configured or tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).temporary_subfolder(f"serialis-{purpose}")
+    return TemporaryFolder(spark, _shared_folder(spark), purpose).location
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This cuts their lineage, lets them be read many times, and tells the planner their true size,
-    which it needs to choose joins in iterative jobs.
+    which it needs to choose joins in iterative jobs. The shuffle files behind them are freed.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(spark, _shared_folder(spark), "step")
+    with using_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(folder.path("rows"))
+    stored = spark.read.schema(rows.schema).parquet(folder.path("rows"))
+    _STEP_FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
@@ -48,3 +70,9 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     tally = Observation()
     count = F.count("*") if where is None else F.count(F.when(where, True))
     return materialize(rows.observe(tally, count.alias("rows"))), tally.get["rows"]
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files of results of ``materialize`` that nothing will read again."""
+    for step in steps:
+        _STEP_FOLDERS.pop(step).remove()
