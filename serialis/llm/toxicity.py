@@ -26,6 +26,7 @@ _LEAST_WEIGHT = 0.5
 # The log-likelihood ratio that chance gives about one term in a hundred thousand.
 _LEAST_EVIDENCE = 11.5
 _VOTES_PER_DOCUMENT = 5
+_CLOSE_TO_HEAVIEST = 0.9
 _LEAST_EXCUSED_DOCUMENTS = 3
 _STEPS_PER_DOUBLING = 8
 
@@ -82,15 +83,16 @@ def _assessed(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def _explaining_terms(texts: DataFrame, weights: dict[str, float]) -> dict[str, float]:
-    """The terms that are among the heaviest of some toxic text.
+    """The terms that are the heaviest of some toxic text, or one of a few that come close.
 
     This drops the harmless words that merely recur in the near copies of a toxic text.
     """
-    ranked = F.transform("matches", lambda match: F.struct(match.weight, match.term.alias("term")))
+    ranked = F.expr("transform(matches, m -> (m.weight AS weight, m.term AS term))")
     votes = F.slice(F.sort_array(F.array_distinct(ranked), asc=False), 1, _VOTES_PER_DOCUMENT)
     toxic = _assessed(texts.where("label = 1"), Lexicon(weights))
-    voted = toxic.select(F.explode(votes["term"])).distinct().collect()
-    return {term: weights[term] for (term,) in sorted(voted)}
+    voted = toxic.select(F.array_max("matches.weight").alias("heaviest"), F.inline(votes))
+    voted = voted.where(F.col("weight") >= _CLOSE_TO_HEAVIEST * F.col("heaviest"))
+    return {term: weights[term] for (term,) in sorted(voted.select("term").distinct().collect())}
 
 
 def _exceptions(texts: DataFrame, lexicon: Lexicon, toxic_share: float, most: int) -> list[str]:
