@@ -37,11 +37,11 @@ def skew_join(
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
     just aggregated on the join key is not shuffled again, which silently turns the splitting off.
-    Joining on the key's hash as well gives both sides a shuffle of their own. A side that turns out
-    to be small is still broadcast.
+    Joining on one bit of the key's hash as well gives both sides a shuffle of their own. A side
+    that turns out to be small is still broadcast.
     """
     # Keys are hashed as text, because equal numbers of different widths hash differently.
-    key_hash = F.xxhash64(*[F.expr(f"string(`{key}`)") for key in keys])
+    key_hash = F.xxhash64(*[F.expr(f"string(`{key}`)") for key in keys]) > 0
     left, right = rows.withColumn("key_hash", key_hash), other.withColumn("key_hash", key_hash)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
