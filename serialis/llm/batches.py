@@ -146,6 +146,14 @@ def chain_hashes(so_far: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """``np.unique``, which on its own hashes integers and is then several times slower."""
+    values = np.sort(values)
+    is_first = np.ones(len(values), bool)
+    is_first[1:] = values[1:] != values[:-1]
+    return values[is_first]
+
+
 def sorted_sets(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     """The distinct values of each run, in ascending order."""
-    return [np.unique(values[start:stop]) for start, stop in zip(bounds[:-1], bounds[1:])]
+    return [sorted_distinct(values[start:stop]) for start, stop in zip(bounds[:-1], bounds[1:])]

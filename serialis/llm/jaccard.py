@@ -44,9 +44,11 @@ def _suspects(texts: DataFrame, sets: DataFrame, shingler: Shingler) -> DataFram
     A segment that no other set has differs from every partner's. Most sets have more of these than
     their reach, which is an allocation that costs nothing and finds nothing, so they end here.
     """
+    later_copies = sets.where(F.col("doc_id") != F.col("first_copy_id")).select("doc_id")
+    originals = lookup_join(texts, later_copies, "doc_id", "left_anti")
     signatures = apply_kernel("text", shingler.signatures, "array<bigint>")
     unshared = (
-        texts.select("doc_id", signatures.alias("signatures"))
+        originals.select("doc_id", signatures.alias("signatures"))
         .select("doc_id", F.explode("signatures").alias("signature"))
         .groupBy("signature")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))

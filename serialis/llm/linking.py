@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from serialis.llm.batches import sorted_distinct
 from serialis.operators.keyed import skew_join
 from serialis.operators.network_tasks import smallest_reachable
 from serialis.operators.networks import components
@@ -36,7 +37,7 @@ _MATRIX_CELLS = 4 << 20
 
 def _overlaps(tokens: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """The intersection sizes of all pairs of sets; the diagonal holds the sets' own sizes."""
-    tokens, owners = np.divmod(np.unique(tokens.astype(np.int64) * count + owners), count)
+    tokens, owners = np.divmod(sorted_distinct(tokens.astype(np.int64) * count + owners), count)
     is_rare = np.bincount(tokens)[tokens] <= _FEW_HOLDERS
     shared = np.zeros(count * count, np.int64)
     rare, holders = tokens[is_rare], owners[is_rare]
