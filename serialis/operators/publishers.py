@@ -1,7 +1,7 @@
 """Group the spellings of each publishing house.
 
-Spellings that differ only in case, spacing, punctuation or a leading "The" are one name. A name is
-a misspelling of a commoner one that is a single edit away if
+Spellings that differ only in case, spacing, punctuation, accents, "&" for "and", a leading "The" or
+a legal form are one name. A name is a misspelling of a commoner one that is a single edit away if
 
 * both are given for the same ISSN, or
 * it is rare and the edit is a slip of the fingers: a letter dropped, doubled or swapped.
@@ -10,7 +10,9 @@ A changed or added letter is not enough without an ISSN, since different houses
 that. Misspellings attach only to names that are not misspellings, so groups cannot drift.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import unicodedata
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import linkable_issns
@@ -19,16 +21,27 @@ from serialis.operators.keyed import skew_join
 from serialis.operators.profiles import MISSING_MARKERS
 from serialis.sources.workspace import materialize
 
-# A name is rare if it has at most this many rows, or at most this share of the other name's rows.
-RARE_ROWS = 2
-RARE_SHARE = 0.05
-# Shorter names are often acronyms, in which every letter matters.
-SHORTEST_SLIPPED_NAME = 10
+# The legal forms that may end a company's name.
+LEGAL_FORMS = (
+    "ltd limited inc incorporated llc llp plc corp co pty pvt gmbh ag kg sa sl srl spa sarl bv nv"
+).split()
+
+
+def _without_accents(text: Column) -> Column:
+    """Lower-case Latin, Greek and Cyrillic text without accents, composed or decomposed."""
+    letters = filter(str.islower, map(chr, (*range(0xC0, 0x500), *range(0x1E00, 0x2000))))
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    accented = "".join(letter for letter, base in bases.items() if base != letter)
+    marks = "".join(map(chr, range(0x300, 0x370)))
+    return F.translate(text, accented + marks, "".join(map(bases.get, accented)))
 
 
 def _name() -> Column:
-    """The publisher reduced to its letters and digits, unless it has none."""
-    letters = F.regexp_replace(fold("publisher"), r"\Athe\s|[^\p{L}\p{M}\p{N}]", "")
+    """The publisher reduced to the letters and digits that tell it apart, unless it has none."""
+    forms = "|".join(r"\.?".join(form) for form in LEGAL_FORMS)
+    legal_form = rf"(?<![\s,])(?:[\s,]++(?:and\s++)?(?:{forms})\.?){{1,3}}\z"
+    plain = F.replace(_without_accents(fold("publisher")), F.lit("&"), F.lit(" and "))
+    letters = F.regexp_replace(plain, rf"\Athe\s|{legal_form}|[^\p{{L}}\p{{M}}\p{{N}}]", "")
     return F.coalesce(F.nullif(letters, F.lit("")), fold("publisher")).alias("name")
 
 
@@ -61,70 +74,71 @@ def _places(name: str) -> Column:
     return F.sequence(F.lit(1), F.length(name) + 1)
 
 
-def _commoner_neighbours(names: DataFrame) -> DataFrame:
-    """Pair each name with the commonest name of each one-letter-shorter form that it has.
+def _slips_at(place: Column) -> list[Column]:
+    """The ``other`` name with the letter at a place dropped, swapped with the next, and doubled."""
+    pair = F.substr("other", place, F.lit(2))
+    swapped = F.overlay("other", F.reverse(pair), place, F.lit(2))
+    doubled = F.overlay("other", F.left(pair, F.lit(1)), place, F.lit(0))
+    return [_without_letter("other", place), swapped, doubled]
 
-    The names of one form differ in a single letter, so the alphabet bounds their number; taking
-    only the commonest keeps the pairs linear in it.
-    """
+
+def _is_slip() -> Column:
+    return F.exists(_places("other"), lambda place: F.col("name").isin(*_slips_at(place)))
+
+
+def _as_others(names: DataFrame) -> DataFrame:
+    return names.withColumnsRenamed({"name": "other", "standing": "other_standing"})
+
+
+def _slips(names: DataFrame, rare_share: float, shortest_slipped_name: int) -> DataFrame:
+    """Each rare name with every name that it is a slip of, found by looking all slips up."""
+    slips = F.transform(_places("other"), lambda place: F.array(*map(F.xxhash64, _slips_at(place))))
+    others = _as_others(names).where(F.length("other") >= shortest_slipped_name)
+    others = others.withColumn("slip", F.explode(F.array_distinct(F.flatten(slips))))
+    (usual_rows,) = names.agg(F.median("standing.rows")).first()
+    most_rows = F.greatest(F.lit(usual_rows), rare_share * F.col("other_standing.rows"))
+    pairs = names.withColumn("slip", F.xxhash64("name")).join(others, "slip").drop("slip")
+    return pairs.where(F.col("standing.rows") <= most_rows)
+
+
+def _same_journal(names: DataFrame, name_issns: DataFrame) -> DataFrame:
+    """The names that share an ISSN and a form that is at most one letter shorter."""
+    disputed = name_issns.groupBy("issn").count().where(F.col("count") > 1)
+    rivals = skew_join(skew_join(name_issns, disputed, ["issn"], "left_semi"), names, ["name"])
     forms = F.transform(_places("name"), lambda place: F.xxhash64(_without_letter("name", place)))
-    shortened = names.withColumn("form", F.explode(F.array_distinct(forms)))
-    shared = shortened.groupBy("form").count().where(F.col("count") > 1)
-    standing = F.struct("rows", "plausibility", "name")
-    return (
-        shortened.join(shared, "form", "left_semi")
-        .withColumn("leader", F.max(standing).over(Window.partitionBy("form")))
-        .select(
-            "name",
-            "rows",
-            F.col("leader.name").alias("other"),
-            F.col("leader.rows").alias("other_rows"),
-        )
-        .where(F.col("name") != F.col("other"))
-        .distinct()
-    )
+    rivals = rivals.withColumn("form", F.explode(F.array_distinct(forms)))
+    return rivals.join(_as_others(rivals), ["issn", "form"]).drop("issn", "form")
 
 
-def _is_slip() -> Column:
-    def swapped_or_doubled(place: Column) -> Column:
-        pair = F.substr("other", place, F.lit(2))
-        swapped = F.overlay("other", F.reverse(pair), place, F.lit(2))
-        doubled = F.overlay("other", F.left(pair, F.lit(1)), place, F.lit(0))
-        return F.col("name").isin(swapped, doubled)
-
-    dropped = F.length("name") < F.length("other")
-    return dropped | F.exists(_places("other"), swapped_or_doubled)
-
-
-def _corrections(names: DataFrame, name_issns: DataFrame) -> DataFrame:
-    """The ``other`` name that each misspelt ``name`` stands for."""
-    one_edit = _is_slip() | (F.levenshtein("name", "other", 1) == 1)
-    pairs = materialize(_commoner_neighbours(names)).where(one_edit)
-    rare = F.col("rows") <= F.greatest(F.lit(RARE_ROWS), RARE_SHARE * F.col("other_rows"))
-    slips = pairs.where(rare & _is_slip() & (F.length("other") >= SHORTEST_SLIPPED_NAME))
-    same_journal = skew_join(name_issns, pairs, ["name"]).join(
-        name_issns.withColumnRenamed("name", "other"), ["other", "issn"], "left_semi"
-    )
-    accepted = materialize(slips.unionByName(same_journal.drop("issn")))
+def _corrections(pairs: DataFrame) -> DataFrame:
+    """The ``other`` name that each misspelt ``name`` stands for: the best of all that qualify."""
+    one_edit = (F.levenshtein("name", "other", 1) == 1) | _is_slip()
+    accepted = materialize(pairs.where((F.col("standing") < F.col("other_standing")) & one_edit))
     sound = accepted.join(accepted.select(F.col("name").alias("other")), "other", "left_anti")
-    return sound.groupBy("name").agg(F.max(F.struct("other_rows", "other"))["other"].alias("other"))
+    return sound.groupBy("name").agg(F.max("other_standing")["name"].alias("other"))
 
 
-def group_spellings(listing: DataFrame) -> DataFrame:
+def group_spellings(
+    listing: DataFrame, rare_share: float = 0.05, shortest_slipped_name: int = 10
+) -> DataFrame:
     """One row per ``publisher`` spelling, with the ``canonical_publisher`` of its house.
 
     The canonical spelling is the group's commonest. ``row_count`` counts the spelling's rows;
     ``group_rows`` and ``group_spellings`` describe the group. Blanks and markers like ``N/A`` name
     no house and are left out.
+
+    A name is rare if it has no more rows than the median name, or than ``rare_share`` of the other
+    name's. Without a shared ISSN, names of fewer than ``shortest_slipped_name`` letters have no
+    slips: they are often acronyms, in which every letter matters.
     """
     named = listing.where(~trim("publisher").isin(*MISSING_MARKERS))
     spellings = materialize(_spellings(named))
-    names = spellings.groupBy("name").agg(
-        F.sum("row_count").alias("rows"), F.max("plausibility").alias("plausibility")
-    )
+    standing = F.struct(F.sum("row_count").alias("rows"), F.max("plausibility"), "name")
+    names = spellings.groupBy("name").agg(standing.alias("standing"))
     issns = F.explode(linkable_issns(F.split("journal_ids", ","))).alias("issn")
     name_issns = named.select(_name(), "journal_ids").select("name", issns).distinct()
-    corrections = _corrections(names, name_issns)
+    slips = _slips(names, rare_share, shortest_slipped_name)
+    corrections = _corrections(slips.unionByName(_same_journal(names, name_issns)))
 
     housed = skew_join(spellings, corrections, ["name"], "left").select(
         "publisher", "row_count", "plausibility", F.coalesce("other", "name").alias("house")

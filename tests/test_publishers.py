@@ -1,3 +1,5 @@
+import pytest
+
 from serialis.operators.publishers import group_spellings
 from serialis.plans.matching import group_publisher_spellings
 from tests.support import listing_of
@@ -26,19 +28,30 @@ CASES = [
     ("QRST", 50, None, "QRST"),
     ("QRS", 1, None, "QRS"),
     ("???", 1, None, "???"),
+    ("Xarnwick Open Press", 1, "1000-0001", HOUSE),
+    ("Smith & Sons", 2, None, "Smith & Sons"),
+    ("Smith and Sons, Ltd.", 1, None, "Smith & Sons"),
+    ("Smith & Sons GmbH & Co. KG", 1, None, "Smith & Sons"),
+    ("Smith & Daughters", 1, None, "Smith & Daughters"),
+    ("Universit\u00e9 Nord", 2, None, "Universit\u00e9 Nord"),
+    ("Universite\u0301 Nord S.A.", 1, None, "Universit\u00e9 Nord"),
 ]
 
 
-def test_variants_join_their_house_and_lookalikes_do_not(spark):
+@pytest.mark.parametrize(
+    "copies, others", [(1, []), (100, [("Carnwick Open Press", 90, None, "Carnwick Open Press")])]
+)
+def test_variants_join_their_house_at_any_size_and_lookalikes_do_not(spark, copies, others):
+    cases = CASES + others
     rows = [
-        {"publisher": name, "issn": issn} for name, count, issn, _ in CASES for _ in range(count)
-    ]
+        {"publisher": name, "issn": issn} for name, count, issn, _ in cases for _ in range(count)
+    ] * copies
     rows += [{"publisher": nameless} for nameless in (None, "", " ", "N/A")]
     groups = {row.publisher: row for row in group_spellings(listing_of(spark, *rows)).collect()}
 
     houses = {name: row.canonical_publisher for name, row in groups.items()}
-    assert houses == {name: house for name, _, _, house in CASES}
-    assert groups[HOUSE][2:] == (60, 77, 7)
+    assert houses == {name: house for name, _, _, house in cases}
+    assert groups[HOUSE][2:] == (60 * copies, 78 * copies, 8)
 
 
 def test_the_largest_house_gathers_its_misspellings(spark, sample_dir, sample_sql):
