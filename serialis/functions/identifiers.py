@@ -21,7 +21,9 @@ PLACEHOLDER_ISSN = "0000-0000"
 # A complete ISSN whose hyphen may be missing, a space or some other dash.
 _LOOSE_ISSN = r"(?<!\d)(\d{4})[\p{Pd}\p{Zs}]?(\d{3}[\dX])(?!\d)"
 _STEM = r"\d{4}-\d{3}"
-_NEXT_STEM = rf"\d?x?\s*,\s*{_STEM}"
+# The most ISSNs of a list that its anchor covers, and so the most anchors per ISSN of a text.
+_LONGEST_RUN = 64
+_RUN = rf"{_STEM}(?:\d?x?\s*,\s*{_STEM}){{0,{_LONGEST_RUN - 1}}}+"
 
 
 def id_string(issn: ColumnOrName, eissn: ColumnOrName) -> Column:
@@ -64,16 +66,24 @@ def candidates(journal_ids: ColumnOrName) -> Column:
 def anchor(candidate: ColumnOrName) -> Column:
     """The join key of a lower-cased id that is sought as a substring.
 
-    It is the stem (the first eight characters) of the first ISSN, extended through the stem of the
-    second if there is one. Every text that contains the id has this key among its ``anchors``,
-    which turns substring search into an equi-join. The extension keeps the many lists that start
-    with one popular ISSN from meeting each other.
+    It is the id up to the stem (the first eight characters) of its last ISSN. Every text that
+    contains the id has this key among its ``anchors``, which turns substring search into an
+    equi-join. Ids with one anchor differ only in their last two characters, so lists that share any
+    number of popular ISSNs do not meet each other.
     """
-    return F.regexp_extract(candidate, rf"{_STEM}(?:{_NEXT_STEM})?", 0)
+    return F.regexp_extract(candidate, _RUN, 0)
 
 
 def anchors(text: ColumnOrName) -> Column:
     """Every ``anchor`` that an id contained in this lower-cased text can have."""
-    stems = F.regexp_extract_all(text, F.lit(f"(?=({_STEM}))"), 1)
-    stem_pairs = F.regexp_extract_all(text, F.lit(f"(?=({_STEM}{_NEXT_STEM}))"), 1)
-    return F.array_union(stems, stem_pairs)
+
+    def beginnings(run: Column) -> Column:
+        def up_to_stem(number: Column) -> Column:
+            before_hyphen = F.call_function("substring_index", run, F.lit("-"), number)
+            return F.left(run, F.length(before_hyphen) + 4)
+
+        stems = F.length(run) - F.length(F.replace(run, F.lit("-")))
+        return F.transform(F.sequence(F.lit(1), stems), up_to_stem)
+
+    runs = F.regexp_extract_all(text, F.lit(f"(?=({_RUN}))"), 1)
+    return F.array_distinct(F.flatten(F.transform(runs, beginnings)))

@@ -24,11 +24,9 @@ def issn_clusters(listing: DataFrame, records: DataFrame) -> DataFrame:
     """Every ISSN of the rows and records, with the smallest ISSN and the size of its family."""
     groups = _issn_groups(_listed_values(listing).union(records.select("identifiers")))
     members = materialize(components(groups))
-    clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
+    clusters = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     named = skew_join(members, clusters, ["component"])
-    return named.select(F.col("node").alias("issn"), "cluster_id", "cluster_size")
+    return named.selectExpr("node AS issn", "component AS cluster_id", "cluster_size")
 
 
 def categories_via_links(listing: DataFrame, records: DataFrame) -> DataFrame:

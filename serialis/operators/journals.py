@@ -64,15 +64,17 @@ def first_versions(
 
     ``languages`` becomes an array in order of first mention. Copies are dropped before anything is
     gathered, so a version holds each way of writing its languages once per source, and an id with
-    many versions is spread over as many groups.
+    many versions is spread over as many groups. Of versions that tie, as those of one graph subject
+    do, the one with the smallest ``VERSION_FIELDS`` wins.
     """
     cells = listing.groupBy(*FIELDS, "source_no").agg(F.min("row_id").alias("row_id"))
     in_order = "sort_array(collect_list(struct(source_no, row_id, languages))) AS cells"
     versions = (
         cells.groupBy(*VERSION_FIELDS)
         .agg(F.expr(in_order))
+        .selectExpr("*", "cells[0].source_no AS source_no", "cells[0].row_id AS row_id")
         .withColumn("languages", join_list("cells.languages"))
-        .selectExpr(*FIELDS, "cells[0].source_no AS source_no", "cells[0].row_id AS row_id")
+        .drop("cells")
     )
     first = first_per_key(versions, ["journal_ids"], PRECEDENCE).select(*FIELDS)
     return first.withColumn("languages", F.array_distinct(split_languages(F.col("languages"))))

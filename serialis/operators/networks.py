@@ -97,7 +97,10 @@ def _search_by_joins(facts: DataFrame) -> DataFrame:
         # Links have no direction, so a hop can only fall back into the last two levels.
         fresh = reached.join(union_all(levels[-2:]), ["node", "label"], "left_anti")
         frontier, size = materialize_counting(fresh)
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    distances = materialize(union_all(numbered))
+    release(members, frontier, *levels)
+    return distances
 
 
 def _search_in_tasks(facts: DataFrame, total_steps: int) -> DataFrame:

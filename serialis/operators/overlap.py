@@ -57,7 +57,8 @@ def _record_counts(ids: DataFrame, records: DataFrame) -> DataFrame:
 
     Pairing journals with records would square the size of a popular ISSN. Instead, a journal takes
     the ready total of its most popular ISSN and visits only the ISSN sets behind its other ones,
-    adding those that no more popular ISSN has counted.
+    adding those that no more popular ISSN has counted. Journals that agree in their most popular
+    ISSNs share these visits.
     """
     journal = ("journal_ids", "source_no")
     issn_sets = (
@@ -78,10 +79,16 @@ def _record_counts(ids: DataFrame, records: DataFrame) -> DataFrame:
     others = steps.where(F.col("place") > 0).select(
         *journal, "step.ids_key", F.slice("ranked.ids_key", 1, "place").alias("counted")
     )
-    uncounted = skew_join(others, issn_sets, ["ids_key", "source_no"]).where(
-        ~F.arrays_overlap("issn_set", "counted")
+    others = others.withColumn("route", F.to_json("counted"))
+    visit = ["source_no", "ids_key", "route"]
+    visits = others.select(*visit, "counted").distinct()
+    uncounted = (
+        skew_join(issn_sets, visits, ["ids_key", "source_no"])
+        .where(~F.arrays_overlap("issn_set", "counted"))
+        .groupBy(*visit)
+        .agg(F.sum("records").alias("records"))
     )
-    counts = first.unionByName(uncounted.select(*first.columns))
+    counts = first.unionByName(skew_join(others, uncounted, visit).select(*first.columns))
     return counts.groupBy(*journal).agg(F.sum("records").alias("record_count"))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from serialis.operators.keyed import skew_join
+from serialis.operators.keyed import first_per_key, skew_join
 
 # Up to this many phrases are written into the plan and tested while the rows are scanned.
 MOST_INLINE_PHRASES = 256
@@ -34,11 +34,13 @@ def _join_on_grams(
     cells = rows.unpivot(key, list(fields), "field", "text")
     every_gram = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_GRAM_LENGTH)), grams))
     texts = cells.select("field", "text").distinct()
-    nearby = skew_join(
-        texts.withColumn("gram", F.explode(F.array_distinct(every_gram))),
-        phrases.withColumn("gram", F.substring("phrase", 1, _GRAM_LENGTH)),
-        ["field", "gram"],
-    )
+    texts = texts.withColumn("gram", F.explode(F.array_distinct(every_gram)))
+    longest = F.least(F.length("text"), F.lit(_GRAM_LENGTH))
+    offered = phrases.withColumn("text", F.col("phrase"))
+    offered = offered.withColumn("gram", F.explode(grams(longest))).drop("text")
+    counted = skew_join(offered, texts.groupBy("field", "gram").count(), ["field", "gram"], "left")
+    rarest = first_per_key(counted, ["search_id", "field", "phrase"], ["count"])
+    nearby = skew_join(texts, rarest, ["field", "gram"])
     hits = nearby.where(F.contains("text", "phrase")).select("field", "text", "search_id")
     return skew_join(cells, hits, ["field", "text"]).select("search_id", key)
 
@@ -53,8 +55,8 @@ def phrase_hits(
     """The distinct (``search_id``, key) pairs where a row's field contains a phrase, ignoring case.
 
     ``phrases`` has ``search_id``, ``field`` and ``phrase``. A short list is tested in one scan with
-    no join. A longer one is equi-joined: a phrase meets only the texts in which its first
-    characters occur, and is then compared in full.
+    no join. A longer one is equi-joined: a phrase meets only the texts in which its rarest run
+    of characters occurs, and is then compared in full.
     """
     rows = rows.select(key, *[F.lower(field).alias(field) for field in fields])
     phrases = phrases.select("search_id", "field", F.lower("phrase").alias("phrase"))
