@@ -3,23 +3,32 @@
 from serialis.catalog import Catalog
 from serialis.operators.journals import clean_rows
 from serialis.session import build_session
+from serialis.stores.catalog import CatalogStore, open_stores
 from serialis.stores.graph import GraphStore
 from serialis.stores.uploads import (
     CategoryStore,
     JournalStore,
     UploadReport,
     upload_categories,
+    upload_journal_graph,
     upload_journals,
+    upload_large_listing,
+    upload_large_ranking,
 )
 
 __all__ = [
     "Catalog",
+    "CatalogStore",
     "CategoryStore",
     "GraphStore",
     "JournalStore",
     "UploadReport",
     "build_session",
     "clean_rows",
+    "open_stores",
     "upload_categories",
+    "upload_journal_graph",
     "upload_journals",
+    "upload_large_listing",
+    "upload_large_ranking",
 ]

@@ -25,33 +25,42 @@ from serialis.operators.overlap import BY_OVERLAP
 from serialis.operators.subjects import BY_ID_STRING
 from serialis.sources.tables import RECORD_SCHEMA, empty_table, literal_column
 
-# Beyond this many sources, one scan per source costs more than handling them singly is worth.
-MOST_SEPARATE_SOURCES = 32
-
 # A registered table may hold sources of its own, so it takes up the whole range of ``source_no``.
 _RANKS_PER_TABLE = 2**32
 
 
-def split_sources(table: DataFrame, *, highest_first: bool = False) -> list[DataFrame]:
-    """Split a table by ``source_no`` into sources that can be registered one by one.
+@dataclass(frozen=True, eq=False)
+class TablePart:
+    """The rows of a table that have one ``source_no``, as a source of their own."""
+
+    table: DataFrame
+    source_no: int
 
-    A table with very many sources stays in one piece, renumbered so that they rank the same way.
-    """
-    numbers = table.select("source_no").distinct().take(MOST_SEPARATE_SOURCES + 1)
-    if len(numbers) > MOST_SEPARATE_SOURCES:
-        rank = F.bitwise_not("source_no") if highest_first else F.col("source_no")
-        return [table.withColumn("source_no", rank)]
-    return [
-        table.where(F.col("source_no") == number)
-        for (number,) in sorted(numbers, reverse=highest_first)
-    ]
+
+Source = DataFrame | TablePart
+
+
+def split_sources(table: DataFrame) -> list[TablePart]:
+    """A table's sources, lowest first, so that they can be registered one by one."""
+    numbers = sorted(table.select("source_no").distinct().collect())
+    return [TablePart(table, number) for (number,) in numbers]
 
 
-def _in_rank_order(sources: Sequence[DataFrame], *columns: str) -> DataFrame:
-    return union_all(
-        source.selectExpr(f"source_no + {place * _RANKS_PER_TABLE} AS source_no", *columns)
-        for place, source in enumerate(sources)
-    )
+def _in_rank_order(sources: Sequence[Source], *columns: str) -> DataFrame:
+    """Stack the sources, reading a table once however many of its parts are registered."""
+    ranked, parts = [], {}
+    for place, source in enumerate(sources):
+        rank = place * _RANKS_PER_TABLE
+        if isinstance(source, TablePart):
+            parts.setdefault(source.table, []).append(f"({int(source.source_no)}, {rank}L)")
+        else:
+            ranked.append(source.selectExpr(f"source_no + {rank} AS source_no", *columns))
+    for table, rows in parts.items():
+        ranks = table.sparkSession.sql(f"VALUES {', '.join(rows)}").toDF("source_no", "rank")
+        # The broadcast side has one row per registered source.
+        joined = table.select("source_no", *columns).join(F.broadcast(ranks), "source_no")
+        ranked.append(joined.selectExpr("rank AS source_no", *columns))
+    return union_all(ranked)
 
 
 @dataclass(frozen=True, eq=False)
@@ -64,15 +73,15 @@ class Catalog:
     """
 
     spark: SparkSession
-    journal_sources: tuple[DataFrame, ...] = ()
-    category_sources: tuple[DataFrame, ...] = ()
+    journal_sources: tuple[Source, ...] = ()
+    category_sources: tuple[Source, ...] = ()
     by_overlap: bool = False
 
-    def add_journal_sources(self, *listings: DataFrame) -> Catalog:
+    def add_journal_sources(self, *listings: Source) -> Catalog:
         """A catalogue that asks these listings after the ones it has."""
         return replace(self, journal_sources=self.journal_sources + listings)
 
-    def add_category_sources(self, *records: DataFrame) -> Catalog:
+    def add_category_sources(self, *records: Source) -> Catalog:
         """A catalogue that asks these records after the ones it has."""
         return replace(self, category_sources=self.category_sources + records)
 
@@ -150,7 +159,9 @@ class Catalog:
     ) -> DataFrame:
         """Fee-free journals in one of the areas and, independently, in a category and quartile."""
         wanted = [in_categories(categories, quartiles), in_areas(areas)]
-        return self.journals(subjects=wanted).where(~F.col("apc"))
+        fee_free = ~F.col("apc")
+        # The first row decides, but a journal without any fee-free row can go at the scan.
+        return self.journals(any_row=fee_free, subjects=wanted).where(fee_free)
 
     def categories(self) -> DataFrame:
         """Every category once, with the quartiles seen in it."""

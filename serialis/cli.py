@@ -10,18 +10,19 @@ from typing import Any
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from serialis.catalog import Catalog
 from serialis.plans.registry import JOBS
 from serialis.session import build_session
-from serialis.stores.uploads import (
-    CategoryStore,
-    JournalStore,
-    UploadError,
-    upload_categories,
-    upload_journals,
-)
-
-UPLOADS = {"journals": upload_journals, "categories": upload_categories}
+from serialis.stores import uploads
+from serialis.stores.catalog import open_stores
+from serialis.stores.uploads import UploadError
+
+UPLOADS = {
+    "journals": uploads.upload_journals,
+    "categories": uploads.upload_categories,
+    "journal-graph": uploads.upload_journal_graph,
+    "large-listing": uploads.upload_large_listing,
+    "large-ranking": uploads.upload_large_ranking,
+}
 
 QUESTIONS = (
     "journals",
@@ -62,20 +63,13 @@ def _upload(spark: SparkSession, options: argparse.Namespace) -> int:
     report = UPLOADS[options.kind](spark, options.input, options.store, options.source)
     report.raise_for_error()
     print(f"files accepted: {report.files_accepted}, rejected: {report.files_rejected}")
+    for name in report.passed_over:
+        print(f"passed over as hidden: {name}")
     return 0 if report else 1
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> int:
-    journals = [JournalStore(spark, path) for path in options.journals]
-    rankings = [CategoryStore(spark, path) for path in options.categories]
-    for store in (*journals, *rankings):
-        if not store.version():
-            raise ValueError(f"nothing has been uploaded to {store.folder.location}")
-    catalog = (
-        Catalog(spark, by_overlap=options.overlap)
-        .add_journal_sources(*[store.listing() for store in journals])
-        .add_category_sources(*[store.records() for store in rankings])
-    )
+    catalog = open_stores(spark, options.journals, options.categories, by_overlap=options.overlap)
     return _deliver(_call(getattr(catalog, options.question), **options.arguments), options)
 
 

@@ -1,11 +1,14 @@
 """Journals as a graph: a set of (``subject``, ``predicate``, ``object_value``) triples."""
 
+from collections.abc import Mapping
+from itertools import accumulate
+from operator import mul
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.operators.journals import FIELDS, FLAG_FIELDS
-from serialis.operators.keyed import skew_join
-from serialis.sources.workspace import materialize
+from serialis.operators.keyed import skew_join, with_keys_in
 
 # The graph vocabulary: the class of journals and the predicate that holds each field.
 TYPE_PREDICATE = "rdf:type"
@@ -21,9 +24,13 @@ PREDICATES = {
 }
 SUBJECT_PREFIX = "journal-"
 
-# The most triples of one subject that are gathered in memory; larger subjects are joined instead.
-MOST_GATHERED_TRIPLES = 1_000
+# About the most values of one property of one subject that are gathered in one row.
+MOST_GATHERED_VALUES = 1_000
 
+_PROPERTIES = [*PREDICATES.values(), TYPE_PREDICATE]
+# A subject that names its origin: the delivery, the source if that is known, and the row.
+_ORIGIN = rf"\A{SUBJECT_PREFIX}(\d+)-(?:(-?\d{{1,10}})-)?(-?\d{{1,28}})\z"
+_ROWS_PER_SOURCE = 2 * 10**28
 _UNNUMBERED = 2**63 - 1
 
 
@@ -36,6 +43,21 @@ def with_subjects(listing: DataFrame, prefix: str = SUBJECT_PREFIX) -> DataFrame
     return listing.withColumn("subject", F.concat(F.lit(prefix), "row_id"))
 
 
+def with_delivered_subjects(listing: DataFrame, delivery_prefix: str) -> DataFrame:
+    """Name each row's ``subject`` after its delivery, ``source_no`` and ``row_id``."""
+    origin = F.concat_ws("-", "source_no", "row_id")
+    return listing.withColumn("subject", F.concat(F.lit(delivery_prefix), origin))
+
+
+def unused_prefix(triples: DataFrame) -> str:
+    """``journal-<n>-`` for a delivery number above that of every stored subject."""
+    number = F.regexp_extract("subject", rf"\A{SUBJECT_PREFIX}(\d+)-", 1)
+    highest = F.max(F.struct(F.length(number), number.alias("digits")))["digits"]
+    (digits,) = triples.where(number != "").agg(highest).first()
+    following = int(digits or 0) + 1
+    return f"{SUBJECT_PREFIX}{following:0{len(digits or '')}d}-"
+
+
 def to_triples(journals: DataFrame) -> DataFrame:
     """Eight triples for each row that has a ``subject``: its type and its seven fields."""
     properties = journals.select(
@@ -46,9 +68,34 @@ def to_triples(journals: DataFrame) -> DataFrame:
     return properties.unpivot("subject", None, "predicate", "object_value")
 
 
-def _combine_by_gathering(facts: DataFrame) -> DataFrame:
+def _in_cells(facts: DataFrame, triples: DataFrame, most_gathered: int) -> DataFrame:
+    """Add a ``cell`` so that every combination of a subject's values meets in exactly one.
+
+    The values of each property are dealt into as many shares as keep them few, and a cell is a
+    choice of one share per property. An ordinary subject has just the cell 0.
+    """
+    sizes = [f"count_if(predicate = '{predicate}')" for predicate in PREDICATES.values()]
+    shares = [F.expr(f"greatest(1, ceil({size} / {most_gathered}))") for size in sizes]
+    strides = F.array(*accumulate([*shares, F.lit(1)], mul, initial=F.lit(1)))
+    oversized = triples.groupBy("subject").agg(strides.alias("strides"))
+    oversized = oversized.where("array_max(strides) > 1")
+
+    place = f"int(array_position(array{tuple(_PROPERTIES)}, predicate))"
+    dealt = skew_join(facts, oversized, ["subject"], "left").selectExpr(
+        *facts.columns,
+        f"nvl(strides[{place} - 1], 1) AS stride",
+        f"nvl(strides[{place}], 1) AS span",
+        "nvl(array_max(strides), 1) AS cells",
+    )
+    own_share = "pmod(xxhash64(object_value), span DIV stride)"
+    cell = f"other DIV stride * span + {own_share} * stride + other % stride AS cell"
+    others = "explode(sequence(0, cells DIV (span DIV stride) - 1)) AS other"
+    return dealt.selectExpr("*", others).selectExpr(*facts.columns, cell)
+
+
+def _combine(facts: DataFrame) -> DataFrame:
     # Triples are unordered, so aggregating ahead of the shuffle would combine next to nothing.
-    by_subject = facts.repartition("subject").groupBy("subject")
+    by_subject = facts.repartition("subject", "cell").groupBy("subject", "cell")
     rows = by_subject.agg(F.collect_set(F.struct("predicate", "object_value")).alias("facts"))
 
     def values_of(field: str) -> Column:
@@ -60,36 +107,41 @@ def _combine_by_gathering(facts: DataFrame) -> DataFrame:
     return values.select("subject", *[F.explode(name).alias(name) for name in FIELDS])
 
 
-def _combine_by_joining(facts: DataFrame) -> DataFrame:
-    rows = facts.where(_declares_journal()).select("subject")
-    for field, predicate in PREDICATES.items():
-        values = facts.where(F.col("predicate") == predicate).select("subject", "object_value")
-        rows = skew_join(rows, values.toDF("subject", field), ["subject"])
-    return rows
+def _typed(field: str, value: Column) -> Column:
+    return value == "true" if field in FLAG_FIELDS else value
 
 
-def from_triples(triples: DataFrame, most_gathered: int = MOST_GATHERED_TRIPLES) -> DataFrame:
+def from_triples(
+    triples: DataFrame,
+    where: Mapping[str, Column] | None = None,
+    most_gathered: int = MOST_GATHERED_VALUES,
+) -> DataFrame:
     """The ``subject`` and fields of every journal, once per combination of its values.
 
-    A journal that lacks a property gives no row. Subjects are counted first: ordinary ones are
-    reassembled in a single shuffle, oversized ones by a star join that Spark can split and spill.
+    A journal that lacks a property gives no row. ``where`` maps fields to conditions on them. These
+    are tested as the triples are scanned, so only the subjects that pass are reassembled.
     """
-    facts = triples.where(F.col("predicate").isin(*PREDICATES.values()) | _declares_journal())
-    oversized = facts.groupBy("subject").count().where(F.col("count") > most_gathered)
-    if oversized.isEmpty():
-        rows = _combine_by_gathering(facts)
-    else:
-        oversized = materialize(oversized)
-        ordinary = skew_join(facts, oversized, ["subject"], "left_anti")
-        crowded = materialize(skew_join(facts, oversized, ["subject"], "left_semi").distinct())
-        rows = _combine_by_gathering(ordinary).unionByName(_combine_by_joining(crowded))
-    return rows.withColumns({flag: F.col(flag) == "true" for flag in FLAG_FIELDS})
+    facts = triples.select("subject", "predicate", "object_value")
+    facts = facts.where(F.col("predicate").isin(*PREDICATES.values()) | _declares_journal())
+    for field, condition in (where or {}).items():
+        is_own = F.col("predicate") == PREDICATES[field]
+        valued = facts.withColumn(field, _typed(field, F.col("object_value")))
+        possible = valued.where(~is_own | condition).drop(field)
+        facts = with_keys_in(possible, valued.where(is_own & condition), ["subject"])
+    rows = _combine(_in_cells(facts, triples, most_gathered))
+    return rows.withColumns({flag: _typed(flag, F.col(flag)) for flag in FLAG_FIELDS})
 
 
 def to_listing(triples: DataFrame) -> DataFrame:
-    """The graph as a journal source. It has no order, so rows rank by their subject's number."""
+    """The graph as a journal source. It has no order, so rows rank by their subjects' numbers.
+
+    Plainly numbered subjects come first, then those of each delivery by source and row.
+    """
+    delivery, source, row = (F.regexp_extract("subject", _ORIGIN, part) for part in (1, 2, 3))
+    source_start = F.nvl(source.try_cast("int"), F.lit(0)) * F.expr(f"{_ROWS_PER_SOURCE}BD")
     number = F.regexp_extract("subject", r"\d*\z", 0).try_cast("bigint")
-    order = {"source_no": F.lit(1), "row_id": F.coalesce(number, F.lit(_UNNUMBERED))}
+    row_id = F.coalesce(source_start + row.try_cast("decimal(28, 0)"), number, F.lit(_UNNUMBERED))
+    order = {"source_no": F.nvl(delivery.try_cast("int"), F.lit(0)), "row_id": row_id}
     return from_triples(triples).withColumns(order)
 
 

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serialis.functions.text import trim
+from serialis.operators.keyed import skew_join, with_keys_in
 from serialis.operators.ordering import with_position, with_running_total
 from serialis.sources.tables import literal_column
+from serialis.sources.workspace import materialize
 
 # The cell texts that mean "no value" in a CSV file.
 MISSING_MARKERS = (
@@ -31,6 +34,7 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 PERCENTILES = (25, 50, 75)
+NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 
 # 2**15 registers give a standard error of 0.6%.
 _CARDINALITY_SKETCH_BITS = 15
@@ -60,20 +64,29 @@ def _one_row_per_column(summary: DataFrame, columns: Sequence[str], counts: list
     return names.join(summary, "column_name", "left").fillna(0, counts)
 
 
-def describe_values(
-    table: DataFrame, columns: Sequence[str], missing: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
-    """Per column: its rows, filled cells, distinct values and commonest value."""
+def _histogram(cells: DataFrame, missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """The ``count`` of each ``value`` of each column; missing values are null."""
     present = F.when(~F.col("value").isin(*missing), F.col("value"))
-    counts = _cells(table, columns, "string").groupBy("column_name", present.alias("value")).count()
+    return cells.groupBy("column_name", present.alias("value")).count()
+
+
+def _value_summary(histogram: DataFrame, *more: Column) -> DataFrame:
     filled = F.when(F.isnotnull("value"), F.col("count")).otherwise(0)
-    summary = counts.groupBy("column_name").agg(
+    return histogram.groupBy("column_name").agg(
         F.sum("count").alias("row_count"),
         F.sum(filled).alias("non_null"),
         F.count("value").alias("unique_count"),
         F.min(F.struct(-filled, "value"))["value"].alias("top_value"),
         F.max(filled).alias("top_count"),
+        *more,
     )
+
+
+def describe_values(
+    table: DataFrame, columns: Sequence[str], missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Per column: its rows, filled cells, distinct values and commonest value."""
+    summary = _value_summary(_histogram(_cells(table, columns, "string"), missing))
     tallies = ["row_count", "non_null", "unique_count", "top_count"]
     return _one_row_per_column(summary, columns, tallies)
 
@@ -85,15 +98,14 @@ def describe_columns(table: DataFrame) -> DataFrame:
     return profile.withColumn("data_type", types[F.col("column_name")])
 
 
-def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per numeric column: count, mean, sample deviation, extremes and exact quartiles.
+def _number_summary(histogram: DataFrame) -> DataFrame:
+    """The statistics of ``describe_numbers``, from the ``count`` of each numeric ``value``.
 
     Quartiles are read off a distributed running count of the distinct values, so no task ever holds
     a column's values, as Spark's exact ``percentile`` would.
     """
     order = ["column_name", "value"]
     value, count, size = F.col("value"), F.col("count"), F.col("non_null")
-    histogram = _cells(table, columns, "double").dropna().groupBy(*order).count()
     ranked = with_running_total(histogram, "reached", count, order)
     per_column = ranked.groupBy("column_name").agg(
         F.min(F.col("reached") - count).alias("start"),
@@ -110,9 +122,8 @@ def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         return (below + (above - below) * (place - F.floor(place))).alias(f"p{percent}")
 
     variance = F.try_divide(F.sum(count * (value - F.col("mean")) ** 2), size - 1)
-    # The broadcast side has one row for each of ``columns``.
-    summary = (
-        ranked.join(F.broadcast(per_column), "column_name")
+    return (
+        skew_join(ranked, per_column, ["column_name"])
         .groupBy("column_name", "non_null", "mean")
         .agg(
             F.sqrt(variance).alias("std"),
@@ -121,7 +132,40 @@ def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
     )
-    return _one_row_per_column(summary, columns, ["non_null"])
+
+
+def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per numeric column: count, mean, sample deviation, extremes and exact quartiles."""
+    histogram = _cells(table, columns, "double").dropna().groupBy("column_name", "value").count()
+    return _one_row_per_column(_number_summary(histogram), columns, ["non_null"])
+
+
+def describe_untyped(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Infer whether each column of some files is ``empty``, ``number`` or ``text``, and profile it.
+
+    ``cells`` has ``column_name`` and a text ``value``, and ``sizes`` the ``record_count`` of each
+    file that has the column.
+    """
+    histogram = materialize(_histogram(cells).dropna())
+    is_number = F.bool_and(trim("value").rlike(NUMBER))
+    kind = F.when(is_number, "number").otherwise("text").alias("column_type")
+    values = _value_summary(histogram, kind).drop("row_count")
+    numeric = with_keys_in(histogram, values.where("column_type = 'number'"), ["column_name"])
+    numbers = _number_summary(numeric.withColumn("value", trim("value").try_cast("double")))
+    numbers = numbers.drop("non_null")
+    columns = sizes.groupBy("column_name").agg(
+        F.count("*").alias("file_count"), F.sum("record_count").alias("row_count")
+    )
+    of_texts = [
+        F.when(F.col("column_type") == "text", F.col(name)).alias(name)
+        for name in ("unique_count", "top_value", "top_count")
+    ]
+    return (
+        columns.join(values, "column_name", "left")
+        .fillna({"column_type": "empty", "non_null": 0})
+        .select("column_name", "column_type", "file_count", "row_count", "non_null", *of_texts)
+        .join(numbers, "column_name", "left")
+    )
 
 
 def value_counts(table: DataFrame, column: str) -> DataFrame:

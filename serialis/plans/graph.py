@@ -4,51 +4,57 @@ The listings show the graph as it is: one row per subject and combination of its
 repeats and malformed ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from serialis.functions.conditions import Choices, contains, offers_license
 from serialis.operators import graph
 from serialis.operators.journals import FIELDS
 from serialis.operators.lookups import lookup_versions
 from serialis.plans.inputs import read_listing, target_or_scratch
+from serialis.sources import ntriples
 from serialis.sources.tables import read_table
 from serialis.stores.graph import GraphStore
 
 
+def _journals(spark: SparkSession, data_dir: str, **where: Column) -> DataFrame:
+    return graph.from_triples(read_table(spark, data_dir, "journal_triples"), where).select(*FIELDS)
+
+
 def graph_all_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph's journals as rows."""
-    return graph.from_triples(read_table(spark, data_dir, "journal_triples")).select(*FIELDS)
+    return _journals(spark, data_dir)
 
 
 def graph_journals_with_title(
     spark: SparkSession, data_dir: str, phrase: str = "JOURNAL OF"
 ) -> DataFrame:
     """The rows whose title has the phrase in it."""
-    return graph_all_journals(spark, data_dir).where(contains("title", phrase))
+    return _journals(spark, data_dir, title=contains("title", phrase))
 
 
 def graph_journals_published_by(
     spark: SparkSession, data_dir: str, phrase: str = "UNIVERSIT"
 ) -> DataFrame:
     """The rows whose publisher has the phrase in its name."""
-    return graph_all_journals(spark, data_dir).where(contains("publisher", phrase))
+    return _journals(spark, data_dir, publisher=contains("publisher", phrase))
 
 
 def graph_journals_with_license(
     spark: SparkSession, data_dir: str, licenses: Choices = (" CC BY-NC ", "cc by-nc", "CC0")
 ) -> DataFrame:
     """The rows that name one of the licences or a stricter form of it."""
-    return graph_all_journals(spark, data_dir).where(offers_license(licenses))
+    return _journals(spark, data_dir, license=offers_license(licenses))
 
 
 def graph_journals_with_apc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that say authors pay a fee."""
-    return graph_all_journals(spark, data_dir).where("apc")
+    return _journals(spark, data_dir, apc=F.col("apc"))
 
 
 def graph_journals_with_seal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that say the journal holds the seal."""
-    return graph_all_journals(spark, data_dir).where("seal")
+    return _journals(spark, data_dir, seal=F.col("seal"))
 
 
 def graph_journals_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +90,15 @@ def append_journal_store(
     store = GraphStore(spark, target_or_scratch(spark, target))
     store.add_triples(read_table(spark, data_dir, "journal_triples"))
     return store.add_missing_journals(read_listing(spark, data_dir))
+
+
+def exchange_graph_as_rdf(
+    spark: SparkSession, data_dir: str, files_target: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Write the graph as N-Triples files, load them into a store, and return each line as read."""
+    files_target = files_target or f"{target_or_scratch(spark, None)}/rdf"
+    store = GraphStore(spark, target_or_scratch(spark, target))
+    ntriples.write_triples(read_table(spark, data_dir, "journal_triples"), files_target)
+    lines = ntriples.read_triples(spark, files_target)
+    store.add_triples(lines)
+    return lines

@@ -10,8 +10,9 @@ from serialis.operators.graph import to_listing
 from serialis.operators.journals import distinct_ids, first_versions, identified
 from serialis.operators.records import from_assignments
 from serialis.operators.subjects import BY_ID_STRING
-from serialis.plans.inputs import open_catalog, read_listing, read_records
+from serialis.plans.inputs import open_catalog, read_listing, read_records, target_or_scratch
 from serialis.sources.tables import read_table
+from serialis.stores.catalog import CatalogStore
 
 # The standing question about fee-free journals.
 DIAMOND_AREAS = ("Clinical Care", "Living Systems")
@@ -99,13 +100,14 @@ def diamond_journals_by_overlap(
 
 def entities_after_source_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue once its sources have been cleared and registered in the opposite order."""
-    listing, records = read_listing(spark, data_dir), read_records(spark, data_dir)
-    catalog = Catalog(spark).add_journal_sources(listing).add_category_sources(records)
+    listings = split_sources(read_listing(spark, data_dir))
+    rankings = split_sources(read_records(spark, data_dir))
+    catalog = Catalog(spark).add_journal_sources(*listings).add_category_sources(*rankings)
     return (
         catalog.clear_journal_sources()
         .clear_category_sources()
-        .add_journal_sources(*split_sources(listing, highest_first=True))
-        .add_category_sources(*split_sources(records, highest_first=True))
+        .add_journal_sources(*reversed(listings))
+        .add_category_sources(*reversed(rankings))
         .journals()
     )
 
@@ -118,6 +120,21 @@ def stored_journal_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.journals()
 
 
+def refresh_stored_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Bring a stored catalogue up to date, and tell each journal's ``change``.
+
+    A new target starts as a copy of the existing graph and category table.
+    """
+    store = CatalogStore(spark, target_or_scratch(spark, target))
+    if not store.version():
+        flat = read_table(spark, data_dir, "category_store").withColumn("source_no", F.lit(1))
+        store.adopt(read_table(spark, data_dir, "journal_triples"), flat)
+    store.refresh(read_listing(spark, data_dir), read_records(spark, data_dir))
+    return store.journals()
+
+
 def flatten_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue's journals without nested values, ready for a CSV export."""
     return entities.flatten_journals(first_versions(identified(read_listing(spark, data_dir))))

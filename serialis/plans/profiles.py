@@ -21,6 +21,12 @@ def profile_journal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.describe_values(records.select(*TEXT_COLUMNS).toDF(*headers), headers)
 
 
+def profile_delivered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inferred type and the statistics of every column that any delivered CSV file has."""
+    files = read_table(spark, data_dir, "journal_files")
+    return profiles.describe_untyped(journal_csv.all_cells(files), journal_csv.column_sizes(files))
+
+
 def profile_journal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each delivered column of the parsed rows, and how full and varied it is."""
     return profiles.describe_columns(_rows(spark, data_dir).select(*TEXT_COLUMNS, *NUMERIC_COLUMNS))

@@ -1,5 +1,6 @@
 """The streaming jobs, run over a whole table as if it arrived in several deliveries.
 
+A job that is started again with the same ``target`` resumes where it stopped.
 To follow live data instead, hand ``read_arrivals`` to the ``follow`` method of the same stores.
 """
 
@@ -7,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.functions.conditions import Choices
-from serialis.plans.inputs import read_listing, read_records
+from serialis.plans.inputs import read_listing, read_records, target_or_scratch
 from serialis.plans.journals import DIAMOND_AREAS, DIAMOND_CATEGORIES, DIAMOND_QUARTILES
 from serialis.sources.tables import read_table
-from serialis.sources.workspace import scratch_folder
 from serialis.streaming.categories import CategoryEditions
 from serialis.streaming.following import FollowingStore
 from serialis.streaming.journals import DiamondList, DistinctJournalRows, PublisherCounts
@@ -24,16 +24,20 @@ def _replay_table(store: FollowingStore, data_dir: str, table: str) -> None:
     replay(store, read_table(store.spark, data_dir, table), table, DELIVERIES)
 
 
-def stream_journal_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_journal_uploads(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Clean rows as they arrive, and store each source's distinct rows once."""
-    store = DistinctJournalRows(spark, scratch_folder(spark, "journal-rows"))
+    store = DistinctJournalRows(spark, target_or_scratch(spark, target))
     _replay_table(store, data_dir, "journal_rows")
     return store.journals()
 
 
-def stream_category_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_category_uploads(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load JSON files as they arrive; return the stored rows per source, edition and category."""
-    store = CategoryEditions(spark, scratch_folder(spark, "editions"))
+    store = CategoryEditions(spark, target_or_scratch(spark, target))
     _replay_table(store, data_dir, "category_files")
     named = store.assignments().dropna(subset="category")
     return named.groupBy("source_no", "category", "upload_no").agg(
@@ -41,24 +45,30 @@ def stream_category_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_entity_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_entity_lookups(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Resolve requests as they arrive, giving a retried request no second answer."""
     listing, records = read_listing(spark, data_dir), read_records(spark, data_dir)
-    store = AnsweredLookups(spark, scratch_folder(spark, "answers"), listing, records)
+    store = AnsweredLookups(spark, target_or_scratch(spark, target), listing, records)
     _replay_table(store, data_dir, "lookup_requests")
     return store.answers()
 
 
-def stream_lookup_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_lookup_daily_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Exact usage figures per day, kept up to date as requests arrive."""
-    store = DailyLookupCounts(spark, scratch_folder(spark, "daily-counts"))
+    store = DailyLookupCounts(spark, target_or_scratch(spark, target))
     _replay_table(store, data_dir, "lookup_requests")
     return store.counts()
 
 
-def stream_publisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publisher_counts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each publisher's journals and fee-charging journals, kept up to date as rows arrive."""
-    store = PublisherCounts(spark, scratch_folder(spark, "publisher-counts"))
+    store = PublisherCounts(spark, target_or_scratch(spark, target))
     _replay_table(store, data_dir, "journal_rows")
     return store.counts()
 
@@ -69,11 +79,12 @@ def stream_diamond_journals(
     areas: Choices = DIAMOND_AREAS,
     categories: Choices = DIAMOND_CATEGORIES,
     quartiles: Choices = DIAMOND_QUARTILES,
+    target: str | None = None,
 ) -> DataFrame:
     """The answer to ``diamond_journals``, kept up to date as rows arrive."""
     store = DiamondList(
         spark,
-        scratch_folder(spark, "diamond-list"),
+        target_or_scratch(spark, target),
         read_records(spark, data_dir),
         areas=areas,
         categories=categories,

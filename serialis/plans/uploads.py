@@ -11,8 +11,15 @@ from serialis.operators.ordering import split_by_range
 from serialis.plans.inputs import target_or_scratch
 from serialis.sources import category_json, journal_csv
 from serialis.sources.tables import read_table, table_path
+from serialis.stores.catalog import open_stores
 from serialis.stores.merging import LatestJournals
-from serialis.stores.uploads import CategoryStore, JournalStore, upload_categories, upload_journals
+from serialis.stores.uploads import (
+    CategoryStore,
+    JournalStore,
+    upload_categories,
+    upload_journal_graph,
+    upload_journals,
+)
 
 
 def upload_journal_files(
@@ -66,6 +73,30 @@ def load_and_query_catalog(
     )
 
 
+def load_graph_and_query(
+    spark: SparkSession,
+    data_dir: str,
+    journal_input: str | None = None,
+    category_input: str | None = None,
+    journal_target: str | None = None,
+    category_target: str | None = None,
+    areas: Choices = ("Clinical Care", "Computing"),
+    licenses: Choices = ("cc by-nc",),
+) -> DataFrame:
+    """From raw files through a graph: fill both stores, reopen them, and ask by area and licence.
+
+    The inputs default to the data folder's tables of delivered files.
+    """
+    journal_target = target_or_scratch(spark, journal_target)
+    category_target = target_or_scratch(spark, category_target)
+    journal_input = journal_input or table_path(data_dir, "journal_files")
+    category_input = category_input or table_path(data_dir, "category_files")
+    upload_journal_graph(spark, journal_input, journal_target).raise_for_error()
+    upload_categories(spark, category_input, category_target).raise_for_error()
+    catalog = open_stores(spark, [journal_target], [category_target])
+    return catalog.journals_in_areas_with_license(areas, licenses)
+
+
 def upload_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of both uploads: each file's verdict, with its record count or what is wrong."""
     parsers = {"journal": journal_csv, "category": category_json}

@@ -1,14 +1,23 @@
 """Category rankings in JSON: each delivered file is one array of records."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serialis.sources.large_files import JSON_ARRAY, DamagedFile, read_pieces
 from serialis.sources.tables import RECORD_SCHEMA
+from serialis.sources.workspace import materialize_counting
 
-# Spark reads a lone object as an array of one and ignores whatever follows the first value. Inside
-# this envelope both are errors, as is a value of the wrong type anywhere in the file.
-_ENVELOPE = ('{"arrays": [', '], "complete": true}')
-_ENVELOPE_SCHEMA = f"arrays array<array<struct<{RECORD_SCHEMA}>>>, complete boolean, damage string"
+# Spark reads a lone object as an array of one and ignores whatever follows the first value. So the
+# text is put in a list, ahead of a seal. No file knows the secret that names both, so if the list
+# holds exactly one array and the seal, the text was exactly that array.
+_SECRET = f"s{uuid.uuid4().hex}"
+_ENVELOPE = (f'{{"{_SECRET}": [', f', [{{"areas": ["{_SECRET}"]}}]]}}')
+_NOT_RECORDS = "not a JSON array of records"
 _STRICT = {
     "columnNameOfCorruptRecord": "damage",
     "allowSingleQuotes": "false",
@@ -16,19 +25,40 @@ _STRICT = {
 }
 
 
-def _with_reason(files: DataFrame) -> DataFrame:
+def _unwrapped(record_schema: str) -> Column:
     wrapped = F.concat(F.lit(_ENVELOPE[0]), "file_text", F.lit(_ENVELOPE[1]))
-    parsed = F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT)
-    records = F.get("arrays", 0)
-    damaged = F.isnotnull("damage") | F.isnull("complete") | (F.size("arrays") > 1)
-    not_records = records.isNull() | F.exists(records, F.isnull)
+    schema = f"{_SECRET} array<array<struct<{record_schema}>>>, damage string"
+    return F.from_json(wrapped, schema, _STRICT)
+
+
+def _any_value(records: Column, test: Callable[[Column], Column]) -> Column:
+    def in_record(record: Column) -> Column:
+        lists = record.identifiers, record.categories.id, record.categories.quartile, record.areas
+        return reduce(or_, (F.exists(values, test) for values in lists))
+
+    return F.exists(records, in_record)
+
+
+def _nests_values(records: Column) -> Column:
+    """Whether an object or list stands for a text. Spark reads those as their JSON text."""
+    typed = F.get(_unwrapped(RECORD_SCHEMA.replace("string", "variant"))[_SECRET], 0)
+    looks_nested = _any_value(records, lambda text: text.startswith("{") | text.startswith("["))
+    is_nested = _any_value(typed, lambda value: F.schema_of_variant(value).contains("<"))
+    return F.when(looks_nested, is_nested)
+
+
+def _with_reason(files: DataFrame) -> DataFrame:
+    records = F.get(_SECRET, 0)
+    seal = F.get(F.get(F.get(_SECRET, 1), 0)["areas"], 0)
+    damaged = F.isnotnull("damage") | ~seal.eqNullSafe(_SECRET) | records.isNull()
     reason = (
         F.when(F.isnull("file_text"), "file not found or unreadable")
-        .when(~damaged & (F.size("arrays") == 0), "file is empty")
-        .when(damaged | not_records, "not a JSON array of records")
+        .when(F.col("file_text").rlike(r"\A[ \t\r\n]*+\z"), "file is empty")
+        .when(damaged | F.exists(records, F.isnull) | _nests_values(records), _NOT_RECORDS)
     )
-    opened = files.select("*", F.inline_outer(F.array(parsed)))
-    return opened.withColumns({"reason": reason, "records": F.when(reason.isNull(), records)})
+    opened = files.select("*", F.inline_outer(F.array(_unwrapped(RECORD_SCHEMA))))
+    judged = opened.withColumn("reason", reason)
+    return judged.withColumn("records", F.when(F.isnull("reason"), records))
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -45,12 +75,19 @@ def parse_files(files: DataFrame, *kept: str) -> DataFrame:
     return records.select(*kept, "record_id", "record.*")
 
 
-def read_export(spark: SparkSession, path: str, *, json_lines: bool = False) -> DataFrame:
-    """Read a large export through Spark's JSON reader, as the records of one source.
+def read_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one JSON array of any size; ``record_id`` is their zero-based position.
 
-    Only JSON Lines lets a single file be split over many tasks. ``record_id`` rises within each
-    file; its values depend on how the files are split. A damaged record fails the job.
+    Many tasks share the file, whatever its layout. Raises ``DamagedFile`` for a file that
+    ``check_files`` would reject.
     """
-    export = spark.read.json(path, RECORD_SCHEMA, multiLine=not json_lines, mode="FAILFAST")
-    record_id = F.monotonically_increasing_id().alias("record_id")
-    return export.select(record_id, F.lit(1).alias("source_no"), "*")
+    pieces, count = read_pieces(spark, path, JSON_ARRAY)
+    number = F.col("number")
+    # The first and the last piece bring the file's own brackets.
+    as_array = F.concat_ws("", F.when(number > 0, "["), "text", F.when(number < count - 1, "]"))
+    parsed = _with_reason(pieces.select(number.alias("record_id"), as_array.alias("file_text")))
+    is_whole = F.nvl(F.array_size("records").isin(1, int(count > 1)), F.lit(False))
+    parsed, damaged = materialize_counting(parsed.select("record_id", "records"), ~is_whole)
+    if damaged:
+        raise DamagedFile(_NOT_RECORDS)
+    return parsed.select("record_id", F.inline("records"))

@@ -10,12 +10,26 @@ def is_delivery_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def hidden_entries(spark: SparkSession, path: str) -> list[str]:
+    """What Spark's readers pass over at a path: files and folders named ``_*`` or ``.*``."""
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = new_path(str(path)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    hidden, level = [], str(path).rstrip("/")
+    found = files.globStatus(new_path(level))
+    while files.globStatus(new_path(level)):
+        names = [entry.getPath().toString() for entry in found or ()]
+        hidden += [name for name in names if name.rpartition("/")[2].startswith(("_", "."))]
+        found, level = files.globStatus(new_path(f"{level}/[_.]*")), f"{level}/*"
+    return sorted(hidden)
+
+
 def read_files(spark: SparkSession, path: str, first_file_id: int) -> DataFrame:
-    """Read a file, a folder or a glob of UTF-8 files, numbering them in order of name.
+    """Read a file, a folder tree or a glob of UTF-8 files, numbering them in order of name.
 
-    A file that cannot be decoded has no text, like one that was not found.
+    A file that cannot be decoded has no text, like one that was not found. See also
+    ``hidden_entries``.
     """
-    found = spark.read.format("binaryFile").load(str(path))
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
     names = sorted(found.inputFiles())
     numbered = spark.createDataFrame(
         pa.table({"file_id": range(first_file_id, first_file_id + len(names)), "file_name": names}),

@@ -1,5 +1,6 @@
 """Folders on any file system that the Spark session can reach."""
 
+import os
 import re
 import uuid
 
@@ -74,7 +75,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+        if self.location.startswith("file:"):
+            # A local rename would overwrite what a rival has just published; a hard link cannot.
+            os.link(*(self._entry(entry).toUri().getPath() for entry in (draft, name)))
+            self._files.delete(self._entry(draft), False)
+        else:
+            self.move(draft, name)
 
 
 class TemporaryFolder(Folder):

@@ -5,10 +5,14 @@ CSV reader can do neither: it applies one layout to all files and checks records
 Delivered files are therefore taken as text, one per row, and parsed by column expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.functions.text import join_list, or_blank
+from serialis.sources.large_files import CSV, DamagedFile, read_pieces
+from serialis.sources.workspace import materialize_counting
 
 # The declared schema: the header of each column that is read, and its name here. All are text.
 HEADERS = {
@@ -44,10 +48,10 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), unquoted).otherwise(cell)
 
 
-def _split_files(files: DataFrame) -> DataFrame:
+def _split_files(files: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
     """Add ``records`` (the cells of each, the header first), ``header`` and ``reason``."""
     text = F.regexp_replace("file_text", "^\N{BYTE ORDER MARK}", "")
-    missing = F.array_except(F.lit(REQUIRED_HEADERS), "header")
+    missing = F.array_except(F.lit(list(required)).cast("array<string>"), "header")
     too_long = F.exists("records", lambda cells: F.size(cells) > F.size("header"))
     reason = (
         F.when(F.isnull("lines"), "file not found or unreadable")
@@ -88,19 +92,54 @@ def parse_files(files: DataFrame, *kept: str) -> DataFrame:
     return records.select(*kept, F.col("row_no").cast("long"), *cells)
 
 
-def read_export(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Stream a large export of one layout through Spark's CSV reader, as raw rows of one source.
+def column_sizes(files: DataFrame) -> DataFrame:
+    """Each distinct ``column_name`` of each well-formed file, with the file's ``record_count``."""
+    names = F.explode(F.when(F.isnull("reason"), F.array_distinct("header")))
+    record_count = (F.size("records") - 1).alias("record_count")
+    return _split_files(files, required=()).select(names.alias("column_name"), record_count)
+
+
+def all_cells(files: DataFrame) -> DataFrame:
+    """``column_name`` and ``value`` of every cell of the well-formed files, whatever the header.
+
+    Of columns with the same name, a file's first counts.
+    """
+    body = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
+    firsts = "transform(header, (name, at) -> if(array_position(header, name) > at, name, NULL))"
+    return (
+        _split_files(files, required=())
+        .withColumn("names", F.expr(firsts))
+        .select("names", F.explode(body).alias("cells"))
+        .select(F.inline(F.arrays_zip("names", "cells")))
+        .dropna()
+        .select(F.col("names").alias("column_name"), _unquote(F.col("cells")).alias("value"))
+    )
+
+
+def read_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one CSV file of any size, with the columns of ``parse_files``.
 
-    Without ``multiline`` (line breaks inside cells), a single file is split over many tasks.
-    ``row_id`` rises within each file; its values depend on how the files are split.
+    Many tasks share the file, even if its cells hold line breaks. Raises ``DamagedFile`` for a file
+    that ``check_files`` would reject, and for one with a lone quote outside quoted cells.
     """
-    options = {"header": True, "escape": '"', "multiLine": multiline, "enforceSchema": False}
-    export = spark.read.options(**options).csv(path)
-    if missing := [header for header in REQUIRED_HEADERS if header not in export.columns]:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    cells = [
-        (or_blank(header) if header in export.columns else F.lit("")).alias(name)
-        for header, name in HEADERS.items()
-    ]
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    return export.select(row_id, F.lit(1).alias("source_no"), *cells)
+    pieces, _ = read_pieces(spark, path, CSV)
+    first_line = pieces.where("number = 0").select(F.col("text").alias("file_text"))
+    header, reason = _split_files(first_line).select("header", "reason").first()
+    if reason:
+        raise DamagedFile(reason)
+
+    def cell(name: str) -> Column:
+        place = header.index(name) if name in header else -1
+        return or_blank(_unquote(F.get("cells", place))).alias(HEADERS[name])
+
+    is_whole = F.col("text").rlike(_CLOSED_RECORD) & (F.size("cells") <= len(header))
+    records = (
+        pieces.where("number > 0")
+        .withColumn("text", F.ltrim("text", F.lit("\r\n")))
+        .withColumn("cells", _cells(F.col("text")))
+        .select(F.expr("number - 1 AS row_no"), *map(cell, HEADERS), is_whole.alias("is_whole"))
+    )
+    records, damaged = materialize_counting(records, ~F.col("is_whole"))
+    if damaged:
+        raise DamagedFile("a record has a stray quote or more cells than the header")
+    return records.drop("is_whole")

@@ -1,13 +1,14 @@
 """A stored journal graph. It is a set: triples are only ever added, and never twice."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from serialis.operators.graph import (
     SUBJECT_PREFIX,
     missing_journals,
     to_listing,
     to_triples,
+    unused_prefix,
+    with_delivered_subjects,
     with_subjects,
 )
 from serialis.operators.journals import FIELDS
@@ -16,15 +17,6 @@ from serialis.sources.workspace import materialize
 from serialis.stores.store import Store
 
 
-def _unused_prefix(triples: DataFrame) -> str:
-    """``journal-<n>-`` for a number above that of every stored subject of this form."""
-    number = F.regexp_extract("subject", rf"\A{SUBJECT_PREFIX}(\d+)-", 1)
-    highest = F.max(F.struct(F.length(number), number.alias("digits")))["digits"]
-    (digits,) = triples.where(number != "").agg(highest).first()
-    following = int(digits or 0) + 1
-    return f"{SUBJECT_PREFIX}{following:0{len(digits or '')}d}-"
-
-
 class GraphStore(Store):
     """Journals as ``subject``, ``predicate`` and ``object_value`` triples."""
 
@@ -42,9 +34,16 @@ class GraphStore(Store):
         """Add the triples that the graph does not hold yet."""
         self._add_distinct(triples.select("subject", "predicate", "object_value").distinct())
 
-    def export(self, listing: DataFrame) -> None:
-        """Add every row of a listing under a subject named after its unique ``row_id``."""
-        self._add_distinct(to_triples(with_subjects(listing)))
+    def export(self, listing: DataFrame, delivery: int | None = None) -> None:
+        """Add every row of a listing under a subject named after its unique ``row_id``.
+
+        Listings whose ids start anew each need a ``delivery`` number of their own; lower ones win.
+        """
+        if delivery is None:
+            named = with_subjects(listing)
+        else:
+            named = with_delivered_subjects(listing, f"{SUBJECT_PREFIX}{delivery}-")
+        self._add_distinct(to_triples(named))
 
     def _add_distinct(self, triples: DataFrame) -> None:
         with self.commit() as commit:
@@ -55,7 +54,7 @@ class GraphStore(Store):
         """Add the distinct rows that the graph lacks under new subjects, and return them."""
         with self.commit() as commit:
             stored = commit.read("triples")
-            named = with_subjects(missing_journals(listing, stored), _unused_prefix(stored))
+            named = with_subjects(missing_journals(listing, stored), unused_prefix(stored))
             added = materialize(named.select("row_id", "subject", *FIELDS))
             commit.append("triples", to_triples(added))
         return added

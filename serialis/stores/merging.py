@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import is_journal_id
@@ -13,17 +13,17 @@ from serialis.stores.store import Commit, Snapshot, Store
 # The order in which rows age; a row without a time is older than any with one.
 RECENCY = ("updated_at", "row_id")
 
-# A table is rewritten without its beaten rows once it has taken this many merges.
-COMPACT_AFTER = 32
+# Rows are stored in the order of their key's bucket, so that Parquet can skip the other buckets.
+BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table in which the last (or first) row of each key by ``order`` counts.
 
-    A merge appends just the rows that beat the stored ones, and reading picks the winners. What is
-    written thus follows the size of the delivery and not of the table, and neither the order of
-    deliveries nor a replay changes the outcome.
+    A merge reads only the buckets of the delivered keys, and appends just the rows that beat the
+    stored ones; reading picks the winners. Neither the order of deliveries nor a replay changes the
+    outcome.
     """
 
     name: str
@@ -35,19 +35,37 @@ class MergedTable:
     @property
     def schema(self) -> str:
         """A stored row also holds the row that it ``displaced``, or null if its key was new."""
-        return f"{self.row_schema}, displaced struct<{self.row_schema}>"
+        return f"{self.row_schema}, displaced struct<{self.row_schema}>, bucket int"
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The winning row of each key."""
-        rows = snapshot.read(self.name).drop("displaced")
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.keys]), F.lit(BUCKETS))
+
+    def _winners(self, stored: DataFrame) -> DataFrame:
+        rows = stored.drop("displaced", "bucket")
         pick = last_per_key if self.last_wins else first_per_key
         return pick(rows, self.keys, self.order).select(*rows.columns)
 
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        """The winning row of each key."""
+        return self._winners(snapshot.read(self.name))
+
+    def condense(self, stored: DataFrame) -> DataFrame:
+        """Stored rows without the beaten ones, with each range of buckets in a file of its own."""
+        added = {"displaced": F.lit(None), "bucket": self._bucket()}
+        return self._winners(stored).withColumns(added).orderBy("bucket")
+
+    def rivals(self, snapshot: Snapshot, delivery: DataFrame) -> DataFrame:
+        """The stored rows that have a delivered key."""
+        stored = snapshot.read(self.name)
+        if snapshot.folders[self.name]:
+            (buckets,) = delivery.agg(F.collect_set(self._bucket())).first()
+            if len(buckets) < BUCKETS:
+                stored = stored.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return with_keys_in(stored.drop("displaced", "bucket"), delivery, self.keys)
+
     def merge(self, commit: Commit, delivery: DataFrame) -> DataFrame:
         """Merge rows into the table, and return those that won with the rows they ``displaced``."""
-        if len(commit.folders[self.name]) >= COMPACT_AFTER:
-            commit.replace(self.name, self.read(commit).withColumn("displaced", F.lit(None)))
-        held = with_keys_in(commit.read(self.name).drop("displaced"), delivery, self.keys)
+        held = self.rivals(commit, delivery)
         contest = held.withColumn("is_new", F.lit(False)).unionByName(
             delivery.select(*held.columns, F.lit(True).alias("is_new"))
         )
@@ -57,7 +75,8 @@ class MergedTable:
             best(row).alias("winner"), best(F.when(~F.col("is_new"), row)).alias("displaced")
         )
         changed = outcome.where(~F.col("winner").eqNullSafe(F.col("displaced")))
-        return commit.append(self.name, changed.select("winner.*", "displaced"))
+        rows = changed.select("winner.*", "displaced").withColumn("bucket", self._bucket())
+        return commit.append(self.name, rows.sortWithinPartitions("bucket"))
 
 
 class LatestJournals(Store):
@@ -71,6 +90,9 @@ class LatestJournals(Store):
     )
     TABLES = {"journals": _JOURNALS.schema, "quarantine": _JOURNALS.row_schema}
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return self._JOURNALS.condense(rows) if table == "journals" else rows
+
     def merge(self, rows: DataFrame) -> None:
         """Apply a delivery of raw rows: insert new journals and update older versions."""
         listing = clean_rows(rows)

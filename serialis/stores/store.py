@@ -20,11 +20,23 @@ from pyspark.sql.types import StructType
 from serialis.sources.folders import Folder
 from serialis.sources.tables import empty_table
 
+# This many folders of one tier are merged into one of the next, so a table keeps few folders and
+# each row is rewritten only a logarithmic number of times.
+FOLDERS_PER_TIER = 8
+
+
+class WrongKindOfStore(ValueError):
+    """The folder holds other tables than the store declares."""
+
 
 def _manifest_name(version: int) -> str:
     return f"manifests/{version:010d}.json"
 
 
+def _tier(folder: str) -> int:
+    return int(folder.partition("-tier")[2] or 0)
+
+
 class Snapshot:
     """The tables of a store as of its newest commit."""
 
@@ -38,7 +50,7 @@ class Snapshot:
             "tables", {name: [] for name in store.TABLES}
         )
         if self.folders.keys() != store.TABLES.keys():
-            raise ValueError(f"{store.folder.location} holds another kind of store")
+            raise WrongKindOfStore(f"{store.folder.location} holds another kind of store")
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table."""
@@ -56,7 +68,10 @@ class Commit(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, taking its columns by name, and return them as stored."""
-        folder, name = self._store.folder, f"{table}/{uuid.uuid4().hex}"
+        return self._write(table, rows, f"{table}/{uuid.uuid4().hex}")
+
+    def _write(self, table: str, rows: DataFrame, name: str) -> DataFrame:
+        folder = self._store.folder
         rows = rows.to(StructType.fromDDL(self._store.TABLES[table]))
         partition = self._store.partition_name(table)
         if partition is None:
@@ -73,6 +88,15 @@ class Commit(Snapshot):
         self.folders[table] = []
         return self.append(table, rows)
 
+    def merge_full_tiers(self, table: str) -> None:
+        """Merge the newest folders of an unpartitioned table, as long as they fill a tier."""
+        while len(newest := self.folders[table][-FOLDERS_PER_TIER:]) == FOLDERS_PER_TIER:
+            if _tier(newest[0]) != _tier(newest[-1]):
+                break
+            del self.folders[table][-FOLDERS_PER_TIER:]
+            name = f"{table}/{uuid.uuid4().hex}-tier{_tier(newest[0]) + 1}"
+            self._write(table, self._store.condense(table, self._read(table, newest)), name)
+
     def keep_partitions(self, table: str, partitions: set[str]) -> None:
         """Take all other partitions out of a table, without rewriting those that stay."""
         folders = self.folders[table]
@@ -92,6 +116,10 @@ class Store:
         """The plain text by which a table's rows are kept in separate folders, if they are."""
         return None
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows that mean the same as these rows of a table, and are fewer if possible."""
+        return rows
+
     def version(self) -> int:
         """The number of commits so far, found without listing them all."""
 
@@ -115,6 +143,9 @@ class Store:
         """
         commit = Commit(self)
         yield commit
+        for table in self.TABLES:
+            if self.partition_name(table) is None:
+                commit.merge_full_tiers(table)
         last_batch = commit.batch_id if batch_id is None else batch_id
         manifest = json.dumps({"batch_id": last_batch, "tables": commit.folders}, indent=1)
         self.folder.publish_text(_manifest_name(commit.version + 1), manifest)
@@ -124,7 +155,7 @@ class Store:
         with self.commit() as commit:
             for table in self.TABLES:
                 if len(commit.folders[table]) > 1:
-                    commit.replace(table, commit.read(table))
+                    commit.replace(table, self.condense(table, commit.read(table)))
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and abandoned writes; they can go once no job is running."""

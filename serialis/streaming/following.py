@@ -1,15 +1,13 @@
 """Apply a stream to a store exactly once, across stops and failures."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from serialis.sources.tables import SCHEMAS
-from serialis.sources.workspace import is_local
+from serialis.sources.workspace import using_settings
 from serialis.stores.store import Commit, Snapshot, Store
 
 # Rows may be late by any amount, so state never expires; RocksDB keeps it off the heap.
@@ -42,23 +40,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return timed.groupBy(*stream.columns).agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open; a query copies them as it starts."""
-    defaults = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        # Every partition opens a database of its own, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 class FollowingStore(Store, ABC):
     """A store that a stream keeps current.
 
@@ -95,5 +76,8 @@ class FollowingStore(Store, ABC):
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
         )
-        with _state_defaults(stream.sparkSession):
+        # A query copies the session's settings as it starts; those that the user has made stay.
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        with using_settings(spark, settings):
             return writer.start()

@@ -33,8 +33,8 @@ class DistinctJournalRows(FollowingStore):
 class PublisherCounts(FollowingStore):
     """Journals per publisher, by each journal's newest row across sources.
 
-    A batch adjusts the counts by the rows that became current and the rows they displaced, so a
-    journal that changes publisher moves from one count to the other.
+    A batch appends adjustments for the rows that became current and the rows they displaced, so a
+    journal that changes publisher moves from one count to the other, and no other count is touched.
     """
 
     _CURRENT = MergedTable(
@@ -51,24 +51,22 @@ class PublisherCounts(FollowingStore):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(clean_rows(stream)).select("journal_ids", *RECENCY, "publisher", "apc")
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        if table == "current":
+            return self._CURRENT.condense(rows)
+        sums = [F.sum(name).alias(name) for name in ("journals", "apc_journals")]
+        return rows.groupBy("publisher").agg(*sums).where("journals != 0 OR apc_journals != 0")
+
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        def counted(rows: DataFrame, step: int) -> DataFrame:
-            return rows.select("publisher", F.lit(step), F.col("apc").cast("int") * step)
-
-        changes = self._CURRENT.merge(commit, batch)
-        counts = (
-            commit.read("counts")
-            .union(counted(changes, 1))
-            .union(counted(changes.select("displaced.*"), -1))
-            .where(F.col("publisher") != "")
-            .groupBy("publisher")
-            .agg(F.sum("journals").alias("journals"), F.sum("apc_journals").alias("apc_journals"))
+        adjustments = self._CURRENT.merge(commit, batch).selectExpr(
+            """stack(2, publisher, 1, int(apc), displaced.publisher, -1, -int(displaced.apc))
+            AS (publisher, journals, apc_journals)"""
         )
-        commit.replace("counts", counts.where(F.col("journals") > 0))
+        commit.append("counts", self.condense("counts", adjustments.where("publisher != ''")))
 
     def counts(self) -> DataFrame:
         """One row per publisher that has a journal."""
-        return self.read("counts")
+        return self.condense("counts", self.read("counts"))
 
 
 class DiamondList(FollowingStore):
@@ -105,6 +103,9 @@ class DiamondList(FollowingStore):
         self._wanted_keys = materialize(promising.where(ranked & in_areas(areas)).select("ids_key"))
         self._all_keys = materialize(source_index(keyed))
 
+    def condense(self, table: str, rows: DataFrame) -> DataFrame:
+        return self._LIST.condense(rows)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         row = F.struct(*PRECEDENCE, "title", "publisher", "license", F.col("apc").alias("removed"))
         return identified(clean_rows(stream)).select("journal_ids", row.alias("row"))

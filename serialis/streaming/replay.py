@@ -1,25 +1,34 @@
 """Run a streaming job over a table of past rows."""
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serialis.sources.folders import Folder
-from serialis.sources.workspace import scratch_folder
 from serialis.streaming.following import FollowingStore, read_arrivals
 
 
 def replay(store: FollowingStore, rows: DataFrame, table: str, deliveries: int) -> None:
-    """Feed all rows to a new store in several deliveries, scattered out of order.
+    """Feed the rows of some files to a store in several deliveries, scattered out of order.
 
     The job stops after each delivery and resumes from its checkpoint for the next, as it does when
-    a scheduler starts it.
+    a scheduler starts it. The deliveries wait inside the store under the names of their files, so
+    replaying the same files again, even in another process, only finishes what is left.
     """
-    folder = Folder(store.spark, scratch_folder(store.spark, "replay"))
-    delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
-    scattered = rows.withColumn("delivery", delivery)
-    scattered.write.partitionBy("delivery").parquet(folder.path("waiting"))
+    folder = store.folder
+    name = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
+    if not folder.exists(f"waiting/{name}"):
+        draft = f"waiting/{uuid.uuid4().hex}.draft"
+        delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(deliveries))
+        scattered = rows.withColumn("delivery", delivery)
+        scattered.write.partitionBy("delivery").parquet(folder.path(draft))
+        folder.move(draft, f"waiting/{name}")
+
     folder.create_folder("inbox")
     arrivals = read_arrivals(store.spark, folder.path("inbox"), table)
-    for number, name in enumerate(folder.subfolders("waiting")):
-        folder.move(f"waiting/{name}", f"inbox/{number}")
+    if folder.subfolders("inbox"):
+        store.follow(arrivals).awaitTermination()
+    for part in folder.subfolders(f"waiting/{name}"):
+        folder.move(f"waiting/{name}/{part}", f"inbox/{name}-{part.partition('=')[2]}")
         store.follow(arrivals).awaitTermination()

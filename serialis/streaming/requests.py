@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import is_journal_id
-from serialis.operators.keyed import with_keys_in
 from serialis.operators.lookups import id_index, resolve
 from serialis.operators.names import name_index
-from serialis.sources.workspace import materialize
+from serialis.sources.workspace import materialize, release
 from serialis.stores.store import Commit
 from serialis.streaming.following import FollowingStore, first_sightings
 
 
 class AnsweredLookups(FollowingStore):
-    """One answer per request. The catalogue is indexed once, when the job is set up."""
+    """One answer per request. Retries are known from state, not by rereading the answers.
+
+    The catalogue is indexed once, when the job is set up.
+    """
 
     TABLES = {"answers": "request_id bigint, lookup_id string, kind string, resolved_id string"}
 
@@ -22,11 +24,14 @@ class AnsweredLookups(FollowingStore):
         self._ids = materialize(id_index(listing))
         self._names = materialize(name_index(records))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_sightings(stream.select("request_id", "lookup_id"))
+
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        requests = batch.select("request_id", "lookup_id").distinct()
-        answered = with_keys_in(commit.read("answers"), batch, ["request_id"])
-        answers = resolve(requests, self._ids, self._names)
-        commit.append("answers", answers.join(answered, "request_id", "left_anti"))
+        # Resolving reads the requests several times, and each read would open the state again.
+        requests = materialize(batch)
+        commit.append("answers", resolve(requests, self._ids, self._names))
+        release(requests)
 
     def answers(self) -> DataFrame:
         """The stored answers."""

@@ -9,13 +9,18 @@ from serialis.sources.journal_csv import HEADERS, REQUIRED_HEADERS
 END_MARK = "end of file"
 
 
-def csv_records(text):
-    """A file's records as dicts by short column name, or ``None`` if it has to be rejected."""
+def csv_lines(text):
+    """The cells of each line of a well-formed file, the header first; otherwise ``None``."""
     marked = (text or "").removeprefix("\ufeff") + f"\n{END_MARK}"
     *lines, last = filter(None, csv.reader(io.StringIO(marked, newline="")))
-    if last != [END_MARK] or not lines or not set(REQUIRED_HEADERS) <= set(lines[0]):
-        return None
-    if max(map(len, lines)) > len(lines[0]):
+    is_whole = last == [END_MARK] and lines and max(map(len, lines)) == len(lines[0])
+    return lines if is_whole else None
+
+
+def csv_records(text):
+    """A file's records as dicts by short column name, or ``None`` if it has to be rejected."""
+    lines = csv_lines(text)
+    if not lines or not set(REQUIRED_HEADERS) <= set(lines[0]):
         return None
     by_header = [dict(zip(lines[0], line)) for line in lines[1:]]
     return [{name: row.get(header, "") for header, name in HEADERS.items()} for row in by_header]

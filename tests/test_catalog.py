@@ -74,12 +74,45 @@ def test_the_first_source_describes_a_subject_that_any_source_selects(spark):
     assert values(sources.areas(), "area") == ["Brain", "Mind"]
 
 
-def test_very_many_sources_can_be_reversed_without_splitting_them(spark):
-    count = catalog.MOST_SEPARATE_SOURCES + 1
-    rows = [JOURNAL | {"source_no": number, "title": str(number)} for number in range(count)]
-    (source,) = catalog.split_sources(listing_of(spark, *rows), highest_first=True)
-    journals = Catalog(spark).add_journal_sources(source).journals()
-    assert values(journals, "title") == [str(count - 1)]
+def test_few_and_many_sources_are_registered_singly_and_scanned_alike(spark, tmp_path, capsys):
+    scans = set()
+    for count in (3, 40):
+        rows = [JOURNAL | {"source_no": number, "title": str(number)} for number in range(count)]
+        listing_of(spark, *rows).write.parquet(f"{tmp_path}/{count}")
+        sources = catalog.split_sources(spark.read.parquet(f"{tmp_path}/{count}"))
+        journals = Catalog(spark).add_journal_sources(*reversed(sources[:-1])).journals()
+        journals.explain()
+        scans.add(capsys.readouterr().out.count("FileScan"))
+        assert len(sources) == count and values(journals, "title") == [str(count - 2)]
+    assert len(scans) == 1
+
+
+def test_an_area_and_a_licence_may_come_from_any_source(spark):
+    rows = [
+        JOURNAL | {"license": "CC0"},
+        JOURNAL | {"license": "CC BY, CC BY-NC-ND", "source_no": 2},
+        {"issn": OTHER, "license": "CC BY-NC"},
+        {"issn": ONLINE, "license": "CC BY"},
+    ]
+    records = [record([ONLINE], [("Sleep", None)], ["MIND"]), record([OTHER], [("Mind", "Q1")])]
+    found = catalog_of(spark, rows, records).journals_in_areas_with_license("Mind", "cc by-nc")
+    assert bag(found.select("journal_ids", "license", "areas")) == bag([(BOTH, "CC0", ["MIND"])])
+
+
+def test_a_name_is_what_its_first_source_makes_it_and_there_a_category_first(spark):
+    records = [
+        record([], [("Sleep", "Q2"), ("Sleep", "Q1")], ["Sleep", "Mind"]),
+        record([], [("Mind", "Q1"), ("Pain", None)], source_no=2),
+    ]
+    found = catalog_of(spark, [], records).entities(["SLEEP", "mind", "Pain", " Pain"])
+    assert bag(found.select("lookup_id", "kind", "name", "quartile")) == bag(
+        [
+            ("SLEEP", "category", "Sleep", "Q1, Q2"),
+            ("mind", "area", "Mind", None),
+            ("Pain", "category", "Pain", None),
+            (" Pain", "none", None, None),
+        ]
+    )
 
 
 @pytest.mark.parametrize("by_overlap, areas", [(False, []), (True, ["Health"])])

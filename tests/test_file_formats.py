@@ -35,9 +35,18 @@ def test_random_mixes_of_csv_syntax(spark):
     )
 
 
-def test_json_cut_or_missing_a_character_anywhere(spark):
+def test_json_cut_or_with_a_character_more_or_less_anywhere(spark):
     whole = json.dumps([record(["1000-0001"], [("Œnology [x]", None)], note={"a": [1.5]}), {}])
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole[:place] + whole[place + 1 :] for place in range(len(whole))]
+    texts += [whole[:at] + sign + whole[at:] for at in range(len(whole) + 1) for sign in '[]{},"']
+    texts += ['[]], "x": [', '[], []], "x": [1', f'{whole}], "complete": true}} junk', whole * 2]
     checked = category_json.check_files(as_files(spark, texts)).select("file_id", "record_count")
     assert bag(checked) == record_counts(texts, json_records)
+
+
+def test_an_object_is_no_name_but_a_name_may_look_like_one(spark):
+    names = [{"a": 1}, [], '{"a": 1}', "[<b>]"]
+    texts = [json.dumps([record([], [(name, None)])]) for name in names]
+    checked = category_json.check_files(as_files(spark, texts)).select("file_id", "record_count")
+    assert bag(checked) == bag(enumerate([None, None, 1, 1]))

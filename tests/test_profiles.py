@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from serialis.operators.ordering import split_by_range, with_position
-from serialis.operators.profiles import describe_numbers, describe_values
+from serialis.operators.profiles import describe_numbers, describe_values, estimate_frequent_values
 from serialis.plans import profiles
 from tests.support import bag, frame, read_dicts, values
 
@@ -59,6 +59,13 @@ def test_frequent_publishers_are_all_found(spark, data_dir, cells):
         assert row.approx_rows == pytest.approx(counts[row.publisher], abs=0.001 * total)
 
 
+def test_frequent_values_keep_their_bound_when_the_sketch_overflows(spark):
+    value = F.when(F.col("id") % 50 == 0, F.col("id") % 100).otherwise(F.col("id"))
+    table = spark.range(200_000).select(value.cast("string").alias("publisher"))
+    found = dict(estimate_frequent_values(table, "publisher").drop("total_rows").collect())
+    assert found == pytest.approx({"0": 2000, "50": 2000}, abs=200)
+
+
 def test_positions_run_on_across_partitions(spark, configure):
     configure(KEEP_ALL_PARTITIONS)
     numbered = with_position(spark.range(1000), "position", [F.desc("id")])

@@ -5,18 +5,22 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from serialis.functions.identifiers import anchor
 from serialis.operators.entities import journal_entities
 from serialis.operators.journals import clean_rows
 from serialis.operators.keyed import skew_join
 from serialis.operators.lookups import best_id_strings, id_index
 from serialis.operators.overlap import subjects_by_overlap
 from serialis.operators.phrases import phrase_hits
-from serialis.plans import profiles, reports
+from serialis.plans import graph, profiles, reports
 from serialis.plans.definitions import definition
 from serialis.plans.inputs import read_listing, read_records
+from serialis.sources.workspace import using_settings
+from serialis.stores.merging import LatestJournals
+from serialis.stores.store import Snapshot
 from tests.support import bag, frame
 
-HOT_ISSN = "9999-9999"
+HOT_ISSNS = ["9999-9999", "8888-8888", "7777-777X"]
 CROWD = 40_000
 
 
@@ -35,9 +39,22 @@ def crowd(spark):
     return spark.range(CROWD).select("id", F.lit(1).alias("source_no"), own.alias("own"))
 
 
-def crowded_listing(spark):
+def most_rows(table, kind):
+    """The most rows that any step of a kind has put out for a table that was collected."""
+    pending, most = [table._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        step = pending.pop()
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        if kind in step.nodeName():
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        pending += [step.children().apply(place) for place in range(step.children().size())]
+    return most
+
+
+def crowded_listing(spark, hot):
     blank = dict.fromkeys(("title", "languages", "publisher", "seal", "license", "apc"), F.lit(""))
-    cells = {"row_id": F.col("id"), "issn": F.lit(HOT_ISSN), "eissn": F.col("own")}
+    cells = {"row_id": F.col("id"), "issn": F.lit(", ".join(hot)), "eissn": F.col("own")}
     return clean_rows(crowd(spark).withColumns(blank | cells))
 
 
@@ -61,23 +78,52 @@ def test_keys_of_different_widths_still_join(spark):
     assert bag(skew_join(narrow, wide, ["key"])) == bag([(1,)])
 
 
-def test_journals_and_records_sharing_one_issn_are_not_paired(spark):
+@pytest.mark.parametrize("hot", [HOT_ISSNS[:1], HOT_ISSNS[:2], HOT_ISSNS], ids=len)
+def test_journals_and_records_sharing_issns_are_not_paired(spark, hot):
     entry = F.struct(F.lit("A").alias("id"), F.lit("Q1").alias("quartile"))
     records = crowd(spark).select(
         F.col("id").alias("record_id"),
         "source_no",
-        F.array(F.lit(HOT_ISSN), "own").alias("identifiers"),
+        F.array(*map(F.lit, hot), "own").alias("identifiers"),
         F.array(entry).alias("categories"),
         F.lit(["B"]).alias("areas"),
     )
-    counts = subjects_by_overlap(crowded_listing(spark), records).groupBy("record_count").count()
+    matched = subjects_by_overlap(crowded_listing(spark, hot), records)
+    counts = matched.groupBy("record_count").count()
     assert bag(counts) == bag([(CROWD, CROWD)])
+    assert CROWD <= most_rows(counts, "Join") <= (len(hot) + 1) * CROWD
 
 
-def test_requests_and_journals_sharing_one_issn_are_not_paired(spark):
-    requests = crowd(spark).select(F.concat(F.lit(f"{HOT_ISSN}, "), "own").alias("lookup_id"))
-    found = best_id_strings(requests, id_index(crowded_listing(spark)))
+@pytest.mark.parametrize("hot", [HOT_ISSNS[:1], HOT_ISSNS[:2], HOT_ISSNS], ids=len)
+def test_requests_and_journals_sharing_issns_are_not_paired(spark, hot):
+    requests = crowd(spark).select(F.concat_ws(", ", *map(F.lit, hot), "own").alias("lookup_id"))
+    index = id_index(crowded_listing(spark, hot))
+    found = best_id_strings(requests, index)
     assert found.where(F.col("lookup_id") == F.col("journal_ids")).count() == CROWD
+    assert index.join(requests, index["anchor"] == anchor(F.lower("lookup_id"))).count() == CROWD
+
+
+def test_graph_searches_start_no_job_and_filter_at_the_scan(spark, awkward_dir, capsys):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    graph.graph_journals_with_title(spark, awkward_dir, "ecology").explain()
+    steps = capsys.readouterr().out.splitlines()
+    filters = [place for place, step in enumerate(steps) if re.search("- Filter .*ecology", step)]
+    assert set(jobs()) <= before
+    assert filters and all("FileScan" in steps[place + 1] for place in filters)
+
+
+def test_a_small_delivery_reads_a_small_part_of_a_large_store(spark, tmp_path):
+    blank = dict.fromkeys(("title", "languages", "publisher", "seal", "license", "apc"), F.lit(""))
+    cells = {"row_id": F.col("id"), "issn": F.col("own"), "eissn": F.lit("")}
+    rows = crowd(spark).withColumns(blank | cells | {"updated_at": F.lit(None)})
+    store = LatestJournals(spark, tmp_path)
+    with using_settings(spark, {"parquet.page.row.count.limit": "200"}):
+        store.merge(rows)
+
+    rivals = store._JOURNALS.rivals(Snapshot(store), clean_rows(rows.where("id = 7")))
+    assert len(rivals.collect()) == 1
+    assert 0 < most_rows(rivals, "Scan") < CROWD / 10
 
 
 def test_entities_do_not_depend_on_partitions_or_join_strategy(

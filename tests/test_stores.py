@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from serialis import (
     Catalog,
+    CatalogStore,
     CategoryStore,
     GraphStore,
     JournalStore,
+    open_stores,
     upload_categories,
     upload_journals,
 )
-from serialis.operators.graph import from_triples
+from serialis.operators.graph import from_triples, to_triples, with_subjects
 from serialis.operators.journals import FIELDS
 from serialis.plans.inputs import read_listing
-from serialis.sources import category_json, journal_csv
 from serialis.sources.folders import UnsupportedLocation
 from serialis.sources.tables import read_table, table_path
 from serialis.stores import merging
@@ -144,27 +145,72 @@ def test_a_json_upload_replaces_only_its_own_source(spark, tmp_path):
     assert upload("other.json", ranking("Other"), 2)
     assert upload("new.json", ranking("New"), 1)
     assert not upload("cut.json", ranking("Cut")[:-3], 1)
+    assert not upload("forged.json", '[]], "x": [', 1)
     missing = upload_categories(spark, tmp_path / "missing.json", target)
 
     store = CategoryStore(spark, target)
     assert not missing and "PATH_NOT_FOUND" in str(missing.error)
-    assert store.version() == 4
+    assert store.version() == 5
     assert values(store.assignments(), "category") == ["New", "Other"]
-    assert store.quarantine().count() == 1
+    assert store.quarantine().count() == 2
 
 
-def test_large_exports_are_read_by_sparks_own_readers(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(csv_text('"Say ""so""\nagain"', "NA"))
-    (tmp_path / "bad.csv").write_text("Journal title\nAlone")
-    (tmp_path / "a.json").write_text(ranking("Sleep"))
-    (tmp_path / "a.jsonl").write_text(f"{ranking('Sleep')[1:-1]}\n" * 2)
+@pytest.mark.parametrize(
+    "upload, kind, text",
+    [
+        (upload_journals, JournalStore, csv_text("A")),
+        (upload_categories, CategoryStore, ranking("A")),
+    ],
+    ids=["csv", "json"],
+)
+def test_every_file_of_a_folder_is_dealt_with_once_or_reported(spark, tmp_path, upload, kind, text):
+    inbox, store = tmp_path / "inbox", kind(spark, tmp_path / "store")
+    (inbox / "sub").mkdir(parents=True)
+    for name, content in {"sub/c": text, "bad": "?", "_b": text, "sub/.d": text}.items():
+        (inbox / name).write_text(content)
+
+    report = upload(spark, inbox, store.folder.location)
+    tables = [bag(store.read(table)) for table in store.TABLES]
+    assert (report.files_accepted, report.files_rejected) == (1, 1)
+    assert [name.partition("inbox/")[2] for name in report.passed_over] == ["_b", "sub/.d"]
+    assert upload(spark, inbox, store.folder.location)
+    assert [bag(store.read(table)) for table in store.TABLES] == tables
+
+
+def test_a_file_that_was_not_found_is_loaded_when_it_arrives(spark, tmp_path):
+    store = JournalStore(spark, tmp_path)
+    for text, rejected in [(None, 1), (None, 1), (csv_text("A"), 0)]:
+        store.upload(make(spark, "journal_files", {"file_text": text}))
+        assert store.quarantine().count() == rejected
+    assert bag(store.progress()) == bag([(1, 1, 0, 0, 1)])
 
-    rows = journal_csv.read_export(spark, str(tmp_path / "a.csv")).orderBy("row_id").collect()
-    assert [(row.title, row.eissn) for row in rows] == [('Say "so"\nagain', ""), ("NA", "")]
-    with pytest.raises(ValueError, match="Publisher"):
-        journal_csv.read_export(spark, str(tmp_path / "bad.csv"))
-    assert category_json.read_export(spark, str(tmp_path / "a.json")).first().areas == ["Health"]
-    assert category_json.read_export(spark, str(tmp_path / "a.jsonl"), json_lines=True).count() == 2
+
+def test_deliveries_whose_ids_restart_stay_apart_and_the_earlier_wins(spark, tmp_path):
+    store = GraphStore(spark, tmp_path)
+    store.export(listing_of(spark, {"issn": "1000-0001", "title": "A", "row_id": 9}), delivery=1)
+    store.export(listing_of(spark, {"issn": "2000-0002", "title": "B", "row_id": 9}), delivery=2)
+    assert store.listing().count() == 2
+    store.add_missing_journals(listing_of(spark, {"issn": "1000-0001", "title": "Later"}))
+    assert values(open_stores(spark, [tmp_path]).journals(), "title") == ["A", "B"]
+
+
+def test_a_refresh_tells_what_changed_and_is_safe_to_repeat(spark, tmp_path):
+    same, gains, new = ({"issn": f"1000-000{number}", "languages": "Thai"} for number in range(3))
+    store = CatalogStore(spark, tmp_path)
+    flat = make(spark, "category_store").withColumn("source_no", F.lit(1))
+    store.adopt(to_triples(with_subjects(listing_of(spark, same, gains))), flat)
+    overruled = same | {"title": "Renamed", "row_id": -1, "source_no": -5}
+    listing = listing_of(spark, overruled, gains | {"languages": "Czech", "row_id": 0}, new)
+    records = make(spark, "category_records", record([new["issn"]], [("Sleep", None)]))
+
+    with pytest.raises(PySparkException):
+        store.refresh(listing, records.withColumn("source_no", F.raise_error("lost").cast("int")))
+    assert store.journals().count() == 2
+    languages = [["Thai"], ["Thai", "Czech"], ["Thai"]]
+    for changes in (["unchanged", "updated", "added"], ["unchanged"] * 3):
+        store.refresh(listing, records)
+        assert bag(store.journals().select("change", "languages")) == bag(zip(changes, languages))
+        assert store.read("triples").count() == 5 * 8
 
 
 def test_a_failed_replacement_leaves_the_earlier_table(spark, tmp_path):
@@ -203,7 +249,7 @@ def test_stores_of_different_kinds_serve_one_catalogue(spark, tmp_path):
 
 def test_oversized_subjects_give_the_same_rows(spark, awkward_dir):
     triples = read_table(spark, awkward_dir, "journal_triples")
-    assert bag(from_triples(triples, most_gathered=9)) == bag(from_triples(triples))
+    assert bag(from_triples(triples, most_gathered=1)) == bag(from_triples(triples))
 
 
 def test_missing_journals_get_unused_subjects_once(spark, tmp_path):
@@ -227,7 +273,7 @@ def test_late_and_replayed_deliveries_change_nothing(spark, tmp_path, monkeypatc
         row = {"row_id": row_id, "issn": "1000-0001", "updated_at": year and datetime(year, 1, 1)}
         return make(spark, "journal_rows", row, {"row_id": 99, "issn": "n/a"})
 
-    monkeypatch.setattr(merging, "COMPACT_AFTER", 3)
+    monkeypatch.setattr("serialis.stores.store.FOLDERS_PER_TIER", 2)
     store = merging.LatestJournals(spark, tmp_path)
     for row_id, year in [(1, None), (2, 2025), (3, 2024), (2, 2025)]:
         store.merge(delivery(row_id, year))

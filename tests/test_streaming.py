@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from serialis.plans.definitions import definition
+from serialis.plans.streams import stream_publisher_counts
 from serialis.streaming.categories import CategoryEditions
 from serialis.streaming.following import FollowingStore, read_arrivals
 from serialis.streaming.journals import DiamondList, DistinctJournalRows, PublisherCounts
@@ -106,3 +108,18 @@ def test_a_retry_in_a_later_batch_is_answered_once(spark, tmp_path, deliver):
     assert bag(store.answers().drop("lookup_id")) == bag(
         [(1, "journal", f"{FIRST}, {SECOND}"), (2, "category", "sleep"), (3, "none", None)]
     )
+
+
+def test_a_job_resumes_from_its_target(spark, awkward_dir, awkward_sql, tmp_path, monkeypatch):
+    apply_once = FollowingStore._apply_once
+
+    def stop_at_the_second_batch(self, batch, batch_id):
+        assert batch_id == 0
+        apply_once(self, batch, batch_id)
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(FollowingStore, "_apply_once", stop_at_the_second_batch)
+        stream_publisher_counts(spark, awkward_dir, str(tmp_path))
+    counts = stream_publisher_counts(spark, awkward_dir, str(tmp_path))
+    assert bag(counts) == bag(awkward_sql.sql(definition("stream_publisher_counts")).fetchall())
+    assert PublisherCounts(spark, tmp_path).version() == 3

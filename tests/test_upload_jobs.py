@@ -3,16 +3,24 @@
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from serialis.operators.journals import VERSION_FIELDS
+from serialis.operators.journals import FIELDS, VERSION_FIELDS
 from serialis.operators.profiles import MISSING_MARKERS
 from serialis.plans import profiles, streams, uploads
 from serialis.sources.folders import UnsupportedLocation
 from serialis.sources.journal_csv import HEADERS
+from serialis.sources.tables import table_path
 from serialis.stores.uploads import JournalStore
-from tests.brute_force import csv_records, json_records, stored_assignments, stored_journals
-from tests.support import bag, read_dicts
+from tests.brute_force import (
+    csv_lines,
+    csv_records,
+    json_records,
+    stored_assignments,
+    stored_journals,
+)
+from tests.support import bag, make, read_dicts
 
 
 @pytest.fixture(scope="module")
@@ -84,15 +92,43 @@ def test_file_profile(spark, awkward_dir, journal_files):
     assert bag(profiles.profile_journal_files(spark, awkward_dir)) == bag(map(profile, HEADERS))
 
 
-def test_whole_run(spark, data_dir):
+def test_profile_of_all_delivered_columns(spark, journal_files, tmp_path):
+    texts = [file["file_text"] for file in journal_files]
+    texts += ['N,Void,N,Mixed,One\n" 1.",NA,x,1,7\n.5e1,,y,1e\n-2\n1', "Only a header,N"]
+    files = make(spark, "journal_files", *({"file_text": text} for text in texts))
+    files.write.parquet(table_path(tmp_path, "journal_files"))
+    tables = list(filter(None, map(csv_lines, texts)))
+
+    def profile(name):
+        having = [(header.index(name), rows) for header, *rows in tables if name in header]
+        cells = [row[place] for place, rows in having for row in rows if place < len(row)]
+        counts = Counter(cell for cell in cells if cell not in MISSING_MARKERS)
+        sizes = len(having), sum(len(rows) for _, rows in having), counts.total()
+        if not counts:
+            return name, "empty", *sizes, *[None] * 10
+        try:
+            numbers = [float(cell) for cell in counts.elements()]
+        except ValueError:
+            top = min(counts, key=lambda cell: (-counts[cell], cell))
+            return name, "text", *sizes, len(counts), top, counts[top], *[None] * 7
+        moments = np.mean(numbers), np.std(numbers, ddof=1) if len(numbers) > 1 else None
+        spread = np.percentile(numbers, [0, 25, 50, 75, 100])
+        return name, "number", *sizes, None, None, None, *moments, *spread
+
+    expected = map(profile, {name for header, *_ in tables for name in header})
+    assert bag(profiles.profile_delivered_columns(spark, tmp_path)) == bag(expected)
+
+
+def test_whole_runs(spark, data_dir):
     assignments = stored_assignments(read_dicts(data_dir, "category_files"))
     rows = stored_journals(read_dicts(data_dir, "journal_files"))
+    rows.sort(key=lambda row: row["source_no"])
     journals = {}
-    for row in sorted(rows, key=lambda row: row["source_no"]):
+    for row in rows:
         if re.fullmatch(r"\d{4}-\d{3,4}X?(\s*,\s*\d{4}-\d{3,4}X?)*", row["journal_ids"], re.ASCII):
             journals.setdefault(row["journal_ids"], row)
 
-    def is_top_in_oncology(journal_ids):
+    def subjects(journal_ids):
         tried = [journal_ids.lower(), *journal_ids.lower().split(", ")]
         ranked = [
             ((row["source_no"], tried.index(row["journal_ids"].lower())), row)
@@ -101,6 +137,10 @@ def test_whole_run(spark, data_dir):
         ]
         best = min((rank for rank, _ in ranked), default=None)
         last = {row["category"]: row["quartile"] for rank, row in ranked if rank == best}
+        return last, {row["area"] for rank, row in ranked if rank == best}
+
+    def is_top_in_oncology(journal_ids):
+        last, _ = subjects(journal_ids)
         return any(name.lower() == "oncology" and last[name] in ("Q1", None) for name in last)
 
     expected = [
@@ -110,6 +150,19 @@ def test_whole_run(spark, data_dir):
     assert expected
     assert bag(uploads.load_and_query_catalog(spark, data_dir)) == bag(expected)
 
+    expected = []
+    for journal_ids, first in journals.items():
+        own = [row for row in rows if row["journal_ids"] == journal_ids]
+        alike = [row for row in own if all(row[name] == first[name] for name in VERSION_FIELDS)]
+        spoken = [name.strip() for row in alike for name in row["languages"].split(",")]
+        entity = first | {"languages": list(dict.fromkeys(filter(None, spoken)))}
+        quartiles, areas = subjects(journal_ids)
+        in_area = {"clinical care", "computing"} & set(map(str.lower, areas))
+        if in_area and any("cc by-nc" in row["license"].lower() for row in own):
+            expected.append([*map(entity.get, FIELDS), sorted(quartiles.items()), sorted(areas)])
+    assert expected
+    assert bag(uploads.load_graph_and_query(spark, data_dir)) == bag(expected)
+
 
 def test_whole_run_checks_both_targets_before_writing(spark, awkward_dir, tmp_path):
     with pytest.raises(UnsupportedLocation):

@@ -1,17 +1,28 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from serialis.sources.workspace import CHECKPOINT_SETTING, materialize_counting, scratch_folder
+from serialis.sources.workspace import (
+    CHECKPOINT_SETTING,
+    materialize_counting,
+    release,
+    scratch_folder,
+)
 from tests.support import values
 
 
-def test_intermediate_results_lie_in_the_shared_folder(spark):
+def test_intermediate_results_lie_in_the_shared_folder_until_released(spark, tmp_path_factory):
+    spark.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     rows, odd_rows = materialize_counting(spark.range(5), F.col("id") % 2 == 1)
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    files = [Path(urlparse(file).path) for file in rows.inputFiles()]
     assert (values(rows, "id"), odd_rows) == ([0, 1, 2, 3, 4], 2)
-    assert all(shared in file for file in rows.inputFiles())
+    assert files and all(file.is_relative_to(urlparse(shared).path) for file in files)
+    release(rows)
+    assert not any(file.exists() for file in files)
 
 
 def test_every_scratch_folder_is_new(spark):
