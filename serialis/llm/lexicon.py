@@ -49,6 +49,8 @@ _STAND_INS = re.compile("[0134578@$!][0134578@$]*")
 
 # Added to every text's length, so that one word cannot condemn a very short text.
 PRIOR_WORDS = 200
+# A long text is also judged passage by passage, so that its length cannot hide an outburst.
+PASSAGE_WORDS = 500
 
 MATCHES = "array<struct<term string, weight double, word_no int>>"
 _MATCH = pa.struct({"term": pa.string(), "weight": pa.float64(), "word_no": pa.int32()})
@@ -94,13 +96,23 @@ def _pattern(entry: str) -> str:
     return f" {words}" if entry.endswith("*") else f" {words} "
 
 
+def _density(matches: list[tuple[str, float, int]], words: int) -> float:
+    if not matches:
+        return 0.0
+    _, weights, places = zip(*matches)
+    totals = np.cumsum([0, *weights])
+    in_passages = totals[np.searchsorted(places, np.add(places, PASSAGE_WORDS))] - totals[:-1]
+    worst_passage = in_passages.max() / (PASSAGE_WORDS + PRIOR_WORDS)
+    return max(totals[-1] / (words + PRIOR_WORDS), worst_passage)
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weighted terms, and the phrases inside which they are harmless.
 
     An entry is a word or phrase; with a final ``*`` its last word may go on. A text's *density* is
-    the weight of its matches over its words plus ``PRIOR_WORDS``. Its score rises from 0 towards 1
-    and is one half at ``half_density``.
+    the weight of its matches over its words plus ``PRIOR_WORDS``, or that of its worst passage if
+    that is higher. Its score rises from 0 towards 1 and is one half at ``half_density``.
     """
 
     weights: Mapping[str, float]
@@ -142,8 +154,8 @@ class Lexicon:
         """The ``score``, ``density`` and ``matches`` of texts that are folded already."""
         folded = texts.to_pylist()
         matches = [self._matches(text) for text in folded]
-        weights = np.array([sum(match[1] for match in found) for found in matches], float)
-        density = weights / [text.count(" ") + 1 + PRIOR_WORDS for text in folded]
+        words = [text.count(" ") + 1 for text in folded]
+        density = np.array(list(map(_density, matches, words)))
         return as_structs(
             score=1 - 0.5 ** (density / self.half_density),
             density=density,

@@ -48,10 +48,16 @@ def test_an_exception_excuses_only_its_own_words():
 
 
 def test_scores_fall_with_length_and_read_to_the_end():
-    scores = [assess(f"{prose(1, words)} loser")["score"] for words in (0, 500, 200_000)]
+    scores = [assess(f"{prose(1, words)} loser")["score"] for words in (0, 300, 200_000)]
     assert 1 > scores[0] > scores[1] > scores[2] > 0
 
 
+def test_length_does_not_hide_an_outburst():
+    filler = prose(1, 5000)
+    assert assess(f"{filler} loser " * 5)["score"] < TOXIC_FROM
+    assert assess(f"{filler} " * 5 + "loser " * 5)["score"] >= TOXIC_FROM
+
+
 def test_odd_rows_score_zero(spark):
     documents = documents_of(spark, ODD_TEXTS * 2, [None] * 2 * len(ODD_TEXTS))
     scores = documents.select(assess_toxicity("text", LEXICON)["score"]).collect()
