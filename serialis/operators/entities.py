@@ -26,9 +26,12 @@ def journal_entities(
     which are returned whole; put the most selective first. The conditions narrow down the id
     strings before any rows or records are aggregated.
     """
-    ids = distinct_ids(listing if any_row is None else listing.where(any_row))
+    passing = listing if any_row is None else listing.where(any_row)
     if subjects:
-        ids = matching.ids_reaching(ids, records.where(subjects[0]))
+        listed = identified(passing).select("journal_ids")
+        ids = matching.ids_reaching(listed, records.where(subjects[0]))
+    else:
+        ids = distinct_ids(passing)
     narrowed = any_row is not None or bool(subjects)
     rows = with_keys_in(listing, ids, ["journal_ids"]) if narrowed else identified(listing)
 

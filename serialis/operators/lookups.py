@@ -120,11 +120,13 @@ def entities_by_id(
     else:
         ids, matching = _asked_journals(requests), BY_ID_STRING
     journals = _with_subjects(journals, ids, records, matching, prune)
-    named = lookup_names(requests, name_index(records))
-    found = named.unionByName(
-        journals.withColumn("kind", F.lit("journal")), allowMissingColumns=True
-    )
-    answers = _asked_ids(requests).join(found, "lookup_id", "left").fillna({"kind": "none"})
+    asked = _asked_ids(requests).withColumn("name_key", F.lower("lookup_id"))
+    named = skew_join(asked, name_index(records), ["name_key"], "left")
+    is_name = ~is_journal_id("lookup_id")
+    kind = F.when(is_name, F.col("kind")).when(F.isnotnull("journal_ids"), "journal")
+    described = {column: F.when(is_name, F.col(column)) for column in ("name", "quartile")}
+    answers = named.join(journals, "lookup_id", "left")
+    answers = answers.withColumns(described | {"kind": F.nvl(kind, F.lit("none"))})
     return answers.select("lookup_id", "kind", *FIELDS, "categories", "areas", "name", "quartile")
 
 
