@@ -146,7 +146,7 @@ class Lexicon:
             counted_until = start
             if not is_term:
                 excused_until = max(excused_until, last)
-            elif last > excused_until and weight > heaviest.get(word_no, ("", 0))[1]:
+            elif last > excused_until and weight >= heaviest.get(word_no, ("", 0))[1]:
                 heaviest[word_no] = entry, weight, word_no
         return list(heaviest.values())
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.llm.batches import SLICE_BYTES, apply_kernel, owners_of, split_words, text_slices
-from serialis.llm.lexicon import MATCHES, Lexicon, fold_all
+from serialis.llm.lexicon import MATCHES, PASSAGE_WORDS, PRIOR_WORDS, Lexicon, fold_all
 from serialis.llm.tables import labelled_texts
 from serialis.sources.workspace import materialize, release
 
@@ -29,13 +29,16 @@ _VOTES_PER_DOCUMENT = 5
 _CLOSE_TO_HEAVIEST = 0.9
 _LEAST_EXCUSED_DOCUMENTS = 3
 _STEPS_PER_DOUBLING = 8
+# Terms are chosen for missing the labelled clean texts, so those understate how often they stray
+# into others. Two stray matches in a passage must never be enough.
+_LEAST_DIVIDING_DENSITY = 2 / (PASSAGE_WORDS + PRIOR_WORDS)
 
 
 def assess_toxicity(text: Column | str, lexicon: Lexicon) -> Column:
     """A struct of the text's ``score`` from 0 to 1, its ``density`` and its ``matches``.
 
     The whole text is folded and matched, however long. A null or empty text scores 0, and equal
-    texts score alike. Of terms that start at one word the heaviest counts, on a tie the shortest.
+    texts score alike. Of terms that start at one word the heaviest counts, on a tie the longest.
     """
     return apply_kernel(text, lexicon.assess, _ASSESSMENT)
 
@@ -116,13 +119,13 @@ def _exceptions(texts: DataFrame, lexicon: Lexicon, toxic_share: float, most: in
     return [row.phrase for row in harmless.orderBy(F.desc("texts"), "phrase").take(most)]
 
 
-def _dividing_density(texts: DataFrame, lexicon: Lexicon) -> float | None:
+def _dividing_density(texts: DataFrame, lexicon: Lexicon) -> float:
     """The middle of the densities that divide toxic from clean texts with the fewest errors."""
     step = F.floor(F.log2("density") * _STEPS_PER_DOUBLING)
     matched = _assessed(texts, lexicon).where("density > 0")
     histogram = sorted(matched.groupBy(step).agg(F.sum(2 * F.col("label") - 1)).collect())
     if not histogram:
-        return None
+        return 0.0
     steps, toxic_surplus = np.array(histogram).T
     errors = np.append(0, np.cumsum(toxic_surplus))
     best = np.flatnonzero(errors == errors.min())
@@ -150,7 +153,7 @@ def learn_lexicon(
         candidates = _candidate_terms(texts, toxic_share, most_terms)
         lexicon = Lexicon(_explaining_terms(texts, candidates))
         lexicon = replace(lexicon, exceptions=_exceptions(texts, lexicon, toxic_share, most_terms))
-        if density := _dividing_density(texts, lexicon):
-            lexicon = replace(lexicon, half_density=density / -math.log2(1 - TOXIC_FROM))
+        density = max(_dividing_density(texts, lexicon), _LEAST_DIVIDING_DENSITY)
+        lexicon = replace(lexicon, half_density=density / -math.log2(1 - TOXIC_FROM))
     release(texts)
     return lexicon

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\n",
     "one",
     "Two words",
-    "Ünïcödé İ ß 漢字かな 😀 é     ▁ \x00\x1c end",
+    "Ünïcödé İ ß 漢字かな 😀 e\u0301 \u00a0 \u2028 ▁ \x00\x1c end",
     "x" * 3000,
     "again and " * 500,
 ]

@@ -53,7 +53,8 @@ def test_held_out_labels_are_predicted_without_being_read(
     assert len(rows) == read_corpus(spark, sample_dir).count()
     assert [doc_id for doc_id in truth if rows[doc_id].held_out] == held_out
     assert all(row.predicted == (threshold <= row.score <= 1) for row in rows.values())
-    assert sum(rows[doc_id].predicted == truth[doc_id] for doc_id in held_out) > 0.95 * len(held_out)
+    right = sum(rows[doc_id].predicted == truth[doc_id] for doc_id in held_out)
+    assert right > 0.95 * len(held_out)
 
 
 def test_the_other_jobs_cover_their_whole_tables(spark, sample_dir):

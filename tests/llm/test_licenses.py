@@ -39,7 +39,7 @@ def test_scans_worked_out_by_hand(spark):
         (None, (0, *nothing)),
         ("", (0, *nothing)),
         ("not all rights", (3, *nothing)),
-        ("reserved; écc by, cc by", (4, *nothing)),
+        ("reserved; écc by, cc\u00a0by", (4, *nothing)),
         ("ALL rights\nreserved. CC-BY cc_by", (7, 3, 0, 5, both, both, 1.0)),
         ("Under CC BY-NC 4.0.", (6, 1, 1, 1, "cc-by", "cc-by,cc-by-nc", 1.0)),
         ("Used under the\nApache License, version 2.0", (8, *nothing[:4], "apache-2.0", 6 / 7)),

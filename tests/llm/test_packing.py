@@ -29,7 +29,7 @@ def library_ids(path, texts):
 
 def scrambled_texts():
     chance = random.Random(4)
-    parts = [*" \n\t\r.,!'$aZéÉßΣİЖ1²́\xa0\x85 　\x1c漢😀", "  ", "'s", "'LL", "word"]
+    parts = [*" \n\t\r.,!'$aZéÉßΣİЖ1²\u0301\xa0\x85\u2003\u3000\x1c漢😀", "  ", "'s", "'LL", "word"]
     parts += ["<|endoftext|>", " ", "\n\n", "à"]
     return ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(4000)]
 

@@ -52,7 +52,8 @@ def test_the_paths_are_the_best_of_the_whole_lattice(spark, vocabulary, library,
     chance = random.Random(6)
     texts = ["a", "😀", "a" * 60, "the the the the", " x   y ", "Größe 漢字\nПривет"]
     texts += [prose(seed, chance.randrange(1, 30)) for seed in range(60)]
-    for text, (paths, scores) in zip(texts, segmentations(spark, texts, vocabulary, most).collect()):
+    found = segmentations(spark, texts, vocabulary, most).collect()
+    for text, (paths, scores) in zip(texts, found):
         expected = best_scores(text, vocabulary, library, most)
         assert [score * UNITS_PER_NAT for score in scores] == expected
         assert [vocabulary.scores[path].sum() for path in paths] == expected
@@ -74,7 +75,7 @@ def test_decoding_agrees_with_the_library_and_survives_bad_ids(spark, vocabulary
     lists = [good, None, [], [None, -1, 10**6], [library.piece_to_id("<0xFF>")]]
     table = frame(spark, "ids array<int>", [(ids,) for ids in lists])
     texts = [row[0] for row in table.select(decode_pieces("ids", vocabulary)).collect()]
-    assert texts == [library.decode(good), "", "", "⁇  ⁇  ⁇ ", "�"]
+    assert texts == [library.decode(good), "", "", "⁇  ⁇  ⁇ ", "\ufffd"]
 
 
 def test_no_documents_give_no_segmentations(spark, vocabulary):

@@ -21,7 +21,7 @@ def terms(text):
 
 
 @pytest.mark.parametrize(
-    "disguise", ["LOSER!", "l0s3r", "1o$er", "lоsеr", "ｌｏｓｅｒ", "lo​ser", "“𝐥𝐨𝐬𝐞𝐫”", "loser$$$"]
+    "disguise", ["LOSER!", "l0s3r", "1o$er", "lоsеr", "ｌｏｓｅｒ", "lo\u200bser", "“𝐥𝐨𝐬𝐞𝐫”", "loser$$$"]
 )
 def test_disguises_are_seen_through(disguise):
     assert terms(f"what a {disguise} today") == ["loser"]
