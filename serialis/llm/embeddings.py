@@ -1,4 +1,8 @@
-"""Near-duplicate vectors: spherical k-means cells, compared inside in blocks of bounded size."""
+"""Near-duplicate vectors: spherical k-means cells, compared inside in blocks of bounded size.
+
+Vectors that lie within half the threshold's angle of one centroid all link with each other. Where
+they are many they form a *core*, whose inner links are counted without being computed.
+"""
 
 import math
 from collections.abc import Iterator
@@ -8,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serialis.llm.batches import as_lists, as_structs
 from serialis.llm.linking import with_component, with_first_copy
 from serialis.llm.tables import bounded_sample
 from serialis.operators.keyed import skew_join
@@ -18,6 +23,7 @@ from serialis.sources.workspace import materialize, materialize_counting, releas
 _LLOYD_PASSES = 8
 _SAMPLE_PER_CELL = 32
 _PRODUCT_CELLS = 4 << 20
+_NO_CORE = -1
 
 
 def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -32,26 +38,42 @@ def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest centroids of each row."""
+    """The ``count`` nearest centroids of each row, the very nearest first."""
     step, nearest = max(1, _PRODUCT_CELLS // len(centroids)), []
     for start in range(0, len(rows), step):
         distances = -rows[start : start + step].astype(np.float32) @ centroids.T
-        nearest.append(np.argpartition(distances, count - 1, axis=1)[:, :count].astype(np.int32))
+        order = np.argpartition(distances, (0, count - 1), axis=1)
+        nearest.append(order[:, :count].astype(np.int32))
     return np.concatenate(nearest)
 
 
-def spherical_kmeans(rows: np.ndarray, count: int) -> np.ndarray:
-    """Unit centroids for unit rows in random order; a cell that runs empty stays where it is."""
-    centroids = rows[:count].astype(np.float32)
+def _set_apart(centroids: np.ndarray, most_cosine: float) -> np.ndarray:
+    """The centroids that are not close to an earlier one."""
+    step, is_close = max(1, _PRODUCT_CELLS // len(centroids)), []
+    for start in range(0, len(centroids), step):
+        close = centroids[start : start + step] @ centroids[: start + step].T > most_cosine
+        is_close.append(np.tril(close, start - 1).any(axis=1))
+    return centroids[~np.concatenate(is_close)]
+
+
+def spherical_kmeans(rows: np.ndarray, count: int, most_cosine: float) -> np.ndarray:
+    """Up to ``count`` unit centroids for unit rows in random order, none too close to another.
+
+    Left alone, a large family of near copies would draw many centroids and be torn between them.
+    """
+    centroids = _set_apart(rows[:count].astype(np.float32), most_cosine)
     for _ in range(_LLOYD_PASSES):
         sums = np.zeros(centroids.shape)
         np.add.at(sums, _nearest_cells(rows, centroids, 1)[:, 0], rows)
         norms = np.linalg.norm(sums, axis=1)
         centroids[norms > 0] = sums[norms > 0] / norms[norms > 0, None]
+        centroids = _set_apart(centroids, most_cosine)
     return centroids
 
 
-def _fit_cells(vectors: DataFrame, count: int, most_sample_values: int) -> np.ndarray:
+def _fit_cells(
+    vectors: DataFrame, count: int, threshold: float, most_sample_values: int
+) -> np.ndarray:
     width = vectors.agg(F.mode(F.size("embedding"), True)).first()[0]
     if width is None:
         return np.ones((1, 1), np.float32)
@@ -59,31 +81,68 @@ def _fit_cells(vectors: DataFrame, count: int, most_sample_values: int) -> np.nd
     sample = bounded_sample(vectors, "node", most_rows)
     sample = sample.select(F.xxhash64("node").alias("draw"), F.slice("embedding", 1, width))
     rows = _unit_rows(sample.toArrow().sort_by("draw")[1].combine_chunks(), width)
-    return spherical_kmeans(rows, min(count, math.ceil(len(rows) / 4)))
+    twice_the_angle = 2 * max(threshold, 0) ** 2 - 1
+    return spherical_kmeans(rows, min(count, math.ceil(len(rows) / 4)), twice_the_angle)
 
 
-def _cells(centroids: np.ndarray, count: int) -> Column:
-    count = min(count, len(centroids))
+def _assignment(centroids: np.ndarray, count: int, threshold: float) -> Column:
+    """A vector's nearest ``cells``, and the ``centre`` that it is very close to, if any."""
+    count, width = min(count, len(centroids)), centroids.shape[1]
+    half_the_angle = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            cells = _nearest_cells(_unit_rows(vectors, centroids.shape[1]), centroids, count)
-            yield pa.FixedSizeListArray.from_arrays(cells.ravel(), count).cast(pa.list_(pa.int32()))
-
-    return F.arrow_udf(assign, "array<int>")("embedding")
+            rows = _unit_rows(vectors, width)
+            cells = _nearest_cells(rows, centroids, count)
+            nearest = centroids[cells[:, 0]].astype(float)
+            cosines = (rows * nearest).sum(axis=1) / np.linalg.norm(nearest, axis=1)
+            is_close = (cosines >= half_the_angle) & (vectors.value_lengths().to_numpy() == width)
+            yield as_structs(
+                cells=as_lists(cells.ravel(), np.arange(len(rows) + 1) * count),
+                centre=pa.array(cells[:, 0], mask=~is_close),
+            )
+
+    return F.arrow_udf(assign, "struct<cells array<int>, centre int>")("embedding")
+
+
+def _with_cores(assigned: DataFrame, least_rows: int) -> DataFrame:
+    """Add each vector's ``core``, and for a real one its ``core_rows`` and its ``root``."""
+    cores = (
+        assigned.dropna(subset="centre")
+        .groupBy("centre")
+        .agg(F.count("*"), F.sum("copies"), F.min("node"))
+        .toDF("centre", "vectors", "core_rows", "root")
+        .where(F.col("vectors") >= least_rows)
+        .select("centre", F.col("centre").alias("core"), "core_rows", "root")
+    )
+    # The broadcast side has at most one row per centroid.
+    return assigned.join(F.broadcast(cores), "centre", "left").fillna({"core": _NO_CORE})
 
 
 def _tiles(assigned: DataFrame, block_rows: int) -> DataFrame:
-    """Deal each cell into blocks, and send every vector to its block's meeting with each block."""
-    members = assigned.select("*", F.size("embedding").alias("width"), F.explode("cells"))
-    members = members.withColumnRenamed("col", "cell")
-    blocks = members.groupBy("cell", "width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    """Deal each cell into blocks, and send every vector to its block's meeting with each block.
+
+    A core has blocks of its own, which do not meet each other.
+    """
+    members = assigned.selectExpr(
+        "node", "copies", "embedding", "cells", "core", "size(embedding) AS width"
+    ).withColumn("cell", F.explode("cells"))
+    cells = (
+        members.groupBy("cell", "width", "core")
+        .agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        .groupBy("cell", "width")
+        .agg(F.map_from_entries(F.collect_list(F.struct("core", "blocks"))).alias("blocks"))
+    )
     return (
-        skew_join(members, blocks, ["cell", "width"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        skew_join(members, cells, ["cell", "width"])
+        .selectExpr("*", "pmod(xxhash64(node), blocks[core]) AS own_no")
+        .selectExpr("*", "shiftleft(bigint(core), 32) + own_no AS block")
+        .selectExpr("*", "explode(blocks) AS (other_core, other_blocks)")
+        .where(f"core = {_NO_CORE} OR core != other_core")
+        .selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS other_no")
+        .selectExpr("*", "shiftleft(bigint(other_core), 32) + other_no AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .select(*members.columns, "block", "low", "high")
     )
 
 
@@ -128,7 +187,7 @@ def near_duplicate_vectors(
     There are as many cells as give each about ``cell_rows`` members. They are fitted on a sample of
     at most ``most_sample_values`` numbers, at least four vectors per cell, which also bounds the
     centroids that tasks receive. Every vector joins its ``cells_per_vector`` nearest cells, and all
-    members of a cell are compared, however many. No link is false; a pair that shares no cell is
+    links within a cell are found, however many. No link is false; a pair that shares no cell is
     missed.
 
     Each row comes back with ``n_links`` (other rows linked directly), ``component_id`` (the
@@ -153,12 +212,16 @@ def near_duplicate_vectors(
         .toDF("node", "copies", "embedding")
     )
     cell_count = math.ceil(count * cells_per_vector / cell_rows)
-    cells = _cells(_fit_cells(vectors, cell_count, most_sample_values), cells_per_vector)
-    assigned = materialize(vectors.withColumn("cells", cells))
+    centroids = _fit_cells(vectors, cell_count, threshold, most_sample_values)
+    found = vectors.withColumn("found", _assignment(centroids, cells_per_vector, threshold))
+    assigned = materialize(found.select(*vectors.columns, "found.*"))
+    placed = _with_cores(assigned, least_rows=block_rows // 4)
+    within_cores = placed.dropna(subset="root").selectExpr("node", "core_rows - copies", "root")
     linked = materialize(
-        _tiles(assigned, block_rows)
+        _tiles(placed, block_rows)
         .groupBy("cell", "width", "low", "high")
         .applyInArrow(link, "node bigint, links bigint, root bigint")
+        .union(within_cores)
     )
     release(assigned)
 

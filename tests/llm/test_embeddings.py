@@ -52,6 +52,17 @@ def test_a_crowded_cell_is_split_into_blocks_and_counts_each_pair_once(spark):
     )
 
 
+def test_a_third_of_all_rows_as_near_copies_lose_no_link(spark):
+    random = np.random.default_rng(2)
+    others = unit(random.normal(size=(2000, 64)))
+    cosines = np.append(random.uniform(0.99, 1, 900), random.uniform(0.93, 0.99, 100))
+    vectors = np.vstack([others, turned(np.tile(others[0], (1000, 1)), cosines, random)])
+    vectors = np.vstack([vectors, vectors[2000:2010]])
+    table = table_of(spark, enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(table, cell_rows=100, block_rows=200).orderBy("vec_id")
+    assert [row.n_links for row in found.collect()] == all_links(vectors).sum(axis=1).tolist()
+
+
 def test_odd_vectors(spark):
     void = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     alone = [*enumerate(void * 2, 100), (50, [1.0, 1.0, 0.0])]
