@@ -75,13 +75,7 @@ def parse_files(files: DataFrame, *kept: str) -> DataFrame:
     return records.select(*kept, "record_id", "record.*")
 
 
-def read_large_file(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one JSON array of any size; ``record_id`` is their zero-based position.
-
-    Many tasks share the file, whatever its layout. Raises ``DamagedFile`` for a file that
-    ``check_files`` would reject.
-    """
-    pieces, count = read_pieces(spark, path, JSON_ARRAY)
+def _parse_pieces(pieces: DataFrame, count: int) -> DataFrame:
     number = F.col("number")
     # The first and the last piece bring the file's own brackets.
     as_array = F.concat_ws("", F.when(number > 0, "["), "text", F.when(number < count - 1, "]"))
@@ -91,3 +85,13 @@ def read_large_file(spark: SparkSession, path: str) -> DataFrame:
     if damaged:
         raise DamagedFile(_NOT_RECORDS)
     return parsed.select("record_id", F.inline("records"))
+
+
+def read_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one JSON array of any size; ``record_id`` is their zero-based position.
+
+    Many tasks share the file, whatever its layout. Raises ``DamagedFile`` for a file that
+    ``check_files`` would reject.
+    """
+    with read_pieces(spark, path, JSON_ARRAY) as (pieces, count):
+        return _parse_pieces(pieces, count)

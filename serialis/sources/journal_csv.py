@@ -116,13 +116,7 @@ def all_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def read_large_file(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one CSV file of any size, with the columns of ``parse_files``.
-
-    Many tasks share the file, even if its cells hold line breaks. Raises ``DamagedFile`` for a file
-    that ``check_files`` would reject, and for one with a lone quote outside quoted cells.
-    """
-    pieces, _ = read_pieces(spark, path, CSV)
+def _parse_pieces(pieces: DataFrame) -> DataFrame:
     first_line = pieces.where("number = 0").select(F.col("text").alias("file_text"))
     header, reason = _split_files(first_line).select("header", "reason").first()
     if reason:
@@ -143,3 +137,13 @@ def read_large_file(spark: SparkSession, path: str) -> DataFrame:
     if damaged:
         raise DamagedFile("a record has a stray quote or more cells than the header")
     return records.drop("is_whole")
+
+
+def read_large_file(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one CSV file of any size, with the columns of ``parse_files``.
+
+    Many tasks share the file, even if its cells hold line breaks. Raises ``DamagedFile`` for a file
+    that ``check_files`` would reject, and for one with a lone quote outside quoted cells.
+    """
+    with read_pieces(spark, path, CSV) as (pieces, _):
+        return _parse_pieces(pieces)

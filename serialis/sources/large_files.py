@@ -8,6 +8,7 @@ second pass cuts the records. Only those that straddle two blocks are shuffled.
 
 import sys
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
@@ -19,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialis.sources.workspace import materialize_counting
+from serialis.sources.workspace import materialize_counting, release
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -125,8 +126,7 @@ def _entries(lines: DataFrame, file_size: int, syntax: Syntax) -> dict[int, tupl
     return entries
 
 
-def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> tuple[DataFrame, int]:
-    """The ``text`` between the separators of a file with its ``number`` from 0, and how many."""
+def _cut_file(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
     file = spark.read.text(str(path), lineSep=syntax.separator.decode())
     if len(file.inputFiles()) != 1:
         raise DamagedFile(f"{path} is not one readable file")
@@ -135,12 +135,11 @@ def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> tuple[DataFra
     lines = file.selectExpr("_metadata.file_block_start AS block", "binary(value) AS line")
     cut = partial(_cut, syntax, _entries(lines, first_row.file_size, syntax))
     pieces = lines.mapInArrow(cut, "block_no bigint, place bigint, is_part boolean, text binary")
-    pieces, garbled = materialize_counting(
-        pieces.withColumn("text", F.col("text").cast("string")), ~F.is_valid_utf8("text")
-    )
-    if garbled:
-        raise DamagedFile("file is not UTF-8")
+    return pieces.withColumn("text", F.col("text").cast("string"))
 
+
+def _numbered(pieces: DataFrame) -> tuple[DataFrame, int]:
+    """Number the pieces through the file, and join those that straddle blocks."""
     ended = sorted(pieces.where("is_part").groupBy("block_no").max("place").collect())
     firsts = list(accumulate((count for _, count in ended), initial=0))
     if not firsts[-1]:
@@ -154,3 +153,18 @@ def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> tuple[DataFra
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "text")))["text"]
     joined = parts.agg(F.concat_ws("", in_order).alias("text"))
     return numbered.where("NOT is_part").select("number", "text").union(joined), firsts[-1]
+
+
+@contextmanager
+def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> Iterator[tuple[DataFrame, int]]:
+    """The ``text`` between the separators of a file with its ``number`` from 0, and how many.
+
+    The pieces lie in scratch space until the ``with`` block ends.
+    """
+    pieces, garbled = materialize_counting(_cut_file(spark, path, syntax), ~F.is_valid_utf8("text"))
+    try:
+        if garbled:
+            raise DamagedFile("file is not UTF-8")
+        yield _numbered(pieces)
+    finally:
+        release(pieces)

@@ -18,7 +18,7 @@ SIGNS = ['"', ",", "\n", "\r\n", "\n\n", "a", " ", "\\", "é", "😀", "]", "},{
 
 @pytest.fixture(autouse=True)
 def small_blocks(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.files.maxPartitionBytes": "400"})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
 
 
@@ -44,7 +44,7 @@ def test_csv_is_cut_between_records_only(spark, deliver, line_end):
     writer = csv.writer(file, lineterminator=line_end)
     writer.writerow(["Extra\ncolumn", *reversed(journal_csv.HEADERS)])
     writer.writerows(cells[start : start + 9 - start % 2] for start in range(0, len(cells), 9))
-    text = f"﻿{line_end}{file.getvalue()}".removesuffix("\n")
+    text = f"\ufeff{line_end}{file.getvalue()}".removesuffix("\n")
 
     assert bag(journal_csv.read_large_file(spark, deliver(text))) == bag(
         (row_no, *row.values()) for row_no, row in enumerate(csv_records(text))

@@ -7,7 +7,7 @@ from tests.support import bag, frame
 
 
 def test_any_text_survives_as_a_name_and_as_a_value(spark, tmp_path):
-    texts = ["", " a+b*~%7E ", "rdf:", "schema:é/#", 'x\\n\\"\n\r\t \x85😀', "_:b", '" . #']
+    texts = ["", " a+b*~%7E ", "rdf:", "schema:é/#", 'x\\n\\"\n\r\t\u2028\x85😀', "_:b", '" . #']
     triples = [(text, name, text) for text in texts for name in (text, "rdf:type")]
     write_triples(frame(spark, SCHEMAS["journal_triples"], triples * 2), tmp_path / "rdf")
     assert bag(read_triples(spark, tmp_path / "rdf").drop("line")) == bag(triples)
