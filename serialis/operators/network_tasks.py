@@ -47,9 +47,9 @@ def _stepper(
 
 
 def nearest_holders(facts: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from the holders of all labels at once, over whole components.
+    """Breadth-first search for all labels at once.
 
-    Each row says that its ``node`` is in a ``group`` or that it holds a ``label``.
+    Each row says that its ``node`` is in a ``group``, or is at most ``hops`` away from a ``label``.
     """
     node, nodes = pd.factorize(facts["node"])
     label, labels = pd.factorize(facts["label"])
@@ -58,10 +58,16 @@ def nearest_holders(facts: pd.DataFrame) -> pd.DataFrame:
     to_groups = _stepper(node[is_member], group[is_member], len(labels))
     to_nodes = _stepper(group[is_member], node[is_member], len(labels))
 
-    levels = [node[~is_member] * len(labels) + label[~is_member]]
-    while len(levels[-1]):
-        reached = to_nodes(to_groups(levels[-1]))
-        levels.append(np.setdiff1d(reached, np.concatenate(levels[-2:]), assume_unique=True))
+    known = node[~is_member] * len(labels) + label[~is_member]
+    known_hops = facts["hops"].to_numpy()[~is_member]
+    levels = [known[known_hops == 0]]
+    while len(levels[-1]) or len(known):
+        is_ahead = ~np.isin(known, levels[-1])
+        known, known_hops = known[is_ahead], known_hops[is_ahead]
+        reached = np.append(to_nodes(to_groups(levels[-1])), known[known_hops == len(levels)])
+        # Links have no direction, so a hop can only fall back into the last two levels.
+        behind = np.concatenate(levels[-2:])
+        levels.append(np.setdiff1d(pd.unique(reached), behind, assume_unique=True))
 
     place, held = np.divmod(np.concatenate(levels), len(labels))
     hops = np.repeat(np.arange(len(levels), dtype="int32"), [len(level) for level in levels])

@@ -6,12 +6,13 @@ scratch space, so lineage stays short and a lost executor costs one step at most
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.text import join_list
-from serialis.operators.keyed import skew_join, union_all
+from serialis.operators.keyed import first_per_key, skew_join, with_keys_in
 from serialis.operators.network_tasks import component_roots, nearest_holders
 from serialis.sources.workspace import materialize, materialize_counting, release
 
@@ -20,7 +21,15 @@ MOST_LINKS_PER_TASK = 500_000
 # The search steps (memberships times labels) that a task is given on average.
 STEPS_PER_TASK = 2_000_000
 
+# A region is what this many merging passes make of a component that is too large for one task.
+_REGION_PASSES = 3
+
 _ENDS = ("node", "neighbour")
+_DISTANCES = "node string, label string, hops int"
+
+
+def _star_links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.array_min("nodes"), F.explode("nodes")).toDF(*_ENDS)
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
@@ -61,8 +70,7 @@ def components(groups: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK
     the number of passes is logarithmic even for long chains. When few enough links remain between
     the merged nodes, one task finishes them.
     """
-    links = groups.select(F.array_min("nodes"), F.explode("nodes")).toDF(*_ENDS)
-    levels = []
+    links, levels = _star_links(groups), []
     while True:
         levels.append(materialize(_choose_parents(links, seed=len(levels))))
         superseded = links
@@ -86,21 +94,50 @@ def components(groups: DataFrame, most_links_per_task: int = MOST_LINKS_PER_TASK
     return roots.toDF("node", "component")
 
 
-def _search_by_joins(facts: DataFrame) -> DataFrame:
-    members = materialize(facts.select("node", "group").dropna())
-    frontier, size = materialize_counting(facts.select("node", "label").dropna())
-    levels = []
-    while size:
-        levels.append(frontier)
-        entered = skew_join(members, frontier, ["node"]).select("group", "label").distinct()
-        reached = skew_join(members, entered, ["group"]).select("node", "label").distinct()
-        # Links have no direction, so a hop can only fall back into the last two levels.
-        fresh = reached.join(union_all(levels[-2:]), ["node", "label"], "left_anti")
-        frontier, size = materialize_counting(fresh)
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    distances = materialize(union_all(numbered))
-    release(members, frontier, *levels)
-    return distances
+def _deal_regions(members: DataFrame, share_links: int, shares: int) -> DataFrame:
+    """Add a ``share`` that keeps nearby groups together, but cuts up the crowd around a hub."""
+    groups = members.groupBy("group").agg(F.collect_list("node").alias("nodes"))
+    links, levels, steps = _star_links(groups), [], []
+    for seed in range(_REGION_PASSES):
+        steps.append(materialize(links))
+        levels.append(materialize(_choose_parents(steps[-1], seed)))
+        links = _links_between_parents(steps[-1], levels[-1])
+    placed = groups.withColumn("node", F.array_min("nodes"))
+    placed = skew_join(placed, reduce(_lift, levels), ["node"])
+    sizes = placed.groupBy("parent").agg(F.ceil(F.sum(F.size("nodes")) / share_links).alias("cuts"))
+    share = F.pmod(F.xxhash64("parent", F.pmod(F.xxhash64("group"), "cuts")), F.lit(shares))
+    dealt = skew_join(placed, sizes, ["parent"]).withColumn("share", share)
+    dealt = materialize(dealt.select("share", F.explode("nodes").alias("node"), "group"))
+    release(*steps, *levels)
+    return dealt
+
+
+def _search_by_regions(facts: DataFrame, most_links_per_task: int) -> DataFrame:
+    """Search each share to its end, and pass shorter distances on until there are none."""
+    links, labels = facts.agg(F.count("group"), F.count_distinct("label")).first()
+    share_links = max(1, min(most_links_per_task, STEPS_PER_TASK // labels))
+    shares = math.ceil(links / share_links)
+    members = _deal_regions(facts.select("node", "group").dropna(), share_links, shares)
+    homes = members.select("node", "share").distinct()
+
+    holders = facts.selectExpr("node", "label", "0 AS hops", "true AS is_new").dropna()
+    best, news = materialize_counting(holders)
+    while news:
+        starts = skew_join(homes, best.where("is_new"), ["node"])
+        awake = with_keys_in(members, starts, ["share"])
+        found = _search_shares(awake.unionByName(starts, allowMissingColumns=True), shares)
+        offers = best.withColumn("is_new", F.lit(False)).union(found.select("*", F.lit(True)))
+        superseded, offers = best, first_per_key(offers, ["node", "label"], ["hops", "is_new"])
+        best, news = materialize_counting(offers, F.col("is_new"))
+        release(superseded)
+    release(members)
+    return best.drop("is_new")
+
+
+def _search_shares(facts: DataFrame, shares: int) -> DataFrame:
+    # A fixed number of partitions, because the small input says little about the work.
+    by_share = facts.repartition(shares, "share").groupBy("share")
+    return by_share.applyInPandas(nearest_holders, _DISTANCES)
 
 
 def _search_in_tasks(facts: DataFrame, total_steps: int) -> DataFrame:
@@ -111,14 +148,8 @@ def _search_in_tasks(facts: DataFrame, total_steps: int) -> DataFrame:
     every_copy, one_copy = F.sequence(F.lit(0), copies - 1), F.pmod(F.xxhash64("label"), copies)
     own_copies = F.when(F.isnull("label"), every_copy).otherwise(F.array(one_copy))
     share = (F.pmod(F.xxhash64("component"), F.lit(shares)) + F.col("copy")) % shares
-    return (
-        facts.withColumn("copy", F.explode(own_copies))
-        .select(share.alias("share"), "node", "group", "label")
-        # A fixed number of partitions, because the small input says little about the work.
-        .repartition(shares, "share")
-        .groupBy("share")
-        .applyInPandas(nearest_holders, "node string, label string, hops int")
-    )
+    dealt = facts.withColumn("copy", F.explode(own_copies)).withColumn("share", share)
+    return _search_shares(dealt.selectExpr("share", "node", "group", "label", "0 AS hops"), shares)
 
 
 def label_distances(
@@ -127,7 +158,7 @@ def label_distances(
     """For each ``node`` of a group and each ``label`` it reaches, the fewest ``hops`` to a holder.
 
     Components are sized first. Those that fit a task are searched there, in one stage however long
-    their chains. Larger ones are searched by joins, hop by hop.
+    their chains. Larger ones are searched region by region, many hops to a pass.
     """
     named = groups.withColumn("group", F.md5(join_list("nodes")))
     members = named.select(F.explode("nodes").alias("node"), "group")
@@ -147,4 +178,4 @@ def label_distances(
     if not oversized:
         return distances
     large = skew_join(facts, costs.where(~fits), ["component"], "left_semi")
-    return distances.unionByName(_search_by_joins(large))
+    return distances.unionByName(_search_by_regions(large, most_links_per_task))

@@ -61,17 +61,20 @@ def _with_reason(files: DataFrame) -> DataFrame:
     return judged.withColumn("records", F.when(F.isnull("reason"), records))
 
 
+def open_files(files: DataFrame) -> DataFrame:
+    """The columns of ``check_files``, and those that ``records_in`` needs."""
+    record_count = F.array_size("records").cast("long").alias("record_count")
+    return _with_reason(files).select(*files.columns, record_count, "reason", "records")
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Add to each ``file_text`` the ``reason`` for rejecting it or else its ``record_count``."""
-    record_count = F.array_size("records").cast("long").alias("record_count")
-    return _with_reason(files).select(*files.columns, record_count, "reason")
+    return open_files(files).drop("records")
 
 
-def parse_files(files: DataFrame, *kept: str) -> DataFrame:
-    """The records of every acceptable file; ``record_id`` is their zero-based position."""
-    records = _with_reason(files).select(
-        *kept, F.posexplode("records").alias("record_id", "record")
-    )
+def records_in(opened: DataFrame, *kept: str) -> DataFrame:
+    """The records of every acceptable opened file; ``record_id`` is their zero-based position."""
+    records = opened.select(*kept, F.posexplode("records").alias("record_id", "record"))
     return records.select(*kept, "record_id", "record.*")
 
 

@@ -68,10 +68,15 @@ def _split_files(files: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -
     )
 
 
+def open_files(files: DataFrame) -> DataFrame:
+    """The columns of ``check_files``, and those that ``records_in`` needs."""
+    record_count = F.when(F.isnull("reason"), F.size("records") - 1).cast("long")
+    return _split_files(files).drop("lines").withColumn("record_count", record_count)
+
+
 def check_files(files: DataFrame) -> DataFrame:
     """Add to each ``file_text`` the ``reason`` for rejecting it or else its ``record_count``."""
-    record_count = F.when(F.isnull("reason"), F.size("records") - 1).cast("long")
-    return _split_files(files).select(*files.columns, record_count.alias("record_count"), "reason")
+    return open_files(files).select(*files.columns, "record_count", "reason")
 
 
 def parse_files(files: DataFrame, *kept: str) -> DataFrame:
@@ -79,12 +84,16 @@ def parse_files(files: DataFrame, *kept: str) -> DataFrame:
 
     Cells that a record or a file lacks are empty.
     """
+    return records_in(open_files(files), *kept)
+
+
+def records_in(opened: DataFrame, *kept: str) -> DataFrame:
+    """``parse_files`` for the result of ``open_files``."""
     body = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
     places = F.transform(F.lit(list(HEADERS)), lambda name: F.array_position("header", name) - 1)
     declared = F.transform("places", lambda place: or_blank(_unquote(F.get("cells", place))))
     records = (
-        _split_files(files)
-        .withColumn("places", places.cast("array<int>"))
+        opened.withColumn("places", places.cast("array<int>"))
         .select(*kept, "places", F.posexplode(body).alias("row_no", "cells"))
         .withColumn("declared", declared)
     )

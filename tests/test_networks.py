@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -35,6 +36,7 @@ def test_components_equal_a_plain_search(spark, most_links_per_task):
         found.setdefault(component, []).append(node)
     expected = {tuple(sorted(hops_from(group, groups))) for group in groups if group}
     assert bag(map(sorted, found.values())) == bag(expected)
+    assert all(name == min(nodes) for name, nodes in found.items())
 
 
 @pytest.mark.parametrize("most_links_per_task", [2, 10_000])
@@ -52,3 +54,12 @@ def test_distances_equal_a_plain_search(spark, most_links_per_task, monkeypatch)
         for label, nodes in holders.items()
         for node, hops in hops_from(nodes, groups).items()
     )
+
+
+def test_a_chain_too_large_for_a_task_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    searches = Mock(wraps=networks._search_shares)
+    monkeypatch.setattr(networks, "_search_shares", searches)
+    holder = frame(spark, "node string, label string", [("c000", "one")])
+    found = label_distances(as_table(spark, chain("c", 40)), holder, most_links_per_task=30)
+    assert bag(found) == bag((f"c{hops:03d}", "one", hops) for hops in range(41))
+    assert searches.call_count <= 10
