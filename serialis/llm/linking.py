@@ -30,6 +30,7 @@ BLOCK_BYTES = 4 << 20
 # Every node weighs at least this much, which bounds the number of nodes in a block.
 _LEAST_NODE_BYTES = 4096
 _BLOCKS_PER_ROW = 1024
+_POOLING_PASSES = 2
 # A token that more sets share is counted by matrix product, one of fewer sets pair by pair.
 _FEW_HOLDERS = 16
 _MATRIX_CELLS = 4 << 20
@@ -74,16 +75,30 @@ def jaccard_matrix(
     return similarity
 
 
-def _with_leaders(nodes: DataFrame) -> DataFrame:
-    """``node``, ``weight`` and ``leaders``: the two lowest hashes that head its probed buckets."""
+def _homes(nodes: DataFrame) -> DataFrame:
+    """``node``, ``weight`` and a ``home`` that it shares with most of the nodes that it meets.
+
+    A node follows the heads of the buckets that it probes, and takes the lowest home among its
+    fellow followers. That draws in the fringe of a large family, whose every small home would
+    otherwise need a tile with the whole family. Homes affect only the cost, never the result.
+    """
     rank = F.xxhash64("node")
     heads = nodes.select(F.explode("indexed").alias("bucket"), rank.alias("head"))
     heads = heads.groupBy("bucket").agg(F.min("head").alias("head"))
     weight = F.greatest("weight", F.lit(_LEAST_NODE_BYTES)).alias("weight")
     probes = nodes.select("node", weight, F.explode("probed").alias("bucket"))
-    leaders = F.slice(F.sort_array(F.collect_set(F.least("head", rank))), 1, 2)
-    met = skew_join(probes, heads, ["bucket"])
-    return met.groupBy("node", "weight").agg(leaders.alias("leaders"))
+    followed = F.array_union(F.collect_set("head"), F.array(rank)).alias("heads")
+    led = materialize(skew_join(probes, heads, ["bucket"]).groupBy("node", "weight").agg(followed))
+
+    homes = led.withColumn("home", F.array_min("heads"))
+    for _ in range(_POOLING_PASSES):
+        follows = homes.select("node", "weight", "home", F.explode("heads").alias("head"))
+        lowest = follows.groupBy("head").agg(F.min("home").alias("home"))
+        offers = skew_join(follows.drop("home"), lowest, ["head"]).groupBy("node", "weight")
+        homes = offers.agg(F.collect_list("head").alias("heads"), F.min("home").alias("home"))
+    homes = materialize(homes.drop("heads"))
+    release(led)
+    return homes
 
 
 def _with_shares(rows: DataFrame, key: str, share_bytes: int) -> DataFrame:
@@ -110,21 +125,20 @@ def _groups_in_tiles(members: DataFrame, nodes: DataFrame, compare: Compare) ->
     return materialize(_compare_tiles(members, nodes, connect, "nodes array<bigint>"))
 
 
-def _cores(led: DataFrame, nodes: DataFrame, compare: Compare, block_bytes: int) -> DataFrame:
+def _cores(homes: DataFrame, nodes: DataFrame, compare: Compare, block_bytes: int) -> DataFrame:
     """The ``core`` of each ``node`` that lies in a connected group larger than a block.
 
-    The followers of a popular leader are dealt out at random twice. The tiles of the two deals
-    overlap, so a large family of near copies is connected with work in proportion to its size.
+    The nodes of a crowded home are dealt out at random twice. The tiles of the two deals overlap,
+    so a large family of near copies is connected with work in proportion to its size.
     """
-    two_leaders = F.array(F.array_min("leaders"), F.array_max("leaders"))
-    deals = led.select("node", "weight", F.posexplode(two_leaders).alias("deal", "leader"))
-    crowds = _with_shares(deals, "leader", block_bytes).where(F.col("shares") > 2)
-    tile = F.xxhash64("leader", F.pmod(F.xxhash64("node", "deal"), "shares"))
+    crowds = _with_shares(homes, "home", block_bytes).where(F.col("shares") > 2)
+    crowds = crowds.withColumn("deal", F.explode(F.lit([0, 1])))
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("node", "deal"), "shares"))
     members, count = materialize_counting(crowds.select(tile.alias("tile"), "node"))
-    cores = empty_table(led.sparkSession, "node bigint, core bigint")
+    cores = empty_table(homes.sparkSession, "node bigint, core bigint")
     if count:
         groups = _groups_in_tiles(members, nodes, compare)
-        connected = materialize(components(groups).toDF("node", "core").join(led, "node"))
+        connected = materialize(components(groups).toDF("node", "core").join(homes, "node"))
         large = _with_shares(connected, "core", block_bytes).where(F.col("shares") > 1)
         cores = materialize(large.select("node", "core"))
         release(groups, connected)
@@ -133,11 +147,10 @@ def _cores(led: DataFrame, nodes: DataFrame, compare: Compare, block_bytes: int)
 
 
 def _tile_members(
-    led: DataFrame, nodes: DataFrame, cores: DataFrame, block_bytes: int
+    homes: DataFrame, nodes: DataFrame, cores: DataFrame, block_bytes: int
 ) -> DataFrame:
     """``tile``, ``block`` and ``node`` for all candidates but those within one core."""
-    home = F.coalesce("core", F.array_min("leaders"))
-    homes = led.join(cores, "node", "left").withColumn("home", home)
+    homes = homes.join(cores, "node", "left").withColumn("home", F.coalesce("core", "home"))
     share = F.pmod(F.xxhash64("node"), "shares")
     blocks = _with_shares(homes, "home", block_bytes).select(
         "node",
@@ -178,11 +191,11 @@ def linked_components(
 
     Pairs that are known to be connected already are not compared; all other candidates are.
     """
-    led = materialize(_with_leaders(nodes))
-    cores = _cores(led, nodes, compare, block_bytes)
-    members = _tile_members(led, nodes, cores, block_bytes)
+    homes = _homes(nodes)
+    cores = _cores(homes, nodes, compare, block_bytes)
+    members = _tile_members(homes, nodes, cores, block_bytes)
     groups = _groups_in_tiles(members, nodes, compare)
-    release(led, members)
+    release(homes, members)
     return components(groups.union(cores.select(F.array("node", "core"))))
 
 
@@ -200,10 +213,10 @@ def linked_pairs(nodes: DataFrame, compare: Compare, block_bytes: int = BLOCK_BY
             {"left_id": ids[left], "right_id": ids[right], "similarity": similarity[left, right]}
         )
 
-    led = materialize(_with_leaders(nodes))
+    homes = _homes(nodes)
     no_cores = empty_table(nodes.sparkSession, "node bigint, core bigint")
-    members = _tile_members(led, nodes, no_cores, block_bytes)
-    release(led)
+    members = _tile_members(homes, nodes, no_cores, block_bytes)
+    release(homes)
     schema = "left_id bigint, right_id bigint, similarity double"
     return _compare_tiles(members, nodes, pairs, schema)
 
