@@ -1,5 +1,7 @@
 """Array-at-a-time handling of the texts that a task receives."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -43,6 +45,13 @@ def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slic
     return slices(pc.binary_length(texts).to_numpy(), most_bytes)
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and would otherwise hold on to the most that any task has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def apply_kernel(
     text: Column | str, kernel: Kernel, returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -52,6 +61,7 @@ def apply_kernel(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield kernel(texts[part])
+            _return_free_memory()
 
     # Without the mark, the optimizer may copy the costly call into filters above it.
     return F.arrow_udf(apply, returns).asNondeterministic()(valid_text(text))
