@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialis.llm.batches import valid_text
 from serialis.llm.embeddings import near_duplicate_vectors
 from serialis.llm.jaccard import jaccard_groups
 from serialis.llm.lattice import Vocabulary
 from serialis.llm.licenses import scan_licenses
 from serialis.llm.packing import pack_documents
 from serialis.llm.quality import GOOD_FROM, quality_score, train_quality_model
-from serialis.llm.segmentation import decode_pieces, encode_pieces
+from serialis.llm.segmentation import encode_pieces
 from serialis.llm.tables import read_corpus, read_labels
 from serialis.llm.tokenizing import Encoder, tokenizer_file
 from serialis.llm.toxicity import TOXIC_FROM, assess_toxicity, learn_lexicon
@@ -102,14 +101,6 @@ def piece_segmentations(
 ) -> DataFrame:
     """The four best segmentations of each document, and whether the best decodes to its text."""
     vocabulary = Vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = read_corpus(spark, data_dir).select(
-        "doc_id",
-        F.md5(valid_text("text")).alias("digest"),
-        encode_pieces("text", vocabulary).alias("found"),
-    )
-    return encoded.select(
-        "doc_id",
-        F.size("found.ids").cast("bigint").alias("n_pieces"),
-        "found.*",
-        (F.md5(decode_pieces("found.ids", vocabulary)) == F.col("digest")).alias("round_trips"),
-    )
+    found = encode_pieces("text", vocabulary).alias("found")
+    encoded = read_corpus(spark, data_dir).select("doc_id", found)
+    return encoded.select("doc_id", F.size("found.ids").cast("bigint").alias("n_pieces"), "found.*")

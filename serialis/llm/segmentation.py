@@ -28,7 +28,7 @@ from serialis.llm.batches import (
 from serialis.llm.lattice import UNITS_PER_NAT, UNREACHABLE, Lattice, Vocabulary
 
 _SEGMENTATION = (
-    "struct<ids array<int>, score double, "
+    "struct<ids array<int>, score double, round_trips boolean, "
     "alternatives array<struct<score double, start int, stop int, ids array<int>>>>"
 )
 _ALTERNATIVE = pa.struct(
@@ -60,6 +60,17 @@ def _alternatives(
     return found[:most]
 
 
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    surfaces, unknown_id = pa.array(vocabulary.surfaces, pa.binary()), vocabulary.unknown_id
+    ids = lists.flatten().fill_null(unknown_id).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id)
+    data, bounds = text_bytes(surfaces.take(ids))
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    texts = as_texts(data, bounds[bounds_of(lengths)], pa.binary())
+    trimmed = pc.binary_replace_slice(texts, 0, len(vocabulary.leading_space), b"")
+    return pc.if_else(pc.starts_with(texts, vocabulary.leading_space), trimmed, texts)
+
+
 def _segment(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.Array:
     spaced = pc.binary_join_element_wise(vocabulary.leading_space, texts.cast(pa.string()), "")
     units = cut_between(pc.if_else(pc.equal(texts, ""), "", spaced), vocabulary.is_cut)
@@ -70,9 +81,11 @@ def _segment(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.Array:
         bounds = unit_bounds[start : stop + 1]
         own = units.codes[start:stop], flat[bounds[0] : bounds[-1]], bounds - bounds[0]
         alternatives.append(_alternatives(lattice, *own, n_best - 1))
+    best_ids = as_lists(ids, unit_bounds[units.bounds])
     return as_structs(
-        ids=as_lists(ids, unit_bounds[units.bounds]),
+        ids=best_ids,
         score=np.diff(bounds_of(lattice.best_scores[units.codes])[units.bounds]) / UNITS_PER_NAT,
+        round_trips=pc.equal(_decode(vocabulary, best_ids), texts.cast(pa.binary())),
         alternatives=pa.array(alternatives, pa.list_(_ALTERNATIVE)),
     )
 
@@ -83,8 +96,8 @@ def encode_pieces(text: Column | str, vocabulary: Vocabulary, n_best: int = 4) -
 
     An alternative replaces the best ids from ``start`` to before ``stop`` by its own ``ids``; see
     ``alternative_ids``. Ties fall the same way for equal texts. A null or empty text has no ids and
-    the score 0. Texts are not normalised, so with a model that has byte pieces, every segmentation
-    decodes to exactly its text.
+    the score 0. ``round_trips`` tells whether the ids decode to exactly the text. Texts are not
+    normalised, so that fails only for unknown characters under a model without byte pieces.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
@@ -103,21 +116,11 @@ def decode_pieces(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     Control ids give nothing, null or foreign ids the unknown piece, and stray bytes U+FFFD.
     """
-    surfaces = pa.array(vocabulary.surfaces, pa.binary())
-    unknown_id, leading_space = vocabulary.unknown_id, vocabulary.leading_space
-
-    def decode_slice(lists: pa.Array, lengths: np.ndarray) -> pa.Array:
-        flat = lists.flatten().fill_null(unknown_id).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
-        data, bounds = text_bytes(surfaces.take(flat))
-        texts = as_texts(data, bounds[bounds_of(lengths)], pa.binary())
-        trimmed = pc.binary_replace_slice(texts, 0, len(leading_space), b"")
-        return pc.if_else(pc.starts_with(texts, leading_space), trimmed, texts)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             lengths = lists.value_lengths().fill_null(0).to_numpy()
             for part in slices(lengths, SLICE_BYTES):
-                yield decode_slice(lists[part], lengths[part])
+                yield _decode(vocabulary, lists[part])
 
     return F.make_valid_utf8(F.arrow_udf(decode, "binary")(ids).cast("string"))
