@@ -13,78 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.llm.batches import as_lists, as_structs
+from serialis.llm.cells import CellIndex, nearest_cells, padded_rows, unit_rows
 from serialis.llm.linking import with_component, with_first_copy
-from serialis.llm.tables import bounded_sample
 from serialis.operators.keyed import skew_join
 from serialis.operators.network_tasks import smallest_reachable
 from serialis.operators.networks import components
 from serialis.sources.workspace import materialize, materialize_counting, release
 
-_LLOYD_PASSES = 8
-_SAMPLE_PER_CELL = 32
-_PRODUCT_CELLS = 4 << 20
 _NO_CORE = -1
 
 
-def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """Vectors cut or padded to one width and scaled to length 1, in double precision."""
-    lengths = vectors.value_lengths().to_numpy()
-    rows = np.zeros((len(vectors), max(width, lengths.max())))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    rows = rows[:, :width]
-    # Scaling by a power of two first is exact, and keeps squares from overflowing or vanishing.
-    rows = np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 0.5)
-
-
-def _nearest_cells(rows: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` nearest centroids of each row, the very nearest first."""
-    step, nearest = max(1, _PRODUCT_CELLS // len(centroids)), []
-    for start in range(0, len(rows), step):
-        distances = -rows[start : start + step].astype(np.float32) @ centroids.T
-        order = np.argpartition(distances, (0, count - 1), axis=1)
-        nearest.append(order[:, :count].astype(np.int32))
-    return np.concatenate(nearest)
-
-
-def _set_apart(centroids: np.ndarray, most_cosine: float) -> np.ndarray:
-    """The centroids that are not close to an earlier one."""
-    step, is_close = max(1, _PRODUCT_CELLS // len(centroids)), []
-    for start in range(0, len(centroids), step):
-        close = centroids[start : start + step] @ centroids[: start + step].T > most_cosine
-        is_close.append(np.tril(close, start - 1).any(axis=1))
-    return centroids[~np.concatenate(is_close)]
-
-
-def spherical_kmeans(rows: np.ndarray, count: int, most_cosine: float) -> np.ndarray:
-    """Up to ``count`` unit centroids for unit rows in random order, none too close to another.
-
-    Left alone, a large family of near copies would draw many centroids and be torn between them.
-    """
-    centroids = _set_apart(rows[:count].astype(np.float32), most_cosine)
-    for _ in range(_LLOYD_PASSES):
-        sums = np.zeros(centroids.shape)
-        np.add.at(sums, _nearest_cells(rows, centroids, 1)[:, 0], rows)
-        norms = np.linalg.norm(sums, axis=1)
-        centroids[norms > 0] = sums[norms > 0] / norms[norms > 0, None]
-        centroids = _set_apart(centroids, most_cosine)
-    return centroids
-
-
-def _fit_cells(
-    vectors: DataFrame, count: int, threshold: float, most_sample_values: int
-) -> np.ndarray:
-    width = vectors.agg(F.mode(F.size("embedding"), True)).first()[0]
-    if width is None:
-        return np.ones((1, 1), np.float32)
-    most_rows = max(1, min(count * _SAMPLE_PER_CELL, most_sample_values // width))
-    sample = bounded_sample(vectors, "node", most_rows)
-    sample = sample.select(F.xxhash64("node").alias("draw"), F.slice("embedding", 1, width))
-    rows = _unit_rows(sample.toArrow().sort_by("draw")[1].combine_chunks(), width)
-    twice_the_angle = 2 * max(threshold, 0) ** 2 - 1
-    return spherical_kmeans(rows, min(count, math.ceil(len(rows) / 4)), twice_the_angle)
-
-
 def _assignment(centroids: np.ndarray, count: int, threshold: float) -> Column:
     """A vector's nearest ``cells``, and the ``centre`` that it is very close to, if any."""
     count, width = min(count, len(centroids)), centroids.shape[1]
@@ -92,8 +30,8 @@ def _assignment(centroids: np.ndarray, count: int, threshold: float) -> Column:
 
     def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
-            rows = _unit_rows(vectors, width)
-            cells = _nearest_cells(rows, centroids, count)
+            rows = unit_rows(vectors, width)
+            cells = nearest_cells(rows, centroids, count)
             nearest = centroids[cells[:, 0]].astype(float)
             cosines = (rows * nearest).sum(axis=1) / np.linalg.norm(nearest, axis=1)
             is_close = (cosines >= half_the_angle) & (vectors.value_lengths().to_numpy() == width)
@@ -151,14 +89,14 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     cell, width, low, high = (tile[name][0].as_py() for name in ("cell", "width", "low", "high"))
     tile = tile.sort_by("node")
     ids, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    rows = _unit_rows(tile["embedding"].combine_chunks(), width)
+    rows = unit_rows(tile["embedding"].combine_chunks(), width)
     lefts, rights = np.flatnonzero(block == low), np.flatnonzero(block == high)
     is_linked = rows[lefts] @ rows[rights].T >= threshold
     left, right = np.nonzero(np.triu(is_linked, 1) if low == high else is_linked)
     left, right = lefts[left], rights[right]
 
     # A pair that shares several cells counts in the first of them.
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    cells = padded_rows(tile["cells"].combine_chunks(), filler=cell)
     for own in cells.T:
         met_before = (own[left] < cell) & (own[left, None] == cells[right]).any(axis=1)
         left, right = left[~met_before], right[~met_before]
@@ -186,9 +124,9 @@ def near_duplicate_vectors(
 
     There are as many cells as give each about ``cell_rows`` members. They are fitted on a sample of
     at most ``most_sample_values`` numbers, at least four vectors per cell, which also bounds the
-    centroids that tasks receive. Every vector joins its ``cells_per_vector`` nearest cells, and all
-    links within a cell are found, however many. No link is false; a pair that shares no cell is
-    missed.
+    centroids that tasks receive. Every vector joins its ``cells_per_vector`` nearest cells. A cell
+    that comes out crowded is split in the same way, on a sample of its own. All links within a cell
+    are found, however many. No link is false; a pair that shares no cell is missed.
 
     Each row comes back with ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id it reaches) and ``kept`` (it has that id). Equal vectors and repeated rows link with
@@ -211,14 +149,14 @@ def near_duplicate_vectors(
         .drop("digest")
         .toDF("node", "copies", "embedding")
     )
-    cell_count = math.ceil(count * cells_per_vector / cell_rows)
-    centroids = _fit_cells(vectors, cell_count, threshold, most_sample_values)
+    index = CellIndex(threshold, cells_per_vector, cell_rows, most_sample_values)
+    centroids = index.fit(vectors, count)
     found = vectors.withColumn("found", _assignment(centroids, cells_per_vector, threshold))
     assigned = materialize(found.select(*vectors.columns, "found.*"))
     placed = _with_cores(assigned, least_rows=block_rows // 4)
     within_cores = placed.dropna(subset="root").selectExpr("node", "core_rows - copies", "root")
     linked = materialize(
-        _tiles(placed, block_rows)
+        _tiles(index.split_crowded(placed, centroids.shape[1]), block_rows)
         .groupBy("cell", "width", "low", "high")
         .applyInArrow(link, "node bigint, links bigint, root bigint")
         .union(within_cores)

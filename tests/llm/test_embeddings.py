@@ -1,7 +1,10 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from serialis.llm.cells import CellIndex
 from serialis.llm.embeddings import near_duplicate_vectors
 from tests.llm.support import smallest_linked, with_clashing_columns
 from tests.support import bag, frame
@@ -26,18 +29,39 @@ def all_links(vectors):
     return (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
-def test_recall_at_the_threshold_without_false_links(spark):
+@pytest.mark.parametrize(
+    "sizes",
+    [{"cell_rows": 100}, {"cell_rows": 20, "most_sample_values": 8192}],
+    ids=["one level", "split cells"],
+)
+def test_recall_at_the_threshold_without_false_links(spark, sizes):
     random = np.random.default_rng(0)
     bases = unit(random.normal(size=(2500, 64)))
     vectors = np.vstack([bases, 3 * turned(bases, random.uniform(0.945, 0.96, 2500), random)])
     table = table_of(spark, enumerate(vectors.tolist()))
-    found = near_duplicate_vectors(table, cell_rows=100).orderBy("vec_id").collect()
+    found = near_duplicate_vectors(table, **sizes).orderBy("vec_id").collect()
 
     links, expected = np.array([row.n_links for row in found]), all_links(vectors).sum(axis=1)
     assert (links <= expected).all()
     assert links.sum() / expected.sum() >= 0.97
 
 
+def test_only_cells_crowded_with_loose_vectors_get_parts(spark):
+    random = np.random.default_rng(3)
+    centre = np.tile(unit(random.normal(size=(1, 64))), (3000, 1))
+    vectors = turned(centre, np.full(3000, 0.6), random).tolist()
+    rows = [(node, one, None, [0, 1] if node < 50 else [0]) for node, one in enumerate(vectors)]
+    rows += [(node, vectors[0], 2, [2]) for node in range(3000, 6000)]
+    schema = "node bigint, embedding array<double>, centre int, cells array<int>"
+
+    index = CellIndex(0.95, cells_per_vector=4, cell_rows=100, most_sample_values=64_000)
+    split = index.split_crowded(frame(spark, schema, rows), 64)
+    sizes = dict(split.select(F.explode("cells")).groupBy("col").count().collect())
+    assert (sizes.pop(1), sizes.pop(2)) == (50, 3000)
+    assert sum(sizes.values()) == 4 * 3000
+    assert max(sizes.values()) < 200
+
+
 def test_a_crowded_cell_is_split_into_blocks_and_counts_each_pair_once(spark):
     random = np.random.default_rng(1)
     centre = np.tile(unit(random.normal(size=(1, 8))), (300, 1))
