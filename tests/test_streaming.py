@@ -1,6 +1,8 @@
 """Streams across restarts, with the arrival orders that are hardest for each job."""
 
 import json
+import subprocess
+import sys
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -110,7 +112,9 @@ def test_a_retry_in_a_later_batch_is_answered_once(spark, tmp_path, deliver):
     )
 
 
-def test_a_job_resumes_from_its_target(spark, awkward_dir, awkward_sql, tmp_path, monkeypatch):
+def test_another_process_resumes_a_job_from_its_target(
+    spark, awkward_dir, awkward_sql, tmp_path, monkeypatch, pytestconfig
+):
     apply_once = FollowingStore._apply_once
 
     def stop_at_the_second_batch(self, batch, batch_id):
@@ -120,6 +124,13 @@ def test_a_job_resumes_from_its_target(spark, awkward_dir, awkward_sql, tmp_path
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(FollowingStore, "_apply_once", stop_at_the_second_batch)
         stream_publisher_counts(spark, awkward_dir, str(tmp_path))
+    assert PublisherCounts(spark, tmp_path).version() == 1
+
+    command = [sys.executable, "-m", "serialis", "run", "stream_publisher_counts", awkward_dir]
+    command += ["--arguments", json.dumps({"target": str(tmp_path)})]
+    subprocess.run(command, cwd=pytestconfig.rootpath, check=True, timeout=600)
+    assert PublisherCounts(spark, tmp_path).version() == 3
+
     counts = stream_publisher_counts(spark, awkward_dir, str(tmp_path))
     assert bag(counts) == bag(awkward_sql.sql(definition("stream_publisher_counts")).fetchall())
     assert PublisherCounts(spark, tmp_path).version() == 3
