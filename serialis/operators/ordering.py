@@ -29,7 +29,8 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.get(F.lit(list(offsets)), "range_no") + F.sum(weight).over(so_far)
-    return ranges.withColumn(name, total).drop("range_no")
+    one_task_each = ranges.repartitionById(max(totals, default=0) + 1, "range_no")
+    return one_task_each.withColumn(name, total).drop("range_no")
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -15,6 +15,13 @@ class UnsupportedLocation(ValueError):
     """The text does not name a folder that can be written to."""
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of the file system that the session would look in."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(given).toString()
+
+
 class Folder:
     """A folder and the few file operations that DataFrames do not offer."""
 

@@ -52,3 +52,9 @@ def literal_column(spark: SparkSession, name: str, values: list[str]) -> DataFra
     """A one-column table of a few strings."""
     strings = F.lit(values).cast("array<string>")
     return spark.range(1, numPartitions=1).select(F.explode(strings).alias(name))
+
+
+def literal_row(spark: SparkSession, **cells: object) -> DataFrame:
+    """A table of one row with these plain values."""
+    values = [F.lit(value).alias(name) for name, value in cells.items()]
+    return spark.range(1, numPartitions=1).select(*values)

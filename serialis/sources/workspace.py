@@ -2,8 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_STEPS_TO_RELEASE: ContextVar[list[TemporaryFolder]] = ContextVar("steps_to_release")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,6 +52,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, _shared_folder(spark), purpose).location
 
 
+def step_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder for an intermediate result, which ``releasing_steps`` can remove early."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), "step")
+    _STEPS_TO_RELEASE.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to scratch space and read them back.
 
@@ -57,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     which it needs to choose joins in iterative jobs. The shuffle files behind them are freed.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, _shared_folder(spark), "step")
+    folder = step_folder(spark)
     with using_settings(spark, _DROP_SHUFFLE_FILES):
         rows.write.parquet(folder.path("rows"))
     stored = spark.read.schema(rows.schema).parquet(folder.path("rows"))
@@ -76,3 +85,25 @@ def release(*steps: DataFrame) -> None:
     """Remove the files of results of ``materialize`` that nothing will read again."""
     for step in steps:
         _STEP_FOLDERS.pop(step).remove()
+
+
+@contextmanager
+def releasing_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the steps that a ``with`` block has written when it ends, also if it raises.
+
+    The block gets a function that spares a result of ``materialize``, and returns it.
+    """
+    outer, own = _STEPS_TO_RELEASE.get([]), []
+
+    def keep(step: DataFrame) -> DataFrame:
+        own.remove(_STEP_FOLDERS[step])
+        outer.append(_STEP_FOLDERS[step])
+        return step
+
+    token = _STEPS_TO_RELEASE.set(own)
+    try:
+        yield keep
+    finally:
+        _STEPS_TO_RELEASE.reset(token)
+        for folder in own:
+            folder.remove()

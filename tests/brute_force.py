@@ -3,7 +3,9 @@
 import csv
 import io
 import json
+import re
 
+from serialis.operators.journals import FIELDS, VERSION_FIELDS
 from serialis.sources.journal_csv import HEADERS, REQUIRED_HEADERS
 
 END_MARK = "end of file"
@@ -90,3 +92,27 @@ def stored_assignments(files):
         for entry in record["categories"]
         for area in record["areas"]
     ]
+
+
+def catalogue_of_files(journal_files, category_files):
+    """Each journal's fields, categories and areas, and the sources that they come from."""
+    assignments = stored_assignments(category_files)
+    assignments = [row for row in assignments if None not in (row["category"], row["area"])]
+    by_id, catalogue = {}, []
+    for row in sorted(stored_journals(journal_files), key=lambda row: row["source_no"]):
+        if re.fullmatch(r"\d{4}-\d{3,4}X?(\s*,\s*\d{4}-\d{3,4}X?)*", row["journal_ids"], re.ASCII):
+            by_id.setdefault(row["journal_ids"], []).append(row)
+
+    for journal_ids, rows in by_id.items():
+        alike = [row for row in rows if all(row[name] == rows[0][name] for name in VERSION_FIELDS)]
+        spoken = [name.strip() for row in alike for name in row["languages"].split(",")]
+        journal = rows[0] | {"languages": list(dict.fromkeys(filter(None, spoken)))}
+        tried, matches = [journal_ids.lower(), *journal_ids.lower().split(", ")], {}
+        for row in assignments:
+            if (key := row["journal_ids"].lower()) in tried:
+                matches.setdefault((row["source_no"], tried.index(key)), []).append(row)
+        (source_no, _), best = min(matches.items(), default=((None, None), []))
+        quartiles = sorted({row["category"]: row["quartile"] for row in best}.items())
+        subjects = quartiles, sorted({row["area"] for row in best})
+        catalogue.append([*map(journal.get, FIELDS), *subjects, journal["source_no"], source_no])
+    return catalogue

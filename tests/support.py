@@ -6,6 +6,7 @@ from datetime import datetime
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +77,19 @@ def listing_of(spark, *rows):
     return clean_rows(make(spark, "journal_rows", *rows))
 
 
+def numbered_rows(spark, count):
+    """Many raw journal rows; row 2500 has the title "Title 2500" and the ISSN 0002-5000."""
+    number = F.col("id")
+    cells = dict.fromkeys(StructType.fromDDL(SCHEMAS["journal_rows"]).names, F.lit(None)) | {
+        "row_id": number,
+        "source_no": F.lit(1),
+        "title": F.format_string("Title %d", number),
+        "issn": F.format_string("%04d-%03d0", F.floor(number / 1000), number % 1000),
+        "publisher": F.format_string("House %d", number % 100),
+    }
+    return spark.range(count).withColumns(cells).to(StructType.fromDDL(SCHEMAS["journal_rows"]))
+
+
 def record(identifiers, categories, areas=("Health",), **others):
     """A category record; ``categories`` is a list of (name, quartile)."""
     entries = [{"id": name, "quartile": quartile} for name, quartile in categories]

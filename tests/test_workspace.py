@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from serialis.sources.workspace import (
     CHECKPOINT_SETTING,
+    materialize,
     materialize_counting,
     release,
+    releasing_steps,
     scratch_folder,
 )
 from tests.support import values
@@ -25,6 +27,18 @@ def test_intermediate_results_lie_in_the_shared_folder_until_released(spark, tmp
     assert not any(file.exists() for file in files)
 
 
+def test_a_block_leaves_only_the_steps_that_it_keeps(spark):
+    def is_stored(step):
+        return Path(urlparse(step.inputFiles()[0]).path).exists()
+
+    with pytest.raises(OSError), releasing_steps():
+        with releasing_steps() as keep:
+            dropped, kept = materialize(spark.range(1)), keep(materialize(spark.range(1)))
+        assert is_stored(kept) and not is_stored(dropped)
+        raise OSError("the job failed")
+    assert not is_stored(kept)
+
+
 def test_every_scratch_folder_is_new(spark):
     assert scratch_folder(spark, "test") != scratch_folder(spark, "test")
 
