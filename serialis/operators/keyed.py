@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serialis.operators.salting import key_hash, salted_join
+
+_SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def _pick_per_key(
     pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
@@ -33,16 +37,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on text or integer keys so that adaptive execution can split hot keys of ``rows``.
+    """Join on text or integer keys so that the hot keys of ``rows`` are split over many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. A
+    side that was just aggregated on the join key is not shuffled again, which silently turns the
+    splitting off. Joining on one bit of the key's hash as well gives both sides a shuffle of their
+    own. A side that turns out to be small is still broadcast.
 
-    Spark splits a skewed partition only if both sides come straight from a shuffle. A side that was
-    just aggregated on the join key is not shuffled again, which silently turns the splitting off.
-    Joining on one bit of the key's hash as well gives both sides a shuffle of their own. A side
-    that turns out to be small is still broadcast.
+    In a session that has the splitting turned off, this is a ``salted_join``.
     """
-    # Keys are hashed as text, because equal numbers of different widths hash differently.
-    key_hash = F.xxhash64(*[F.expr(f"string(`{key}`)") for key in keys]) > 0
-    left, right = rows.withColumn("key_hash", key_hash), other.withColumn("key_hash", key_hash)
+    settings = rows.sparkSession.conf
+    is_adaptive = all(settings.get(name).lower() == "true" for name in _SKEW_SPLITTING)
+    if not is_adaptive and not rows.isStreaming:
+        return salted_join(rows, other, keys, how)
+    bit = key_hash(keys) > 0
+    left, right = rows.withColumn("key_hash", bit), other.withColumn("key_hash", bit)
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 

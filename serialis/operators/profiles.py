@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from serialis.functions.text import trim
 from serialis.operators.keyed import skew_join, with_keys_in
 from serialis.operators.ordering import with_position, with_running_total
+from serialis.operators.sketches import frequent_values, sketch_shard
 from serialis.sources.tables import literal_column
 from serialis.sources.workspace import materialize
 
@@ -35,15 +36,12 @@ MISSING_MARKERS = (
 )
 PERCENTILES = (25, 50, 75)
 NUMBER = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+INTEGER = r"\A[+-]?\d++\z"
 
 # 2**15 registers give a standard error of 0.6%.
 _CARDINALITY_SKETCH_BITS = 15
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
-# Counts are off by less than 0.1% of all rows.
-_FREQUENT_VALUES_TRACKED = 3_000
-# The sketches of all tasks are merged in this many shards first, not by one task.
-_SKETCH_SHARDS = 256
 
 
 def _cells(table: DataFrame, columns: Sequence[str], data_type: str, *kept: str) -> DataFrame:
@@ -55,10 +53,6 @@ def _filled(name: str) -> Column:
     return F.nullif(name, F.lit(""))
 
 
-def _shard() -> Column:
-    return F.spark_partition_id() % _SKETCH_SHARDS
-
-
 def _one_row_per_column(summary: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
     names = literal_column(summary.sparkSession, "column_name", list(columns))
     return names.join(summary, "column_name", "left").fillna(0, counts)
@@ -140,30 +134,38 @@ def describe_numbers(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_per_column(_number_summary(histogram), columns, ["non_null"])
 
 
-def describe_untyped(cells: DataFrame, sizes: DataFrame) -> DataFrame:
+def describe_untyped(cells: DataFrame, sizes: DataFrame, *, fine_types: bool = False) -> DataFrame:
     """Infer whether each column of some files is ``empty``, ``number`` or ``text``, and profile it.
 
     ``cells`` has ``column_name`` and a text ``value``, and ``sizes`` the ``record_count`` of each
-    file that has the column.
+    file that has the column. With ``fine_types``, numbers are ``integer`` or ``float`` and texts
+    may be ``boolean``; a column with a missing cell is never integer or boolean.
     """
     histogram = materialize(_histogram(cells).dropna())
     is_number = F.bool_and(trim("value").rlike(NUMBER))
-    kind = F.when(is_number, "number").otherwise("text").alias("column_type")
-    values = _value_summary(histogram, kind).drop("row_count")
-    numeric = with_keys_in(histogram, values.where("column_type = 'number'"), ["column_name"])
+    kind = F.when(is_number, "number").otherwise("text").alias("kind")
+    narrow_kind = (
+        F.when(F.bool_and(trim("value").rlike(INTEGER)), "integer")
+        .when(F.bool_and(F.lower("value").isin("true", "false")), "boolean")
+        .alias("narrow_kind")
+    )
+    values = _value_summary(histogram, kind, narrow_kind).drop("row_count")
+    numeric = with_keys_in(histogram, values.where("kind = 'number'"), ["column_name"])
     numbers = _number_summary(numeric.withColumn("value", trim("value").try_cast("double")))
     numbers = numbers.drop("non_null")
     columns = sizes.groupBy("column_name").agg(
         F.count("*").alias("file_count"), F.sum("record_count").alias("row_count")
     )
     of_texts = [
-        F.when(F.col("column_type") == "text", F.col(name)).alias(name)
+        F.when(F.col("kind") == "text", F.col(name)).alias(name)
         for name in ("unique_count", "top_value", "top_count")
     ]
+    fine_type = "nvl(if(non_null = row_count, narrow_kind, NULL), replace(kind, 'number', 'float'))"
+    column_type = F.expr(fine_type if fine_types else "kind").alias("column_type")
     return (
         columns.join(values, "column_name", "left")
-        .fillna({"column_type": "empty", "non_null": 0})
-        .select("column_name", "column_type", "file_count", "row_count", "non_null", *of_texts)
+        .fillna({"kind": "empty", "non_null": 0})
+        .select("column_name", column_type, "file_count", "row_count", "non_null", *of_texts)
         .join(numbers, "column_name", "left")
     )
 
@@ -184,7 +186,7 @@ def estimate_cardinality(table: DataFrame, columns: Sequence[str], group: str) -
     """Filled cells and estimated distinct values per column, for each group and (null) overall."""
     sketches = (
         _cells(table, columns, "string", group)
-        .withColumn("shard", _shard())
+        .withColumn("shard", sketch_shard())
         .groupBy("column_name", group, "shard")
         .agg(
             F.count(_filled("value")).alias("cells"),
@@ -221,25 +223,5 @@ def estimate_quartiles(table: DataFrame, columns: Sequence[str], group: str) ->
 
 
 def estimate_frequent_values(table: DataFrame, column: str, share: float = 0.01) -> DataFrame:
-    """Every non-empty value that holds ``share`` of the rows, from a frequent-items sketch.
-
-    The cut lies at three quarters of ``share``. For shares of half a percent or more, the sketch's
-    error can therefore neither hide such a value nor admit one with less than half the share.
-    """
-    tracked = F.lit(_FREQUENT_VALUES_TRACKED)
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / share)))
-    # Grouping by a constant gives no row for an empty table, where there is no sketch to read.
-    return (
-        table.where(F.col(column) != "")
-        .select(column, _shard().alias("shard"))
-        .groupBy("shard")
-        .agg(
-            F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"),
-            F.count("*").alias("rows"),
-        )
-        .groupBy(F.lit(True))
-        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
-        .select(F.inline("top").alias(column, "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    """The ``frequent_values`` among the non-empty ones."""
+    return frequent_values(table.where(F.col(column) != ""), column, share)
