@@ -4,7 +4,7 @@ A *listing* is a table of cleaned rows: the ``FIELDS`` plus the ``PRECEDENCE`` c
 may describe one journal and disagree; the *journal* is the first of them by precedence.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ VERSION_FIELDS = ("journal_ids", "title", "publisher", "seal", "license", "apc")
 TEXT_FIELDS = ("title", "languages", "publisher", "license")
 FLAG_FIELDS = ("seal", "apc")
 PRECEDENCE = ("source_no", "row_id")
+# The order in which rows age; a row without a time is older than any with one.
+RECENCY = ("updated_at", "row_id")
 
 
 def with_journal_ids(rows: DataFrame) -> DataFrame:
@@ -58,14 +60,16 @@ def first_rows(listing: DataFrame, *columns: str) -> DataFrame:
 
 
 def first_versions(
-    listing: DataFrame, split_languages: Callable[[Column], Column] = list_items
+    listing: DataFrame,
+    split_languages: Callable[[Column], Column] = list_items,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """The ``FIELDS`` of each id string's first row, with the languages of its whole version.
 
     ``languages`` becomes an array in order of first mention. Copies are dropped before anything is
     gathered, so a version holds each way of writing its languages once per source, and an id with
     many versions is spread over as many groups. Of versions that tie, as those of one graph subject
-    do, the one with the smallest ``VERSION_FIELDS`` wins.
+    do, the one with the smallest ``VERSION_FIELDS`` wins. ``kept`` may name ``PRECEDENCE`` columns.
     """
     cells = listing.groupBy(*FIELDS, "source_no").agg(F.min("row_id").alias("row_id"))
     in_order = "sort_array(collect_list(struct(source_no, row_id, languages))) AS cells"
@@ -76,5 +80,5 @@ def first_versions(
         .withColumn("languages", join_list("cells.languages"))
         .drop("cells")
     )
-    first = first_per_key(versions, ["journal_ids"], PRECEDENCE).select(*FIELDS)
+    first = first_per_key(versions, ["journal_ids"], PRECEDENCE).select(*FIELDS, *kept)
     return first.withColumn("languages", F.array_distinct(split_languages(F.col("languages"))))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from serialis.operators.keyed import union_all
 from serialis.sources.tables import SCHEMAS
-from serialis.sources.workspace import using_settings
+from serialis.sources.workspace import releasing_steps, using_settings
 from serialis.stores.store import Commit, Snapshot, Store
 
 # Rows may be late by any amount, so state never expires; RocksDB keeps it off the heap.
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_arrivals(
@@ -47,9 +49,9 @@ class FollowingStore(Store, ABC):
     store. A batch that Spark repeats after a failure is therefore recognised and not applied again.
     """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
-        return stream
+        return union_all(streams)
 
     @abstractmethod
     def apply(self, batch: DataFrame, commit: Commit) -> None:
@@ -58,26 +60,28 @@ class FollowingStore(Store, ABC):
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         applied = Snapshot(self).batch_id
         if applied is None or batch_id > applied:
-            with self.commit(batch_id) as commit:
-                self.apply(batch, commit)
+            # Spark turns adaptive execution off for the sake of state, which the writes lack.
+            with using_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+                with releasing_steps(), self.commit(batch_id) as commit:
+                    self.apply(batch, commit)
         elif batch_id == applied:
             # The rows are stored already, but the stream's state advances only if they are read.
             batch.write.format("noop").mode("append").save()
         else:
             raise RuntimeError(f"the checkpoint in {self.folder.location} is older than the store")
 
-    def follow(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def follow(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume the job: every ``interval``, or else once over what has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.prepare(stream)
+            self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.path("checkpoint"))
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts; those that the user has made stay.
-        spark = stream.sparkSession
+        spark = streams[0].sparkSession
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         with using_settings(spark, settings):
             return writer.start()

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.functions.conditions import Choices, in_areas, in_categories
-from serialis.operators.journals import FIELDS, FIELDS_SCHEMA, PRECEDENCE, clean_rows, identified
-from serialis.operators.keyed import first_per_key, skew_join, with_keys_in
+from serialis.operators.journals import (
+    FIELDS,
+    FIELDS_SCHEMA,
+    PRECEDENCE,
+    RECENCY,
+    clean_rows,
+    identified,
+)
+from serialis.operators.keyed import skew_join, with_keys_in
 from serialis.operators.records import usable
 from serialis.operators.subjects import BY_ID_STRING, best_match, source_index, subject_index
 from serialis.sources.workspace import materialize
-from serialis.stores.merging import RECENCY, MergedTable
-from serialis.stores.store import Commit, Snapshot
+from serialis.stores.store import Commit
 from serialis.streaming.following import FollowingStore, first_sightings
+from serialis.streaming.winners import net_changes, winner_changes
 
 
 class DistinctJournalRows(FollowingStore):
@@ -33,36 +40,26 @@ class DistinctJournalRows(FollowingStore):
 class PublisherCounts(FollowingStore):
     """Journals per publisher, by each journal's newest row across sources.
 
-    A batch appends adjustments for the rows that became current and the rows they displaced, so a
-    journal that changes publisher moves from one count to the other, and no other count is touched.
+    The stream's state knows that row. A batch appends adjustments for the rows that became current
+    and the rows they displaced, so a journal that changes publisher moves from one count to the
+    other. No other count is touched, and nothing that is stored is read.
     """
 
-    _CURRENT = MergedTable(
-        "current",
-        "journal_ids string, updated_at timestamp_ntz, row_id long, publisher string, apc boolean",
-        keys=("journal_ids",),
-        order=RECENCY,
-    )
-    TABLES = {
-        "current": _CURRENT.schema,
-        "counts": "publisher string, journals bigint, apc_journals bigint",
-    }
+    TABLES = {"counts": "publisher string, journals bigint, apc_journals bigint"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(clean_rows(stream)).select("journal_ids", *RECENCY, "publisher", "apc")
+        rows = identified(clean_rows(stream)).select("journal_ids", *RECENCY, "publisher", "apc")
+        return winner_changes(rows, ["journal_ids"], RECENCY)
 
     def condense(self, table: str, rows: DataFrame) -> DataFrame:
-        if table == "current":
-            return self._CURRENT.condense(rows)
         sums = [F.sum(name).alias(name) for name in ("journals", "apc_journals")]
         return rows.groupBy("publisher").agg(*sums).where("journals != 0 OR apc_journals != 0")
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        adjustments = self._CURRENT.merge(commit, batch).selectExpr(
-            """stack(2, publisher, 1, int(apc), displaced.publisher, -1, -int(displaced.apc))
-            AS (publisher, journals, apc_journals)"""
+        adjustments = batch.where("publisher != ''").selectExpr(
+            "publisher", "change AS journals", "change * int(apc) AS apc_journals"
         )
-        commit.append("counts", self.condense("counts", adjustments.where("publisher != ''")))
+        commit.append("counts", self.condense("counts", adjustments))
 
     def counts(self) -> DataFrame:
         """One row per publisher that has a journal."""
@@ -72,20 +69,17 @@ class PublisherCounts(FollowingStore):
 class DiamondList(FollowingStore):
     """The fee-free journals that a fixed table of records puts in given areas and categories.
 
-    A journal with such subjects is inserted with its first row, and updated when a better-ranked
-    row arrives. If that row charges a fee, it removes the journal from the list, and is stored as a
-    marker so that worse rows cannot bring the journal back.
+    The stream's state knows each journal's first row. When a better-ranked row arrives, the old one
+    is retracted from the list, and the new one inserted unless it charges a fee. The stored list is
+    never read for that.
     """
 
-    _LIST = MergedTable(
-        "list",
-        "journal_ids string, source_no int, row_id bigint, title string, publisher string, "
-        "license string, removed boolean",
-        keys=("journal_ids",),
-        order=PRECEDENCE,
-        last_wins=False,
-    )
-    TABLES = {"list": _LIST.schema}
+    TABLES = {
+        "list": (
+            "journal_ids string, source_no int, title string, publisher string, license string, "
+            "change bigint"
+        )
+    }
 
     def __init__(
         self,
@@ -104,25 +98,24 @@ class DiamondList(FollowingStore):
         self._all_keys = materialize(source_index(keyed))
 
     def condense(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._LIST.condense(rows)
+        return net_changes(rows)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        row = F.struct(*PRECEDENCE, "title", "publisher", "license", F.col("apc").alias("removed"))
-        return identified(clean_rows(stream)).select("journal_ids", row.alias("row"))
+        fields = "journal_ids", *PRECEDENCE, "title", "publisher", "license", "apc"
+        rows = identified(clean_rows(stream)).select(*fields)
+        return winner_changes(rows, ["journal_ids"], PRECEDENCE, last_wins=False)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         def under_wanted_key(rows: DataFrame) -> DataFrame:
-            return skew_join(rows, self._wanted_keys, ["ids_key"], "left_semi")
+            wanted = skew_join(rows, self._wanted_keys, ["ids_key"], "left_semi")
+            return wanted.select("journal_ids").distinct()
 
+        changes = materialize(batch.where(~F.col("apc")))
         # A journal that can reach a wanted key may still have a better key that is not wanted.
-        hopeful = under_wanted_key(BY_ID_STRING.keys_of(batch)).drop("ids_key")
-        matched = best_match(first_per_key(hopeful, ["journal_ids"], ["row"]), self._all_keys)
-        delivery = under_wanted_key(matched).select("journal_ids", "row.*").persist()
-        try:
-            self._LIST.merge(commit, delivery)
-        finally:
-            delivery.unpersist()
+        hopeful = under_wanted_key(BY_ID_STRING.keys_of(changes))
+        ranked = under_wanted_key(best_match(hopeful, self._all_keys))
+        commit.append("list", changes.join(ranked, "journal_ids", "left_semi"))
 
     def journals(self) -> DataFrame:
         """The current list."""
-        return self._LIST.read(Snapshot(self)).where(~F.col("removed")).drop("row_id", "removed")
+        return net_changes(self.read("list")).drop("change")

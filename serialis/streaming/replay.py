@@ -1,22 +1,18 @@
-"""Run a streaming job over a table of past rows."""
+"""Run a streaming job over tables of past rows."""
 
 import hashlib
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from serialis.sources.folders import Folder
 from serialis.streaming.following import FollowingStore, read_arrivals
 
 
-def replay(store: FollowingStore, rows: DataFrame, table: str, deliveries: int) -> None:
-    """Feed the rows of some files to a store in several deliveries, scattered out of order.
-
-    The job stops after each delivery and resumes from its checkpoint for the next, as it does when
-    a scheduler starts it. The deliveries wait inside the store under the names of their files, so
-    replaying the same files again, even in another process, only finishes what is left.
-    """
-    folder = store.folder
+def _stage(folder: Folder, rows: DataFrame, deliveries: int) -> str:
+    """Scatter the rows of some files over waiting deliveries, unless that was done; name them."""
     name = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()[:32]
     if not folder.exists(f"waiting/{name}"):
         draft = f"waiting/{uuid.uuid4().hex}.draft"
@@ -24,11 +20,30 @@ def replay(store: FollowingStore, rows: DataFrame, table: str, deliveries: int)
         scattered = rows.withColumn("delivery", delivery)
         scattered.write.partitionBy("delivery").parquet(folder.path(draft))
         folder.move(draft, f"waiting/{name}")
+    return name
+
 
-    folder.create_folder("inbox")
-    arrivals = read_arrivals(store.spark, folder.path("inbox"), table)
-    if folder.subfolders("inbox"):
-        store.follow(arrivals).awaitTermination()
-    for part in folder.subfolders(f"waiting/{name}"):
-        folder.move(f"waiting/{name}/{part}", f"inbox/{name}-{part.partition('=')[2]}")
-        store.follow(arrivals).awaitTermination()
+def replay(store: FollowingStore, tables: Mapping[str, DataFrame], deliveries: int) -> None:
+    """Feed tables to a store, one stream each, in several deliveries that are out of order.
+
+    The job stops after each delivery and resumes from its checkpoint for the next, as it does when
+    a scheduler starts it. The deliveries wait inside the store under the names of their files, so
+    replaying the same files again, even in another process, only finishes what is left.
+    """
+    folder = store.folder
+    names = {table: _stage(folder, rows, deliveries) for table, rows in tables.items()}
+    for table in tables:
+        folder.create_folder(f"inbox/{table}")
+    streams = [read_arrivals(store.spark, folder.path(f"inbox/{table}"), table) for table in tables]
+    if any(folder.subfolders(f"inbox/{table}") for table in tables):
+        store.follow(*streams).awaitTermination()
+    for number in range(deliveries):
+        moves = {
+            f"waiting/{name}/delivery={number}": f"inbox/{table}/{name}-{number}"
+            for table, name in names.items()
+        }
+        due = list(filter(folder.exists, moves))
+        for waiting in due:
+            folder.move(waiting, moves[waiting])
+        if due:
+            store.follow(*streams).awaitTermination()

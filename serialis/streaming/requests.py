@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from serialis.functions.identifiers import is_journal_id
 from serialis.operators.lookups import id_index, resolve
 from serialis.operators.names import name_index
-from serialis.sources.workspace import materialize, release
+from serialis.sources.workspace import materialize
 from serialis.stores.store import Commit
 from serialis.streaming.following import FollowingStore, first_sightings
 
@@ -29,9 +29,7 @@ class AnsweredLookups(FollowingStore):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         # Resolving reads the requests several times, and each read would open the state again.
-        requests = materialize(batch)
-        commit.append("answers", resolve(requests, self._ids, self._names))
-        release(requests)
+        commit.append("answers", resolve(materialize(batch), self._ids, self._names))
 
     def answers(self) -> DataFrame:
         """The stored answers."""
