@@ -68,7 +68,7 @@ def to_triples(journals: DataFrame) -> DataFrame:
     return properties.unpivot("subject", None, "predicate", "object_value")
 
 
-def _in_cells(facts: DataFrame, triples: DataFrame, most_gathered: int) -> DataFrame:
+def _in_cells(facts: DataFrame, most_gathered: int) -> DataFrame:
     """Add a ``cell`` so that every combination of a subject's values meets in exactly one.
 
     The values of each property are dealt into as many shares as keep them few, and a cell is a
@@ -77,7 +77,7 @@ def _in_cells(facts: DataFrame, triples: DataFrame, most_gathered: int) -> DataF
     sizes = [f"count_if(predicate = '{predicate}')" for predicate in PREDICATES.values()]
     shares = [F.expr(f"greatest(1, ceil({size} / {most_gathered}))") for size in sizes]
     strides = F.array(*accumulate([*shares, F.lit(1)], mul, initial=F.lit(1)))
-    oversized = triples.groupBy("subject").agg(strides.alias("strides"))
+    oversized = facts.groupBy("subject").agg(strides.alias("strides"))
     oversized = oversized.where("array_max(strides) > 1")
 
     place = f"int(array_position(array{tuple(_PROPERTIES)}, predicate))"
@@ -128,12 +128,34 @@ def from_triples(
         valued = facts.withColumn(field, _typed(field, F.col("object_value")))
         possible = valued.where(~is_own | condition).drop(field)
         facts = with_keys_in(possible, valued.where(is_own & condition), ["subject"])
-    rows = _combine(_in_cells(facts, triples, most_gathered))
+    rows = _combine(_in_cells(facts, most_gathered))
     return rows.withColumns({flag: _typed(flag, F.col(flag)) for flag in FLAG_FIELDS})
 
 
-def to_listing(triples: DataFrame) -> DataFrame:
-    """The graph as a journal source. It has no order, so rows rank by their subjects' numbers.
+def with_field(triples: DataFrame) -> DataFrame:
+    """Add the ``field`` of a journal that each triple states, or ``type``, or ``other``."""
+    field = F.when(_declares_journal(), "type")
+    for name, predicate in PREDICATES.items():
+        field = field.when(F.col("predicate") == predicate, name)
+    return triples.withColumn("field", field.otherwise("other"))
+
+
+def star_join(triples: DataFrame) -> DataFrame:
+    """``from_triples`` for distinct triples ``with_field``, as one join per field.
+
+    This is the better plan for a table that is partitioned by field and bucketed by subject: each
+    triple is read once, and nothing is shuffled or gathered.
+    """
+    journals = triples.where(F.col("field") == "type").select("subject")
+    for field in FIELDS:
+        value = _typed(field, F.col("object_value")).alias(field)
+        stated = triples.where(F.col("field") == field).select("subject", value)
+        journals = journals.join(stated, "subject")
+    return journals
+
+
+def ranked_by_subject(journals: DataFrame) -> DataFrame:
+    """Add precedence to reassembled journals. A graph has no order, so it follows their numbers.
 
     Plainly numbered subjects come first, then those of each delivery by source and row.
     """
@@ -142,7 +164,12 @@ def to_listing(triples: DataFrame) -> DataFrame:
     number = F.regexp_extract("subject", r"\d*\z", 0).try_cast("bigint")
     row_id = F.coalesce(source_start + row.try_cast("decimal(28, 0)"), number, F.lit(_UNNUMBERED))
     order = {"source_no": F.nvl(delivery.try_cast("int"), F.lit(0)), "row_id": row_id}
-    return from_triples(triples).withColumns(order)
+    return journals.withColumns(order)
+
+
+def to_listing(triples: DataFrame) -> DataFrame:
+    """The graph as a journal source."""
+    return ranked_by_subject(from_triples(triples))
 
 
 def missing_journals(listing: DataFrame, triples: DataFrame) -> DataFrame:

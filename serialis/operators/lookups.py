@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import anchor, anchors, candidates, is_journal_id
-from serialis.functions.text import join_list, list_pieces, or_empty
-from serialis.operators.journals import FIELDS, VERSION_FIELDS, first_versions
+from serialis.functions.text import join_list, list_items, list_pieces, name_keys, or_empty
+from serialis.operators.journals import FIELDS, VERSION_FIELDS, first_versions, identified
 from serialis.operators.keyed import first_per_key, skew_join, with_keys_in
 from serialis.operators.names import name_index
 from serialis.operators.overlap import BY_OVERLAP
+from serialis.operators.records import usable
 from serialis.operators.subjects import BY_ID_STRING, Matching
 
 
@@ -130,6 +131,14 @@ def entities_by_id(
     return answers.select("lookup_id", "kind", *FIELDS, "categories", "areas", "name", "quartile")
 
 
+def known_ids(listing: DataFrame, records: DataFrame) -> DataFrame:
+    """As ``lookup_id``: every journal's id string and ISSNs, and every lower-cased subject name."""
+    ids = F.array_append(list_items("journal_ids"), F.col("journal_ids"))
+    names = name_keys(F.concat("categories.id", "areas"))
+    journals = identified(listing).select(F.explode(ids).alias("lookup_id"))
+    return journals.union(usable(records).select(F.explode(names))).distinct()
+
+
 def resolve(requests: DataFrame, ids: DataFrame, names: DataFrame) -> DataFrame:
     """Add ``kind`` and ``resolved_id`` to every request, given an id index and a name index."""
     journals = best_id_strings(requests, ids).select(

@@ -11,10 +11,11 @@ from serialis.functions.conditions import Choices, contains, offers_license
 from serialis.operators import graph
 from serialis.operators.journals import FIELDS
 from serialis.operators.lookups import lookup_versions
-from serialis.plans.inputs import read_listing, target_or_scratch
+from serialis.plans.inputs import read_listing, table_or_scratch, target_or_scratch
 from serialis.sources import ntriples
 from serialis.sources.tables import read_table
 from serialis.stores.graph import GraphStore
+from serialis.stores.named import GraphTable
 
 
 def _journals(spark: SparkSession, data_dir: str, **where: Column) -> DataFrame:
@@ -92,6 +93,14 @@ def append_journal_store(
     return store.add_missing_journals(read_listing(spark, data_dir))
 
 
+def extend_named_graph(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Put the existing graph and the delivered rows in a named table, and list it by that name."""
+    name, location = table_or_scratch(spark, table)
+    GraphTable(spark, name, location).add_triples(read_table(spark, data_dir, "journal_triples"))
+    GraphTable(spark, name).export(read_listing(spark, data_dir))
+    return GraphTable(spark, name).journals()
+
+
 def exchange_graph_as_rdf(
     spark: SparkSession, data_dir: str, files_target: str | None = None, target: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """The inputs that many jobs share."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from serialis.catalog import Catalog
+from serialis.catalog import Catalog, split_sources
 from serialis.operators.journals import clean_rows
 from serialis.sources.tables import read_table
 from serialis.sources.workspace import scratch_folder
@@ -30,3 +32,16 @@ def open_catalog(spark: SparkSession, data_dir: str, *, by_overlap: bool = False
 def target_or_scratch(spark: SparkSession, target: str | None) -> str:
     """The folder that a job was told to write to, or else a new one in scratch space."""
     return scratch_folder(spark, "store") if target is None else target
+
+
+def table_or_scratch(spark: SparkSession, table: str | None) -> tuple[str, str | None]:
+    """The name and location of the table that a job was told to write, or of a new scratch one."""
+    if table is not None:
+        return table, None
+    return f"serialis_{uuid.uuid4().hex}", scratch_folder(spark, "table")
+
+
+def uploads_by_source(rows: DataFrame) -> dict[int, DataFrame]:
+    """The rows of each ``source_no``, lowest first."""
+    numbers = [part.source_no for part in split_sources(rows)]
+    return {number: rows.where(rows["source_no"] == number) for number in numbers}

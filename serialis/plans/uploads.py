@@ -8,7 +8,7 @@ from serialis.functions.conditions import Choices
 from serialis.operators.journals import VERSION_FIELDS
 from serialis.operators.keyed import union_all
 from serialis.operators.ordering import split_by_range
-from serialis.plans.inputs import target_or_scratch
+from serialis.plans.inputs import table_or_scratch, target_or_scratch
 from serialis.sources import category_json, journal_csv
 from serialis.sources.tables import read_table, table_path
 from serialis.stores.catalog import open_stores
@@ -37,7 +37,7 @@ def upload_category_files(
     """Load the delivered JSON files, and return the rows of each source's newest edition."""
     target = target_or_scratch(spark, target)
     upload_categories(spark, table_path(data_dir, "category_files"), target).raise_for_error()
-    return CategoryStore(spark, target).assignments().drop("row_no")
+    return CategoryStore(spark, target).assignments().drop("cat_pos", "area_pos", "row_no")
 
 
 def load_and_query_catalog(
@@ -130,10 +130,10 @@ def resume_journal_upload(
 
 
 def upsert_latest_journals(
-    spark: SparkSession, data_dir: str, target: str | None = None, deliveries: int = 3
+    spark: SparkSession, data_dir: str, table: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Merge the rows, delivery by delivery, into a table of each source's newest versions."""
-    store = LatestJournals(spark, target_or_scratch(spark, target))
+    store = LatestJournals(spark, *table_or_scratch(spark, table))
     for delivery in split_by_range(
         read_table(spark, data_dir, "journal_rows"), "row_id", deliveries
     ):

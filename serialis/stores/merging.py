@@ -1,107 +1,79 @@
-"""Tables that hold one winning row per key, merged from successive deliveries."""
+"""Each journal's newest version, merged from successive deliveries into a bucketed table."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import is_journal_id
-from serialis.operators.journals import FIELDS_SCHEMA, clean_rows, identified
-from serialis.operators.keyed import first_per_key, last_per_key, with_keys_in
-from serialis.stores.store import Commit, Snapshot, Store
+from serialis.operators.journals import FIELDS_SCHEMA, RECENCY, clean_rows, identified
+from serialis.operators.keyed import last_per_key
+from serialis.sources.workspace import materialize, releasing_steps
+from serialis.stores.bucketed import BucketedTable
+from serialis.stores.skipping import may_have_key_of
+
+_ROW_SCHEMA = f"source_no int, {FIELDS_SCHEMA}, row_id bigint, updated_at timestamp_ntz"
+_KEYS = ["source_no", "journal_ids"]
+
+
+def _recency(rows: DataFrame) -> Column:
+    return F.struct(*(rows[name] for name in RECENCY))
 
-# The order in which rows age; a row without a time is older than any with one.
-RECENCY = ("updated_at", "row_id")
 
-# Rows are stored in the order of their key's bucket, so that Parquet can skip the other buckets.
-BUCKETS = 1024
+class _Quarantine(BucketedTable):
+    SCHEMA = _ROW_SCHEMA
+    KEY = "row_id"
 
+    def add(self, rows: DataFrame) -> None:
+        self.create()
+        # Ids rise with arrival, so the files of earlier deliveries lie outside this range.
+        lowest, highest = rows.agg(F.min("row_id"), F.max("row_id")).first()
+        if lowest is not None:
+            known = self.read().where(F.col("row_id").between(lowest, highest))
+            self.append(rows.join(known, "row_id", "left_anti"))
 
-@dataclass(frozen=True)
-class MergedTable:
-    """A table in which the last (or first) row of each key by ``order`` counts.
 
-    A merge reads only the buckets of the delivered keys, and appends just the rows that beat the
-    stored ones; reading picks the winners. Neither the order of deliveries nor a replay changes the
-    outcome.
+class LatestJournals(BucketedTable):
+    """Each source's newest row for every journal; rows without a usable id are quarantined.
+
+    A merge appends just the rows that beat the stored ones, and reading picks the winners. Both
+    work bucket by bucket, so stored rows are never shuffled. Neither the order of deliveries nor a
+    replay, also of a delivery that failed midway, changes the outcome.
     """
 
-    name: str
-    row_schema: str
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    last_wins: bool = True
-
-    @property
-    def schema(self) -> str:
-        """A stored row also holds the row that it ``displaced``, or null if its key was new."""
-        return f"{self.row_schema}, displaced struct<{self.row_schema}>, bucket int"
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*[F.col(key).cast("string") for key in self.keys]), F.lit(BUCKETS))
-
-    def _winners(self, stored: DataFrame) -> DataFrame:
-        rows = stored.drop("displaced", "bucket")
-        pick = last_per_key if self.last_wins else first_per_key
-        return pick(rows, self.keys, self.order).select(*rows.columns)
-
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The winning row of each key."""
-        return self._winners(snapshot.read(self.name))
-
-    def condense(self, stored: DataFrame) -> DataFrame:
-        """Stored rows without the beaten ones, with each range of buckets in a file of its own."""
-        added = {"displaced": F.lit(None), "bucket": self._bucket()}
-        return self._winners(stored).withColumns(added).orderBy("bucket")
-
-    def rivals(self, snapshot: Snapshot, delivery: DataFrame) -> DataFrame:
-        """The stored rows that have a delivered key."""
-        stored = snapshot.read(self.name)
-        if snapshot.folders[self.name]:
-            (buckets,) = delivery.agg(F.collect_set(self._bucket())).first()
-            if len(buckets) < BUCKETS:
-                stored = stored.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        return with_keys_in(stored.drop("displaced", "bucket"), delivery, self.keys)
-
-    def merge(self, commit: Commit, delivery: DataFrame) -> DataFrame:
-        """Merge rows into the table, and return those that won with the rows they ``displaced``."""
-        held = self.rivals(commit, delivery)
-        contest = held.withColumn("is_new", F.lit(False)).unionByName(
-            delivery.select(*held.columns, F.lit(True).alias("is_new"))
-        )
-        row = F.struct(*self.order, *[name for name in held.columns if name not in self.order])
-        best = F.max if self.last_wins else F.min
-        outcome = contest.groupBy(*self.keys).agg(
-            best(row).alias("winner"), best(F.when(~F.col("is_new"), row)).alias("displaced")
-        )
-        changed = outcome.where(~F.col("winner").eqNullSafe(F.col("displaced")))
-        rows = changed.select("winner.*", "displaced").withColumn("bucket", self._bucket())
-        return commit.append(self.name, rows.sortWithinPartitions("bucket"))
-
-
-class LatestJournals(Store):
-    """Each source's newest row for every journal; rows without a usable id are quarantined."""
-
-    _JOURNALS = MergedTable(
-        "journals",
-        f"source_no int, {FIELDS_SCHEMA}, row_id bigint, updated_at timestamp_ntz",
-        keys=("source_no", "journal_ids"),
-        order=RECENCY,
-    )
-    TABLES = {"journals": _JOURNALS.schema, "quarantine": _JOURNALS.row_schema}
-
-    def condense(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._JOURNALS.condense(rows) if table == "journals" else rows
+    SCHEMA = _ROW_SCHEMA
+    KEY = "journal_ids"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | None = None,
+        buckets: int | None = None,
+    ):
+        super().__init__(spark, name, location, buckets)
+        folder = self.folder.path("quarantine")
+        self._quarantine = _Quarantine(spark, f"{name}_quarantine", folder, self.buckets)
 
     def merge(self, rows: DataFrame) -> None:
         """Apply a delivery of raw rows: insert new journals and update older versions."""
-        listing = clean_rows(rows)
-        unusable = listing.where(~is_journal_id("journal_ids"))
-        with self.commit() as commit:
-            self._JOURNALS.merge(commit, identified(listing))
-            set_aside = commit.read("quarantine")
-            commit.append("quarantine", unusable.join(set_aside, "row_id", "left_anti"))
+        self.create()
+        listing = clean_rows(rows).select(*self.read().columns)
+        self._quarantine.add(listing.where(~is_journal_id("journal_ids")))
+        with releasing_steps():
+            offers = materialize(last_per_key(identified(listing), _KEYS, RECENCY))
+            held = self.read().where(may_have_key_of(offers, "journal_ids"))
+            is_same = [offers[key] == held[key] for key in _KEYS]
+            is_beaten = [*is_same, _recency(offers) <= _recency(held)]
+            self.append(offers.join(held, is_beaten, "left_anti"))
 
     def journals(self) -> DataFrame:
         """One row per source and journal."""
-        return self._JOURNALS.read(Snapshot(self))
+        stored = self.read()
+        return last_per_key(stored, _KEYS, RECENCY).select(*stored.columns)
+
+    def compact(self) -> None:
+        """Rewrite the table as one file per bucket, without the rows that were beaten."""
+        self.replace(self.journals())
+
+    def quarantine(self) -> DataFrame:
+        """The rows without a usable id, each once."""
+        return self._quarantine.read()

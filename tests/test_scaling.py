@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import anchor
 from serialis.operators.entities import journal_entities
+from serialis.operators.graph import to_triples, with_subjects
 from serialis.operators.journals import clean_rows
 from serialis.operators.keyed import skew_join
 from serialis.operators.lookups import best_id_strings, id_index
@@ -15,10 +16,10 @@ from serialis.operators.phrases import phrase_hits
 from serialis.plans import graph, profiles, reports
 from serialis.plans.definitions import definition
 from serialis.plans.inputs import read_listing, read_records
-from serialis.sources.workspace import using_settings
+from serialis.sources.tables import table_path
 from serialis.stores.merging import LatestJournals
-from serialis.stores.store import Snapshot
-from tests.support import bag, frame
+from tests.support import bag, frame, numbered_rows
+from tests.watching import watching
 
 HOT_ISSNS = ["9999-9999", "8888-8888", "7777-777X"]
 CROWD = 40_000
@@ -113,17 +114,35 @@ def test_graph_searches_start_no_job_and_filter_at_the_scan(spark, awkward_dir,
     assert filters and all("FileScan" in steps[place + 1] for place in filters)
 
 
-def test_a_small_delivery_reads_a_small_part_of_a_large_store(spark, tmp_path):
-    blank = dict.fromkeys(("title", "languages", "publisher", "seal", "license", "apc"), F.lit(""))
-    cells = {"row_id": F.col("id"), "issn": F.col("own"), "eissn": F.lit("")}
-    rows = crowd(spark).withColumns(blank | cells | {"updated_at": F.lit(None)})
-    store = LatestJournals(spark, tmp_path)
-    with using_settings(spark, {"parquet.page.row.count.limit": "200"}):
-        store.merge(rows)
-
-    rivals = store._JOURNALS.rivals(Snapshot(store), clean_rows(rows.where("id = 7")))
-    assert len(rivals.collect()) == 1
-    assert 0 < most_rows(rivals, "Scan") < CROWD / 10
+@pytest.mark.parametrize(
+    "search, arguments, field, value",
+    [
+        (graph.graph_journals_with_title, ["rare"], "title", "Rare"),
+        (graph.graph_journals_published_by, ["rare"], "publisher", "Rare"),
+        (graph.graph_journals_with_license, ["rare"], "license", "Rare"),
+        (graph.graph_journals_with_apc, [], "apc", "Yes"),
+        (graph.graph_journals_with_seal, [], "seal", "Yes"),
+    ],
+)
+def test_graph_searches_aggregate_only_subjects_that_pass(
+    spark, tmp_path, search, arguments, field, value
+):
+    rows = numbered_rows(spark, 2000).withColumn(field, F.when(F.col("row_id") < 3, value))
+    to_triples(with_subjects(clean_rows(rows))).write.parquet(
+        table_path(tmp_path, "journal_triples")
+    )
+    with watching(spark) as work:
+        assert len(search(spark, tmp_path, *arguments).collect()) == 3
+    assert max(map(work.rows_out, work.steps("Aggregate"))) == 3
+
+
+def test_a_small_delivery_reads_a_small_part_of_a_large_store(spark, table_name, tmp_path):
+    store, rows = LatestJournals(spark, table_name, tmp_path), numbered_rows(spark, CROWD)
+    store.merge(rows)
+    with watching(spark) as work:
+        store.merge(rows.where("row_id = 7"))
+    assert store.read().count() == CROWD
+    assert 0 < work.rows_read(tmp_path) < CROWD / 10
 
 
 def test_entities_do_not_depend_on_partitions_or_join_strategy(

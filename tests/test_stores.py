@@ -22,7 +22,7 @@ from serialis.sources.folders import UnsupportedLocation
 from serialis.sources.tables import read_table, table_path
 from serialis.stores import merging
 from serialis.stores.assignments import AssignmentStore
-from serialis.stores.store import Commit, Snapshot, Store
+from serialis.stores.store import Commit, Store
 from serialis.stores.validated import ValidatedJournalRows
 from tests.support import bag, csv_text, listing_of, make, record, values
 
@@ -268,19 +268,20 @@ def test_missing_journals_get_unused_subjects_once(spark, tmp_path):
     assert store.triples().count() == len(leftovers) + 2 * 8
 
 
-def test_late_and_replayed_deliveries_change_nothing(spark, tmp_path, monkeypatch):
+def test_late_and_replayed_deliveries_change_nothing(spark, table_name):
     def delivery(row_id, year):
         row = {"row_id": row_id, "issn": "1000-0001", "updated_at": year and datetime(year, 1, 1)}
         return make(spark, "journal_rows", row, {"row_id": 99, "issn": "n/a"})
 
-    monkeypatch.setattr("serialis.stores.store.FOLDERS_PER_TIER", 2)
-    store = merging.LatestJournals(spark, tmp_path)
+    store = merging.LatestJournals(spark, table_name)
     for row_id, year in [(1, None), (2, 2025), (3, 2024), (2, 2025)]:
         store.merge(delivery(row_id, year))
 
     assert values(store.journals(), "row_id") == [2]
-    assert values(Snapshot(store).read("journals"), "row_id") == [2]
-    assert values(store.read("quarantine"), "row_id") == [99]
+    assert values(store.read(), "row_id") == [1, 2]
+    assert values(store.quarantine(), "row_id") == [99]
+    store.compact()
+    assert values(store.read(), "row_id") == [2]
 
 
 def test_validation_parts_rows_into_two_tables(spark, tmp_path):
