@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from serialis.plans import (
     assignments,
     graph,
+    indexes,
     journals,
     lookups,
     matching,
@@ -27,6 +28,7 @@ _MODULES = (
     subjects,
     lookups,
     searches,
+    indexes,
     graph,
     assignments,
     quality,
