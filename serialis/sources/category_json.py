@@ -1,4 +1,4 @@
-"""Category rankings in JSON: each delivered file is one array of records."""
+"""Category rankings in JSON: each delivered file is one array of records, or JSON Lines."""
 
 import uuid
 from collections.abc import Callable
@@ -8,7 +8,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialis.sources.large_files import JSON_ARRAY, DamagedFile, read_pieces
+from serialis.functions.checksums import checksum_of_items, checksum_of_rows
+from serialis.sources.archives import NOT_JSON_LINES, is_json_lines, plain_copy
+from serialis.sources.large_files import (
+    JSON_ARRAY,
+    JSON_LINES,
+    MOST_RECORD_BYTES,
+    DamagedFile,
+    LargeFile,
+    read_pieces,
+)
 from serialis.sources.tables import RECORD_SCHEMA
 from serialis.sources.workspace import materialize_counting
 
@@ -19,7 +28,7 @@ _SECRET = f"s{uuid.uuid4().hex}"
 _ENVELOPE = (f'{{"{_SECRET}": [', f', [{{"areas": ["{_SECRET}"]}}]]}}')
 _NOT_RECORDS = "not a JSON array of records"
 _STRICT = {
-    "columnNameOfCorruptRecord": "damage",
+    "columnNameOfCorruptRecord": "corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -27,7 +36,7 @@ _STRICT = {
 
 def _unwrapped(record_schema: str) -> Column:
     wrapped = F.concat(F.lit(_ENVELOPE[0]), "file_text", F.lit(_ENVELOPE[1]))
-    schema = f"{_SECRET} array<array<struct<{record_schema}>>>, damage string"
+    schema = f"{_SECRET} array<array<struct<{record_schema}>>>, corrupt string"
     return F.from_json(wrapped, schema, _STRICT)
 
 
@@ -50,7 +59,7 @@ def _nests_values(records: Column) -> Column:
 def _with_reason(files: DataFrame) -> DataFrame:
     records = F.get(_SECRET, 0)
     seal = F.get(F.get(F.get(_SECRET, 1), 0)["areas"], 0)
-    damaged = F.isnotnull("damage") | ~seal.eqNullSafe(_SECRET) | records.isNull()
+    damaged = F.isnotnull("corrupt") | ~seal.eqNullSafe(_SECRET) | records.isNull()
     reason = (
         F.when(F.isnull("file_text"), "file not found or unreadable")
         .when(F.col("file_text").rlike(r"\A[ \t\r\n]*+\z"), "file is empty")
@@ -62,14 +71,20 @@ def _with_reason(files: DataFrame) -> DataFrame:
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """The columns of ``check_files``, and those that ``records_in`` needs."""
+    """The columns of ``check_files``, those that ``records_in`` needs, and each text's ``digest``.
+
+    That of an accepted file depends only on its records, not on how they are laid out.
+    """
     record_count = F.array_size("records").cast("long").alias("record_count")
-    return _with_reason(files).select(*files.columns, record_count, "reason", "records")
+    checksum = checksum_of_items(F.transform("records", lambda record: F.to_json(record)))
+    digest = F.when(F.isnull("reason"), checksum).otherwise(F.sha2("file_text", 256))
+    opened = _with_reason(files)
+    return opened.select(*files.columns, record_count, "reason", "records", digest.alias("digest"))
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add to each ``file_text`` the ``reason`` for rejecting it or else its ``record_count``."""
-    return open_files(files).drop("records")
+    return open_files(files).drop("records", "digest")
 
 
 def records_in(opened: DataFrame, *kept: str) -> DataFrame:
@@ -78,23 +93,31 @@ def records_in(opened: DataFrame, *kept: str) -> DataFrame:
     return records.select(*kept, "record_id", "record.*")
 
 
-def _parse_pieces(pieces: DataFrame, count: int) -> DataFrame:
-    number = F.col("number")
-    # The first and the last piece bring the file's own brackets.
-    as_array = F.concat_ws("", F.when(number > 0, "["), "text", F.when(number < count - 1, "]"))
-    parsed = _with_reason(pieces.select(number.alias("record_id"), as_array.alias("file_text")))
-    is_whole = F.nvl(F.array_size("records").isin(1, int(count > 1)), F.lit(False))
-    parsed, damaged = materialize_counting(parsed.select("record_id", "records"), ~is_whole)
-    if damaged:
-        raise DamagedFile(_NOT_RECORDS)
-    return parsed.select("record_id", F.inline("records"))
-
-
-def read_large_file(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one JSON array of any size; ``record_id`` is their zero-based position.
+def read_large_file(
+    spark: SparkSession, path: str, most_record_bytes: int = MOST_RECORD_BYTES
+) -> LargeFile:
+    """One JSON file of any size, with the records and the digest that ``open_files`` would give.
 
     Many tasks share the file, whatever its layout. Raises ``DamagedFile`` for a file that
     ``check_files`` would reject.
     """
-    with read_pieces(spark, path, JSON_ARRAY) as (pieces, count):
-        return _parse_pieces(pieces, count)
+    by_line, number = is_json_lines(str(path)), F.col("number")
+    syntax, complaint = (JSON_LINES, NOT_JSON_LINES) if by_line else (JSON_ARRAY, _NOT_RECORDS)
+    pieces = read_pieces(spark, plain_copy(spark, str(path)), syntax, most_record_bytes)
+    if pieces.has_byte_order_mark or (pieces.ends_with_separator and not by_line):
+        raise DamagedFile(complaint)
+
+    # The first and the last piece of an array bring the file's own brackets.
+    opening = F.when((number > 0) | by_line, "[")
+    closing = F.when((number < pieces.count - 1) | by_line, "]")
+    as_array = F.concat_ws("", opening, "text", closing).alias("file_text")
+    parsed = _with_reason(pieces.rows.select(number.alias("record_id"), as_array))
+    least_records = int(by_line or pieces.count > 1)
+    is_whole = F.nvl(F.array_size("records").between(least_records, 1), F.lit(False))
+    parsed, damaged = materialize_counting(parsed.select("record_id", "records"), ~is_whole)
+    if damaged:
+        raise DamagedFile(complaint)
+
+    records = parsed.select("record_id", F.explode("records").alias("record"))
+    tallies = records.agg(F.count("*"), checksum_of_rows("record_id", F.to_json("record")))
+    return LargeFile(records.select("record_id", "record.*"), *tallies.first())

@@ -1,8 +1,24 @@
 """Delivered files as rows: ``file_id``, ``file_name`` and the whole ``file_text``."""
 
+import re
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from serialis.sources.archives import read_texts
+
+# A file up to this size, unpacked, is parsed as one text; a larger one is shared by many tasks.
+MOST_WHOLE_BYTES = 32 << 20
+
+# Where a file lies in a drop folder: under its source, maybe its edition, and named by its id.
+_DROP_FOLDER_PARTS = {
+    "source_no": r"/source_no=(-?\d+)",
+    "upload_no": r"/upload_no=(-?\d+)",
+    "file_id": r"/(-?\d+)(?:\.[^/]*)?$",
+}
 
 
 def is_delivery_table(path: str) -> bool:
@@ -10,35 +26,85 @@ def is_delivery_table(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def _matching(spark: SparkSession, pattern: str) -> Sequence:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.globStatus(path) or ()
+
+
+def is_drop_folder(spark: SparkSession, path: str) -> bool:
+    """Whether files lie there as ``source_no=<n>/<file_id>.csv``, and so bring their own numbers.
+
+    Those of rankings lie as ``source_no=<n>/upload_no=<n>/<file_id>.json``.
+    """
+    return bool(_matching(spark, f"{str(path).rstrip('/')}/source_no=*"))
+
+
+def drop_folder_pattern(columns: Sequence[str]) -> str:
+    """The form of the names in a drop folder for deliveries that have these columns."""
+    return "".join(part for name, part in _DROP_FOLDER_PARTS.items() if name in columns)
+
+
 def hidden_entries(spark: SparkSession, path: str) -> list[str]:
     """What Spark's readers pass over at a path: files and folders named ``_*`` or ``.*``."""
-    new_path = spark._jvm.org.apache.hadoop.fs.Path
-    files = new_path(str(path)).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     hidden, level = [], str(path).rstrip("/")
-    found = files.globStatus(new_path(level))
-    while files.globStatus(new_path(level)):
-        names = [entry.getPath().toString() for entry in found or ()]
+    found = _matching(spark, level)
+    while _matching(spark, level):
+        names = [entry.getPath().toString() for entry in found]
         hidden += [name for name in names if name.rpartition("/")[2].startswith(("_", "."))]
-        found, level = files.globStatus(new_path(f"{level}/[_.]*")), f"{level}/*"
+        found, level = _matching(spark, f"{level}/[_.]*"), f"{level}/*"
     return sorted(hidden)
 
 
-def read_files(spark: SparkSession, path: str, first_file_id: int) -> DataFrame:
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+
+
+def read_files(
+    spark: SparkSession, path: str, first_file_id: int, most_whole_bytes: int = MOST_WHOLE_BYTES
+) -> DataFrame:
     """Read a file, a folder tree or a glob of UTF-8 files, numbering them in order of name.
 
-    A file that cannot be decoded has no text, like one that was not found. See also
-    ``hidden_entries``.
+    Compressed files are unpacked. A file that cannot be read has no text, but its ``damage``. One
+    that ``is_large`` is left unread, with an empty text. See also ``hidden_entries``.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
-    names = sorted(found.inputFiles())
-    numbered = spark.createDataFrame(
+    found = _scan(spark, path)
+    return _read_named(found, sorted(found.inputFiles()), first_file_id, most_whole_bytes)
+
+
+def _read_named(
+    found: DataFrame, names: list[str], first_file_id: int, most_whole_bytes: int
+) -> DataFrame:
+    numbered = found.sparkSession.createDataFrame(
         pa.table({"file_id": range(first_file_id, first_file_id + len(names)), "file_name": names}),
         "file_id bigint, file_name string",
     )
-    texts = found.select(
-        F.input_file_name().alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    is_small = F.col("length") <= most_whole_bytes
+    file_name = F.input_file_name().alias("file_name")
     # Spark's scan passes over files of no length.
-    empty = numbered.join(texts, "file_name", "left_anti").withColumn("file_text", F.lit(""))
-    return texts.join(numbered, "file_name").unionByName(empty)
+    empty = numbered.join(found.select(file_name), "file_name", "left_anti")
+    small = found.where(is_small).select(file_name, "content")
+    texts = read_texts(small.union(empty.select("file_name", F.lit(b""))), most_whole_bytes)
+    large = found.where(~is_small).select(file_name, F.lit(True).alias("is_large"))
+    files = texts.unionByName(large, allowMissingColumns=True).fillna({"is_large": False})
+    text = F.when(F.col("is_large"), "").otherwise(F.col("file_text"))
+    return files.withColumn("file_text", text).join(numbered, "file_name")
+
+
+def read_drop_folder(
+    spark: SparkSession, path: str, schema: StructType, most_whole_bytes: int = MOST_WHOLE_BYTES
+) -> tuple[DataFrame, list[str]]:
+    """``read_files`` with those numbers of ``schema`` that each file's place gives it.
+
+    Also returns the names of the files that are out of place, and are left out.
+    """
+    found, pattern = _scan(spark, path), drop_folder_pattern(schema.names)
+    names = set(found.inputFiles())
+    placed = set(filter(re.compile(pattern, re.ASCII).search, names))
+    numbers = [schema[name] for name in _DROP_FOLDER_PARTS if name in schema.names]
+    given = {
+        number.name: F.regexp_extract("file_name", pattern, group).try_cast(number.dataType)
+        for group, number in enumerate(numbers, 1)
+    }
+    files = _read_named(found, sorted(placed), 0, most_whole_bytes)
+    return files.withColumns(given), sorted(names - placed)

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serialis.functions.checksums import checksum_of_items, checksum_of_rows
 from serialis.functions.text import join_list, or_blank
-from serialis.sources.large_files import CSV, DamagedFile, read_pieces
-from serialis.sources.workspace import materialize_counting
+from serialis.sources.archives import plain_copy
+from serialis.sources.large_files import CSV, MOST_RECORD_BYTES, DamagedFile, LargeFile, read_pieces
+from serialis.sources.tables import literal_column
 
 # The declared schema: the header of each column that is read, and its name here. All are text.
 HEADERS = {
@@ -36,6 +38,7 @@ _CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _CLOSED_RECORD = rf"\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+\z"
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+_TOO_MANY_CELLS = "a record has more cells than the header"
 
 
 def _cells(record: Column) -> Column:
@@ -58,7 +61,7 @@ def _split_files(files: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -
         .when(F.size("lines") == 0, "file is empty")
         .when(~F.element_at("lines", -1).rlike(_CLOSED_RECORD), "file ends inside quotes")
         .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), join_list(missing)))
-        .when(too_long, "a record has more cells than the header")
+        .when(too_long, _TOO_MANY_CELLS)
     )
     return (
         files.withColumn("lines", F.regexp_extract_all(text, F.lit(_RECORD), 0))
@@ -69,9 +72,15 @@ def _split_files(files: DataFrame, required: Sequence[str] = REQUIRED_HEADERS) -
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """The columns of ``check_files``, and those that ``records_in`` needs."""
+    """The columns of ``check_files``, those that ``records_in`` needs, and each text's ``digest``.
+
+    The digest covers the text's size and the exact text and place of every record. Unlike a hash of
+    the whole, many tasks can compute it for a large file.
+    """
     record_count = F.when(F.isnull("reason"), F.size("records") - 1).cast("long")
-    return _split_files(files).drop("lines").withColumn("record_count", record_count)
+    digest = F.concat(F.octet_length("file_text"), F.lit(":"), checksum_of_items("lines"))
+    added = {"record_count": record_count, "digest": digest}
+    return _split_files(files).withColumns(added).drop("lines")
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -115,44 +124,59 @@ def all_cells(files: DataFrame) -> DataFrame:
     """
     body = F.when(F.isnull("reason"), F.slice("records", 2, F.size("records")))
     firsts = "transform(header, (name, at) -> if(array_position(header, name) > at, name, NULL))"
-    return (
-        _split_files(files, required=())
-        .withColumn("names", F.expr(firsts))
-        .select("names", F.explode(body).alias("cells"))
-        .select(F.inline(F.arrays_zip("names", "cells")))
-        .dropna()
-        .select(F.col("names").alias("column_name"), _unquote(F.col("cells")).alias("value"))
-    )
+    named = _split_files(files, required=()).withColumn("names", F.expr(firsts))
+    return _named_cells(named.select("names", F.explode(body).alias("cells")))
+
 
+def _named_cells(records: DataFrame) -> DataFrame:
+    paired = records.select(F.inline(F.arrays_zip("names", "cells"))).dropna()
+    return paired.select("names", _unquote(F.col("cells"))).toDF("column_name", "value")
 
-def _parse_pieces(pieces: DataFrame) -> DataFrame:
-    first_line = pieces.where("number = 0").select(F.col("text").alias("file_text"))
-    header, reason = _split_files(first_line).select("header", "reason").first()
+
+def _split_large_file(
+    spark: SparkSession, path: str, required: Sequence[str], most_record_bytes: int
+) -> tuple[list[str], LargeFile]:
+    """A file's header, and its records as ``row_no`` and ``cells``."""
+    pieces = read_pieces(spark, plain_copy(spark, str(path)), CSV, most_record_bytes)
+    if not pieces.count:
+        raise DamagedFile("file is empty")
+    lines = pieces.rows.withColumn("text", F.ltrim("text", F.lit("\r\n")))
+    first_line = lines.where("number = 0").select(F.col("text").alias("file_text"))
+    header, reason = _split_files(first_line, required).select("header", "reason").first()
     if reason:
         raise DamagedFile(reason)
 
+    lines = lines.withColumn("cells", _cells(F.col("text")))
+    widest, checksum = lines.agg(F.max(F.size("cells")), checksum_of_rows("number", "text")).first()
+    if widest > len(header):
+        raise DamagedFile(_TOO_MANY_CELLS)
+    body = lines.where("number > 0").selectExpr("number - 1 AS row_no", "cells")
+    return header, LargeFile(body, pieces.count - 1, f"{pieces.file_size}:{checksum}")
+
+
+def read_large_file(
+    spark: SparkSession, path: str, most_record_bytes: int = MOST_RECORD_BYTES
+) -> LargeFile:
+    """One CSV file of any size, with the records and the digest that ``open_files`` would give.
+
+    Many tasks share the file, even if its cells hold line breaks. Raises ``DamagedFile`` for a file
+    that ``check_files`` would reject.
+    """
+    header, file = _split_large_file(spark, path, REQUIRED_HEADERS, most_record_bytes)
+
     def cell(name: str) -> Column:
         place = header.index(name) if name in header else -1
         return or_blank(_unquote(F.get("cells", place))).alias(HEADERS[name])
 
-    is_whole = F.col("text").rlike(_CLOSED_RECORD) & (F.size("cells") <= len(header))
-    records = (
-        pieces.where("number > 0")
-        .withColumn("text", F.ltrim("text", F.lit("\r\n")))
-        .withColumn("cells", _cells(F.col("text")))
-        .select(F.expr("number - 1 AS row_no"), *map(cell, HEADERS), is_whole.alias("is_whole"))
-    )
-    records, damaged = materialize_counting(records, ~F.col("is_whole"))
-    if damaged:
-        raise DamagedFile("a record has a stray quote or more cells than the header")
-    return records.drop("is_whole")
-
+    return file._replace(records=file.records.select("row_no", *map(cell, HEADERS)))
 
-def read_large_file(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one CSV file of any size, with the columns of ``parse_files``.
 
-    Many tasks share the file, even if its cells hold line breaks. Raises ``DamagedFile`` for a file
-    that ``check_files`` would reject, and for one with a lone quote outside quoted cells.
-    """
-    with read_pieces(spark, path, CSV) as (pieces, _):
-        return _parse_pieces(pieces)
+def all_cells_of_large_file(
+    spark: SparkSession, path: str, most_record_bytes: int = MOST_RECORD_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """``all_cells`` and ``column_sizes`` of one file of any size; raises ``DamagedFile``."""
+    header, file = _split_large_file(spark, path, (), most_record_bytes)
+    firsts = [name if header.index(name) == place else None for place, name in enumerate(header)]
+    names = literal_column(spark, "column_name", list(dict.fromkeys(header)))
+    cells = _named_cells(file.records.withColumn("names", F.lit(firsts)))
+    return cells, names.withColumn("record_count", F.lit(file.record_count))

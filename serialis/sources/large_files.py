@@ -6,9 +6,9 @@ starts inside quotes and outside. Chaining those few numbers gives every block i
 second pass cuts the records. Only those that straddle two blocks are shuffled.
 """
 
+import re
 import sys
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
@@ -20,28 +20,36 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serialis.sources.workspace import materialize_counting, release
+from serialis.sources.workspace import materialize_counting
 
 # Tasks receive these functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A longer record is taken for the result of a stray quote.
 MOST_RECORD_BYTES = 256 << 20
+NOT_UTF8 = "file is not UTF-8"
 
 
 class DamagedFile(ValueError):
     """A file cannot be loaded; the message gives the reason."""
 
 
-class Syntax(NamedTuple):
-    """The byte between records, and whether backslashes escape and brackets nest."""
+class LargeFile(NamedTuple):
+    """The records of an accepted file, their number, and the digest by which the file is known."""
+
+    records: DataFrame
+    record_count: int
+    digest: str
 
-    separator: bytes
-    nests: bool
 
+class Pieces(NamedTuple):
+    """The ``text`` between the separators of a file, with its ``number`` from 0."""
 
-CSV = Syntax(b"\n", nests=False)
-JSON_ARRAY = Syntax(b",", nests=True)
+    rows: DataFrame
+    count: int
+    file_size: int
+    has_byte_order_mark: bool
+    ends_with_separator: bool
 
 
 class _State(NamedTuple):
@@ -49,21 +57,54 @@ class _State(NamedTuple):
     depth: int = 0
 
 
-def _scan(text: bytes, state: _State, syntax: Syntax) -> tuple[np.ndarray, _State]:
-    """The places of the separators in some text, and the state after it."""
-    if syntax.nests:
-        text = text.replace(b"\\\\", b"..").replace(b'\\"', b"..")
-    data = np.frombuffer(text, np.uint8)
+def _scan_csv(text: bytes, state: _State) -> tuple[np.ndarray, _State]:
+    """A quote that does not open its cell is a plain character, so only odd runs of quotes count.
+
+    One at the start of a cell opens quotes, or closes them if they are open. After any other, they
+    are closed either way.
+    """
+    data = np.frombuffer(b"\n" + text, np.uint8)
+    starts, stops = np.flatnonzero(np.diff(data == ord('"'), append=False)).reshape(-1, 2).T
+    runs = starts[(stops - starts) % 2 == 1]
+    flips = np.isin(data[runs], list(b",\r\n"))
+    flipped = np.cumsum(flips) + state.in_quotes
+    since_closed = flipped - np.maximum.accumulate(np.where(flips, 0, flipped))
+    in_quotes = np.append(state.in_quotes, since_closed % 2 == 1)
+
+    breaks = np.flatnonzero(np.isin(data[1:], list(b"\r\n")))
+    breaks = breaks[~in_quotes[np.searchsorted(runs, breaks)]]
+    # Of several line breaks in a row only the first ends a record; a text follows a break.
+    return breaks[np.diff(breaks, prepend=-1) > 1], _State(bool(in_quotes[-1]))
+
+
+def _scan_json_array(text: bytes, state: _State) -> tuple[np.ndarray, _State]:
+    data = np.frombuffer(text.replace(b"\\\\", b"..").replace(b'\\"', b".."), np.uint8)
     in_quotes = np.logical_xor.accumulate(data == ord('"')) ^ state.in_quotes
-    marks = np.flatnonzero(np.isin(data, list(b",[]{}" if syntax.nests else b"\r\n")) & ~in_quotes)
-    if not syntax.nests:
-        # Of several line breaks in a row only the first ends a record; a text follows a break.
-        return marks[np.diff(marks, prepend=-1) > 1], _State(bool(in_quotes[-1]))
+    marks = np.flatnonzero(np.isin(data, list(b",[]{}")) & ~in_quotes)
     steps = np.isin(data[marks], list(b"[{")).astype(int) - np.isin(data[marks], list(b"]}"))
     is_outermost = (steps == 0) & (state.depth + np.cumsum(steps) <= 1)
     return marks[is_outermost], _State(bool(in_quotes[-1]), state.depth + int(steps.sum()))
 
 
+def _scan_json_lines(text: bytes, state: _State) -> tuple[np.ndarray, _State]:
+    data = np.frombuffer(text, np.uint8)
+    breaks = np.flatnonzero(data == ord("\n"))
+    filled = np.cumsum(~np.isin(data, list(b" \t\r\n")))[breaks]
+    return breaks[np.diff(filled, prepend=0) > 0], state
+
+
+class Syntax(NamedTuple):
+    """The byte between records, and how to find those that count, and the state after some text."""
+
+    separator: bytes
+    scan: Callable[[bytes, _State], tuple[np.ndarray, _State]]
+
+
+CSV = Syntax(b"\n", _scan_csv)
+JSON_ARRAY = Syntax(b",", _scan_json_array)
+JSON_LINES = Syntax(b"\n", _scan_json_lines)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], syntax: Syntax) -> Iterator[tuple[int, Iterator]]:
     """Each block's start and its bytes, in portions; every line has got its separator back."""
 
@@ -83,9 +124,9 @@ def _sum_up(syntax: Syntax, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     for start, texts in _blocks(batches, syntax):
         states, size = [_State(False), _State(True)], 0
         for text in texts:
-            states, size = [_scan(text, state, syntax)[1] for state in states], size + len(text)
-        depths = [state.depth for state in states]
-        summary = {"block": start, "size": size, "flips": states[0].in_quotes, "depths": depths}
+            states, size = [syntax.scan(text, state)[1] for state in states], size + len(text)
+        in_quotes, depths = zip(*states)
+        summary = {"block": start, "size": size, "in_quotes": in_quotes, "depths": depths}
         yield pa.RecordBatch.from_pylist([summary])
 
 
@@ -103,68 +144,63 @@ def _cut(
     for start, texts in _blocks(batches, syntax):
         (block_no, state), count, rest = entries[start], 0, b""
         for text in texts:
-            ends, state = _scan(text, state, syntax)
+            ends, state = syntax.scan(text, state)
             bounds, text = [-1, *(ends + len(rest)).tolist()], rest + text
             yield as_batch([text[after + 1 : end] for after, end in pairwise(bounds)], False)
             count, rest = count + len(ends), text[bounds[-1] + 1 :]
         yield as_batch([rest], True)
 
 
-def _entries(lines: DataFrame, file_size: int, syntax: Syntax) -> dict[int, tuple[int, _State]]:
-    """The number of each block and the state in which it starts; one row per block is collected."""
-    schema = "block bigint, size bigint, flips boolean, depths array<bigint>"
+def _entries(lines: DataFrame, syntax: Syntax) -> tuple[dict[int, tuple[int, _State]], int]:
+    """The number of each block and the state in which it starts, and the bytes of all blocks.
+
+    One row per block is collected.
+    """
+    schema = "block bigint, size bigint, in_quotes array<boolean>, depths array<bigint>"
     blocks = sorted(lines.mapInArrow(partial(_sum_up, syntax), schema).collect())
     entries, state = {}, _State()
-    for number, (start, _, flips, depths) in enumerate(blocks):
+    for number, (start, _, in_quotes, depths) in enumerate(blocks):
         entries[start] = number, state
-        state = _State(state.in_quotes != flips, state.depth + depths[state.in_quotes])
+        state = _State(in_quotes[state.in_quotes], state.depth + depths[state.in_quotes])
     if state != _State():
         raise DamagedFile(f"file ends inside {'quotes' if state.in_quotes else 'brackets'}")
-    # The line reader hides a final separator, and a byte-order mark of three bytes.
-    if syntax.nests and file_size - sum(block["size"] for block in blocks) in (0, 3):
-        raise DamagedFile("file ends with a comma")
-    return entries
+    return entries, sum(block["size"] for block in blocks)
 
 
-def _cut_file(spark: SparkSession, path: str, syntax: Syntax) -> DataFrame:
-    file = spark.read.text(str(path), lineSep=syntax.separator.decode())
-    if len(file.inputFiles()) != 1:
-        raise DamagedFile(f"{path} is not one readable file")
-    if not (first_row := file.select("_metadata.file_size").first()):
-        raise DamagedFile("file is empty")
-    lines = file.selectExpr("_metadata.file_block_start AS block", "binary(value) AS line")
-    cut = partial(_cut, syntax, _entries(lines, first_row.file_size, syntax))
-    pieces = lines.mapInArrow(cut, "block_no bigint, place bigint, is_part boolean, text binary")
-    return pieces.withColumn("text", F.col("text").cast("string"))
-
-
-def _numbered(pieces: DataFrame) -> tuple[DataFrame, int]:
+def _numbered(pieces: DataFrame, most_record_bytes: int) -> tuple[DataFrame, int]:
     """Number the pieces through the file, and join those that straddle blocks."""
     ended = sorted(pieces.where("is_part").groupBy("block_no").max("place").collect())
     firsts = list(accumulate((count for _, count in ended), initial=0))
-    if not firsts[-1]:
-        raise DamagedFile("file is empty")
     number = F.expr(f"array({', '.join(map(str, firsts))})[int(block_no)] + place")
     numbered = pieces.withColumn("number", number).where(F.col("number") < firsts[-1])
     parts = numbered.where("is_part").groupBy("number")
     sizes = parts.agg(F.sum(F.octet_length("text")).alias("size"))
-    if not sizes.where(F.col("size") > MOST_RECORD_BYTES).isEmpty():
-        raise DamagedFile(f"a record is longer than {MOST_RECORD_BYTES} bytes")
+    if not sizes.where(F.col("size") > most_record_bytes).isEmpty():
+        raise DamagedFile(f"a record is longer than {most_record_bytes} bytes")
     in_order = F.sort_array(F.collect_list(F.struct("block_no", "text")))["text"]
     joined = parts.agg(F.concat_ws("", in_order).alias("text"))
     return numbered.where("NOT is_part").select("number", "text").union(joined), firsts[-1]
 
 
-@contextmanager
-def read_pieces(spark: SparkSession, path: str, syntax: Syntax) -> Iterator[tuple[DataFrame, int]]:
-    """The ``text`` between the separators of a file with its ``number`` from 0, and how many.
-
-    The pieces lie in scratch space until the ``with`` block ends.
-    """
-    pieces, garbled = materialize_counting(_cut_file(spark, path, syntax), ~F.is_valid_utf8("text"))
-    try:
-        if garbled:
-            raise DamagedFile("file is not UTF-8")
-        yield _numbered(pieces)
-    finally:
-        release(pieces)
+def read_pieces(
+    spark: SparkSession, path: str, syntax: Syntax, most_record_bytes: int = MOST_RECORD_BYTES
+) -> Pieces:
+    """Cut the one plain file at a path into pieces, which are a step in scratch space."""
+    literal_path = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", str(path))
+    file = spark.read.text(literal_path, lineSep=syntax.separator.decode())
+    if len(file.inputFiles()) != 1:
+        raise DamagedFile(f"{path} is not one readable file")
+    if not (first_row := file.select("_metadata.file_size").first()):
+        raise DamagedFile("file is empty")
+    lines = file.selectExpr("_metadata.file_block_start AS block", "binary(value) AS line")
+    entries, seen_bytes = _entries(lines, syntax)
+    schema = "block_no bigint, place bigint, is_part boolean, text binary"
+    pieces = lines.mapInArrow(partial(_cut, syntax, entries), schema)
+    pieces = pieces.withColumn("text", F.col("text").cast("string"))
+    pieces, garbled = materialize_counting(pieces, ~F.is_valid_utf8("text"))
+    if garbled:
+        raise DamagedFile(NOT_UTF8)
+    # The line reader hides a final separator, and a byte-order mark of three bytes.
+    has_mark, has_final_separator = divmod(first_row.file_size + 1 - seen_bytes, 3)
+    rows, count = _numbered(pieces, most_record_bytes)
+    return Pieces(rows, count, first_row.file_size, bool(has_mark), bool(has_final_separator))

@@ -7,16 +7,26 @@ import random
 
 import pytest
 
-from serialis import JournalStore, upload_large_listing, upload_large_ranking
+from serialis import (
+    CategoryStore,
+    JournalStore,
+    UploadedGraph,
+    profile_csv_file,
+    upload_categories,
+    upload_journal_graph,
+    upload_journals,
+    upload_large_listing,
+    upload_large_ranking,
+)
 from serialis.sources import category_json, journal_csv
-from serialis.stores.assignments import AssignmentStore
-from tests.brute_force import csv_records, json_records
-from tests.support import CSV_HEADER, bag, csv_text, record, values
+from serialis.sources.large_files import DamagedFile
+from tests.brute_force import csv_lines, csv_records, json_records
+from tests.support import CSV_HEADER, bag, csv_text, frame, record, values
 
 SIGNS = ['"', ",", "\n", "\r\n", "\n\n", "a", " ", "\\", "é", "😀", "]", "},{", "NA"]
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def small_blocks(configure):
     configure({"spark.sql.files.maxPartitionBytes": "400"})
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
@@ -39,23 +49,23 @@ def awkward_texts(count):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n\r\n"])
-def test_csv_is_cut_between_records_only(spark, deliver, line_end):
+def test_csv_is_cut_between_records_only(spark, deliver, small_blocks, line_end):
     cells, file = awkward_texts(270), io.StringIO()
     writer = csv.writer(file, lineterminator=line_end)
     writer.writerow(["Extra\ncolumn", *reversed(journal_csv.HEADERS)])
     writer.writerows(cells[start : start + 9 - start % 2] for start in range(0, len(cells), 9))
     text = f"\ufeff{line_end}{file.getvalue()}".removesuffix("\n")
 
-    assert bag(journal_csv.read_large_file(spark, deliver(text))) == bag(
+    assert bag(journal_csv.read_large_file(spark, deliver(text)).records) == bag(
         (row_no, *row.values()) for row_no, row in enumerate(csv_records(text))
     )
 
 
 @pytest.mark.parametrize("indent", [None, 1])
-def test_json_is_cut_between_records_only(spark, deliver, indent):
+def test_json_is_cut_between_records_only(spark, deliver, small_blocks, indent):
     records = [record([text], [(text, None)], [text, None]) for text in awkward_texts(20)]
     text = json.dumps(records, indent=indent, ensure_ascii=bool(indent))
-    assert bag(category_json.read_large_file(spark, deliver(text))) == bag(
+    assert bag(category_json.read_large_file(spark, deliver(text)).records) == bag(
         (number, *row.values()) for number, row in enumerate(json_records(text))
     )
 
@@ -83,6 +93,64 @@ def test_only_exactly_one_array_of_records_replaces_the_ranking(spark, deliver,
     assert upload_large_ranking(spark, deliver(good), target)
     for text in ("", good[:-1], f"{good},", f"{good},{good}", "[{},]", "{}", "[{}] x", "[null]"):
         assert not upload_large_ranking(spark, deliver(text), target)
-    assert values(AssignmentStore(spark, target).assignments(), "internal_id") == ["cat-0", "cat-1"]
+    assert values(CategoryStore(spark, target).assignments(), "internal_id") == ["cat-0", "cat-1"]
     assert upload_large_ranking(spark, deliver(" [ ]\n"), target)
-    assert AssignmentStore(spark, target).assignments().isEmpty()
+    assert CategoryStore(spark, target).assignments().isEmpty()
+
+
+def test_bare_quotes_give_one_result_through_either_reader(spark, deliver, small_blocks):
+    chance = random.Random(1)
+    lines = ["".join(chance.choices('"",,a \n\r', k=chance.randrange(12))) for _ in range(900)]
+    text = "\n".join([CSV_HEADER, *(line for line in lines if csv_lines(f"{CSV_HEADER}\n{line}"))])
+    opened = journal_csv.open_files(frame(spark, "file_text string", [[text]]))
+    records, *identity = journal_csv.read_large_file(spark, deliver(text))
+
+    expected = bag((row_no, *row.values()) for row_no, row in enumerate(csv_records(text)))
+    assert bag(records) == bag(journal_csv.records_in(opened)) == expected
+    assert identity == list(opened.select("record_count", "digest").first())
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["small first", "large first"])
+def test_a_file_sent_through_both_entry_points_is_stored_once(spark, deliver, tmp_path, step):
+    ranking = json.dumps([record(["1000-0000"], [("Sleep", None)])])
+    for upload in [upload_journals, upload_large_listing][::step]:
+        assert upload(spark, deliver(csv_text('5" disks')), tmp_path / "journals")
+    for upload in [upload_categories, upload_large_ranking][::step]:
+        assert upload(spark, deliver(ranking), tmp_path / "ranks")
+    assert values(JournalStore(spark, tmp_path / "journals").journals(), "title") == ['5" disks']
+    assert values(CategoryStore(spark, tmp_path / "ranks").assignments(), "upload_no") == [1]
+
+
+def test_files_of_any_size_share_a_graph_under_subjects_of_their_own(spark, deliver, tmp_path):
+    def upload(text, source_no, most_whole_bytes):
+        path, target = deliver(text), tmp_path / "graph"
+        return upload_journal_graph(spark, path, target, source_no, most_whole_bytes)
+
+    assert upload(csv_text('"Cut'), 2, 0).reason == "file ends inside quotes"
+    assert upload(csv_text("A", "B"), 2, 0) and upload(csv_text("A", "B"), 2, 10**6)
+    assert upload(csv_text("Better"), 1, 10**6)
+    listing = UploadedGraph(spark, tmp_path / "graph").listing().orderBy("source_no", "row_id")
+    assert listing.select("subject", "title").collect() == [
+        ("journal-1-4-0", "Better"),
+        ("journal-0", "A"),
+        ("journal-1", "B"),
+    ]
+
+
+def test_every_record_has_a_say_in_a_column_s_type(spark, deliver, small_blocks):
+    lines = ["whole,gap,late,flag,open,word,void,whole", *[" +1,1,1,True,true,1,,x"] * 99]
+    profile = profile_csv_file(spark, deliver("\n".join([*lines, "101,NA,.5,FALSE,,1x"])))
+    of_texts, of_numbers = [None] * 3, [None] * 7
+    assert bag(profile) == bag(
+        [
+            ("whole", "integer", 100, 100, *of_texts, 2.0, 10.0, 1.0, 1.0, 1.0, 1.0, 101.0),
+            ("gap", "float", 100, 99, *of_texts, 1.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+            ("late", "float", 100, 100, *of_texts, 0.995, 0.05, 0.5, 1.0, 1.0, 1.0, 1.0),
+            ("flag", "boolean", 100, 100, 2, "True", 99, *of_numbers),
+            ("open", "text", 100, 99, 1, "true", 99, *of_numbers),
+            ("word", "text", 100, 100, 2, "1", 99, *of_numbers),
+            ("void", "empty", 100, 0, *of_texts, *of_numbers),
+        ]
+    )
+    with pytest.raises(DamagedFile, match="more cells"):
+        profile_csv_file(spark, deliver("a\n1,2"))
