@@ -16,12 +16,13 @@ from serialis.streaming.following import FollowingStore
 from serialis.streaming.journals import DiamondList, DistinctJournalRows, PublisherCounts
 from serialis.streaming.replay import replay
 from serialis.streaming.requests import AnsweredLookups, DailyLookupCounts
+from serialis.streaming.upkeep import CatalogUpkeep
 
 DELIVERIES = 3
 
 
-def _replay_table(store: FollowingStore, data_dir: str, table: str) -> None:
-    replay(store, read_table(store.spark, data_dir, table), table, DELIVERIES)
+def _replay_tables(store: FollowingStore, data_dir: str, *tables: str) -> None:
+    replay(store, {table: read_table(store.spark, data_dir, table) for table in tables}, DELIVERIES)
 
 
 def stream_journal_uploads(
@@ -29,7 +30,7 @@ def stream_journal_uploads(
 ) -> DataFrame:
     """Clean rows as they arrive, and store each source's distinct rows once."""
     store = DistinctJournalRows(spark, target_or_scratch(spark, target))
-    _replay_table(store, data_dir, "journal_rows")
+    _replay_tables(store, data_dir, "journal_rows")
     return store.journals()
 
 
@@ -38,7 +39,7 @@ def stream_category_uploads(
 ) -> DataFrame:
     """Load JSON files as they arrive; return the stored rows per source, edition and category."""
     store = CategoryEditions(spark, target_or_scratch(spark, target))
-    _replay_table(store, data_dir, "category_files")
+    _replay_tables(store, data_dir, "category_files")
     named = store.assignments().dropna(subset="category")
     return named.groupBy("source_no", "category", "upload_no").agg(
         F.count("*").alias("stored_rows")
@@ -51,7 +52,7 @@ def stream_entity_lookups(
     """Resolve requests as they arrive, giving a retried request no second answer."""
     listing, records = read_listing(spark, data_dir), read_records(spark, data_dir)
     store = AnsweredLookups(spark, target_or_scratch(spark, target), listing, records)
-    _replay_table(store, data_dir, "lookup_requests")
+    _replay_tables(store, data_dir, "lookup_requests")
     return store.answers()
 
 
@@ -60,7 +61,7 @@ def stream_lookup_daily_counts(
 ) -> DataFrame:
     """Exact usage figures per day, kept up to date as requests arrive."""
     store = DailyLookupCounts(spark, target_or_scratch(spark, target))
-    _replay_table(store, data_dir, "lookup_requests")
+    _replay_tables(store, data_dir, "lookup_requests")
     return store.counts()
 
 
@@ -69,7 +70,7 @@ def stream_publisher_counts(
 ) -> DataFrame:
     """Each publisher's journals and fee-charging journals, kept up to date as rows arrive."""
     store = PublisherCounts(spark, target_or_scratch(spark, target))
-    _replay_table(store, data_dir, "journal_rows")
+    _replay_tables(store, data_dir, "journal_rows")
     return store.counts()
 
 
@@ -90,5 +91,14 @@ def stream_diamond_journals(
         categories=categories,
         quartiles=quartiles,
     )
-    _replay_table(store, data_dir, "journal_rows")
+    _replay_tables(store, data_dir, "journal_rows")
+    return store.journals()
+
+
+def stream_catalog_upkeep(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """The whole catalogue, kept up to date as listings and ranking editions arrive as files."""
+    store = CatalogUpkeep(spark, target_or_scratch(spark, target))
+    _replay_tables(store, data_dir, "journal_files", "category_files")
     return store.journals()
