@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from serialis.operators import profiles
+from serialis.plans.inputs import target_or_scratch, uploads_by_source
 from serialis.sources import journal_csv
 from serialis.sources.tables import read_table
+from serialis.stores.profile import StoredProfile
 
 TEXT_COLUMNS = tuple(journal_csv.HEADERS.values())
 NUMERIC_COLUMNS = ("article_count", "review_weeks")
@@ -32,6 +34,16 @@ def profile_journal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.describe_columns(_rows(spark, data_dir).select(*TEXT_COLUMNS, *NUMERIC_COLUMNS))
 
 
+def update_stored_profile(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Take in one source after another, and give the listing's profile as it stood after each."""
+    store = StoredProfile(spark, target_or_scratch(spark, target))
+    for source_no, upload in uploads_by_source(_rows(spark, data_dir)).items():
+        store.add(source_no, upload.select(*TEXT_COLUMNS, *NUMERIC_COLUMNS))
+    return store.history().withColumnRenamed("upload_no", "through_source_no")
+
+
 def describe_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact distribution of article counts and review times."""
     return profiles.describe_numbers(_rows(spark, data_dir), NUMERIC_COLUMNS)
