@@ -14,6 +14,7 @@ from serialis.sources.tables import SCHEMAS
 from serialis.sources.workspace import materialize, release
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.graph import GraphStore
+from serialis.stores.rdf import RdfStore
 from serialis.stores.store import Commit, Snapshot, Store, WrongKindOfStore
 from serialis.stores.uploads import CategoryStore, JournalStore, UploadedGraph
 
@@ -108,10 +109,8 @@ def open_stores(
     by_overlap: bool = False,
 ) -> Catalog:
     """A catalogue over the stores at some locations, best first, whatever their kinds."""
-    listings = [
-        _open(spark, location, JournalStore, UploadedGraph, GraphStore, CatalogStore).listing()
-        for location in journals
-    ]
+    journal_kinds = JournalStore, UploadedGraph, GraphStore, RdfStore, CatalogStore
+    listings = [_open(spark, location, *journal_kinds).listing() for location in journals]
     rankings = [
         _open(spark, location, CategoryStore, AssignmentStore, CatalogStore).records()
         for location in categories

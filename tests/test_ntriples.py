@@ -1,6 +1,8 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from serialis import GraphStore
+from serialis.plans.graph import exchange_graph_as_rdf
 from serialis.sources.ntriples import read_triples, write_triples
 from serialis.sources.tables import SCHEMAS
 from tests.support import bag, frame
@@ -22,3 +24,10 @@ def test_files_of_other_writers_are_read_and_bad_lines_refused(spark, tmp_path):
     ]
     with pytest.raises(PySparkException, match="not an N-Triples line"):
         read_triples(spark, tmp_path / "cut.nt").collect()
+
+
+def test_the_exchange_can_be_run_again_with_the_same_targets(spark, awkward_dir, tmp_path):
+    targets = str(tmp_path / "files"), str(tmp_path / "store")
+    first = bag(exchange_graph_as_rdf(spark, awkward_dir, *targets))
+    assert bag(exchange_graph_as_rdf(spark, awkward_dir, *targets)) == first
+    assert GraphStore(spark, targets[1]).triples().count() == first.total()
