@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serialis.operators import families, near_titles, overlap, publishers
-from serialis.plans.inputs import read_listing, read_records
+from serialis.operators import alternatives, families, near_titles, overlap, publishers
+from serialis.plans.inputs import open_catalog, read_listing, read_records
 
 
 def journal_subjects_by_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,8 @@ def categories_via_linked_issns(spark: SparkSession, data_dir: str) -> DataFrame
 def group_publisher_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lookup table from every publisher spelling to the usual spelling of its house."""
     return publishers.group_spellings(read_listing(spark, data_dir))
+
+
+def fee_free_alternatives(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """For each journal that charges authors, the fee-free journals closest to it in subject."""
+    return alternatives.fee_free_alternatives(open_catalog(spark, data_dir).journals(), count)
