@@ -3,11 +3,17 @@
 from serialis.catalog import Catalog
 from serialis.operators.journals import clean_rows
 from serialis.session import build_session
+from serialis.sources.inspection import profile_csv_file
 from serialis.stores.catalog import CatalogStore, open_stores
 from serialis.stores.graph import GraphStore
+from serialis.stores.named import GraphTable, LookupTable, RankingTable, open_tables
+from serialis.stores.profile import StoredProfile
+from serialis.stores.rdf import RdfStore
+from serialis.stores.text_index import TextIndex
 from serialis.stores.uploads import (
     CategoryStore,
     JournalStore,
+    UploadedGraph,
     UploadReport,
     upload_categories,
     upload_journal_graph,
@@ -21,11 +27,20 @@ __all__ = [
     "CatalogStore",
     "CategoryStore",
     "GraphStore",
+    "GraphTable",
     "JournalStore",
+    "LookupTable",
+    "RankingTable",
+    "RdfStore",
+    "StoredProfile",
+    "TextIndex",
     "UploadReport",
+    "UploadedGraph",
     "build_session",
     "clean_rows",
     "open_stores",
+    "open_tables",
+    "profile_csv_file",
     "upload_categories",
     "upload_journal_graph",
     "upload_journals",

@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serialis.plans.registry import JOBS
 from serialis.session import build_session
+from serialis.sources.inspection import profile_csv_file
+from serialis.sources.tables import literal_column
 from serialis.stores import uploads
 from serialis.stores.catalog import open_stores
-from serialis.stores.uploads import UploadError
+from serialis.stores.named import LookupTable
+from serialis.stores.rdf import RdfStore
+from serialis.stores.text_index import TextIndex
+from serialis.stores.uploads import UploadError, UploadReport
 
 UPLOADS = {
     "journals": uploads.upload_journals,
@@ -59,15 +64,43 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     return 0
 
 
-def _upload(spark: SparkSession, options: argparse.Namespace) -> int:
-    report = UPLOADS[options.kind](spark, options.input, options.store, options.source)
+def _tell(report: UploadReport) -> int:
     report.raise_for_error()
     print(f"files accepted: {report.files_accepted}, rejected: {report.files_rejected}")
+    if report.reason:
+        print(f"one reason: {report.reason}")
     for name in report.passed_over:
-        print(f"passed over as hidden: {name}")
+        print(f"passed over: {name}")
     return 0 if report else 1
 
 
+def _upload(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _tell(UPLOADS[options.kind](spark, options.input, options.store, options.source))
+
+
+def _import_rdf(spark: SparkSession, options: argparse.Namespace) -> int:
+    store = RdfStore(spark, options.store)
+    return _tell(store.import_files(options.input, one_document=options.one_document))
+
+
+def _export_rdf(spark: SparkSession, options: argparse.Namespace) -> int:
+    RdfStore(spark, options.store).export_files(options.folder)
+    return 0
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(TextIndex(spark, options.index).search(options.phrase, options.field), options)
+
+
+def _lookup(spark: SparkSession, options: argparse.Namespace) -> int:
+    requests = literal_column(spark, "lookup_id", options.ids)
+    return _deliver(LookupTable(spark, options.table).entities(requests), options)
+
+
+def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(profile_csv_file(spark, options.file), options)
+
+
 def _ask(spark: SparkSession, options: argparse.Namespace) -> int:
     catalog = open_stores(spark, options.journals, options.categories, by_overlap=options.overlap)
     return _deliver(_call(getattr(catalog, options.question), **options.arguments), options)
@@ -113,6 +146,32 @@ def _parser() -> argparse.ArgumentParser:
     ask.add_argument("--categories", nargs="+", default=[], help="category stores, best first")
     ask.add_argument("--overlap", action="store_true", help="match through any shared ISSN")
     ask.set_defaults(action=_ask)
+
+    search = commands.add_parser("search", parents=[result], help="find a phrase in a text index")
+    search.add_argument("index")
+    search.add_argument("phrase")
+    search.add_argument("--field", help="title or publisher; both by default")
+    search.set_defaults(action=_search)
+
+    lookup = commands.add_parser("lookup", parents=[result], help="resolve ids in a lookup table")
+    lookup.add_argument("table")
+    lookup.add_argument("ids", nargs="+")
+    lookup.set_defaults(action=_lookup)
+
+    profile = commands.add_parser("profile", parents=[result], help="describe a CSV file's columns")
+    profile.add_argument("file")
+    profile.set_defaults(action=_profile)
+
+    importing = commands.add_parser("import-rdf", help="merge N-Triples files into a store")
+    importing.add_argument("input")
+    importing.add_argument("store")
+    importing.add_argument("--one-document", action="store_true", help="files share blank nodes")
+    importing.set_defaults(action=_import_rdf)
+
+    exporting = commands.add_parser("export-rdf", help="write such a store as N-Triples files")
+    exporting.add_argument("store")
+    exporting.add_argument("folder")
+    exporting.set_defaults(action=_export_rdf)
     return parser
 
 

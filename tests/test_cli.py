@@ -1,8 +1,9 @@
 import json
 
+from serialis import Catalog, LookupTable, TextIndex
 from serialis.cli import main
 from serialis.plans.registry import JOBS
-from tests.support import csv_text, record, values
+from tests.support import csv_text, listing_of, record, values
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -40,3 +41,23 @@ def test_mistakes_are_reported_with_a_failing_status(spark, tmp_path, capsys):
     for message, command in mistakes.items():
         assert main(command) == 1
         assert message in capsys.readouterr().err
+
+
+def test_profile_and_rdf_commands(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("size\n4")
+    (tmp_path / "a.nt").write_text('<urn:a> <urn:p> "b"@en .')
+    assert main(["profile", str(tmp_path / "a.csv")]) == 0
+    assert "integer" in capsys.readouterr().out
+    assert main(["import-rdf", str(tmp_path / "a.nt"), str(tmp_path / "store")]) == 0
+    assert main(["export-rdf", str(tmp_path / "store"), str(tmp_path / "out")]) == 0
+    assert values(spark.read.text(str(tmp_path / "out")), "value") == ['<urn:a> <urn:p> "b"@en .']
+
+
+def test_search_and_lookup_commands(spark, tmp_path, table_name, capsys):
+    listing = listing_of(spark, {"issn": "1000-0001", "title": "Sleep Letters"})
+    TextIndex(spark, tmp_path).add(listing)
+    LookupTable(spark, table_name).publish(Catalog(spark, (listing,)))
+    assert main(["search", str(tmp_path), "p let"]) == 0
+    assert "1000-0001" in capsys.readouterr().out
+    assert main(["lookup", table_name, "1000-0001"]) == 0
+    assert "Sleep Letters" in capsys.readouterr().out
