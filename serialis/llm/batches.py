@@ -77,6 +77,14 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def runs_of(marks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the runs of marked elements; no run crosses one of the bounds."""
+    joined = np.zeros(len(marks) + 1, bool)
+    joined[1:-1] = marks[:-1] & marks[1:]
+    joined[bounds] = False
+    return np.flatnonzero(marks & ~joined[:-1]), np.flatnonzero(marks & ~joined[1:]) + 1
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One list per run of values."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -9,6 +9,7 @@ from serialis.llm.lattice import Vocabulary
 from serialis.llm.licenses import scan_licenses
 from serialis.llm.packing import pack_documents
 from serialis.llm.quality import GOOD_FROM, quality_score, train_quality_model
+from serialis.llm.secret_scan import PATTERNS, TAGGED, find_secrets, train_tagger
 from serialis.llm.segmentation import encode_pieces
 from serialis.llm.tables import read_corpus, read_labels
 from serialis.llm.tokenizing import Encoder, tokenizer_file
@@ -104,3 +105,30 @@ def piece_segmentations(
     found = encode_pieces("text", vocabulary).alias("found")
     encoded = read_corpus(spark, data_dir).select("doc_id", found)
     return encoded.select("doc_id", F.size("found.ids").cast("bigint").alias("n_pieces"), "found.*")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets of all documents, with a digest of those that the fixed patterns find.
+
+    ``n_tagged`` counts the spans that only the tagger has found, and ``n_confirmed`` the patterns'
+    spans that it agrees with.
+    """
+
+    def count(condition: str) -> Column:
+        return F.expr(f"bigint(size(filter(spans, span -> {condition})))")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    documents = read_corpus(spark, data_dir)
+    found = documents.select("doc_id", find_secrets("text", train_tagger(documents)).alias("spans"))
+    certain = F.filter("spans", lambda span: span.kind != TAGGED)
+    return found.select(
+        "doc_id",
+        *(count(f"span.kind = '{kind}'").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        count(f"span.kind = '{TAGGED}'").alias("n_tagged"),
+        count(f"span.kind != '{TAGGED}' AND span.is_tagged").alias("n_confirmed"),
+    )

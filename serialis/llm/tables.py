@@ -11,7 +11,7 @@ MOST_BROADCAST_BYTES = 64 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` from a data folder."""
+    """Read ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
