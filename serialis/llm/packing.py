@@ -1,7 +1,6 @@
 """Packing documents into training sequences that each hold the wanted mixture of sources."""
 
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,16 @@ from serialis.llm.batches import (
     apply_kernel,
     as_texts,
     bounds_of,
+    owners_of,
     text_bytes,
     text_slices,
     valid_text,
 )
-from serialis.llm.round_robin import RoundRobin
+from serialis.llm.round_robin import UNITS_PER_TOKEN, cut_at_windows, serve
 from serialis.llm.tokenizing import ENCODING_SLICE_BYTES, Encoder
+from serialis.operators.keyed import skew_join
 from serialis.operators.ordering import with_running_total
-from serialis.sources.workspace import materialize
+from serialis.sources.workspace import materialize, releasing_steps
 
 PIECES = (
     "doc_id bigint, source string, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -46,19 +47,27 @@ def _tokenize(documents: DataFrame, encoder: Encoder, end_id: int, stored: np.dt
     return materialize(encoded.withColumn("doc_tokens", tokens))
 
 
-def _queues(
-    encoded: DataFrame, proportions: Mapping[str, float], most_queues: int
-) -> tuple[list[str], list[int], list[float]]:
-    """The sources with a queue of their own; the lengths and weights of those and the last one."""
-    totals = encoded.groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
-    order = F.col("source").isin(*proportions).desc(), F.desc("tokens"), "source"
-    lengths = dict(totals.orderBy(*order).take(max(most_queues - 1, len(proportions))))
-    sources = list(lengths)
-    lengths[None] = (totals.agg(F.sum("tokens")).first()[0] or 0) - sum(lengths.values())
-    unnamed = sum(length for source, length in lengths.items() if source not in proportions)
-    per_token = max(round(1 - sum(proportions.values()), 9), 0) / max(unnamed, 1)
-    weights = [proportions.get(source, length * per_token) for source, length in lengths.items()]
-    return sources, list(lengths.values()), weights
+def _queued(encoded: DataFrame, proportions: Mapping[str, float]) -> DataFrame:
+    """The documents as runs for ``serve``; a queue is named after the tokens of those before it."""
+    order = ["source", "doc_id", "row_no"]
+    ends = with_running_total(encoded.drop("ids"), "end", F.col("doc_tokens"), order)
+    runs = ends.selectExpr("source", "row_no", "doc_tokens AS tokens", "end - doc_tokens AS start")
+    runs = materialize(runs)
+    sizes = F.min("start").alias("queue"), F.sum("tokens").alias("queue_tokens")
+    queues = materialize(runs.groupBy("source").agg(*sizes))
+
+    listed = F.create_map(*(F.lit(part) for entry in proportions.items() for part in entry))
+    named, size = listed.cast("map<string, double>")[F.col("source")], F.col("queue_tokens")
+    (unnamed_tokens,) = queues.where(named.isNull()).agg(F.sum(size)).first()
+    per_token = max(round(1 - sum(proportions.values()), 9), 0) / (unnamed_tokens or 1)
+    weight = F.coalesce(named, size * per_token)
+    all_weights, waiting_tokens = queues.agg(
+        F.sum(weight), F.sum(F.when(weight == 0, size))
+    ).first()
+    share = F.when(weight > 0, weight / (all_weights or 1)).otherwise(size / (waiting_tokens or 1))
+    head_start = F.pmod(F.xxhash64("source"), F.lit(UNITS_PER_TOKEN))
+    queues = queues.withColumns({"waits": weight == 0, "share": share, "head_start": head_start})
+    return skew_join(runs, queues, ["source"]).withColumn("first", F.col("start") - F.col("queue"))
 
 
 def pack_documents(
@@ -67,51 +76,50 @@ def pack_documents(
     end_id: int,
     window: int = 4096,
     proportions: Mapping[str, float] | None = None,
-    most_queues: int = 32,
+    least_turn: int = 16,
 ) -> DataFrame:
     """Cut documents (``doc_id``, ``text``, ``source``) into the ``PIECES`` of full sequences.
 
     Each source is a queue of its documents in id order, every one followed by ``end_id``. Deficit
     round-robin draws from the queues, so each sequence holds each source's share to within a few
-    tokens while that source lasts. ``proportions`` gives the shares of some sources; the others
+    tokens while all sources last. ``proportions`` gives the shares of some sources; the others
     divide the rest by their sizes. Every token is packed once, and only the last sequence is short.
 
-    Sources beyond the ``most_queues`` named or largest ones share the last queue, so that turns do
-    not shrink to crumbs. ``ids`` holds a piece's ids as little-endian unsigned 32-bit integers.
+    There may be any number of sources. One whose share of a window is below ``least_turn`` tokens
+    saves up for a turn of that size, and so stays within about a turn of its running target.
+    ``ids`` holds a piece's ids as little-endian unsigned 32-bit integers.
 
     A null or empty text is just ``end_id``, and a long one goes on over many sequences. A null
     source is the source ``''``. Null ids come first, and rows with equal ids are all packed, in the
     order in which they are read. No rows give no pieces.
     """
-    proportions = proportions or {}
-    if window < 1 or min(proportions.values(), default=0) < 0:
-        raise ValueError("the window must be positive, and no proportion negative")
+    proportions = {source: float(share) for source, share in (proportions or {}).items()}
+    if min(window, least_turn) < 1 or min(proportions.values(), default=0) < 0:
+        raise ValueError(
+            "the window and the least turn must be positive, and no proportion negative"
+        )
     stored = np.dtype("<u2" if max(encoder.largest_id, end_id) < 2**16 else "<u4")
     encoded = _tokenize(documents, encoder, end_id, stored)
-    sources, lengths, weights = _queues(encoded, proportions, most_queues)
-    round_robin = RoundRobin(lengths, weights, window)
-
-    listed = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    queued = encoded.drop("ids").withColumn("queue", F.pmod(listed - 1, F.lit(len(lengths))))
-    ends = with_running_total(queued, "end", F.col("doc_tokens"), ["queue", "doc_id", "row_no"])
-    queue_start = F.get(F.lit(list(accumulate(lengths, initial=0))), F.col("queue").cast("int"))
-    first = F.col("end") - F.col("doc_tokens") - queue_start
-    places = ends.select("row_no", "queue", first.alias("first"))
+    with releasing_steps() as keep:
+        served = keep(materialize(serve(_queued(encoded, proportions), window, least_turn)))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "length")))
+    places = served.repartition("row_no").groupBy("row_no").agg(in_order.alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["ids"]):
                 rows = batch[part]
-                runs = [rows[name].to_numpy() for name in ("queue", "first", "doc_tokens")]
-                row, start, length, place = round_robin.cut(*runs)
-                ids = text_bytes(rows["ids"])[0].view(stored).astype("<u4")
+                owners = owners_of(bounds_of(rows["parts"].value_lengths().to_numpy()))
+                parts = (field.to_numpy() for field in rows["parts"].flatten().flatten())
+                row, place, length = cut_at_windows(owners, *parts, window)
+                ids, bounds = text_bytes(rows["ids"])[0].view(stored), bounds_of(length)
                 yield pa.record_batch(
                     {
                         "doc_id": rows["doc_id"].take(row),
                         "source": rows["source"].take(row),
-                        "start": start,
+                        "start": bounds[:-1] - bounds_of(rows["doc_tokens"].to_numpy())[row],
                         "length": length,
-                        "ids": as_texts(ids, 4 * bounds_of(length), pa.binary()),
+                        "ids": as_texts(ids.astype("<u4"), 4 * bounds, pa.binary()),
                         "doc_tokens": rows["doc_tokens"].take(row),
                         "sequence_id": place // window,
                         "offset": place % window,

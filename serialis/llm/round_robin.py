@@ -1,62 +1,72 @@
-"""Deficit round-robin over token queues, in a form that any task can enter at any token.
+"""Deficit round-robin over any number of token queues, as a table of turns that Spark sorts.
 
-In every round each queue earns its quantum, serves as many whole tokens as its deficit covers, and
-carries the remainder on. What a queue has served after a round is therefore the whole part of all
-it has earned, so no task needs the rounds before its own. When a queue runs dry, a new *phase*
-begins, in which the others share its quantum.
-"""
+In every round each queue earns its share of a window, serves as many whole tokens as its deficit
+covers, and carries the remainder on. What a queue has served after a turn is therefore the whole
+part of all it has earned, so no task needs the rounds before its own. Sorting the turns by round
+and queue gives the stream. When a queue runs dry, the others go on in their proportions.
 
-from collections.abc import Sequence
+A queue that earns less than the least turn lets its deficit build up over several rounds. Every
+queue has a head start of its own, so that the remainders of many do not fall due together.
+"""
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from serialis.llm.batches import bounds_of, owners_of
+from serialis.operators.ordering import with_running_total
 
-# Quanta and deficits are integers that count this fraction of a token.
+# Turns and deficits are integers that count this fraction of a token.
 UNITS_PER_TOKEN = 1 << 16
 
 
-class RoundRobin:
-    """The order in which queues of known lengths are served, a window's worth per round.
+def serve(runs: DataFrame, window: int, least_turn: int) -> DataFrame:
+    """Cut runs of queued tokens into turns, and give each part its ``place`` in the stream.
 
-    Queues of weight 0 wait until all others are empty, and are then served by their lengths.
+    A run has a ``row_no``, and holds ``tokens`` tokens of its ``queue`` from the ``first`` one on.
+    That queue has ``queue_tokens`` in all, a positive ``share`` and a ``head_start`` of fewer units
+    than a token has. One that ``waits`` is served only when all others are empty. Returns
+    ``row_no``, ``place`` and ``length``.
     """
 
-    def __init__(self, lengths: Sequence[int], weights: Sequence[float], window: int):
-        self.window = window
-        self._lengths = np.array(lengths, np.int64)
-        earned, quanta = [np.zeros(len(lengths), np.int64)], []
-        while (is_waiting := (owed := self._lengths * UNITS_PER_TOKEN - earned[-1]) > 0).any():
-            shares = is_waiting * np.array(weights, float)
-            shares = shares if shares.any() else is_waiting * self._lengths
-            quantum = np.ceil(shares / shares.sum() * window * UNITS_PER_TOKEN).astype(np.int64)
-            rounds = (-(-owed[quantum > 0] // quantum[quantum > 0])).min()
-            earned.append(earned[-1] + rounds * quantum)
-            quanta.append(quantum)
-        self._earned, self._quanta = np.array(earned), np.array(quanta)
-
-    def _turns(self, queues: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where tokens of queues lie in the merged stream, and how many more their turns serve."""
-        due = (tokens + 1) * UNITS_PER_TOKEN
-        phases = (self._earned[:, queues] < due).sum(axis=0) - 1
-        earned, quanta, rows = self._earned[phases], self._quanta[phases], np.arange(len(queues))
-        rounds_before = (due - earned[rows, queues] - 1) // quanta[rows, queues]
-        turns = rounds_before[:, None] + (np.arange(len(self._lengths)) <= queues[:, None])
-        served = np.minimum((earned + turns * quanta) // UNITS_PER_TOKEN, self._lengths)
-        rest_of_turn = served[rows, queues] - tokens
-        return served.sum(axis=1) - rest_of_turn, rest_of_turn
-
-    def cut(self, queues: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Cut non-empty runs of queued tokens wherever a turn or a window ends.
-
-        Returns four rows: each piece's run, start within it, length and place in the stream. The
-        pieces are in the order of their runs and starts.
-        """
-        runs, starts, pieces = np.arange(len(queues)), np.zeros(len(queues), np.int64), []
-        while len(runs):
-            places, rest_of_turn = self._turns(queues[runs], firsts[runs] + starts)
-            room = np.minimum(rest_of_turn, self.window - places % self.window)
-            taken = np.minimum(room, lengths[runs] - starts)
-            pieces.append(np.stack([runs, starts, taken, places]))
-            goes_on = starts + taken < lengths[runs]
-            runs, starts = runs[goes_on], (starts + taken)[goes_on]
-        pieces = np.concatenate(pieces, axis=1)
-        return pieces[:, np.argsort(pieces[0], kind="stable")]
+    def turn_of(token: str) -> Column:
+        return F.expr(f"(({token} + 1) * {UNITS_PER_TOKEN} - 1 - head_start) DIV units")
+
+    def served_before(turn: str) -> Column:
+        return F.expr(f"least((({turn}) * units + head_start) DIV {UNITS_PER_TOKEN}, queue_tokens)")
+
+    quantum = F.col("share") * window
+    units = F.ceil(F.greatest(quantum, F.lit(least_turn)) * UNITS_PER_TOKEN)
+    turn = F.explode(F.sequence(turn_of("first"), turn_of("first + tokens - 1")))
+    turns = runs.withColumn("units", units).withColumn("turn", turn)
+
+    opening, closing = served_before("turn"), served_before("turn + 1")
+    head_start = F.col("head_start") / UNITS_PER_TOKEN
+    saved_up = F.floor((closing - head_start * (closing - opening)) / quantum)
+    first = F.greatest(opening, "first")
+    parts = turns.select(
+        "row_no",
+        "waits",
+        F.when(quantum >= least_turn, F.col("turn")).otherwise(saved_up).alias("round"),
+        "queue",
+        first.alias("first"),
+        (F.least(closing, F.expr("first + tokens")) - first).alias("length"),
+    )
+    ends = with_running_total(parts, "end", F.col("length"), ["waits", "round", "queue", "first"])
+    return ends.selectExpr("row_no", "end - length AS place", "length")
+
+
+def cut_at_windows(
+    rows: np.ndarray, places: np.ndarray, lengths: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the ordered parts of a row that follow each other, and cut them where a window ends."""
+    ends = places + lengths
+    is_apart = (rows[1:] != rows[:-1]) | (places[1:] != ends[:-1])
+    opens, closes = np.append(True, is_apart), np.append(is_apart, True)
+    rows, places, ends = rows[opens], places[opens], ends[closes]
+
+    bounds = bounds_of((ends - 1) // window - places // window + 1)
+    part = owners_of(bounds)
+    window_starts = (places[part] // window + np.arange(len(part)) - bounds[part]) * window
+    starts = np.maximum(places[part], window_starts)
+    return rows[part], starts, np.minimum(ends[part], window_starts + window) - starts

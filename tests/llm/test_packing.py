@@ -8,10 +8,10 @@ import pytest
 from tokenizers import Tokenizer, pre_tokenizers
 
 from serialis.llm.packing import assemble_sequences, pack_documents
-from serialis.llm.round_robin import UNITS_PER_TOKEN, RoundRobin
+from serialis.llm.round_robin import UNITS_PER_TOKEN, serve
 from serialis.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents_of, prose
-from tests.support import bag
+from tests.support import bag, frame
 
 TOKENIZER = "word_bpe_49k.json"
 END = 2
@@ -48,14 +48,12 @@ def test_a_tokenizer_that_does_not_keep_words_apart_gets_whole_texts(tmp_path):
     assert Encoder(path).encode(pa.array(texts)).to_pylist() == library_ids(path, texts)
 
 
-def serve_one_by_one(lengths, weights, window):
+def serve_one_by_one(lengths, shares, deficits, waits, window):
     """The queue of each token of the stream, by deficit round-robin with explicit counters."""
-    left, deficits, stream = list(lengths), [0] * len(lengths), []
-    while any(left):
-        shares = [weight * bool(rest) for weight, rest in zip(weights, left)]
-        shares = shares if any(shares) else [size * bool(rest) for size, rest in zip(lengths, left)]
-        for queue, share in enumerate(shares):
-            deficits[queue] += math.ceil(share / sum(shares) * window * UNITS_PER_TOKEN)
+    left, deficits, stream = list(lengths), list(deficits), []
+    while filled := [queue for queue, rest in enumerate(left) if rest]:
+        for queue in [queue for queue in filled if not waits[queue]] or filled:
+            deficits[queue] += math.ceil(shares[queue] * window * UNITS_PER_TOKEN)
             while left[queue] and deficits[queue] >= UNITS_PER_TOKEN:
                 deficits[queue] -= UNITS_PER_TOKEN
                 left[queue] -= 1
@@ -63,24 +61,45 @@ def serve_one_by_one(lengths, weights, window):
     return stream
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_entering_the_rounds_anywhere_equals_playing_them_through(seed):
-    chance = random.Random(seed)
-    lengths = [chance.randrange(1, 400) for _ in range(5)]
-    weights, window = [chance.choice([0, 1, 7, 100]) for _ in lengths], chance.choice([1, 16, 50])
-    runs = np.arange(5), np.zeros(5, int), np.array(lengths)
+@pytest.mark.parametrize("window", [16, 50, 333])
+def test_sorting_the_turns_equals_playing_the_rounds_through(spark, window):
+    chance = random.Random(window)
+    lengths = [chance.randrange(1, 400) for _ in range(100)]
+    shares = [chance.uniform(1 / window, 0.3) for _ in lengths]
+    waits = [chance.random() < 0.25 for _ in lengths]
+    deficits = [chance.randrange(UNITS_PER_TOKEN) for _ in lengths]
+    runs = [
+        (queue, queue, first, min(37, length - first), length, *terms)
+        for queue, (length, *terms) in enumerate(zip(lengths, shares, deficits, waits))
+        for first in range(0, length, 37)
+    ]
+    numbers = ", ".join(f"{name} long" for name in "row_no queue first tokens queue_tokens".split())
+    terms = "share double, head_start long, waits boolean"
+    served = serve(frame(spark, f"{numbers}, {terms}", runs), window, 1)
     stream = [None] * sum(lengths)
-    for queue, _, length, place in RoundRobin(lengths, weights, window).cut(*runs).T:
-        assert place % window + length <= window
+    for queue, place, length in served.collect():
         stream[place : place + length] = [queue] * length
-    assert stream == serve_one_by_one(lengths, weights, window)
+    assert stream == serve_one_by_one(lengths, shares, deficits, waits, window)
+
+
+@pytest.mark.parametrize("sources, slack", [(40, 10), (500, 16 + 4096 / 500)])
+def test_each_of_many_sources_tracks_its_target(spark, encoder, sources, slack):
+    names = [f"site{number // 4}" for number in range(4 * sources)]
+    documents = documents_of(spark, ["the " * 199] * len(names), sources=names)
+    pieces = pack_documents(documents, encoder, END).drop("ids").collect()
+    tokens = np.zeros((800 * sources // 4096 + 1, sources))
+    for piece in pieces:
+        tokens[piece.sequence_id, int(piece.source[4:])] += piece.length
+    so_far = tokens[:-1].cumsum(axis=0)
+    assert np.abs(so_far - so_far.mean(axis=1, keepdims=True)).max() <= slack
+    assert np.median([piece.length for piece in pieces]) >= 16
 
 
 def test_every_id_lies_in_one_piece_of_gapless_full_sequences(spark, encoder):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed) for seed in range(60)), "Re", "Re"]
     ids = [None, *range(len(texts) - 2), len(texts) - 3]
     documents = documents_of(spark, texts, ids, ["a", "a", None, "b", "c", "d", "e"])
-    packed = pack_documents(documents, encoder, END, window=256, most_queues=3)
+    packed = pack_documents(documents, encoder, END, window=256, proportions={"b": 0, "c": 0.5})
     pieces = packed.orderBy("sequence_id", "offset").collect()
 
     expected = [found + [END] for found in library_ids(tokenizer_file(TOKENIZER), texts)]
