@@ -10,10 +10,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serialis.llm.batches import SLICE_BYTES, apply_kernel, owners_of, split_words, text_slices
+from serialis.llm.batches import (
+    SLICE_BYTES,
+    apply_kernel,
+    as_lists,
+    as_structs,
+    chain_hashes,
+    hash_strings,
+    owners_of,
+    split_words,
+    text_slices,
+)
 from serialis.llm.lexicon import MATCHES, PASSAGE_WORDS, PRIOR_WORDS, Lexicon, fold_all
-from serialis.llm.tables import labelled_texts
-from serialis.sources.workspace import materialize, release
+from serialis.llm.tables import labelled_texts, lookup_join
+from serialis.sources.workspace import materialize, releasing_steps
 
 # The score from which a document counts as toxic.
 TOXIC_FROM = 0.7
@@ -25,8 +35,7 @@ _COUNTED_REPEATS = 3
 _LEAST_WEIGHT = 0.5
 # The log-likelihood ratio that chance gives about one term in a hundred thousand.
 _LEAST_EVIDENCE = 11.5
-_VOTES_PER_DOCUMENT = 5
-_CLOSE_TO_HEAVIEST = 0.9
+_SKETCH_SIZE = 12
 _LEAST_EXCUSED_DOCUMENTS = 3
 _STEPS_PER_DOUBLING = 8
 # Terms are chosen for missing the labelled clean texts, so those understate how often they stray
@@ -43,6 +52,40 @@ def assess_toxicity(text: Column | str, lexicon: Lexicon) -> Column:
     return apply_kernel(text, lexicon.assess, _ASSESSMENT)
 
 
+def _fold_and_sketch(texts: pa.Array) -> pa.Array:
+    """Each text ``folded``, with the min-hashes of its word triples as its ``sketch``."""
+    folded = fold_all(texts)
+    vocabulary, codes, bounds = split_words(folded)
+    words, owners = hash_strings(vocabulary)[codes], owners_of(bounds)
+    triples = chain_hashes(np.uint64(0), words)
+    for step in (1, 2):
+        is_within = np.arange(len(words)) + step < bounds[owners + 1]
+        triples = chain_hashes(triples, np.roll(words, -step) * is_within)
+    sketches, has_words = np.zeros((len(texts), _SKETCH_SIZE), np.uint64), np.diff(bounds) > 0
+    for seed in range(_SKETCH_SIZE):
+        hashes = chain_hashes(triples, chain_hashes(np.full(1, seed, np.uint64), np.uint64(1)))
+        sketches[has_words, seed] = np.minimum.reduceat(hashes, bounds[:-1][has_words])
+    rows = np.arange(len(texts) + 1) * _SKETCH_SIZE
+    return as_structs(folded=folded, sketch=as_lists(sketches.ravel().view(np.int64), rows))
+
+
+def _distinct_texts(sample: DataFrame) -> DataFrame:
+    """The ``folded`` texts, without those that share half their sketch with others before them.
+
+    Otherwise the harmless words of a much copied toxic text would seem to be toxic.
+    """
+    sketched = apply_kernel("text", _fold_and_sketch, "struct<folded string, sketch array<bigint>>")
+    texts = sample.select("label", sketched.alias("found")).select("label", "found.*")
+    texts = materialize(texts.withColumn("row_no", F.monotonically_increasing_id()))
+    marks = texts.select(
+        "label", "row_no", F.xxhash64("folded").alias("rank"), F.posexplode("sketch")
+    )
+    first = F.min(F.struct("rank", "row_no"))["row_no"].alias("row_no")
+    originals = marks.groupBy("label", "pos", "col").agg(first).groupBy("row_no").count()
+    originals = originals.where(F.col("count") > _SKETCH_SIZE / 2).select("row_no")
+    return lookup_join(texts, originals, "row_no").select("folded", "label")
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word and stem occurs in the toxic texts, and in all texts, of each slice."""
     for batch in batches:
@@ -65,7 +108,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(columns, ["term", "toxic", "total"])
 
 
-def _candidate_terms(texts: DataFrame, toxic_share: float, most_terms: int) -> dict[str, float]:
+def _candidate_terms(texts: DataFrame, toxic_share: float) -> dict[str, float]:
     """The terms that lean towards toxic texts beyond chance, weighted by how far they do."""
     counts = texts.mapInArrow(_count_terms, "term string, toxic bigint, total bigint")
     counts = counts.where("term != ''").groupBy("term").sum().toDF("term", "toxic", "total")
@@ -76,8 +119,7 @@ def _candidate_terms(texts: DataFrame, toxic_share: float, most_terms: int) -> d
     )
     weight = ((toxic + toxic_share) / (total + 1) - toxic_share) / (1 - toxic_share)
     leaning = counts.where((weight >= _LEAST_WEIGHT) & (evidence >= _LEAST_EVIDENCE))
-    best = leaning.orderBy(evidence.desc(), "term").limit(most_terms)
-    return dict(best.select("term", weight).collect())
+    return dict(sorted(leaning.select("term", weight).collect()))
 
 
 def _assessed(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -85,20 +127,7 @@ def _assessed(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return texts.select("*", found.alias("found")).select("folded", "label", "found.*")
 
 
-def _explaining_terms(texts: DataFrame, weights: dict[str, float]) -> dict[str, float]:
-    """The terms that are the heaviest of some toxic text, or one of a few that come close.
-
-    This drops the harmless words that merely recur in the near copies of a toxic text.
-    """
-    ranked = F.expr("transform(matches, m -> (m.weight AS weight, m.term AS term))")
-    votes = F.slice(F.sort_array(F.array_distinct(ranked), asc=False), 1, _VOTES_PER_DOCUMENT)
-    toxic = _assessed(texts.where("label = 1"), Lexicon(weights))
-    voted = toxic.select(F.array_max("matches.weight").alias("heaviest"), F.inline(votes))
-    voted = voted.where(F.col("weight") >= _CLOSE_TO_HEAVIEST * F.col("heaviest"))
-    return {term: weights[term] for (term,) in sorted(voted.select("term").distinct().collect())}
-
-
-def _exceptions(texts: DataFrame, lexicon: Lexicon, toxic_share: float, most: int) -> list[str]:
+def _exceptions(texts: DataFrame, lexicon: Lexicon, toxic_share: float) -> list[str]:
     """The word pairs around a match that are no more toxic than the corpus."""
 
     def pairs_around(match: Column) -> Column:
@@ -116,7 +145,7 @@ def _exceptions(texts: DataFrame, lexicon: Lexicon, toxic_share: float, most: in
         .agg(F.count("*").alias("texts"), F.avg("label").alias("share"))
         .where((F.col("texts") >= _LEAST_EXCUSED_DOCUMENTS) & (F.col("share") <= toxic_share))
     )
-    return [row.phrase for row in harmless.orderBy(F.desc("texts"), "phrase").take(most)]
+    return sorted(row.phrase for row in harmless.collect())
 
 
 def _dividing_density(texts: DataFrame, lexicon: Lexicon) -> float:
@@ -134,26 +163,20 @@ def _dividing_density(texts: DataFrame, lexicon: Lexicon) -> float:
     return float(np.mean(np.exp2(np.array([lowest, highest]) / _STEPS_PER_DOUBLING)))
 
 
-def learn_lexicon(
-    documents: DataFrame, labels: DataFrame, most_labelled: int = 200_000, most_terms: int = 20_000
-) -> Lexicon:
+def learn_lexicon(documents: DataFrame, labels: DataFrame, most_labelled: int = 200_000) -> Lexicon:
     """Learn terms, weights, exception phrases and the density at which a score is ``TOXIC_FROM``.
 
     ``documents`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``label``, 1 for
-    toxic. At most ``most_labelled`` documents are learned from, and the lexicon holds at most
-    ``most_terms`` terms and as many exceptions; on ties, the alphabetically first. Equal texts
-    count once, and null ids and labels not at all. Unless both labels occur, the lexicon is empty.
+    toxic. At most ``most_labelled`` documents are learned from; every term and exception for which
+    they give enough evidence is kept. Equal texts and near copies count once, and null ids and
+    labels not at all. Unless both labels occur, the lexicon is empty.
     """
-    sample = labelled_texts(documents, labels, most_labelled)
-    folded = sample.select(apply_kernel("text", fold_all, "string").alias("folded"), "label")
-    texts = materialize(folded.distinct())
-    toxic_share = texts.agg(F.avg("label")).first()[0]
-    lexicon = Lexicon({})
-    if toxic_share not in (None, 0, 1):
-        candidates = _candidate_terms(texts, toxic_share, most_terms)
-        lexicon = Lexicon(_explaining_terms(texts, candidates))
-        lexicon = replace(lexicon, exceptions=_exceptions(texts, lexicon, toxic_share, most_terms))
+    with releasing_steps():
+        texts = _distinct_texts(labelled_texts(documents, labels, most_labelled))
+        toxic_share = texts.agg(F.avg("label")).first()[0]
+        if toxic_share in (None, 0, 1):
+            return Lexicon({})
+        lexicon = Lexicon(_candidate_terms(texts, toxic_share))
+        lexicon = replace(lexicon, exceptions=_exceptions(texts, lexicon, toxic_share))
         density = max(_dividing_density(texts, lexicon), _LEAST_DIVIDING_DENSITY)
-        lexicon = replace(lexicon, half_density=density / -math.log2(1 - TOXIC_FROM))
-    release(texts)
-    return lexicon
+        return replace(lexicon, half_density=density / -math.log2(1 - TOXIC_FROM))

@@ -1,5 +1,7 @@
 """The insults and their disguises here are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -42,6 +44,32 @@ def test_terms_match_whole_words_stems_and_phrases():
     ]
 
 
+def test_matches_equal_those_of_trying_every_term_at_every_word():
+    weights = {"a": 0.1, "ab*": 0.2, "a b": 0.3, "b a*": 0.4, "abc": 0.5, "b b b": 0.6}
+    exceptions, chance = ["c a", "a b c"], random.Random(6)
+
+    def occurs(entry, words, start):
+        text = " ".join(words[start : start + len(entry.split())])
+        return text.startswith(entry[:-1]) if entry.endswith("*") else text == entry
+
+    def is_excused(term, words, start):
+        stop = start + len(term.split())
+        return any(
+            occurs(phrase, words, first)
+            for phrase in exceptions
+            for first in range(max(stop - len(phrase.split()), 0), start + 1)
+        )
+
+    lexicon = Lexicon(weights, exceptions)
+    for _ in range(500):
+        words, expected = chance.choices(["a", "b", "c", "ab", "abc"], k=chance.randrange(12)), []
+        for start in range(len(words)):
+            found = [term for term in weights if occurs(term, words, start)]
+            if found := [term for term in found if not is_excused(term, words, start)]:
+                expected.append({"term": found[-1], "weight": weights[found[-1]], "word_no": start})
+        assert assess(" ".join(words), lexicon)["matches"] == expected
+
+
 def test_an_exception_excuses_only_its_own_words():
     (match,) = assess("The trash  can is full, you trash")["matches"]
     assert match == {"term": "trash", "weight": 0.5, "word_no": 6}
@@ -81,6 +109,15 @@ def test_terms_stems_and_exceptions_are_learned(spark):
     assert len(lexicon.weights) < 12
 
 
+def test_all_of_many_terms_that_occur_together_are_learned(spark):
+    insults = [f"{letter}wuzzx" for letter in "bcdfghjkmn"]
+    texts = [prose(seed, 100) for seed in range(200)]
+    texts += [f"{prose(-seed, 100)} {' '.join(insults)}" for seed in range(1, 31)]
+    lexicon = learn_lexicon(documents_of(spark, texts), labels_of(spark, [0] * 200 + [1] * 30))
+    for insult in insults:
+        assert assess(prose("new", 100) + f" {insult}" * 10, lexicon)["score"] >= TOXIC_FROM
+
+
 @pytest.mark.parametrize("labels", [[], [1, 1], [None, 0]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     documents = documents_of(spark, ["some", "text"][: len(labels)])
