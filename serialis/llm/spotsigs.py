@@ -1,7 +1,7 @@
 """Spot signatures: the content words that follow common words mark a text's running prose.
 
-Menus and other page furniture hold few articles and auxiliary verbs, so they leave little trace
-(Theobald, Siddharth and Paepcke, "SpotSigs", 2008).
+Links and captions within the prose hold few articles and auxiliary verbs, so they leave little
+trace (Theobald, Siddharth and Paepcke, "SpotSigs", 2008).
 """
 
 from collections.abc import Sequence
@@ -34,7 +34,7 @@ from serialis.llm.linking import (
 )
 from serialis.llm.shingles import size_bands
 from serialis.operators.keyed import skew_join
-from serialis.sources.workspace import materialize, release
+from serialis.sources.workspace import materialize, release, releasing_steps
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHOR_WORDS = (
@@ -50,6 +50,8 @@ SKIPPED_WORDS = (
     "de et en que qui dans pour par sur avec au pas "
     "y se por con para su no"
 ).split()
+# In running prose, anchors are seldom further apart than this many words.
+ANCHOR_REACH = 40
 
 _FINGERPRINT = "struct<signatures array<bigint>, fingerprint string>"
 
@@ -60,13 +62,15 @@ def spot_signatures(
     spot_distance: int = 1,
     anchor_words: Sequence[str] = ANCHOR_WORDS,
     skipped_words: Sequence[str] = SKIPPED_WORDS,
+    anchor_reach: int = ANCHOR_REACH,
 ) -> Column:
     """A struct of a whole text's distinct ``signatures`` and, as hex digits, its ``fingerprint``.
 
     A signature hashes an anchor word and the next ``chain_words`` content words, each
     ``spot_distance`` such words on; at the end of a text the chain is shorter. Case and ASCII
-    punctuation are ignored. In a text without any anchor, every word is one. A null or wordless
-    text has no signatures and an empty fingerprint. Equal texts have equal fingerprints.
+    punctuation are ignored. A word with no anchor among the ``anchor_reach`` words before it acts
+    as one, so lists and text in other languages count as well, wherever they stand. A null or
+    wordless text has no signatures and an empty fingerprint. Equal texts have equal fingerprints.
     """
     anchors, common = list(anchor_words), [*anchor_words, *skipped_words]
 
@@ -77,8 +81,10 @@ def spot_signatures(
             pc.is_in(vocabulary, pa.array(words, pa.string())).to_numpy(zero_copy_only=False)[codes]
             for words in (anchors, common)
         )
-        lacks_anchors = np.bincount(owners[is_anchor], minlength=len(texts)) == 0
-        spots = np.flatnonzero(is_anchor | lacks_anchors[owners])
+        word_nos = np.arange(len(codes))
+        last_anchor = np.maximum.accumulate(np.where(is_anchor, word_nos, -1))
+        is_out_of_reach = last_anchor < np.maximum(word_nos - anchor_reach, bounds[owners])
+        spots = np.flatnonzero(is_anchor | is_out_of_reach)
         content = np.append(np.flatnonzero(~is_common), len(codes))
         following, text_ends = np.cumsum(~is_common)[spots], bounds[owners[spots] + 1]
 
@@ -158,15 +164,17 @@ def spot_groups(
 
     signed = documents.select(F.col("doc_id").cast("bigint"), spot_signatures("text").alias("spot"))
     digest = F.md5(F.nullif(F.col("spot.fingerprint"), F.lit(""))).alias("digest")
-    signed = materialize(signed.select("doc_id", "spot.signatures", digest))
-    sets = materialize(
-        signed.dropna()
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("node"), F.first("signatures").alias("payload"))
-        .select("node", "payload", (8 * F.size("payload")).alias("weight"))
-    )
-    nodes = materialize(_prefix_buckets(sets, threshold).join(sets, "node"))
-    linked = linked_components(nodes, compare, block_bytes)
-    release(sets, nodes)
-    copies = with_first_copy(signed.drop("signatures"), "doc_id")
-    return with_component(copies, linked).select("doc_id", "component_id")
+    with releasing_steps() as keep:
+        signed = materialize(signed.select("doc_id", "spot.signatures", digest))
+        copies = materialize(with_first_copy(signed.drop("signatures"), "doc_id").drop("digest"))
+        sets = materialize(
+            signed.dropna()
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("node"), F.first("signatures").alias("payload"))
+            .select("node", "payload", (8 * F.size("payload")).alias("weight"))
+        )
+        release(signed)
+        nodes = materialize(materialize(_prefix_buckets(sets, threshold)).join(sets, "node"))
+        release(sets)
+        grouped = with_component(copies, linked_components(nodes, compare, block_bytes))
+        return keep(materialize(grouped.select("doc_id", "component_id")))

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from serialis.llm.spotsigs import (
+    ANCHOR_REACH,
     ANCHOR_WORDS,
     SKIPPED_WORDS,
     likeness,
@@ -23,11 +24,12 @@ COMMON = {*ANCHOR_WORDS, *SKIPPED_WORDS}
 
 def chains(text, length=2, distance=1):
     words = [word.lower() for word in words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
-    spots = [place for place, word in enumerate(words) if word in ANCHOR_WORDS]
     found = set()
-    for spot in spots or range(len(words)):
-        content = [word for word in words[spot + 1 : spot + 99] if word not in COMMON]
-        found.add((words[spot], *content[distance - 1 :: distance][:length]))
+    for spot, word in enumerate(words):
+        before = words[max(spot - ANCHOR_REACH, 0) : spot]
+        if word in ANCHOR_WORDS or set(before).isdisjoint(ANCHOR_WORDS):
+            content = [word for word in words[spot + 1 : spot + 99] if word not in COMMON]
+            found.add((word, *content[distance - 1 :: distance][:length]))
     return found
 
 
@@ -48,6 +50,17 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark):
     assert signed.select(likeness(*sets), likeness(*sets, 0.9), equal).collect() == expected
 
 
+def test_a_footer_does_not_decide_the_fingerprint_of_a_text_without_anchors(spark):
+    cyrillic, footer = str.maketrans(
+        "abdefghikmnoprstuv", "абдефгхикмнопрстув"
+    ), " Under the MIT License."
+    text, other = (prose(seed, 500).translate(cyrillic) for seed in (1, 2))
+    texts = frame(spark, "a string, b string, c string", [(text + footer, text, other + footer)])
+    footed, plain, unrelated = (spot_signatures(name)["signatures"] for name in texts.columns)
+    near, far = texts.select(likeness(footed, plain), likeness(footed, unrelated)).first()
+    assert near > 0.95 and far < 0.05
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     texts = ODD_TEXTS * 2
     for size in range(10, 300, 11):
