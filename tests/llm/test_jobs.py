@@ -91,6 +91,24 @@ def test_each_stage_removes_its_own_kind_and_keeps_the_rest(spark, sample_dir):
     assert docs.where("doc_id = -2 AND start = 0").count() == 1
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, sample_dir, name, stage):
+    labelled = read_corpus(spark, sample_dir).join(
+        read_corpus(spark, sample_dir, "labels"), "doc_id"
+    )
+    clean = values(labelled.where("toxic = 0 AND quality = 1 AND n_chars > 1000"), "text")
+    texts = [clean[0], clean[0], clean[1], "\n".join(clean[2:]), *ODD_TEXTS]
+    ids = [1, 1, None, *range(2, len(texts) - 1)]
+    result = stage(spark, documents_of(spark, texts, ids, [None]), sample_dir)
+
+    kept = bag((result.where("start = 0") if name == "packing" else result).select("doc_id"))
+    given = bag([doc_id] for doc_id in ids)
+    if name == "quality":
+        assert bag([[1], [1], [None]]) <= kept <= given
+    else:
+        assert given - kept == bag([[1]] * (name == "near_duplicates")) and kept <= given
+
+
 def test_an_empty_corpus_runs_through_the_pipeline(spark, sample_dir, tmp_path):
     for table in ("documents", "labels"):
         read_corpus(spark, sample_dir, table).limit(0).write.parquet(table_path(tmp_path, table))
