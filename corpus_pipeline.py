@@ -2,6 +2,9 @@
 
 Every stage is a function of (spark, docs, sf_dir). The two filters learn from the labelled
 documents of the data folder ``sf_dir``, and then judge the documents that they are given.
+
+All stages read whole texts of any length, take a null text as empty, and give no rows for no rows.
+The first three pass further columns on untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +20,36 @@ from serialis.sources.workspace import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the learned lexicon does not find toxic."""
+    """Keep the documents that the learned lexicon does not find toxic.
+
+    Each row is judged by its text alone, so null ids and repeats stay, as do empty texts.
+    """
     lexicon = learn_lexicon(read_corpus(spark, sf_dir), read_labels(spark, sf_dir, "toxic"))
     return docs.where(assess_toxicity("text", lexicon)["score"] < TOXIC_FROM)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the boosted trees find good."""
+    """Keep the documents that the boosted trees find good.
+
+    Each row is judged by its text alone, an empty one too, so repeats stay or go together.
+    """
     model = train_quality_model(read_corpus(spark, sf_dir), read_labels(spark, sf_dir, "quality"))
     return docs.where(quality_score("text", model) >= GOOD_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles agree to four fifths."""
+    """Keep the first of each group of documents whose five-word shingles agree to four fifths.
+
+    Of a repeated row one stays. Empty texts and rows with a null id link with nothing, and stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of 4096-token sequences with an even mixture of sources."""
+    """Cut the documents into 4096-token sequences that each hold the corpus's own mix of sources.
+
+    Every row is packed, also a repeated one or one without an id; an empty text is one end token.
+    """
     return pack_documents(docs, Encoder(tokenizer_file(TRAINING_TOKENIZER)), END_OF_DOCUMENT)
 
 
