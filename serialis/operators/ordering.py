@@ -29,8 +29,9 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.get(F.lit(list(offsets)), "range_no") + F.sum(weight).over(so_far)
-    one_task_each = ranges.repartitionById(max(totals, default=0) + 1, "range_no")
-    return one_task_each.withColumn(name, total).drop("range_no")
+    # Hashing their numbers would put several ranges in some tasks, and none in others.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartitionById(tasks, "range_no").withColumn(name, total).drop("range_no")
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -5,24 +5,23 @@ import pytest
 from serialis.plans.definitions import definition, has_definition
 from serialis.plans.registry import JOBS
 from tests.support import bag
+from tests.watching import watching
 
-UNSCALABLE_STEPS = (
-    "CartesianProduct",
-    "BroadcastNestedLoopJoin",
-    "BatchEvalPython",
-    "Exchange SinglePartition",
-)
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", list(filter(has_definition, JOBS)))
 def test_job_matches_its_definition(spark, awkward_dir, awkward_sql, name, capsys):
-    result = JOBS[name](spark, awkward_dir)
-    result.explain()
+    with watching(spark) as work:
+        result = JOBS[name](spark, awkward_dir)
+        result.explain()
+        rows = bag(result)
     plan = capsys.readouterr().out
     expected = awkward_sql.sql(definition(name))
     expected_rows = bag(expected.fetchall())
 
     assert expected_rows
     assert result.columns == expected.columns
-    assert bag(result) == expected_rows
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert rows == expected_rows
+    assert [step for step in UNSCALABLE_STEPS if step in plan or work.steps(step)] == []
+    assert "Exchange SinglePartition" not in plan

@@ -103,7 +103,7 @@ def test_csv_files_are_added_once_and_bad_ones_quarantined(spark, tmp_path):
 
     store = JournalStore(spark, target)
     assert values(store.journals(), "title") == ["Three", "Two", "Études"]
-    assert values(store.quarantine(), "reason") == ["file is empty", "file not found or unreadable"]
+    assert values(store.quarantine(), "reason") == ["file is empty", "file is not UTF-8"]
 
 
 def test_a_table_of_files_cannot_follow_loose_files(spark, awkward_dir, tmp_path):
