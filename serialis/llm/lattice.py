@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from serialis.llm.batches import as_lists, owners_of, text_bytes
@@ -19,6 +20,12 @@ UNREACHABLE = -(1 << 60)
 _FALLBACK_PENALTY = 10
 
 
+def _changes_texts(model: SentencePieceProcessor) -> bool:
+    """Whether a model's normaliser does more than mark the spaces and put one in front."""
+    probe = "  " + "".join(map(chr, range(1, 0xD800))) + "  "
+    return not model.normalize(probe).endswith(probe.replace(" ", "▁"))
+
+
 class Vocabulary:
     """The pieces of a SentencePiece model file, as a trie over their UTF-8 bytes.
 
@@ -34,6 +41,7 @@ class Vocabulary:
         self.unknown_id = model.unk_id()
         self.byte_ids = np.flatnonzero(is_byte)
         self.leading_space = " " if model.normalize("a").startswith("▁") else ""
+        self._normalizer = model if _changes_texts(model) else None
 
         self.surfaces = [piece.replace("▁", " ").encode() for piece in model.id_to_piece(ids)]
         self.surfaces[self.unknown_id] = " ⁇ ".encode()
@@ -50,6 +58,14 @@ class Vocabulary:
         self.scores[is_ordinary] = np.round(scores * UNITS_PER_NAT)
         self._build_trie(np.flatnonzero(is_ordinary).tolist())
 
+    def prepare(self, texts: pa.Array) -> pa.Array:
+        """Texts as the model wants to see them: normalised by its rules, with its leading space."""
+        if self._normalizer is not None:
+            marked = pa.array(map(self._normalizer.normalize, texts.to_pylist()), pa.string())
+            return pc.replace_substring(marked, "▁", " ")
+        spaced = pc.binary_join_element_wise(self.leading_space, texts.cast(pa.string()), "")
+        return pc.if_else(pc.equal(texts, ""), "", spaced)
+
     def _build_trie(self, piece_ids: list[int]) -> None:
         """Number the trie's arrows; arrow ``n`` leads to state ``n + 1``, and 0 is the root."""
         arrows: dict[int, int] = {}

@@ -67,13 +67,35 @@ def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
     data, bounds = text_bytes(surfaces.take(ids))
     lengths = lists.value_lengths().fill_null(0).to_numpy()
     texts = as_texts(data, bounds[bounds_of(lengths)], pa.binary())
+    return _without_leading_space(vocabulary, texts)
+
+
+def _without_leading_space(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     trimmed = pc.binary_replace_slice(texts, 0, len(vocabulary.leading_space), b"")
     return pc.if_else(pc.starts_with(texts, vocabulary.leading_space), trimmed, texts)
 
 
+def _fuse_unknowns(
+    unknown_id: int, ids: np.ndarray, alternatives: list[tuple]
+) -> tuple[np.ndarray, list[tuple]]:
+    """Make each run of unknown characters one id, in a text's best path and in its runners-up."""
+
+    def fused(*parts: np.ndarray | list[int]) -> np.ndarray:
+        path = np.concatenate(parts)
+        return path[(path != unknown_id) | (np.diff(path, prepend=-1) != 0)]
+
+    best, moved = fused(ids), []
+    for score, start, stop, replacement in alternatives:
+        path = fused(ids[:start], replacement, ids[stop:])
+        # The ids next to the replacement may have been fused with it, and so become part of it.
+        before, after = (max(len(fused(side)) - 1, 0) for side in (ids[:start], ids[stop:]))
+        moved.append((score, before, len(best) - after, path[before : len(path) - after]))
+    return best, moved
+
+
 def _segment(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.Array:
-    spaced = pc.binary_join_element_wise(vocabulary.leading_space, texts.cast(pa.string()), "")
-    units = cut_between(pc.if_else(pc.equal(texts, ""), "", spaced), vocabulary.is_cut)
+    prepared = vocabulary.prepare(texts)
+    units = cut_between(prepared, vocabulary.is_cut)
     lattice = Lattice(vocabulary, units.vocabulary)
     ids, unit_bounds = units.expand(lattice.best_ids)
     flat, alternatives = ids.to_numpy(), []
@@ -82,10 +104,16 @@ def _segment(vocabulary: Vocabulary, n_best: int, texts: pa.Array) -> pa.Array:
         own = units.codes[start:stop], flat[bounds[0] : bounds[-1]], bounds - bounds[0]
         alternatives.append(_alternatives(lattice, *own, n_best - 1))
     best_ids = as_lists(ids, unit_bounds[units.bounds])
+    if (flat == vocabulary.unknown_id).any():
+        paths = best_ids.to_numpy(zero_copy_only=False)
+        fuse = partial(_fuse_unknowns, vocabulary.unknown_id)
+        paths, alternatives = zip(*map(fuse, paths, alternatives))
+        best_ids = pa.array(paths, best_ids.type)
+    normalised = _without_leading_space(vocabulary, prepared.cast(pa.binary()))
     return as_structs(
         ids=best_ids,
         score=np.diff(bounds_of(lattice.best_scores[units.codes])[units.bounds]) / UNITS_PER_NAT,
-        round_trips=pc.equal(_decode(vocabulary, best_ids), texts.cast(pa.binary())),
+        round_trips=pc.equal(_decode(vocabulary, best_ids), normalised),
         alternatives=pa.array(alternatives, pa.list_(_ALTERNATIVE)),
     )
 
@@ -96,8 +124,9 @@ def encode_pieces(text: Column | str, vocabulary: Vocabulary, n_best: int = 4) -
 
     An alternative replaces the best ids from ``start`` to before ``stop`` by its own ``ids``; see
     ``alternative_ids``. Ties fall the same way for equal texts. A null or empty text has no ids and
-    the score 0. ``round_trips`` tells whether the ids decode to exactly the text. Texts are not
-    normalised, so that fails only for unknown characters under a model without byte pieces.
+    the score 0. The text is first normalised by the model's own rules, and ``round_trips`` tells
+    whether the ids decode to exactly that. This fails only under a model without byte pieces, where
+    a run of unknown characters is one unknown id.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -1,8 +1,9 @@
 import random
+import struct
 
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from serialis.llm.lattice import UNITS_PER_NAT, Vocabulary
 from serialis.llm.segmentation import alternative_ids, decode_pieces, encode_pieces
@@ -70,6 +71,48 @@ def test_every_segmentation_of_odd_texts_decodes_to_its_text(spark, vocabulary):
     assert rows[0].paths == [[]] and rows[:8] == rows[8:16]
 
 
+def unigram_model():
+    """A model file, made up for the test, with the default normaliser and without byte pieces."""
+    chance, text = random.Random(9), prose(9, 400).replace(" ", "▁")
+    pieces = {text[start : start + size] for start in range(len(text)) for size in range(1, 5)}
+    normalizer = SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+
+    def entry(piece, score, kind):
+        fields = b"\n%c%s\x15%s\x18%c" % (len(piece), piece, struct.pack("<f", score), kind)
+        return b"\n%c%s" % (len(fields), fields)
+
+    entries = [
+        entry(piece.encode(), chance.randrange(-12_000, -2_000) / 1024, 1)
+        for piece in sorted(pieces)
+    ]
+    return b"".join([entry(b"<unk>", 0, 2), *entries, normalizer.serialized_model_proto()])
+
+
+def test_a_unigram_model_gives_the_librarys_best_and_next_best_ids(spark, tmp_path):
+    (tmp_path / "model").write_bytes(unigram_model())
+    vocabulary, library = Vocabulary(tmp_path / "model"), SentencePieceProcessor(
+        f"{tmp_path}/model"
+    )
+    texts = [*ODD_TEXTS[2:6], "漢字", "ｂａｄｅ"]
+    texts += [
+        f" {prose(seed, 9)}\r\n\n{prose(-seed, seed)}漢字😀ba\u00a0 ZZ de " for seed in range(40)
+    ]
+
+    def scores_of(paths):
+        return [vocabulary.scores[path].sum() for path in paths]
+
+    for text, (paths, _) in zip(texts, segmentations(spark, texts, vocabulary, 5).collect()):
+        scores = scores_of(library.nbest_encode_as_ids(text, 5))
+        assert scores_of(paths) == scores
+        assert library.encode(text) in paths[: scores.count(scores[0])]
+        assert len(set(map(library.decode, paths))) == 1
+
+
 def test_decoding_agrees_with_the_library_and_survives_bad_ids(spark, vocabulary, library):
     good = [1, *library.encode("Two  words, 😀"), 2]
     lists = [good, None, [], [None, -1, 10**6], [library.piece_to_id("<0xFF>")]]
