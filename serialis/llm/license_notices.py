@@ -14,6 +14,7 @@ TEMPLATES = {
     "and associated documentation files": "mit",
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met": "bsd",
+    "SPDX-License-Identifier: BSD": "bsd",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
     "without fee is hereby granted": "isc",
     "you can redistribute it and/or modify it under the terms of the GNU General Public License "

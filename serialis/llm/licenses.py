@@ -28,8 +28,10 @@ from serialis.llm.license_notices import PHRASES, TEMPLATES
 from serialis.sources.workspace import materialize
 
 _LEAST_BLOCK_STRIDE = 32
+# The few word pairs of a shorter template could meet in a block by chance.
+_LEAST_LOOSE_WORDS = 5
 _READING = (
-    "struct<n_words bigint, places array<struct<word bigint, label string>>, "
+    "struct<n_words bigint, places array<struct<word bigint, label string, phrase_no bigint>>, "
     "blocks array<struct<block_word bigint, tokens array<int>>>>"
 )
 _TEMPLATE_POSTINGS = (
@@ -74,7 +76,7 @@ class _Reader:
         found = np.concatenate(found, axis=1)
         starts, numbers = found[:, np.argsort(found[0], kind="stable")]
         labels = pa.array(self._labels, pa.string()).take(numbers)
-        places = as_structs(word=starts - bounds[owners[starts]], label=labels)
+        places = as_structs(word=starts - bounds[owners[starts]], label=labels, phrase_no=numbers)
         return as_lists(places, np.searchsorted(starts, bounds))
 
     def _blocks(self, words: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -174,27 +176,30 @@ def scan_licenses(
 
     ``n_base`` counts the places where a phrase stands, ``first_word`` and ``last_word`` are their
     extreme starts (else null), and ``base_labels`` their labels. ``labels`` adds those of
-    ``matching_blocks``; templates that tie all count. ``score`` is the highest containment among
-    the matches, which for a phrase is 1, or 0 without any.
+    ``matching_blocks``; templates that tie all count, but one of under five words only where its
+    words stand together. ``score`` is the highest containment among the matches, which for a phrase
+    is 1, or 0 without any.
 
     Every row comes back, also a repeated one or one with a null id. A null or empty text has no
     words and no labels. No rows give no rows.
     """
-    reader = _Reader(phrases, templates)
+    loose = {text: templates[text] for text in templates if len(_words(text)) >= _LEAST_LOOSE_WORDS}
+    names = {text: templates[text] for text in templates if text not in {*loose, *phrases}}
+    reader = _Reader({**phrases, **names}, loose)
     readings = _read(documents, reader)
     matched = (
-        _contained(readings, reader, templates, threshold)
+        _contained(readings, reader, loose, threshold)
         .groupBy("row_no")
         .agg(F.collect_set("label").alias("matched"), F.max("containment").alias("containment"))
     )
-    base = F.col("places.label")
+    base = F.filter("places", lambda place: place["phrase_no"] < len(phrases))
     return readings.join(matched, "row_no", "left").select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
-        F.array_min("places.word").alias("first_word"),
-        F.array_max("places.word").alias("last_word"),
-        _listed(base).alias("base_labels"),
-        _listed(F.concat(base, F.coalesce("matched", F.array()))).alias("labels"),
-        F.greatest((F.size(base) > 0).cast("double"), "containment").alias("score"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        _listed(base["label"]).alias("base_labels"),
+        _listed(F.concat("places.label", F.coalesce("matched", F.array()))).alias("labels"),
+        F.greatest((F.size("places") > 0).cast("double"), "containment").alias("score"),
     )

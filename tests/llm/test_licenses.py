@@ -3,7 +3,7 @@ from itertools import pairwise
 
 import pytest
 
-from serialis.llm.license_notices import TEMPLATES
+from serialis.llm.license_notices import PHRASES, TEMPLATES
 from serialis.llm.licenses import matching_blocks, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents_of, edited, prose, words_of
 from tests.support import bag
@@ -50,5 +50,32 @@ def test_scans_worked_out_by_hand(spark):
     assert bag(scans) == bag([(doc_id, *scan) for doc_id, (_, scan) in zip(ids, cases)] * 2)
 
 
+def test_a_short_name_counts_only_where_its_words_stand_together(spark):
+    texts = [
+        "Photo CC BY 4.0. Hosted by NC State University", "SPDX-License-Identifier: BSD-3-Clause"
+    ]
+    scans = scan_licenses(documents_of(spark, texts)).select("doc_id", "base_labels", "labels")
+    assert bag(scans) == bag([(0, "cc-by", "cc-by"), (1, "", "bsd")])
+
+
+def test_phrase_places_equal_those_of_trying_every_word(spark):
+    chance, expected = random.Random(2), []
+    parts = ["CC", "by", "all rights", "reserved", "general-public", "License", "é", "nc"]
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
+    for doc_id, text in enumerate(texts):
+        words = words_of(text, WORD)
+        places = {
+            start: label
+            for phrase, label in PHRASES.items()
+            for start in range(len(words))
+            if words[start : start + len(phrase.split())] == phrase.split()
+        }
+        ends = min(places, default=None), max(places, default=None)
+        expected.append(
+            (doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()})))
+        )
+    assert bag(scan_licenses(documents_of(spark, texts)).drop("labels", "score")) == bag(expected)
+
+
 def test_no_documents_give_no_scans(spark):
     assert scan_licenses(documents_of(spark, [])).collect() == []
