@@ -25,6 +25,24 @@ def test_trees_learn_an_interaction_and_arrays_agree_with_a_plain_walk():
     assert scores[:50] == pytest.approx([walk(forest, row) for row in rows[2000:2050]])
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_histograms_find_the_best_of_all_splits(seed):
+    chance = np.random.default_rng(seed)
+    rows = chance.integers(0, 12, (300, 2)).astype(float)
+    labels = (rows @ chance.normal(size=2) + chance.normal(0, 9, 300) > 0).astype(int)
+    forest = grow_forest(rows, labels, trees=1, depth=1, learning_rate=1)
+    prior = 1 / (1 + np.exp(-forest.base))
+
+    def gain(goes_right):
+        sides = labels[goes_right], labels[~goes_right]
+        return sum(
+            (side - prior).sum() ** 2 / (len(side) * prior * (1 - prior) + 1) for side in sides
+        )
+
+    best = max(gain(column > value) for column in rows.T for value in range(11))
+    assert gain(rows[:, forest.features[0, 0]] > forest.thresholds[0, 0]) == pytest.approx(best)
+
+
 def test_rows_that_tie_in_everything_get_their_base_rate():
     forest = grow_forest(np.ones((400, 3)), np.arange(400) % 4 == 0, 30, 3, 0.3)
     assert forest.probabilities(np.zeros((1, 3))) == pytest.approx(0.25, abs=0.01)

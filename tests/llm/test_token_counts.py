@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -44,6 +46,29 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, counts, tmp_path):
     assert bag(wider) == bag([("lang", "en", 22), ("lang", None, 0), ("all", None, 22)])
 
 
+def test_a_random_history_with_retries_ends_at_a_recount(spark, counts, tmp_path):
+    chance, store, corpus, sent = random.Random(4), TokenTotals(spark, tmp_path), [], []
+
+    def some(number):
+        keys = (["web", "books", None], ["en", None], ["v1", "v2"], range(99), range(99))
+        return [tuple(map(chance.choice, keys)) for _ in range(number)]
+
+    for batch in range(4):
+        chance.shuffle(corpus)
+        gone, before, new = corpus[:9], corpus[9:15], some(20)
+        after = some(len(before))
+        corpus = corpus[15:] + after + new
+        revised = revisions(counts(*before), counts(*after))
+        sent.append(
+            (str(batch), inserts(counts(*new)).union(deletes(counts(*gone))).union(revised))
+        )
+        assert store.apply(*sent[-1]) and not store.apply(*chance.choice(sent))
+
+    groups = {row[:3]: [other[3:] for other in corpus if other[:3] == row[:3]] for row in corpus}
+    recount = [(*key, len(rows), *map(sum, zip(*rows))) for key, rows in groups.items()]
+    assert bag(store.totals()) == bag(recount)
+
+
 def test_a_batch_counts_once_whether_it_failed_or_succeeded(spark, counts, tmp_path, monkeypatch):
     def fail(*arguments):
         raise OSError("storage went away")

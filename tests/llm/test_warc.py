@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import random
 import re
 
 import pytest
@@ -46,6 +47,18 @@ def test_pages_come_back_and_copies_revisit_the_first(spark, tmp_path):
     assert collection.read("page_id = 9").first().payload == IMITATION.encode()
 
 
+def test_any_selection_of_random_pages_equals_picking_them_by_hand(spark, tmp_path):
+    chance = random.Random(3)
+    pages = [prose(seed % 40, 3 * (seed % 40)).encode() for seed in chance.sample(range(999), 200)]
+    collection = collection_of(spark, tmp_path, [(no, URL, page) for no, page in enumerate(pages)])
+    chosen = tuple(chance.sample(range(200), 50))
+    firsts = {no: pages.index(pages[no]) if len(pages[no]) >= 100 else no for no in chosen}
+    found = collection.read(f"page_id IN {chosen}").select("page_id", "refers_to", "payload")
+    assert bag(found) == bag(
+        (no, None if firsts[no] == no else firsts[no], pages[no]) for no in chosen
+    )
+
+
 def test_the_index_points_at_standard_records(spark, tmp_path):
     rows = [(no, [None, INJECTING_URL][no % 2], prose(no, 300)) for no in range(40)]
     collection = collection_of(spark, tmp_path, rows, archive_bytes=2500)
