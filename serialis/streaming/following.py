@@ -11,12 +11,14 @@ from serialis.sources.tables import SCHEMAS
 from serialis.sources.workspace import releasing_steps, using_settings
 from serialis.stores.store import Commit, Snapshot, Store
 
-# Rows may be late by any amount, so state never expires; RocksDB keeps it off the heap.
+# Rows may be late by any amount, so state never expires; RocksDB keeps it off the heap. With a
+# changelog, a batch checkpoints only the keys that it has touched.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
