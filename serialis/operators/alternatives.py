@@ -7,7 +7,8 @@ sets that include one, two, three ... given subjects.
 Among the fee-free sets that share exactly a group's subjects with a charging set, the smallest are
 the most similar. So the group's few smallest sets are at least as good as any of those, and are the
 only candidates that it has to offer. A group with few sets on one side pairs them all; only a
-crowded one is split by a further subject.
+crowded one is split by a further subject. A set with so many subjects that splitting could cost
+more than pairing is paired at once.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,26 +48,38 @@ def _candidate_sets(
     sets = sought.withColumn("is_offer", F.lit(False)).unionByName(
         offers.withColumn("is_offer", F.lit(True)), allowMissingColumns=True
     )
-    crowded = sets.withColumns({"group": F.lit([]).cast("array<string>"), "used": F.lit(0)})
-    found, any_crowded = [], True
-    while any_crowded:
-        members, offering = _split(crowded), F.count_if("is_offer")
-        seeking = F.count("*") - offering
-        is_crowded = offering * seeking > pairs_per_set * F.count("*")
-        groups = members.groupBy("group").agg(
-            F.when(offering * seeking > 0, is_crowded).alias("is_crowded")
+    left = sets.withColumns({"group": F.lit([]).cast("array<string>"), "used": F.lit(0)})
+    goes_on = F.expr(
+        f"offering * seeking > {pairs_per_set} * (offering + seeking) "
+        "AND pow(2, size(subjects) - used) < if(is_offer, seeking, offering)"
+    )
+    found, any_left = [], True
+    while any_left:
+        members = _split(left)
+        sides = F.expr("count_if(is_offer) AS offering"), F.expr(
+            "count_if(NOT is_offer) AS seeking"
+        )
+        groups = members.groupBy("group").agg(*sides).where("offering > 0 AND seeking > 0")
+        members = skew_join(members, groups, ["group"]).select(
+            *left.columns, goes_on.alias("goes_on")
         )
-        members, any_crowded = materialize_counting(
-            skew_join(members, groups.dropna(), ["group"]), F.col("is_crowded")
+        members, any_left = materialize_counting(members, F.col("goes_on"))
+        left = members.where("goes_on").drop("goes_on")
+
+        # Sets that stop here meet all offers of the group, the others those that stop or are best.
+        every = members.where("is_offer")
+        best = _first_few(
+            every.where("goes_on"), "group", [F.size("subjects"), *_by_merit()], count
         )
-        crowded = members.where("is_crowded").drop("is_crowded")
-        smallest_first = [F.size("subjects"), *_by_merit()]
-        best = _first_few(crowded.where("is_offer"), "group", smallest_first, count)
         offered = union_all(
-            rows.select("group", F.col("subjects").alias("offered"))
-            for rows in (best, members.where("is_offer AND NOT is_crowded"))
+            rows.select(
+                "group", F.col("subjects").alias("offered"), F.lit(to_others).alias("goes_on")
+            )
+            for rows, to_others in [
+                (every, False), (every.where("NOT goes_on"), True), (best, True)
+            ]
         )
-        met = skew_join(members.where("NOT is_offer"), offered, ["group"])
+        met = skew_join(members.where("NOT is_offer"), offered, ["group", "goes_on"])
         found.append(met.select("subjects", "offered"))
     return union_all(found).distinct()
 

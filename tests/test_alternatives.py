@@ -18,6 +18,7 @@ def test_alternatives_equal_those_of_all_pairs(spark, pairs_per_set):
     chance, journals = random.Random(2), []
     for number in range(300):
         names = chance.choices("AaBCDEFGH", [9, 3, 9, 5, 3, 2, 1, 1, 1], k=chance.randrange(7))
+        names += [f"broad{no}" for no in range(30) if number % 4 == 0 and chance.random() < 0.95]
         entries = [{"id": name, "quartile": chance.choice(["Q1", "q1", None])} for name in names]
         journals.append((f"{number:03d}", f"Title {number}", chance.random() < 0.5, entries))
 
