@@ -124,6 +124,8 @@ def _prefix_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     postings = sets.select("node", F.size("payload").alias("size"), F.explode("payload"))
     postings = postings.withColumnRenamed("col", "signature")
     holders = postings.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
+    # Written down, the counts free their shuffle before the postings are shuffled again.
+    holders = materialize(holders)
     ordered = F.sort_array(F.collect_list(F.struct("holders", "signature")))["signature"]
     shared = skew_join(postings, holders, ["signature"]).groupBy("node", "size")
 
