@@ -2,7 +2,7 @@
 
 import ctypes
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +67,22 @@ def apply_kernel(
     return F.arrow_udf(apply, returns).asNondeterministic()(valid_text(text))
 
 
+def apply_kernel_to_each(texts: Sequence[Column | str], kernel: Kernel, returns: str) -> Column:
+    """An array of ``apply_kernel`` for several texts of a row, from one worker and not one each."""
+    width = len(texts)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in batches:
+            sizes = pc.binary_length(rows.flatten()).to_numpy().reshape(-1, width).sum(axis=1)
+            for part in slices(sizes, SLICE_BYTES):
+                results = kernel(rows[part].flatten())
+                yield as_lists(results, np.arange(0, len(results) + 1, width))
+            _return_free_memory()
+
+    together = F.array(*map(valid_text, texts))
+    return F.arrow_udf(apply, f"array<{returns}>").asNondeterministic()(together)
+
+
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from serialis.llm.batches import (
     LETTERS_AND_DIGITS,
     apply_kernel,
+    apply_kernel_to_each,
     as_lists,
     as_structs,
     bounds_of,
@@ -57,7 +58,7 @@ _FINGERPRINT = "struct<signatures array<bigint>, fingerprint string>"
 
 
 def spot_signatures(
-    text: Column | str,
+    text: Column | str | list[Column | str],
     chain_words: int = 2,
     spot_distance: int = 1,
     anchor_words: Sequence[str] = ANCHOR_WORDS,
@@ -71,6 +72,8 @@ def spot_signatures(
     punctuation are ignored. A word with no anchor among the ``anchor_reach`` words before it acts
     as one, so lists and text in other languages count as well, wherever they stand. A null or
     wordless text has no signatures and an empty fingerprint. Equal texts have equal fingerprints.
+
+    A list of texts gives an array of such structs.
     """
     anchors, common = list(anchor_words), [*anchor_words, *skipped_words]
 
@@ -99,7 +102,8 @@ def spot_signatures(
             fingerprint=pa.array([found.astype(">i8").tobytes().hex() for found in sets]),
         )
 
-    return apply_kernel(text, sign, _FINGERPRINT)
+    apply = apply_kernel_to_each if isinstance(text, list) else apply_kernel
+    return apply(text, sign, _FINGERPRINT)
 
 
 def likeness(signatures: Column, others: Column, least: float = 0.0) -> Column:
