@@ -100,7 +100,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_segmentations(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The four best segmentations of each document, and whether the best decodes to its text."""
+    """The model's ids for each document, three runners-up, and whether the ids decode to it."""
     vocabulary = Vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     found = encode_pieces("text", vocabulary).alias("found")
     encoded = read_corpus(spark, data_dir).select("doc_id", found)

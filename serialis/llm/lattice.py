@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from serialis.llm.batches import as_lists, owners_of, text_bytes
+from serialis.llm.merges import NEVER, merged_cuts
 
 # Scores are integers that count this fraction of a nat, so that ties and sums are exact.
 UNITS_PER_NAT = 1 << 16
@@ -30,10 +31,12 @@ class Vocabulary:
     """The pieces of a SentencePiece model file, as a trie over their UTF-8 bytes.
 
     A unigram model's scores are log-probabilities and are used as they are. A BPE model's are merge
-    ranks; by Zipf's law, a piece gets a probability in inverse proportion to its rank.
+    ranks; by Zipf's law, a piece gets a probability in inverse proportion to its rank. With
+    ``follow_merges``, a piece costs nothing where the merges put it, so the best path has the ids
+    that the model's own encoder gives, and the runners-up are the likeliest departures from them.
     """
 
-    def __init__(self, path: str | Path):
+    def __init__(self, path: str | Path, follow_merges: bool = True):
         model = SentencePieceProcessor(model_file=str(path))
         ids = list(range(model.get_piece_size()))
         is_byte, is_silent = np.array(model.is_byte(ids)), np.array(model.is_control(ids))
@@ -51,7 +54,11 @@ class Vocabulary:
             self.surfaces[piece_id] = bytes([byte])
 
         scores = np.array(model.get_score(ids))[is_ordinary]
+        self.merge_ranks = None
         if (scores == scores.round()).all():
+            if follow_merges:
+                self.merge_ranks = np.full(len(ids) + 1, NEVER)
+                self.merge_ranks[:-1][is_ordinary] = np.unique(-scores, return_inverse=True)[1]
             likelihood = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
             scores = np.log(likelihood / likelihood.sum())
         self.scores = np.full(len(ids), round((scores.min() - _FALLBACK_PENALTY) * UNITS_PER_NAT))
@@ -87,12 +94,14 @@ class Lattice:
 
     A node is a byte position. ``_edges[n - 1, node]`` is the piece of ``n`` bytes that ends at the
     node, or -1, and ``_forward[node]`` the score of the best path from its unit's start.
+    ``_merged[node]`` is the size of the piece that a BPE model's merges let end there, or 0.
     """
 
     def __init__(self, vocabulary: Vocabulary, units: pa.Array):
         data, self._bounds = text_bytes(units)
         self._scores = np.append(vocabulary.scores, UNREACHABLE)
         self._edges = self._match_pieces(vocabulary, data)
+        self._merged = self._merged_sizes(vocabulary, data)
         steps, margins = self._viterbi()
         # Per unit: the best score, how far the second best falls short, and the best ids.
         self.best_scores = self._forward[self._bounds[1:]]
@@ -122,6 +131,15 @@ class Lattice:
             edges[widths[is_unknown] - 1, (starts + widths)[is_unknown]] = vocabulary.unknown_id
         return edges
 
+    def _merged_sizes(self, vocabulary: Vocabulary, data: np.ndarray) -> np.ndarray:
+        merged = np.zeros(len(data) + 1, np.int32)
+        if vocabulary.merge_ranks is not None:
+            cuts = merged_cuts(self._edges, vocabulary.merge_ranks, data, self._bounds)
+            merged[cuts] = np.diff(cuts, prepend=0)
+            is_spelt_in_bytes = self._edges[merged[cuts] - 1, cuts] < 0
+            merged[1:][np.repeat(is_spelt_in_bytes, merged[cuts])] = 1
+        return merged
+
     def _viterbi(self) -> tuple[np.ndarray, np.ndarray]:
         """Fill ``_forward``, all units in step; give each node's last step and least detour."""
         lengths = np.diff(self._bounds)
@@ -131,7 +149,7 @@ class Lattice:
             starts, lengths = starts[lengths >= depth], lengths[lengths >= depth]
             nodes, columns = starts + depth, np.arange(len(starts))
             sizes = np.arange(1, min(depth, len(self._edges)) + 1)[:, None]
-            offers = self._scores[self._edges[:depth, nodes]]
+            offers = self._scores[self._edges[:depth, nodes]] * (sizes != self._merged[nodes])
             offers += self._forward[nodes - sizes] * (sizes < depth)
             step = offers.argmax(axis=0) + 1
             best = np.maximum(offers[step - 1, columns], UNREACHABLE)
@@ -173,7 +191,8 @@ class Lattice:
             for size, piece in enumerate(self._edges[: node - start, node].tolist(), 1):
                 if piece >= 0:
                     behind = self._forward.item(node - size) if node - size > start else 0
-                    detour = ahead - behind - self._scores.item(piece)
+                    score = 0 if size == self._merged.item(node) else self._scores.item(piece)
+                    detour = ahead - behind - score
                     path = slot, piece, tail
                     heapq.heappush(agenda, (loss + detour, next(age), slot, node - size, path))
 

@@ -126,7 +126,8 @@ def encode_pieces(text: Column | str, vocabulary: Vocabulary, n_best: int = 4) -
     ``alternative_ids``. Ties fall the same way for equal texts. A null or empty text has no ids and
     the score 0. The text is first normalised by the model's own rules, and ``round_trips`` tells
     whether the ids decode to exactly that. This fails only under a model without byte pieces, where
-    a run of unknown characters is one unknown id.
+    a run of unknown characters is one unknown id. Under a BPE model that follows its merges, the
+    best ids are certain and always score 0.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -1,5 +1,6 @@
 import random
 import struct
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,18 @@ from serialis.llm.lattice import UNITS_PER_NAT, Vocabulary
 from serialis.llm.segmentation import alternative_ids, decode_pieces, encode_pieces
 from serialis.llm.tokenizing import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents_of, prose
-from tests.support import frame
+from tests.support import frame, read_dicts
 
 MODEL = "piece_bpe_32k.model"
 
 
 @pytest.fixture(scope="module")
 def vocabulary():
+    return Vocabulary(tokenizer_file(MODEL), follow_merges=False)
+
+
+@pytest.fixture(scope="module")
+def merging():
     return Vocabulary(tokenizer_file(MODEL))
 
 
@@ -62,7 +68,43 @@ def test_the_paths_are_the_best_of_the_whole_lattice(spark, vocabulary, library,
         assert set(library.decode(paths)) == {text}
 
 
-def test_every_segmentation_of_odd_texts_decodes_to_its_text(spark, vocabulary):
+def test_a_bpe_model_gives_the_librarys_ids(spark, merging, library, sample_dir):
+    chance = random.Random(4)
+    texts = [row["text"] for row in read_dicts(sample_dir, "documents")]
+    texts += ["", "😀", "Größe 漢字\nПривет", "<s> <0x41>", "a" * 5001, "the" * 700]
+    texts += [f"x{mark * size}y" for mark in " =-." for size in range(1, 70)]
+    texts += ["".join(chance.choices("aeinrst", k=size)) for size in range(1, 300)]
+    found = segmentations(spark, texts, merging, 1).collect()
+    assert [row.paths for row in found] == [[ids] for ids in library.encode(texts)]
+    assert {row.scores[0] for row in found} == {0}
+
+
+def test_runners_up_are_the_cheapest_departures_from_the_merges(spark, merging, library):
+    def all_paths(text):
+        if not text:
+            yield []
+        for size in range(1, len(text) + 1):
+            if (piece := library.piece_to_id(text[:size])) != library.unk_id():
+                yield from ([piece, *rest] for rest in all_paths(text[size:]))
+
+    def placed(path):
+        return set(zip(accumulate(map(len, library.id_to_piece(path))), path))
+
+    def score(path, text):
+        departures = placed(path) - placed(library.encode(text))
+        return sum(merging.scores[piece] for _, piece in departures) / UNITS_PER_NAT
+
+    texts = ["a", "aaaaaaaa", "the the", *(prose(seed, 9)[:12] for seed in range(30))]
+    for text, (paths, scores) in zip(texts, segmentations(spark, texts, merging, 6).collect()):
+        every = all_paths(f" {text}".replace(" ", "▁"))
+        assert scores == sorted((score(path, text) for path in every), reverse=True)[:6]
+        assert scores == [score(path, text) for path in paths]
+        assert len({tuple(path) for path in paths}) == len(paths)
+
+
+@pytest.mark.parametrize("kind", ["vocabulary", "merging"])
+def test_every_segmentation_of_odd_texts_decodes_to_its_text(spark, request, kind):
+    vocabulary = request.getfixturevalue(kind)
     texts = [*ODD_TEXTS, *ODD_TEXTS, " lead", "<s> <0x41>", prose(1, 100_000)]
     found = segmentations(spark, texts, vocabulary, 3)
     ends = [decode_pieces(F.element_at("paths", place), vocabulary) for place in (1, -1)]
@@ -121,5 +163,10 @@ def test_decoding_agrees_with_the_library_and_survives_bad_ids(spark, vocabulary
     assert texts == [library.decode(good), "", "", "⁇  ⁇  ⁇ ", "\ufffd"]
 
 
+def test_a_batch_of_empty_texts_has_nothing_to_merge(spark, merging):
+    found = segmentations(spark, [None, ""], merging, 4).collect()
+    assert [row.paths for row in found] == [[[]], [[]]]
+
+
 def test_no_documents_give_no_segmentations(spark, vocabulary):
     assert segmentations(spark, [], vocabulary, 4).collect() == []
