@@ -1,14 +1,21 @@
-"""Read a few keys of a large Parquet table that is sorted by them, and skip the rest."""
+"""Read some keys of a large Parquet table that is sorted by them, and skip the rest."""
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Parquet keeps the range of each page and row group, so small ones can be skipped more exactly.
 SMALL_PAGES = {"parquet.page.row.count.limit": "500", "parquet.block.size": str(32 << 20)}
-# Up to this many keys are written into a scan's filter.
+# Up to this many keys are written into a scan's filter; more are covered by a few ranges.
 MOST_PUSHED_KEYS = 256
+MOST_PUSHED_RANGES = 32
+
+# Ever finer ways to group keys: texts by their first characters, integers by their high bits.
+_PREFIX_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 10, 12, 14, 16, 20)
+_DROPPED_BITS = (63, 48, 40, 32, 28, 24, 20, 16, 12, 8)
 
 
 def bloom_filter_on(column: str) -> dict[str, str]:
@@ -27,11 +34,53 @@ def _is_any_of(column: str, values: Sequence) -> Column:
     return _is_any_of(column, values[:middle]) | _is_any_of(column, values[middle:])
 
 
+def _is_within(column: Column, ranges: Sequence[tuple]) -> Column:
+    # Each half is tested as a whole first, so a row that is read costs a binary search.
+    if not ranges:
+        return F.lit(False)
+    is_inside, middle = column.between(ranges[0][0], ranges[-1][1]), len(ranges) // 2
+    if not middle:
+        return is_inside
+    return is_inside & (_is_within(column, ranges[:middle]) | _is_within(column, ranges[middle:]))
+
+
+def covering_ranges(rows: DataFrame, key: str, most: int = MOST_PUSHED_RANGES) -> list[tuple]:
+    """At most ``most`` ascending (lowest, highest) pairs that hold every text or integer ``key``.
+
+    Keys are grouped by the longest beginning that leaves few enough groups, so the gaps between
+    clusters of keys stay uncovered. Null keys need no range.
+    """
+    if most < 2:
+        raise ValueError("negative and positive keys need a range each")
+    if isinstance(rows.schema[key].dataType, StringType):
+        beginnings = [F.substring("key", 1, length) for length in _PREFIX_LENGTHS]
+    else:
+        beginnings = [F.shiftright(F.col("key").cast("bigint"), bits) for bits in _DROPPED_BITS]
+    keys = rows.select(F.col(key).alias("key")).dropna()
+    groups = (
+        keys.select("key", F.posexplode(F.array(*beginnings)).alias("level", "beginning"))
+        .groupBy("level", "beginning")
+        .agg(F.min("key").alias("lowest"), F.max("key").alias("highest"))
+    )
+    # This reaches at least far enough into the first level with too many groups to tell.
+    coarsest = groups.orderBy("level", "lowest").take(len(beginnings) * most + 1)
+    ranges = []
+    for _, level in groupby(coarsest, lambda group: group.level):
+        finer = [(group.lowest, group.highest) for group in level]
+        if len(finer) > most:
+            break
+        ranges = finer
+    return ranges
+
+
 def may_have_key_of(wanted: DataFrame, key: str, most_pushed: int = MOST_PUSHED_KEYS) -> Column:
     """A scan filter that lets at least the rows through whose ``key`` occurs in ``wanted``.
 
-    Few keys become a filter by which Parquet skips pages, and Spark buckets. More keys would touch
-    most pages anyway and let every row through, so the filter never replaces the join.
+    Few keys become a filter by which Parquet skips pages, and Spark buckets. More become their
+    ``covering_ranges``, which skip the more the closer the keys lie together, as those of one
+    delivery often do. Other rows may pass, so the filter never replaces the join.
     """
     few = wanted.select(key).distinct().take(most_pushed + 1)
-    return _is_any_of(key, [value for (value,) in few]) if len(few) <= most_pushed else F.lit(True)
+    if len(few) <= most_pushed:
+        return _is_any_of(key, [value for (value,) in few])
+    return _is_within(F.col(key), covering_ranges(wanted, key))
