@@ -1,7 +1,8 @@
 """Answer a whole table of saved searches in one pass over the catalogue.
 
 Searches are equi-joined to the names they ask for. A search that names nothing means "any"; it is
-given the key null, which every subject carries beside its own name.
+given a wildcard key, which every subject carries beside its own name. That key holds half of all
+rows, and is split like any other heavy key if the searches are too many to be broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from serialis.operators.subjects import area_index, best_match, category_index,
 
 TEXT_SEARCH_KINDS = ("title", "publisher", "license")
 
+_ANY_NAME = "*"
+
 
 def _given(argument: str) -> Column:
     return or_empty(F.array_distinct(F.array_compact(argument)))
@@ -26,11 +29,17 @@ def _of_kind(searches: DataFrame, *kinds: str) -> DataFrame:
     return searches.where(F.col("search_kind").isin(*kinds))
 
 
-def _join_asked(offers: DataFrame, questions: DataFrame, condition: Column, how: str) -> DataFrame:
+def _exactly(name: str) -> Column:
+    """A join key that no name can make equal to the wildcard."""
+    return F.concat(F.lit("="), name)
+
+
+def _join_asked(offers: DataFrame, questions: DataFrame, how: str, *keys: str) -> DataFrame:
     """Join each ``name`` on offer to the questions whose ``names`` hold it or are empty."""
-    offered = offers.withColumn("offered", F.explode(F.array("name", F.lit(None))))
+    offered = offers.withColumn("asked", F.explode(F.array(_exactly("name"), F.lit(_ANY_NAME))))
     asked = questions.withColumn("asked", F.explode_outer("names")).drop("names")
-    return offered.join(asked, F.col("offered").eqNullSafe(F.col("asked")) & condition, how)
+    asked = asked.withColumn("asked", F.coalesce(_exactly("asked"), F.lit(_ANY_NAME)))
+    return skew_join(offered, asked, ["asked", *keys], how)
 
 
 def text_searches(searches: DataFrame, listing: DataFrame) -> DataFrame:
@@ -66,15 +75,14 @@ def subject_searches(searches: DataFrame, records: DataFrame) -> DataFrame:
     }
     links, arguments = [], []
     for kind, (argument, matched, returned) in kinds.items():
-        links.append(
-            F.struct(F.lit(kind).alias("kind"), matched.alias("name"), returned.alias("name_key"))
-        )
+        ends = matched.alias("name"), returned.alias("name_key")
+        links.append(F.struct(F.lit(kind).alias("search_kind"), *ends))
         arguments.append(F.when(F.col("search_kind") == kind, argument))
     offers = combinations.select(F.inline(F.array(*links)))
     questions = _of_kind(searches, *kinds).select(
         "search_id", "search_kind", F.coalesce(*arguments).alias("names")
     )
-    answers = _join_asked(offers, questions, F.col("kind") == F.col("search_kind"), "inner")
+    answers = _join_asked(offers, questions, "inner", "search_kind")
     return answers.select("search_id", "name_key").distinct()
 
 
@@ -86,9 +94,9 @@ def _searches_per_journal(
     Keys that answer no search stay in the index, because they still outrank a journal's other keys.
     """
     answered = (
-        _join_asked(offers, questions, condition, "left")
+        _join_asked(offers, questions, "left")
         .groupBy("ids_key", "source_no")
-        .agg(F.collect_set("search_id").alias("search_ids"))
+        .agg(F.collect_set(F.when(condition, F.col("search_id"))).alias("search_ids"))
     )
     return best_match(ids, answered).select("journal_ids", "search_ids")
 

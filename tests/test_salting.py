@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from serialis.operators.journals import clean_rows
 from serialis.operators.salting import SALTABLE_JOINS, heavy_keys, key_hash, salted_join
+from serialis.operators.searches import category_mashups
 from serialis.plans.journals import all_journal_entities, entities_with_title
 from serialis.sources.tables import table_path
-from tests.support import bag, frame, numbered_rows
+from tests.support import arrow_table, bag, frame, numbered_rows
 from tests.watching import watching
 
 HOT = "9999-9999"
@@ -79,3 +81,28 @@ def test_the_catalogue_stays_balanced(spark, tmp_path, job, hot_cell, journals):
     assert len(sizes) == journals
     assert sum(categories for _, categories in sizes) == journals - 20_000
     assert work.worst_imbalance(10_000) < 1.5
+
+
+def test_searches_for_any_category_stay_balanced_without_a_broadcast(spark):
+    rows = numbered_rows(spark, 30_000)
+    records = rows.selectExpr(
+        "row_id AS record_id",
+        "source_no",
+        "array(issn) AS identifiers",
+        """array(named_struct(
+            'id', if(row_id = 0, '*', string(row_id)), 'quartile', concat('Q', 1 + row_id % 4)
+        )) AS categories""",
+        "array('Health') AS areas",
+    )
+    asked = [{"quartiles": ["Q1"]}, {"categories": ["7", "8"]}, {"categories": ["*"]}]
+    saved = [
+        {"search_id": number, "search_kind": "in_categories", **arguments}
+        for number, arguments in enumerate(asked)
+    ]
+    searches = spark.createDataFrame(arrow_table("saved_searches", saved))
+
+    with watching(spark) as work:
+        found = category_mashups(searches, clean_rows(rows), records)
+        counts = dict(found.groupBy("search_id").count().collect())
+    assert counts == {0: 7500, 1: 2, 2: 1}
+    assert work.worst_imbalance(10_000) < 1.5
