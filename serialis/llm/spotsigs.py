@@ -4,7 +4,8 @@ Links and captions within the prose hold few articles and auxiliary verbs, so th
 trace (Theobald, Siddharth and Paepcke, "SpotSigs", 2008).
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,26 @@ def likeness(signatures: Column, others: Column, least: float = 0.0) -> Column:
     return F.when(longer == 0, 1.0).when(shorter / longer < least, 0.0).otherwise(exact)
 
 
+def compare_versions(
+    rows: DataFrame, text: Column | str, versions: Mapping[str, Column | str]
+) -> DataFrame:
+    """Add a text's ``fingerprint`` and, per version, ``<name>_fingerprint`` and ``near_<name>``.
+
+    The latter is the ``likeness`` of the whole text and that version. Each row is judged alone, so
+    repeated rows and null ids stay, and no rows give no rows. A null text is the empty one. Columns
+    that already have one of the new names are replaced; all others pass through.
+    """
+    spots = f"spots_{uuid.uuid4().hex}"
+    own = F.col(spots)[0]
+    added = {"fingerprint": own["fingerprint"]}
+    for place, name in enumerate(versions, 1):
+        other = F.col(spots)[place]
+        added[f"{name}_fingerprint"] = other["fingerprint"]
+        added[f"near_{name}"] = likeness(own["signatures"], other["signatures"])
+    signed = rows.withColumn(spots, spot_signatures([text, *versions.values()]))
+    return signed.withColumns(added).drop(spots)
+
+
 def _prefix_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     """For each ``node``, its rarest signatures within each length partition that it can match in.
 

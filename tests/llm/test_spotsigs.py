@@ -4,6 +4,7 @@ from serialis.llm.spotsigs import (
     ANCHOR_REACH,
     ANCHOR_WORDS,
     SKIPPED_WORDS,
+    compare_versions,
     likeness,
     spot_groups,
     spot_signatures,
@@ -61,6 +62,22 @@ def test_a_footer_does_not_decide_the_fingerprint_of_a_text_without_anchors(spar
     assert near > 0.95 and far < 0.05
 
 
+def test_each_version_is_compared_with_the_text_of_its_own_row(spark):
+    texts = [*ODD_TEXTS, prose(1, 400), edited(prose(1, 400), 1, 20), prose(2, 50_000)]
+    rows = [(text, other, "kept", "old") for text, other in zip(texts, texts[1:] + texts[:1])] * 2
+    table = frame(spark, "text string, other string, spots string, near_same string", rows)
+    versions = {"same": "text", "other": "other"}
+    found = compare_versions(table, "text", versions).collect()
+
+    assert len(found) == len(rows)
+    for row in found:
+        one, other = chains(row.text), chains(row.other)
+        assert row.near_other == (len(one & other) / len(one | other) if one or other else 1.0)
+        assert (row.fingerprint == row.other_fingerprint) == (one == other)
+        assert (row.near_same, row.same_fingerprint, row.spots) == (1.0, row.fingerprint, "kept")
+    assert compare_versions(table.limit(0), "text", versions).collect() == []
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     texts = ODD_TEXTS * 2
     for size in range(10, 300, 11):
