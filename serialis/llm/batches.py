@@ -68,14 +68,18 @@ def apply_kernel(
 
 
 def apply_kernel_to_each(texts: Sequence[Column | str], kernel: Kernel, returns: str) -> Column:
-    """An array of ``apply_kernel`` for several texts of a row, from one worker and not one each."""
+    """An array of ``apply_kernel`` for several texts of a row, from one worker and not one each.
+
+    A text that neighbouring rows share is worked on once.
+    """
     width = len(texts)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for rows in batches:
             sizes = pc.binary_length(rows.flatten()).to_numpy().reshape(-1, width).sum(axis=1)
             for part in slices(sizes, SLICE_BYTES):
-                results = kernel(rows[part].flatten())
+                distinct = rows[part].flatten().dictionary_encode()
+                results = kernel(distinct.dictionary).take(distinct.indices)
                 yield as_lists(results, np.arange(0, len(results) + 1, width))
             _return_free_memory()
 
