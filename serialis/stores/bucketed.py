@@ -7,6 +7,8 @@ reads one bucket for one key. Anyone can query the table in SQL under its name.
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 from urllib.parse import unquote
 
@@ -20,8 +22,11 @@ from serialis.stores.store import WrongKindOfStore
 
 _TABLE_NAME = re.compile(r"(\w+\.)?\w+", re.ASCII)
 _LAYOUT_FILE = "_layout.json"
-# Lets a join on the key and further columns use the buckets as they are.
-_JOIN_BY_BUCKET = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+# Lets a join on the key and further columns, and a plain copy, use the buckets as they are.
+_BY_BUCKET = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
 
 
 def _quoted(text: str) -> str:
@@ -34,7 +39,8 @@ class BucketedTable:
     The files lie under ``location``, by default in the warehouse, together with a note of their
     layout. A session whose catalog does not know the name yet registers the table from that note,
     so no metastore is needed. ``buckets`` counts only for a new table, and defaults to the number
-    of shuffle partitions. A table takes one writer at a time and never deletes a file.
+    of shuffle partitions; ``compact`` changes it. A table takes one writer at a time and never
+    deletes a file.
     """
 
     SCHEMA: ClassVar[str]
@@ -53,7 +59,7 @@ class BucketedTable:
             raise ValueError(f"{name!r} is not the name of a table")
         self.spark, self.name = spark, name
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        registered = self._registered_folder()
+        registered, _, _ = self._registration()
         self.folder = Folder(spark, location or registered or self._warehouse_folder())
         edition = self._newest_edition()
         if registered and (registered != self.folder.location or not edition):
@@ -76,39 +82,58 @@ class BucketedTable:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._publish(self._new_edition())
+            self._publish(self._new_edition(), self.buckets)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, taking the table's columns by name."""
         self.create()
-        self._insert(rows, self.name)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Write a new edition beside the old one, and switch the name over once it is complete."""
-        if self.PARTITION:
-            raise ValueError("a table with partitions cannot be switched over in one step")
-        edition, draft = self._new_edition(), f"{self.name}_draft_{uuid.uuid4().hex}"
-        self._register(draft, edition)
-        try:
-            self._insert(rows, draft)
-        finally:
-            # The table is external, so this forgets the draft's name and keeps its files.
-            self.spark.sql(f"DROP TABLE {draft}")
-        self._publish(edition)
-
-    def _insert(self, rows: DataFrame, table: str) -> None:
-        one_file_per_bucket = rows.repartition(self.buckets, self.KEY)
-        with using_settings(rows.sparkSession, _JOIN_BY_BUCKET):
+        self._insert(rows, self.name, self.buckets)
+
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Write a new edition beside the old one, and switch the name over once it is complete.
+
+        Readers see one edition or the other. If the table has partitions or gets another number of
+        ``buckets``, the catalog lacks the name for a moment in between.
+        """
+        buckets = self.buckets if buckets is None else buckets
+        if buckets < 1:
+            raise ValueError("a table needs at least one bucket")
+        edition = self._new_edition()
+        with self._draft(edition, buckets) as draft:
+            self._insert(rows, draft, buckets)
+        self._publish(edition, buckets)
+
+    def condensed(self) -> DataFrame:
+        """The stored rows that still matter."""
+        return self.read()
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the ``condensed`` rows as one file per bucket; each append has added one.
+
+        A table that has outgrown its ``buckets`` can be given more of them here.
+        """
+        self.replace(self.condensed(), buckets)
+
+    def unused_folders(self) -> list[str]:
+        """The replaced or unfinished editions, which a clean-up may remove while no job runs."""
+        current = self._newest_edition()
+        return [self.folder.path(name) for name in self._editions() if name != current]
+
+    def _insert(self, rows: DataFrame, table: str, buckets: int) -> None:
+        one_file_per_bucket = rows.repartition(buckets, self.KEY)
+        with using_settings(rows.sparkSession, _BY_BUCKET):
             one_file_per_bucket.to(StructType.fromDDL(self.SCHEMA)).write.insertInto(table)
 
-    def _registered_folder(self) -> str | None:
+    def _registration(self) -> tuple[str, str, int] | tuple[None, None, None]:
+        """The folder, edition and number of buckets that the catalog has under the name."""
         if not self.exists():
-            return None
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
-        locations = [row.data_type for row in details if row.col_name == "Location"]
-        if not locations:
-            raise WrongKindOfStore(f"the name {self.name} is taken by a view")
-        return Folder(self.spark, locations[-1].rpartition("/")[0]).location
+            return None, None, None
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        details = {row.col_name: row.data_type for row in described}
+        if details.get("Type") != "EXTERNAL":
+            raise WrongKindOfStore(f"the name {self.name} is taken by a view or a managed table")
+        folder, _, edition = details["Location"].rpartition("/")
+        return Folder(self.spark, folder).location, edition, int(details.get("Num Buckets", 0))
 
     def _warehouse_folder(self) -> str:
         database, _, table = self.name.lower().rpartition(".")
@@ -131,27 +156,44 @@ class BucketedTable:
         self.folder.create_folder(edition)
         return edition
 
-    def _publish(self, edition: str) -> None:
-        layout = json.dumps({"schema": self.SCHEMA, "buckets": self.buckets})
+    def _publish(self, edition: str, buckets: int) -> None:
+        layout = json.dumps({"schema": self.SCHEMA, "buckets": buckets})
         self.folder.publish_text(f"{edition}/{_LAYOUT_FILE}", layout)
+        self.buckets = buckets
         self._point_name_to(edition)
 
     def _point_name_to(self, edition: str) -> None:
-        if not self.exists():
-            self._register(self.name, edition)
-        elif not self.PARTITION:
+        folder, known, buckets = self._registration()
+        if folder not in (None, self.folder.location):
+            raise WrongKindOfStore(f"the name {self.name} is taken by another table")
+        # A catalog cannot change a table's buckets, nor move all its partitions at once.
+        if buckets != self.buckets or (known != edition and self.PARTITION):
+            with self._draft(edition, self.buckets) as draft:
+                if self.PARTITION:
+                    self.spark.catalog.recoverPartitions(draft)
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+                self.spark.sql(f"ALTER TABLE {draft} RENAME TO {self.name}")
+        elif known != edition:
             location = _quoted(self.folder.path(edition))
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-        if self.PARTITION:
+        elif self.PARTITION:
             self.spark.catalog.recoverPartitions(self.name)
         self.spark.catalog.refreshTable(self.name)
 
-    def _register(self, table: str, edition: str) -> None:
+    @contextmanager
+    def _draft(self, edition: str, buckets: int) -> Iterator[str]:
+        """Register an edition under a name of its own for the length of a ``with`` block."""
+        draft = f"{self.name}_draft_{uuid.uuid4().hex}"
         options = SMALL_PAGES | bloom_filter_on(self.KEY)
         listed = ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
         partitioned = f"PARTITIONED BY ({self.PARTITION})" if self.PARTITION else ""
         self.spark.sql(f"""
-            CREATE TABLE {table} ({self.SCHEMA}) USING parquet OPTIONS ({listed}) {partitioned}
-            CLUSTERED BY ({self.KEY}) SORTED BY ({self.KEY}) INTO {self.buckets} BUCKETS
+            CREATE TABLE {draft} ({self.SCHEMA}) USING parquet OPTIONS ({listed}) {partitioned}
+            CLUSTERED BY ({self.KEY}) SORTED BY ({self.KEY}) INTO {buckets} BUCKETS
             LOCATION {_quoted(self.folder.path(edition))}
         """)
+        try:
+            yield draft
+        finally:
+            # The table is external, so this forgets the draft's name and keeps its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {draft}")

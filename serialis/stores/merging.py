@@ -70,9 +70,8 @@ class LatestJournals(BucketedTable):
         stored = self.read()
         return last_per_key(stored, _KEYS, RECENCY).select(*stored.columns)
 
-    def compact(self) -> None:
-        """Rewrite the table as one file per bucket, without the rows that were beaten."""
-        self.replace(self.journals())
+    def condensed(self) -> DataFrame:
+        return self.journals()
 
     def quarantine(self) -> DataFrame:
         """The rows without a usable id, each once."""

@@ -62,6 +62,52 @@ def test_a_merge_and_its_result_do_not_shuffle_stored_rows(
     assert values(store.quarantine(), "row_id") == list(range(2000, 3001))
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_graph_has_one_file_per_bucket_and_field(spark, table_name, tmp_path, buckets):
+    graph, rows = GraphTable(spark, table_name, tmp_path, buckets=2), numbered_rows(spark, 300)
+    for count in (100, 200):
+        graph.export(clean_rows(rows.where(F.col("row_id") < count)))
+    before, old_files = bag(graph.triples()), set(tmp_path.rglob("*.parquet"))
+    assert len(old_files) == 2 * 2 * 8
+
+    GraphTable(spark, table_name).compact(buckets)
+    assert bag(graph.triples()) == before
+    assert len(graph.read().inputFiles()) == (buckets or 2) * 8
+    (unused,) = graph.unused_folders()
+    assert all(file.exists() and unused.endswith(file.parts[-3]) for file in old_files)
+
+    graph.export(clean_rows(rows))
+    spark.sql(f"DROP TABLE {table_name}")
+    reopened = GraphTable(spark, table_name, tmp_path)
+    assert (reopened.buckets, reopened.journals().count()) == (buckets or 2, 300)
+
+
+def test_a_compaction_that_stops_before_the_switch_is_completed_on_opening(
+    spark, table_name, monkeypatch
+):
+    def stop(edition):
+        raise InterruptedError
+
+    store = LatestJournals(spark, table_name, buckets=2)
+    store.merge(numbered_rows(spark, 200))
+    monkeypatch.setattr(store, "_point_name_to", stop)
+    with pytest.raises(InterruptedError):
+        store.compact(buckets=7)
+    assert (len(store.read().inputFiles()), store.journals().count()) == (2, 200)
+
+    reopened = LatestJournals(spark, table_name)
+    assert (len(reopened.read().inputFiles()), reopened.journals().count()) == (7, 200)
+    assert values(reopened.read().where("journal_ids = '0000-1230'"), "title") == ["Title 123"]
+
+
+def test_a_table_that_has_taken_the_name_meanwhile_is_left_alone(spark, table_name, tmp_path):
+    store = RankingTable(spark, table_name, tmp_path)
+    spark.range(3).write.saveAsTable(table_name)
+    with pytest.raises(WrongKindOfStore):
+        store.publish(catalog_of(spark, "A").category_sources[0])
+    assert values(spark.table(table_name), "id") == [0, 1, 2]
+
+
 def test_a_catalog_that_has_forgotten_the_names_finds_the_tables_again(spark, table_name):
     graph, ranking, given = f"{table_name}_graph", f"{table_name}_ranks", catalog_of(spark, "A")
     GraphTable(spark, graph, buckets=3).export(given.journal_sources[0])
