@@ -6,7 +6,7 @@ from serialis.session import build_session
 from serialis.sources.inspection import profile_csv_file
 from serialis.stores.catalog import CatalogStore, open_stores
 from serialis.stores.graph import GraphStore
-from serialis.stores.named import GraphTable, LookupTable, RankingTable, open_tables
+from serialis.stores.named import GraphTable, LookupIndex, LookupTable, RankingTable, open_tables
 from serialis.stores.profile import StoredProfile
 from serialis.stores.rdf import RdfStore
 from serialis.stores.text_index import TextIndex
@@ -29,6 +29,7 @@ __all__ = [
     "GraphStore",
     "GraphTable",
     "JournalStore",
+    "LookupIndex",
     "LookupTable",
     "RankingTable",
     "RdfStore",

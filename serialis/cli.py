@@ -16,7 +16,7 @@ from serialis.sources.inspection import profile_csv_file
 from serialis.sources.tables import literal_column
 from serialis.stores import uploads
 from serialis.stores.catalog import open_stores
-from serialis.stores.named import LookupTable
+from serialis.stores.named import LookupIndex, LookupTable
 from serialis.stores.rdf import RdfStore
 from serialis.stores.text_index import TextIndex
 from serialis.stores.uploads import UploadError, UploadReport
@@ -94,7 +94,8 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> int:
     requests = literal_column(spark, "lookup_id", options.ids)
-    return _deliver(LookupTable(spark, options.table).entities(requests), options)
+    kind = LookupIndex if options.index else LookupTable
+    return _deliver(kind(spark, options.table).entities(requests), options)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -156,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup = commands.add_parser("lookup", parents=[result], help="resolve ids in a lookup table")
     lookup.add_argument("table")
     lookup.add_argument("ids", nargs="+")
+    lookup.add_argument("--index", action="store_true", help="the table is a lookup index")
     lookup.set_defaults(action=_lookup)
 
     profile = commands.add_parser("profile", parents=[result], help="describe a CSV file's columns")

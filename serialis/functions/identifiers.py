@@ -87,3 +87,14 @@ def anchors(text: ColumnOrName) -> Column:
 
     runs = F.regexp_extract_all(text, F.lit(f"(?=({_RUN}))"), 1)
     return F.array_distinct(F.flatten(F.transform(runs, beginnings)))
+
+
+def surroundings(text: ColumnOrName, its_anchor: ColumnOrName) -> Column:
+    """The stretches of a lower-cased text that ids with one of its ``anchors`` can cover.
+
+    Texts that agree in them contain the same such ids.
+    """
+    stretch = F.concat(F.lit(r"(?<!\s)(?=(\s*"), its_anchor, F.lit(r"\d?x?\s*))"))
+    stretches = F.sort_array(F.array_distinct(F.regexp_extract_all(text, stretch, 1)))
+    may_go_on = F.regexp_count(its_anchor, F.lit("-")) == _LONGEST_RUN
+    return F.when(may_go_on, F.array(text)).otherwise(stretches)

@@ -11,7 +11,7 @@ from serialis.plans.inputs import (
     uploads_by_source,
 )
 from serialis.sources.tables import read_table
-from serialis.stores.named import LookupTable
+from serialis.stores.named import LookupIndex, LookupTable
 from serialis.stores.text_index import TextIndex
 
 
@@ -34,3 +34,15 @@ def publish_lookup_store(spark: SparkSession, data_dir: str, table: str | None =
     name, location = table_or_scratch(spark, table)
     LookupTable(spark, name, location).publish(open_catalog(spark, data_dir))
     return LookupTable(spark, name).read()
+
+
+def resolve_through_index(
+    spark: SparkSession, data_dir: str, table: str | None = None
+) -> DataFrame:
+    """Publish an index that resolves any id, and answer the whole request log from it alone.
+
+    The index is made without knowing the requests, which include shortened ISSNs and pasted lists.
+    """
+    name, location = table_or_scratch(spark, table)
+    LookupIndex(spark, name, location).publish(open_catalog(spark, data_dir))
+    return LookupIndex(spark, name).entities(read_table(spark, data_dir, "lookup_requests"))

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from serialis.catalog import Catalog
 from serialis.functions.identifiers import is_journal_id
-from serialis.operators import graph, lookups
+from serialis.operators import graph, lookup_entries, lookups
 from serialis.operators.journals import FIELDS_SCHEMA
 from serialis.operators.ordering import compound_order
 from serialis.operators.records import from_assignments, to_assignments
-from serialis.sources.tables import SCHEMAS
+from serialis.sources.tables import SCHEMAS, literal_column
 from serialis.sources.workspace import materialize, releasing_steps
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.bucketed import BucketedTable
-from serialis.stores.skipping import may_have_key_of
+from serialis.stores.skipping import fetch_keys, may_have_key_of
 
 
 class GraphTable(BucketedTable):
@@ -99,7 +99,7 @@ class LookupTable(BucketedTable):
     def entity(self, lookup_id: str) -> Row | None:
         """The stored answer for an id, or for a name in any case; ``None`` if there is none.
 
-        An ISSN that is cut short, or a list that no directory gives, needs ``Catalog.entity``.
+        An ISSN that is cut short, or a list that no directory gives, needs a ``LookupIndex``.
         """
         return self.read().where(F.col("lookup_id") == _stored_form(F.lit(lookup_id))).first()
 
@@ -107,7 +107,7 @@ class LookupTable(BucketedTable):
         """``entity`` for each distinct ``lookup_id`` of a table; unknown ones are of kind none."""
         asked = requests.select(F.col("lookup_id").alias("asked")).dropna().distinct()
         keyed = asked.withColumn("lookup_id", _stored_form(F.col("asked")))
-        stored = self.read().where(may_have_key_of(keyed, "lookup_id"))
+        stored = fetch_keys(self.read(), keyed, self.KEY, self.buckets)
         answers = keyed.join(stored, "lookup_id", "left").fillna({"kind": "none"})
         return answers.withColumn("lookup_id", F.col("asked")).drop("asked")
 
@@ -116,6 +116,34 @@ def _stored_form(lookup_id: Column) -> Column:
     return F.when(is_journal_id(lookup_id), lookup_id).otherwise(F.lower(lookup_id))
 
 
+class LookupIndex(BucketedTable):
+    """What it takes to resolve *any* id as ``Catalog.entities`` does, sorted by what ids ask for.
+
+    A ``LookupTable`` holds ready answers for the ids that are known. This also answers an ISSN that
+    is cut short, one inside a malformed id string, and any list of ISSNs. Each piece of a request
+    reads at most two keys, and a key has a few rows however many journals share it.
+    """
+
+    SCHEMA = lookup_entries.ENTRY_SCHEMA
+    KEY = "entry_key"
+
+    def publish(self, catalog: Catalog) -> None:
+        """Replace the index by that of a catalogue; the earlier one stays if this fails."""
+        sources = catalog.listing, catalog.records
+        self.replace(lookup_entries.entries_of(*sources, by_overlap=catalog.by_overlap))
+
+    def entities(self, requests: DataFrame) -> DataFrame:
+        """One row per distinct non-null ``lookup_id``; only entries that are hit are shuffled."""
+        probes = lookup_entries.probes_of(requests)
+        entries = fetch_keys(self.read(), probes, self.KEY, self.buckets)
+        return lookup_entries.answer(probes, entries)
+
+    def entity(self, lookup_id: str) -> Row | None:
+        """Resolve one id, or return ``None``. For many ids, call ``entities`` once instead."""
+        answers = self.entities(literal_column(self.spark, "lookup_id", [lookup_id]))
+        return answers.where(F.col("kind") != "none").first()
+
+
 def open_tables(
     spark: SparkSession,
     journals: Sequence[str] = (),

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from serialis.operators.keyed import union_all
+
 # Parquet keeps the range of each page and row group, so small ones can be skipped more exactly.
 SMALL_PAGES = {"parquet.page.row.count.limit": "500", "parquet.block.size": str(32 << 20)}
 # Up to this many keys are written into a scan's filter; more are covered by a few ranges.
 MOST_PUSHED_KEYS = 256
 MOST_PUSHED_RANGES = 32
+# The pushed keys of a bucketed table are dealt to at most this many scans.
+_MOST_SCANS = 16
 
 # Ever finer ways to group keys: texts by their first characters, integers by their high bits.
 _PREFIX_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 10, 12, 14, 16, 20)
@@ -84,3 +88,19 @@ def may_have_key_of(wanted: DataFrame, key: str, most_pushed: int = MOST_PUSHED_
     if len(few) <= most_pushed:
         return _is_any_of(key, [value for (value,) in few])
     return _is_within(F.col(key), covering_ranges(wanted, key))
+
+
+def fetch_keys(table: DataFrame, wanted: DataFrame, key: str, buckets: int) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, of a bucketed table with few rows per key.
+
+    A scan reads the page of each of its keys in each of its buckets, and Bloom filters help only
+    if they rule all those keys out. So few keys get scans of their own, grouped by bucket.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    few = keys.select(F.pmod(F.hash(key), F.lit(buckets)), key).take(MOST_PUSHED_KEYS + 1)
+    if len(few) > MOST_PUSHED_KEYS:
+        nearby = table.where(_is_within(F.col(key), covering_ranges(keys, key)))
+        return nearby.join(keys, key, "left_semi")
+    values, size = [value for _, value in sorted(few)], -(-len(few) // _MOST_SCANS) or 1
+    shares = (values[start : start + size] for start in range(0, len(values) or 1, size))
+    return union_all(table.where(_is_any_of(key, share)).coalesce(1) for share in shares)
