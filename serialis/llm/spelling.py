@@ -130,18 +130,20 @@ def _with_roots(formed: DataFrame, longest_chain: int) -> DataFrame:
 def group_spellings(
     words: DataFrame, dominance: int = 10, words_per_range: int = WORDS_PER_RANGE
 ) -> DataFrame:
-    """Group a vocabulary of distinct ``word`` values, in any script, with their counts ``n``.
+    """Group a vocabulary of ``word`` values, in any script, with their counts ``n``.
 
     Two words are near if one inserted, deleted or replaced character makes one the other;
     ``n_near`` counts a word's near words. Its ``form`` is the commonest of them, on a tie the first
     in code-point order, if that one's count ``form_n`` is at least ``dominance`` times its own. Its
-    ``root`` is where following the forms ends. Rows without a word or a positive count are left
-    out.
+    ``root`` is where following the forms ends. The counts of a repeated word add up, so the
+    vocabularies of several corpora can simply be stacked. Rows without a word or a positive count
+    are left out.
     """
     if dominance <= 1:
         raise ValueError("a form must be commoner than its variants, or they could form a circle")
+    words = words.select("word", F.col("n").cast("long")).dropna().where("n > 0")
     with releasing_steps() as keep:
-        counts = materialize(words.select("word", F.col("n").cast("long")).dropna().where("n > 0"))
+        counts = materialize(words.groupBy("word").agg(F.sum("n").alias("n")))
         ranked = materialize(with_position(counts, "rank", [F.desc("n"), "word"]))
         release(counts)
         count, spread = ranked.agg(F.count("*"), F.max("n") / F.min("n")).first()

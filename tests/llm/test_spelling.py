@@ -55,6 +55,12 @@ def test_groups_equal_those_of_all_pairs(spark, words_per_range, dominance):
     assert bag(groups) == bag(by_all_pairs(counts, dominance))
 
 
+def test_the_counts_of_a_repeated_word_add_up(spark):
+    rows = [("colour", 10), ("color", 1), ("colour", 10), ("color", 1), ("colon", 3)]
+    groups = group_spellings(frame(spark, "word string, n long", rows))
+    assert bag(groups) == bag(by_all_pairs({"colour": 20, "color": 2, "colon": 3}))
+
+
 def test_whole_texts_and_odd_rows_are_counted(spark):
     texts = [*ODD_TEXTS * 2, "x" * 2999, "x" * 2999, "Über×All-ÜBERALLE1überallĀüberall " * 2]
     texts += [f"{prose(1, 200_000, 1100)} {'necessary, ' * 20} NECESARY neccessary", "necesary"]
