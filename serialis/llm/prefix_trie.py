@@ -95,13 +95,17 @@ def _cut(steps: DataFrame, height: int, block_steps: int) -> DataFrame:
     return single.withColumn("step", F.col("steps")[0]).drop("steps")
 
 
+def _symbol(role: Column, text: Column) -> Column:
+    return _digest(F.length(role), role, text)
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None, block_steps: int) -> DataFrame:
     """One row per conversation and node that it passes, the root included."""
     role, text = valid_text("role"), valid_text("text")
     digested = turns.select(
         F.col("conv_id").cast("bigint"),
         "turn",
-        _digest(F.length(role), role, text).alias("symbol"),
+        _symbol(role, text).alias("symbol"),
         F.regexp_count(text, F.lit(_WORD)).alias("words"),
     )
     digested = materialize(digested.dropna(subset="conv_id"))
@@ -191,6 +195,20 @@ def prefix_trie(
         return PrefixTrie(keep(materialize(described)), keep(materialize(endings)))
 
 
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, from the trie's own ``turns``.
+
+    Together with the ``endings`` they hold every conversation whole, and each shared turn once: the
+    parent of a node is the one with its ``parent_conv_id`` and one ``depth`` less. Only the root
+    has a null role and text.
+    """
+    said = [valid_text(name).alias(name) for name in ("role", "text")]
+    turns = turns.select(F.col("conv_id").cast("bigint"), "turn", *said)
+    placed = with_places(turns, _symbol(F.col("role"), F.col("text")))
+    last_turns = placed.selectExpr("conv_id", "place + 1 AS depth", "role", "text")
+    return trie.nodes.join(last_turns, ["conv_id", "depth"], "left")
+
+
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with ``ends_sha256``: the hash of the ids that end there, ascending, comma-joined.
 

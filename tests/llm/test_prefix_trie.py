@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from serialis.llm.prefix_trie import prefix_trie, with_ending_digests
+from serialis.llm.prefix_trie import prefix_trie, with_ending_digests, with_turns
 from tests.llm.support import ODD_TEXTS, with_clashing_columns, words_of
 from tests.support import bag, frame
 from tests.watching import watching
@@ -65,6 +65,31 @@ def test_repeated_rows_are_turns_and_ties_do_not_depend_on_row_order(spark):
     assert bag(nodes) == bag([*zip(range(4), [3] * 4, saved), (4, 2, 200_000), (4, 1, 0)])
 
 
+def test_every_conversation_can_be_read_back_from_the_nodes(spark):
+    chance = random.Random(3)
+    said = [("user", "hi"), (None, None), ("bot", ODD_TEXTS[5])]
+    rows = [
+        (conv_id, turn, *chance.choice(said))
+        for conv_id in range(60)
+        for turn in [None, 1, 1, 2][: chance.randint(1, 4)]
+    ]
+    turns = with_clashing_columns(frame(spark, TURNS, rows))
+    trie = prefix_trie(turns)
+    nodes = with_turns(trie, turns).collect()
+    named = {node.node: node for node in nodes}
+    placed = {(node.conv_id, node.depth): node for node in nodes}
+
+    read_back = []
+    for name, conv_id in trie.endings.collect():
+        node = named[name]
+        while node.depth:
+            read_back.append((conv_id, [None, 1, 1, 2][node.depth - 1], node.role, node.text))
+            node = placed[node.parent_conv_id, node.depth - 1]
+    assert bag(read_back) == bag((*key, role or "", text or "") for *key, role, text in rows)
+    assert len(nodes) == len(named) < len(rows) / 2
+    assert (placed[0, 0].role, placed[0, 0].text) == (None, None)
+
+
 def test_neither_a_huge_conversation_nor_many_copies_fall_to_one_task(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     huge = spark.range(60_000).selectExpr(
