@@ -94,10 +94,13 @@ def _slips(names: DataFrame, rare_share: float, shortest_slipped_name: int) -> D
     """Each rare name with every name that it is a slip of, found by looking all slips up."""
     slips = F.transform(_places("other"), lambda place: F.array(*map(F.xxhash64, _slips_at(place))))
     others = _as_others(names).where(F.length("other") >= shortest_slipped_name)
-    others = others.withColumn("slip", F.explode(F.array_distinct(F.flatten(slips))))
+    others = others.withColumn("origin", F.xxhash64("other"))
+    slipped = others.select("origin", F.explode(F.array_distinct(F.flatten(slips))).alias("slip"))
     (usual_rows,) = names.agg(F.median("standing.rows")).first()
     most_rows = F.greatest(F.lit(usual_rows), rare_share * F.col("other_standing.rows"))
-    pairs = names.withColumn("slip", F.xxhash64("name")).join(others, "slip").drop("slip")
+    # The planner takes the slips for no more rows than the names, and would broadcast them all.
+    found = names.withColumn("slip", F.xxhash64("name")).join(slipped.hint("merge"), "slip")
+    pairs = found.join(others.hint("merge"), "origin").drop("slip", "origin")
     return pairs.where(F.col("standing.rows") <= most_rows)
 
 
@@ -107,7 +110,7 @@ def _same_journal(names: DataFrame, name_issns: DataFrame) -> DataFrame:
     rivals = skew_join(skew_join(name_issns, disputed, ["issn"], "left_semi"), names, ["name"])
     forms = F.transform(_places("name"), lambda place: F.xxhash64(_without_letter("name", place)))
     rivals = rivals.withColumn("form", F.explode(F.array_distinct(forms)))
-    return rivals.join(_as_others(rivals), ["issn", "form"]).drop("issn", "form")
+    return rivals.join(_as_others(rivals).hint("merge"), ["issn", "form"]).drop("issn", "form")
 
 
 def _corrections(pairs: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
+from serialis import clean_rows
 from serialis.operators.publishers import group_spellings
 from serialis.plans.matching import group_publisher_spellings
-from tests.support import listing_of
+from tests.support import listing_of, numbered_rows
+from tests.watching import steps_of, watching
 
 HOUSE = "Tarnwick Open Press"
 
@@ -64,3 +67,12 @@ def test_the_largest_house_gathers_its_misspellings(spark, sample_dir, sample_sq
     assert len(gathered) > 5
     assert gathered == {name for (name,) in lookalikes.fetchall()}
     assert len(groups) == len({row.publisher for row in groups})
+
+
+def test_the_slips_of_all_names_are_never_broadcast(spark):
+    rows = clean_rows(numbered_rows(spark, 2000)).withColumn("publisher", F.md5("title"))
+    with watching(spark) as work:
+        assert group_spellings(rows).count() == 2000
+    broadcasts = work.steps("BroadcastExchange")
+    below = [step for broadcast in broadcasts for step in steps_of(broadcast)]
+    assert max(map(work.rows_out, below), default=0) <= 2 * 2000
