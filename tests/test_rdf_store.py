@@ -4,6 +4,7 @@ from serialis import RdfStore, open_stores
 from serialis.operators.graph import to_triples, with_subjects
 from serialis.sources.ntriples import write_triples
 from tests.support import bag, listing_of, values
+from tests.watching import watching
 
 FOREIGN = r"""
 # Terms of every kind.
@@ -95,3 +96,21 @@ def test_imported_journals_serve_a_catalogue(spark, tmp_path):
     RdfStore(spark, tmp_path / "store").import_files(inbox)
     journals = open_stores(spark, [tmp_path / "store"]).journals()
     assert journals.select("title", "publisher", "seal").collect() == [("Études", "House", True)]
+
+
+def test_an_import_writes_no_copy_of_its_lines_and_an_export_can_be_compressed(spark, tmp_path):
+    def size(folder, pattern):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob(pattern))
+
+    text = "".join(f'<urn:journal:{no}> <urn:title> "Title {no}" .\n' for no in range(20_000))
+    first, second = (RdfStore(spark, tmp_path / name) for name in ("first", "second"))
+    with watching(spark) as work:
+        first.import_files(deliver(tmp_path / "inbox", titles=text))
+    assert work.bytes_written < 1.2 * size("first", "*.parquet")
+
+    for _ in range(2):
+        first.export_files(tmp_path / "export", compression="gzip")
+    assert 0 < size("export", "part-*") < len(text) / 5
+    assert values(spark.read.text(str(tmp_path / "export")), "value") == sorted(text.splitlines())
+    second.import_files(tmp_path / "export")
+    assert bag(second.statements()) == bag(first.statements())

@@ -22,6 +22,7 @@ class Work:
 
     def __init__(self):
         self.plans, self.task_loads, self._metrics = {}, defaultdict(list), Counter()
+        self.bytes_written = 0
 
     def take_in(self, event):
         if "sparkPlanInfo" in event:
@@ -29,6 +30,7 @@ class Work:
         if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             shuffled = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
             self.task_loads[event["Stage ID"]].append(shuffled)
+            self.bytes_written += event["Task Metrics"]["Output Metrics"]["Bytes Written"]
             for metric in event["Task Info"]["Accumulables"]:
                 if metric["Name"] == "number of output rows":
                     self._metrics[metric["ID"]] += int(metric["Update"])
