@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from serialis.functions.checksums import checksum_of_rows
 from serialis.functions.text import or_blank
-from serialis.operators import trigrams
+from serialis.operators import anchors, trigrams
 from serialis.operators.keyed import skew_join
 from serialis.sources.tables import literal_column, literal_row
 from serialis.sources.workspace import materialize, releasing_steps, using_settings
@@ -19,26 +19,49 @@ _IDS_PER_TASK = 2**33
 _SORT_ORDERS = {
     "dictionary": ["term"],
     "postings": ["gram", "block"],
+    "common_anchors": ["anchor"],
+    "anchors": ["anchor", "text_id"],
     "texts": ["text_id"],
     "rows": ["text_id", "row_id"],
 }
 
 
+def _candidates_by_trigrams(stored: Snapshot, needles: DataFrame) -> DataFrame:
+    terms = trigrams.terms_of(needles)
+    dictionary = stored.read("dictionary").where(may_have_key_of(terms, "term"))
+    chosen = materialize(trigrams.choose_lists(terms, dictionary))
+    grams = chosen.select(F.explode("grams").alias("gram"))
+    postings = stored.read("postings").where(may_have_key_of(grams, "gram"))
+    return trigrams.candidates(chosen, postings)
+
+
+def _candidates_by_anchors(stored: Snapshot, needles: DataFrame) -> DataFrame:
+    offered = materialize(anchors.anchors_of(needles))
+    common = stored.read("common_anchors").where(may_have_key_of(offered, "anchor"))
+    chosen = materialize(anchors.choose_anchors(offered, common))
+    lists = stored.read("anchors").where(may_have_key_of(chosen, "anchor"))
+    return anchors.candidates(chosen, lists)
+
+
 class TextIndex(Store):
     """Trigram posting lists over the distinct lower-cased titles and publishers of each upload.
 
     An upload is indexed on its own and added beside the others. A search goes from the dictionary
     to the posting lists, to the candidate texts and to their rows. Each of these tables is sorted
-    by what the step before asks of it, so a rare phrase reads a few pages of each.
+    by what the step before asks of it, so a rare phrase reads a few pages of each. Long phrases
+    take the same way through the counts and lists of ``anchors``, which lead to far fewer texts.
     """
 
     TABLES = {
         "uploads": "checksum string, last_text_id bigint",
         "dictionary": "term string, gram string, texts bigint",
         "postings": "gram string, block bigint, places array<smallint>",
+        "common_anchors": "anchor bigint, texts bigint",
+        "anchors": "anchor bigint, text_id bigint",
         "texts": "text_id bigint, text string",
         "rows": "text_id bigint, field_name string, row_id bigint, journal_ids string",
     }
+    COMPRESSION = "zstd"
 
     def condense(self, table: str, rows: DataFrame) -> DataFrame:
         if table == "dictionary":
@@ -81,6 +104,8 @@ class TextIndex(Store):
         append_sorted("rows", skew_join(cells, texts, ["text"]))
         postings = append_sorted("postings", trigrams.posting_lists(texts))
         append_sorted("dictionary", trigrams.gram_dictionary(postings))
+        lists = append_sorted("anchors", anchors.anchor_lists(texts))
+        append_sorted("common_anchors", anchors.common_anchors(lists))
         return tally.get["last"]
 
     def search_all(self, phrases: DataFrame) -> DataFrame:
@@ -90,13 +115,11 @@ class TextIndex(Store):
         """
         stored = Snapshot(self)
         asked = phrases.select("phrase").dropna().distinct().withColumn("needle", F.lower("phrase"))
+        is_long = anchors.has_anchors("needle")
         with releasing_steps() as keep:
-            terms = trigrams.terms_of(asked)
-            dictionary = stored.read("dictionary").where(may_have_key_of(terms, "term"))
-            chosen = materialize(trigrams.choose_lists(terms, dictionary))
-            grams = chosen.select(F.explode("grams").alias("gram"))
-            postings = stored.read("postings").where(may_have_key_of(grams, "gram"))
-            candidates = keep(materialize(trigrams.candidates(chosen, postings)))
+            short = _candidates_by_trigrams(stored, asked.where(~is_long))
+            long = _candidates_by_anchors(stored, asked.where(is_long))
+            candidates = keep(materialize(short.unionByName(long)))
 
         is_candidate = may_have_key_of(candidates, "text_id")
         compared = skew_join(candidates, stored.read("texts").where(is_candidate), ["text_id"])

@@ -60,3 +60,20 @@ def test_an_upload_and_a_rare_phrase_read_little_of_the_store(spark, tmp_path):
 def test_only_indexed_fields_can_be_searched(spark, tmp_path):
     with pytest.raises(ValueError, match="license"):
         TextIndex(spark, tmp_path).search("cc", "license")
+
+
+def test_long_phrases_meet_few_texts_although_all_their_trigrams_are_common(spark, tmp_path):
+    chance = random.Random(7)
+    titles = ["".join(chance.choices("ab报😀", k=40)) for _ in range(2000)]
+    phrases = {title[no % 9 :][: 16 + no % 17] for no, title in enumerate(titles[:500])}
+    phrases |= {titles[0][5:20], titles[1] + "a"}
+    index = TextIndex(spark, tmp_path)
+    index.add(listing_of(spark, *({"title": title} for title in titles)))
+
+    asked = frame(spark, "phrase string", [[phrase] for phrase in phrases])
+    with watching(spark) as work:
+        hits = bag(index.search_all(asked).select("phrase", "row_id"))
+    assert hits == bag(
+        (phrase, no) for phrase in phrases for no, title in enumerate(titles, 1) if phrase in title
+    )
+    assert max(map(work.rows_out, work.steps("Generate") + work.steps("Join"))) < 20 * len(phrases)
