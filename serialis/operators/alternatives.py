@@ -21,6 +21,8 @@ from serialis.sources.workspace import materialize, materialize_counting, releas
 # A group is paired in full if that takes no more pairs than this for each of its sets.
 PAIRS_PER_SET = 16
 
+_MERIT = ("q1_categories", "alternative_ids")
+
 
 def _first_few(rows: DataFrame, key: str, order: list[Column | str], count: int) -> DataFrame:
     # Spark applies this limit in every task ahead of the shuffle, so a hot key does no harm.
@@ -44,7 +46,10 @@ def _split(members: DataFrame) -> DataFrame:
 def _candidate_sets(
     sought: DataFrame, offers: DataFrame, count: int, pairs_per_set: int
 ) -> DataFrame:
-    """Pairs of ``subjects`` and ``offered`` sets, among which are the best of each sought set."""
+    """Pairs of ``subjects`` and ``offered`` sets, among which are the best of each sought set.
+
+    An offered set comes with the merit of its best journal. A pair may occur more than once.
+    """
     sets = sought.withColumn("is_offer", F.lit(False)).unionByName(
         offers.withColumn("is_offer", F.lit(True)), allowMissingColumns=True
     )
@@ -73,15 +78,32 @@ def _candidate_sets(
         )
         offered = union_all(
             rows.select(
-                "group", F.col("subjects").alias("offered"), F.lit(to_others).alias("goes_on")
+                "group",
+                F.col("subjects").alias("offered"),
+                *_MERIT,
+                F.lit(to_others).alias("goes_on"),
             )
             for rows, to_others in [
                 (every, False), (every.where("NOT goes_on"), True), (best, True)
             ]
         )
-        met = skew_join(members.where("NOT is_offer"), offered, ["group", "goes_on"])
-        found.append(met.select("subjects", "offered"))
-    return union_all(found).distinct()
+        met = skew_join(members.where("NOT is_offer").drop(*_MERIT), offered, ["group", "goes_on"])
+        found.append(met.select("subjects", "offered", *_MERIT))
+    return union_all(found)
+
+
+def _closest_sets(pairs: DataFrame, count: int) -> DataFrame:
+    """Score the pairs, and keep for each sought set the ``count`` sets with the best journals.
+
+    Any other set has that many journals ahead of its best one. Each task drops such pairs as it
+    makes them, so they are never shuffled. The repeats of a pair share one rank.
+    """
+    shared = F.size(F.array_intersect("subjects", "offered"))
+    similarity = shared / (F.size("subjects") + F.size("offered") - shared)
+    scored = pairs.withColumns({"shared_categories": shared, "similarity": similarity})
+    order = Window.partitionBy("subjects").orderBy(F.desc("similarity"), *_by_merit())
+    ranked = scored.withColumn("rank", F.dense_rank().over(order))
+    return ranked.where(F.col("rank") <= count).drop("rank", *_MERIT).distinct()
 
 
 def fee_free_alternatives(
@@ -110,10 +132,8 @@ def fee_free_alternatives(
         offers = materialize(_first_few(fee_free, "subjects", _by_merit(), count))
         heads = offers.where("position = 1").drop("position", "alternative_title")
         pairs = _candidate_sets(charging.select("subjects").distinct(), heads, count, pairs_per_set)
-        shared = F.size(F.array_intersect("subjects", "offered"))
-        similarity = shared / (F.size("subjects") + F.size("offered") - shared)
-        scored = pairs.withColumns({"shared_categories": shared, "similarity": similarity})
-        scored = skew_join(scored, offers.withColumnRenamed("subjects", "offered"), ["offered"])
+        closest = _closest_sets(pairs, count)
+        scored = skew_join(closest, offers.withColumnRenamed("subjects", "offered"), ["offered"])
         best = _first_few(scored, "subjects", [F.desc("similarity"), *_by_merit()], count)
         best = keep(materialize(best.drop("offered")))
     return skew_join(charging, best, ["subjects"]).select(

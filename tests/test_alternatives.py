@@ -53,3 +53,15 @@ def test_journals_that_all_share_a_subject_are_not_paired(spark):
         found = fee_free_alternatives(journals).groupBy("alternative_ids").count()
         assert bag(found) == bag((f"0000{number}", 10_000) for number in range(3))
     assert max(map(work.rows_out, work.steps("Join"))) <= 40_000
+
+
+def test_pairs_that_cannot_win_are_not_shuffled(spark):
+    def entries(number):
+        return [{"id": name, "quartile": None} for name in ("Common", str(number))]
+
+    rows = [(f"{number:03d}", "", number >= 200, entries(number)) for number in range(400)]
+    journals = frame(spark, JOURNALS, rows)
+    with watching(spark) as work:
+        found = fee_free_alternatives(journals, pairs_per_set=1000).groupBy("alternative_ids")
+        assert bag(found.count()) == bag((f"00{number}", 200) for number in range(3))
+    assert max(map(sum, work.task_loads.values())) < 200 * 200 / 4
