@@ -68,6 +68,11 @@ def to_triples(journals: DataFrame) -> DataFrame:
     return properties.unpivot("subject", None, "predicate", "object_value")
 
 
+def has_distinct_subjects(journals: DataFrame) -> bool:
+    """Whether no ``subject`` has two rows, so that ``to_triples`` repeats and mixes nothing."""
+    return journals.groupBy("subject").count().where(F.col("count") > 1).isEmpty()
+
+
 def _in_cells(facts: DataFrame, most_gathered: int) -> DataFrame:
     """Add a ``cell`` so that every combination of a subject's values meets in exactly one.
 

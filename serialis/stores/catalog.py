@@ -11,7 +11,7 @@ from serialis.operators.journals import FIELDS
 from serialis.operators.ordering import compound_order
 from serialis.operators.records import from_assignments, to_assignments
 from serialis.sources.tables import SCHEMAS
-from serialis.sources.workspace import materialize, release
+from serialis.sources.workspace import materialize, releasing_steps
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.graph import GraphStore
 from serialis.stores.rdf import RdfStore
@@ -35,35 +35,45 @@ class CatalogStore(Store):
             "change string"
         ),
     }
+    COMPRESSION = "zstd"
 
     def adopt(self, triples: DataFrame, assignments: DataFrame) -> None:
         """Start from copies of an existing graph and flat table."""
-        with self.commit() as commit:
-            commit.replace("triples", triples.distinct())
-            self._rebuild(commit, from_assignments(commit.replace("assignments", assignments)))
+        with releasing_steps(), self.commit() as commit:
+            rows = materialize(graph.from_triples(commit.replace("triples", triples.distinct())))
+            records = from_assignments(commit.replace("assignments", assignments))
+            self._rebuild(commit, rows, records)
 
     def refresh(self, listing: DataFrame, records: DataFrame) -> None:
         """Add a listing behind the stored journals, replace all rankings, and rebuild.
 
         Rows that an earlier refresh has brought with the same source, id and fields add nothing.
         """
-        with self.commit() as commit:
-            stored = commit.read("triples")
-            prefix = graph.unused_prefix(stored)
-            renamed = F.regexp_replace("subject", rf"\A{graph.SUBJECT_PREFIX}\d+-", prefix)
-            known = graph.from_triples(stored).withColumn("subject", renamed)
-            delivered = graph.with_delivered_subjects(listing, prefix)
-            fresh = delivered.join(known, ["subject", *FIELDS], "left_anti")
-            commit.append("triples", graph.to_triples(fresh))
-
+        with releasing_steps(), self.commit() as commit:
+            rows = self._extend_graph(commit, listing)
             flat = to_assignments(records, "source_no", "record_id")
             order = compound_order(F.col("record_id"), F.col("cat_pos"))
             commit.replace("assignments", flat.withColumn("row_no", order))
-            self._rebuild(commit, records)
-
-    def _rebuild(self, commit: Commit, records: DataFrame) -> None:
-        listing = materialize(graph.to_listing(commit.read("triples")))
-        journals = Catalog(self.spark, (listing,), (records,)).journals()
+            self._rebuild(commit, rows, records)
+
+    def _extend_graph(self, commit: Commit, listing: DataFrame) -> DataFrame:
+        """Append the new rows of a listing, and return ``from_triples`` of the whole graph."""
+        stored = commit.read("triples")
+        prefix, any_prefix = graph.unused_prefix(stored), rf"\A{graph.SUBJECT_PREFIX}\d+-"
+        old = materialize(graph.from_triples(stored))
+        earlier = old.where(F.col("subject").rlike(any_prefix))
+        renamed = F.regexp_replace("subject", any_prefix, prefix)
+        known = materialize(earlier.withColumn("subject", renamed))
+        delivered = graph.with_delivered_subjects(listing, prefix).select("subject", *FIELDS)
+        fresh = materialize(delivered.join(known, delivered.columns, "left_anti"))
+        added = commit.append("triples", graph.to_triples(fresh))
+        # The new subjects are apart from the old ones, and only a shared one has values to combine.
+        if not graph.has_distinct_subjects(fresh):
+            fresh = materialize(graph.from_triples(added))
+        return old.unionByName(fresh)
+
+    def _rebuild(self, commit: Commit, rows: DataFrame, records: DataFrame) -> None:
+        journals = Catalog(self.spark, (graph.ranked_by_subject(rows),), (records,)).journals()
         values = F.struct(*journals.columns)
         old = commit.read("catalog").select("journal_ids", values.alias("old"))
         change = (
@@ -73,7 +83,6 @@ class CatalogStore(Store):
         )
         compared = journals.join(old, "journal_ids", "left").withColumn("change", change)
         commit.replace("catalog", compared)
-        release(listing)
 
     def journals(self) -> DataFrame:
         """The catalogue, with each journal's ``change`` in the last refresh."""

@@ -25,6 +25,7 @@ from serialis.stores.assignments import AssignmentStore
 from serialis.stores.store import Commit, Store
 from serialis.stores.validated import ValidatedJournalRows
 from tests.support import bag, csv_text, listing_of, make, record, values
+from tests.watching import watching
 
 
 class Numbers(Store):
@@ -289,3 +290,20 @@ def test_validation_parts_rows_into_two_tables(spark, tmp_path):
     store.validate(make(spark, "journal_rows", {"issn": "1000-0001"}, {"issn": "10000001"}, {}))
     assert values(store.read("valid"), "row_id") == [1]
     assert values(store.read("quarantine"), "row_id") == [2, 3]
+
+
+def test_a_refresh_does_not_shuffle_the_triples_that_it_adds(spark, tmp_path):
+    store, records = CatalogStore(spark, tmp_path), make(spark, "category_records")
+    rows = [{"issn": f"1000-{number:04d}"} for number in range(1000)]
+    with watching(spark) as work:
+        store.refresh(listing_of(spark, *rows), records)
+    assert store.journals().count() == 1000
+    assert max(map(sum, work.task_loads.values())) < 8 * 1000 / 2
+
+    twins = [
+        {"row_id": 1, "issn": "2000-0002", "title": title, "publisher": publisher}
+        for title, publisher in ("AZ", "BY")
+    ]
+    store.refresh(listing_of(spark, *twins), records)
+    changed = store.journals().where("change != 'unchanged'")
+    assert changed.select("title", "publisher", "change").collect() == [("A", "Y", "added")]
