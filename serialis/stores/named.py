@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from serialis.catalog import Catalog
 from serialis.functions.identifiers import is_journal_id
 from serialis.operators import graph, lookup_entries, lookups
-from serialis.operators.journals import FIELDS_SCHEMA
+from serialis.operators.journals import FIELDS, FIELDS_SCHEMA
 from serialis.operators.ordering import compound_order
 from serialis.operators.records import from_assignments, to_assignments
 from serialis.sources.tables import SCHEMAS, literal_column
@@ -34,13 +34,22 @@ class GraphTable(BucketedTable):
         delivered = triples.select("subject", "predicate", "object_value").distinct()
         with releasing_steps():
             delivered = materialize(delivered)
-            stored = self.triples().where(may_have_key_of(delivered, "subject"))
-            self.append(graph.with_field(delivered.join(stored, delivered.columns, "left_anti")))
+            self._add_distinct(delivered, subjects=delivered)
 
     def export(self, listing: DataFrame, delivery: int = 1) -> None:
         """Add a listing's rows under subjects of their own; those of lower deliveries win."""
         named = graph.with_delivered_subjects(listing, f"{graph.SUBJECT_PREFIX}{delivery}-")
-        self.add_triples(graph.to_triples(named))
+        self.create()
+        with releasing_steps():
+            named = materialize(named.select("subject", *FIELDS))
+            if graph.has_distinct_subjects(named):
+                self._add_distinct(graph.to_triples(named), subjects=named)
+            else:
+                self.add_triples(graph.to_triples(named))
+
+    def _add_distinct(self, triples: DataFrame, subjects: DataFrame) -> None:
+        stored = self.triples().where(may_have_key_of(subjects, "subject"))
+        self.append(graph.with_field(triples.join(stored, triples.columns, "left_anti")))
 
     def triples(self) -> DataFrame:
         """All stored triples. A filter on one ``subject`` reads only a few pages of its bucket."""

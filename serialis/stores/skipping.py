@@ -61,8 +61,14 @@ def covering_ranges(rows: DataFrame, key: str, most: int = MOST_PUSHED_RANGES) -
     else:
         beginnings = [F.shiftright(F.col("key").cast("bigint"), bits) for bits in _DROPPED_BITS]
     keys = rows.select(F.col(key).alias("key")).dropna()
+    # A rough count rules out the levels with far too many groups. The ends of the groups of the
+    # finest level that remains then stand for all keys, on that level and on every coarser one.
+    counts = keys.agg(*(F.approx_count_distinct(start, 0.1) for start in beginnings)).first()
+    beginnings = [start for start, count in zip(beginnings, counts) if count <= 2 * most]
+    ends = keys.groupBy(beginnings[-1]).agg(F.array(F.min("key"), F.max("key")).alias("ends"))
     groups = (
-        keys.select("key", F.posexplode(F.array(*beginnings)).alias("level", "beginning"))
+        ends.select(F.explode("ends").alias("key"))
+        .select("key", F.posexplode(F.array(*beginnings)).alias("level", "beginning"))
         .groupBy("level", "beginning")
         .agg(F.min("key").alias("lowest"), F.max("key").alias("highest"))
     )

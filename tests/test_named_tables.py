@@ -176,3 +176,16 @@ def test_one_lookup_reads_one_page_of_a_store_of_any_size(spark, table_name, tmp
         store.publish(Catalog(spark, (clean_rows(numbered_rows(spark, journals)),)))
         assert 0 < rows_read("0002-5000", "Title 2500") <= 500
         assert rows_read("0002-5001", None) == 0
+
+
+def test_an_exported_listing_is_shuffled_once_as_triples(
+    spark, table_name, tmp_path, no_broadcasts
+):
+    graph, rows = GraphTable(spark, table_name, tmp_path, buckets=2), numbered_rows(spark, 3000)
+    with watching(spark) as work:
+        graph.export(clean_rows(rows))
+    assert sum(map(sum, work.task_loads.values())) < 1.5 * 8 * 3000
+    assert max(map(work.rows_out, work.steps())) <= 8 * 3000
+
+    graph.export(listing_of(spark, *({"row_id": 3000, "title": title} for title in "AAB")))
+    assert graph.triples().count() == 8 * 3000 + 9
