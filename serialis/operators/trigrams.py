@@ -13,8 +13,7 @@ from serialis.operators.keyed import skew_join
 GRAM_LENGTH = 3
 # Further lists would cost more to read than the few false candidates that they remove.
 INTERSECTED_LISTS = 3
-
-_BLOCK_SIZE = 4096
+BLOCK_SIZE = 4096
 
 
 def _grams(text: str, shortest: int) -> Column:
@@ -34,8 +33,8 @@ def posting_lists(texts: DataFrame) -> DataFrame:
     characters that it contains is the beginning of one of its grams.
     """
     placed = texts.select(
-        F.expr(f"text_id DIV {_BLOCK_SIZE} AS block"),
-        F.expr(f"smallint(text_id % {_BLOCK_SIZE}) AS place"),
+        F.expr(f"text_id DIV {BLOCK_SIZE} AS block"),
+        F.expr(f"smallint(text_id % {BLOCK_SIZE}) AS place"),
         F.explode(F.array_append(_grams("text", 1), "")).alias("gram"),
     )
     places = F.sort_array(F.collect_list("place"))
@@ -83,7 +82,7 @@ def candidates(chosen: DataFrame, postings: DataFrame) -> DataFrame:
 
     def text_ids(rows: DataFrame) -> DataFrame:
         placed = rows.select("needle", "block", F.explode("places").alias("place"))
-        return placed.selectExpr("needle", f"block * {_BLOCK_SIZE} + place AS text_id")
+        return placed.selectExpr("needle", f"block * {BLOCK_SIZE} + place AS text_id")
 
     def first_lists(rows: DataFrame) -> DataFrame:
         return skew_join(postings, with_list(rows, 0), ["gram"])

@@ -16,6 +16,10 @@ SEARCHED_FIELDS = ("title", "publisher")
 
 # The ids that ``monotonically_increasing_id`` sets aside for each task.
 _IDS_PER_TASK = 2**33
+# To make posting lists, a task sorts a row per gram, which is far more than the stored texts that
+# it reads. So texts are kept in row groups of whole blocks, and each task reads only a few of them.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": str(2 * trigrams.BLOCK_SIZE)}
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "512k"}
 _SORT_ORDERS = {
     "dictionary": ["term"],
     "postings": ["gram", "block"],
@@ -100,9 +104,11 @@ class TextIndex(Store):
         tally = Observation()
         text_id = F.monotonically_increasing_id() + first_text_id
         numbered = cells.select("text").distinct().withColumn("text_id", text_id)
-        texts = commit.append("texts", numbered.observe(tally, F.max("text_id").alias("last")))
+        with using_settings(self.spark, _SMALL_ROW_GROUPS):
+            texts = commit.append("texts", numbered.observe(tally, F.max("text_id").alias("last")))
         append_sorted("rows", skew_join(cells, texts, ["text"]))
-        postings = append_sorted("postings", trigrams.posting_lists(texts))
+        with using_settings(self.spark, _SMALL_SPLITS):
+            postings = append_sorted("postings", trigrams.posting_lists(texts))
         append_sorted("dictionary", trigrams.gram_dictionary(postings))
         lists = append_sorted("anchors", anchors.anchor_lists(texts))
         append_sorted("common_anchors", anchors.common_anchors(lists))

@@ -77,3 +77,14 @@ def test_long_phrases_meet_few_texts_although_all_their_trigrams_are_common(spar
         (phrase, no) for phrase in phrases for no, title in enumerate(titles, 1) if phrase in title
     )
     assert max(map(work.rows_out, work.steps("Generate") + work.steps("Join"))) < 20 * len(phrases)
+
+
+def test_a_task_holds_the_grams_of_only_a_few_blocks_of_texts(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    rows = clean_rows(numbered_rows(spark, 100_000)).withColumn("title", F.md5("title"))
+    index = TextIndex(spark, tmp_path)
+    with watching(spark) as work:
+        index.add(rows)
+    grams = max(work.steps("Generate"), key=work.rows_out)
+    assert work.most_rows_in_a_task(grams) < work.rows_out(grams) / 2
+    assert index.search("abc", "title").count() == rows.where("title LIKE '%abc%'").count()

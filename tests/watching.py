@@ -22,7 +22,7 @@ class Work:
 
     def __init__(self):
         self.plans, self.task_loads, self._metrics = {}, defaultdict(list), Counter()
-        self.bytes_written = 0
+        self.bytes_written, self._task_peaks = 0, Counter()
 
     def take_in(self, event):
         if "sparkPlanInfo" in event:
@@ -33,7 +33,9 @@ class Work:
             self.bytes_written += event["Task Metrics"]["Output Metrics"]["Bytes Written"]
             for metric in event["Task Info"]["Accumulables"]:
                 if metric["Name"] == "number of output rows":
-                    self._metrics[metric["ID"]] += int(metric["Update"])
+                    number, rows = metric["ID"], int(metric["Update"])
+                    self._metrics[number] += rows
+                    self._task_peaks[number] = max(self._task_peaks[number], rows)
 
     def steps(self, kind=""):
         every = (step for plan in self.plans.values() for step in steps_of(plan))
@@ -43,6 +45,9 @@ class Work:
         numbers = {metric["accumulatorId"] for step in steps for metric in step["metrics"]}
         return sum(self._metrics[number] for number in numbers)
 
+    def most_rows_in_a_task(self, step):
+        return max(self._task_peaks[metric["accumulatorId"]] for metric in step["metrics"])
+
     def rows_read(self, folder):
         """The rows that scans have read from under a folder."""
         return self.rows_out(*(step for step in self.steps() if _scans(step, folder)))
