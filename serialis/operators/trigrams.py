@@ -93,4 +93,7 @@ def candidates(chosen: DataFrame, postings: DataFrame) -> DataFrame:
         met = skew_join(with_list(left, rank), further, ["gram", "block"])
         left = met.withColumn("places", F.array_intersect("places", "others")).drop("others")
         left = left.where(F.size("places") > 0)
-    return text_ids(left).unionByName(text_ids(first_lists(chosen.where(_is_short()))).distinct())
+    # United block by block, a short needle's lists stay arrays instead of taking a row per text.
+    in_any = F.array_distinct(F.flatten(F.collect_list("places"))).alias("places")
+    united = first_lists(chosen.where(_is_short())).groupBy("needle", "block").agg(in_any)
+    return text_ids(left).unionByName(text_ids(united))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from serialis import TextIndex, clean_rows
+from serialis.operators import trigrams
 from tests.support import bag, frame, listing_of, numbered_rows, values
 from tests.watching import watching
 
@@ -88,3 +89,14 @@ def test_a_task_holds_the_grams_of_only_a_few_blocks_of_texts(spark, tmp_path, c
     grams = max(work.steps("Generate"), key=work.rows_out)
     assert work.most_rows_in_a_task(grams) < work.rows_out(grams) / 2
     assert index.search("abc", "title").count() == rows.where("title LIKE '%abc%'").count()
+
+
+def test_the_lists_of_short_phrases_are_united_without_a_row_per_text(spark):
+    texts = spark.range(10_000).selectExpr("id AS text_id", "concat('tit ', id) AS text")
+    postings = trigrams.posting_lists(texts.where("text_id != 5")).localCheckpoint()
+    terms = trigrams.terms_of(frame(spark, "needle string", [[""], ["t"], ["t"], ["z"], [None]]))
+    chosen = trigrams.choose_lists(terms, trigrams.gram_dictionary(postings))
+    with watching(spark) as work:
+        found = bag(trigrams.candidates(chosen, postings))
+    assert found == bag((needle, no) for needle in ("", "t") for no in range(10_000) if no != 5)
+    assert max(map(work.rows_out, work.steps("Aggregate"))) < 10_000
