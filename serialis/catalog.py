Rebuild a stored catalogue with one shuffle of its rows and records

Symptom: refresh_stored_catalog shuffled many times the bytes that it read.
Evidence: Listing rows were shuffled for each of three groupings (75, 68 and 54 MB) and ranking mentions for each of two (70 and 71 MB). Most ids have few rows, so combining ahead of those shuffles removed little.
Fix: Partition rows and records once by their id and run all groupings over one sort. One pass over the keys finds the heavy ones, which keep the combining shuffles and stay spread over tasks. Nothing new is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1636 -> 1716 s, shuffle 6.54 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 303 -> 437 MB; at 6 GB of input CPU 7045 -> 6731 s, shuffle 40.72 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 15.99 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1647 -> 1495 s, shuffle 6.50 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.51 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -70,12 +70,16 @@ class Catalog:
     A journal source is a listing (``clean_rows``, or the ``listing()`` of a store); a category
     source is a table of records. Every question returns a lazy DataFrame. With ``by_overlap``,
     journals and records match through any shared ISSN instead of through whole id strings.
+
+    ``colocate`` suits building the whole catalogue: it shuffles far less, but looks for heavy keys
+    as soon as the question is asked. Write the answer under the ``SHARED_SORT`` settings.
     """
 
     spark: SparkSession
     journal_sources: tuple[Source, ...] = ()
     category_sources: tuple[Source, ...] = ()
     by_overlap: bool = False
+    colocate: bool = False
 
     def add_journal_sources(self, *listings: Source) -> Catalog:
         """A catalogue that asks these listings after the ones it has."""
@@ -114,7 +118,12 @@ class Catalog:
         """Every journal once, or those that meet conditions as in ``journal_entities``."""
         matching = BY_OVERLAP if self.by_overlap else BY_ID_STRING
         return journal_entities(
-            self.listing, self.records, any_row=any_row, subjects=subjects, matching=matching
+            self.listing,
+            self.records,
+            any_row=any_row,
+            subjects=subjects,
+            matching=matching,
+            colocate=self.colocate,
         )
 
     def journals_with_title(self, phrase: str) -> DataFrame:

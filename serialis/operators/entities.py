@@ -18,13 +18,14 @@ def journal_entities(
     any_row: Column | None = None,
     subjects: Sequence[Column] = (),
     matching: Matching = BY_ID_STRING,
+    colocate: bool = False,
 ) -> DataFrame:
     """Build the entities of all journals, or of those that meet the conditions.
 
     ``any_row`` must hold for some row of the journal, not necessarily for the first, whose values
     are returned. Each of ``subjects`` asks for some element of its ``categories`` or ``areas``,
     which are returned whole; put the most selective first. The conditions narrow down the id
-    strings before any rows or records are aggregated.
+    strings before any rows or records are aggregated. With ``colocate``, these are ``colocated``.
     """
     passing = listing if any_row is None else listing.where(any_row)
     if subjects:
@@ -35,8 +36,8 @@ def journal_entities(
     narrowed = any_row is not None or bool(subjects)
     rows = with_keys_in(listing, ids, ["journal_ids"]) if narrowed else identified(listing)
 
-    matched = matching.subjects(ids, records, prune=narrowed).drop("source_no")
-    entities = first_versions(rows).join(matched, "journal_ids", "left")
+    matched = matching.subjects(ids, records, prune=narrowed, colocate=colocate).drop("source_no")
+    entities = first_versions(rows, colocate=colocate).join(matched, "journal_ids", "left")
     for condition in subjects:
         entities = entities.where(condition)
     return entities.withColumns({name: or_empty(name) for name in ("categories", "areas")})

@@ -6,12 +6,12 @@ may describe one journal and disagree; the *journal* is the first of them by pre
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import ID_STRING, id_string
 from serialis.functions.text import is_yes, join_list, list_items, or_blank
-from serialis.operators.keyed import first_per_key
+from serialis.operators.keyed import colocated, first_per_key
 
 FIELDS = ("journal_ids", "title", "languages", "publisher", "seal", "license", "apc")
 FIELDS_SCHEMA = (
@@ -59,10 +59,31 @@ def first_rows(listing: DataFrame, *columns: str) -> DataFrame:
     return first_per_key(rows, ["journal_ids"], PRECEDENCE)
 
 
+def _without_copies_in_order(listing: DataFrame) -> DataFrame:
+    """Each source's first copy of every row, sorted as the later groupings need them."""
+    copies = Window.partitionBy(*VERSION_FIELDS, "languages", "source_no")
+    place = F.row_number().over(copies.orderBy(F.asc_nulls_last("row_id")))
+    return listing.select(*FIELDS, *PRECEDENCE, place.alias("place")).where("place = 1")
+
+
+def _first_pooled(cells: DataFrame) -> DataFrame:
+    in_order = "sort_array(collect_list(struct(source_no, row_id, languages))) AS cells"
+    versions = (
+        cells.groupBy(*VERSION_FIELDS)
+        .agg(F.expr(in_order))
+        .selectExpr("*", "cells[0].source_no AS source_no", "cells[0].row_id AS row_id")
+        .withColumn("languages", join_list("cells.languages"))
+        .drop("cells")
+    )
+    return first_per_key(versions, ["journal_ids"], PRECEDENCE)
+
+
 def first_versions(
     listing: DataFrame,
     split_languages: Callable[[Column], Column] = list_items,
     kept: Sequence[str] = (),
+    *,
+    colocate: bool = False,
 ) -> DataFrame:
     """The ``FIELDS`` of each id string's first row, with the languages of its whole version.
 
@@ -70,15 +91,14 @@ def first_versions(
     gathered, so a version holds each way of writing its languages once per source, and an id with
     many versions is spread over as many groups. Of versions that tie, as those of one graph subject
     do, the one with the smallest ``VERSION_FIELDS`` wins. ``kept`` may name ``PRECEDENCE`` columns.
+    ``colocate`` takes one shuffle instead of three, as described for ``colocated``.
     """
-    cells = listing.groupBy(*FIELDS, "source_no").agg(F.min("row_id").alias("row_id"))
-    in_order = "sort_array(collect_list(struct(source_no, row_id, languages))) AS cells"
-    versions = (
-        cells.groupBy(*VERSION_FIELDS)
-        .agg(F.expr(in_order))
-        .selectExpr("*", "cells[0].source_no AS source_no", "cells[0].row_id AS row_id")
-        .withColumn("languages", join_list("cells.languages"))
-        .drop("cells")
-    )
-    first = first_per_key(versions, ["journal_ids"], PRECEDENCE).select(*FIELDS, *kept)
+    if colocate:
+        first = colocated(
+            lambda rows: _first_pooled(_without_copies_in_order(rows)), listing, "journal_ids"
+        )
+    else:
+        cells = listing.groupBy(*FIELDS, "source_no").agg(F.min("row_id").alias("row_id"))
+        first = _first_pooled(cells)
+    first = first.select(*FIELDS, *kept)
     return first.withColumn("languages", F.array_distinct(split_languages(F.col("languages"))))

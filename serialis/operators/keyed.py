@@ -1,12 +1,15 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serialis.operators.salting import key_hash, salted_join
+from serialis.operators.salting import heavy_keys, key_hash, salted_join
+
+# With this setting, the aggregates of ``colocated`` rows share one sort instead of taking one each.
+SHARED_SORT = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
 
 _SKEW_SPLITTING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
@@ -34,6 +37,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key("max", rows, keys, order)
 
 
+def colocated(aggregate: Callable[[DataFrame], DataFrame], rows: DataFrame, key: str) -> DataFrame:
+    """``aggregate(rows)`` in one shuffle, for steps that all group by the key and other columns.
+
+    Where a key has few rows, each step's own shuffle would send nearly all of them again, so they
+    are brought together once. Heavy keys keep those shuffles, which combine and spread their rows.
+    Finding them takes one pass over the keys, which runs at once.
+    """
+    heavy = heavy_keys(rows, [key])
+    if not heavy:
+        return aggregate(rows.repartition(key))
+    is_heavy = key_hash([key]).isin(*heavy)
+    light = rows.where(~is_heavy).repartition(key)
+    return aggregate(light).unionByName(aggregate(rows.where(is_heavy)))
+
+
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -30,9 +30,13 @@ def _keyed_by_issn(records: DataFrame) -> DataFrame:
     return usable(records).withColumn("ids_key", F.explode(_record_issns()))
 
 
-def _merge_over_issns(ids: DataFrame, keyed: DataFrame) -> DataFrame:
+def _winners_by_issn(keyed: DataFrame) -> DataFrame:
+    return winning_mentions(mentions(keyed))
+
+
+def _merge_over_issns(ids: DataFrame, index: DataFrame) -> DataFrame:
     """Pool the subjects of a journal's ISSNs; it gathers one index row for each of them."""
-    matches = skew_join(BY_OVERLAP.keys_of(ids), winning_mentions(mentions(keyed)), ["ids_key"])
+    matches = skew_join(BY_OVERLAP.keys_of(ids), index, ["ids_key"])
     in_order = "sort_array(filter(named, m -> m.priority = -source_no))"
     last_of_each_name = """filter(named, (m, place) -> NOT (
         get(named, place + 1).name <=> m.name
@@ -49,7 +53,7 @@ def _merge_over_issns(ids: DataFrame, keyed: DataFrame) -> DataFrame:
     )
 
 
-BY_OVERLAP = Matching(_journal_issns, _keyed_by_issn, _merge_over_issns)
+BY_OVERLAP = Matching(_journal_issns, _keyed_by_issn, _winners_by_issn, _merge_over_issns)
 
 
 def _record_counts(ids: DataFrame, records: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serialis.functions.identifiers import candidates
-from serialis.operators.keyed import first_per_key, last_per_key, skew_join, with_keys_in
+from serialis.operators.keyed import colocated, first_per_key, last_per_key, skew_join, with_keys_in
 from serialis.operators.records import mentions, usable
 
 # The two sorted lists of an entity, drawn from an array of ``winners`` with one mention per name.
@@ -109,11 +109,15 @@ def categories_with_journal_counts(ids: DataFrame, records: DataFrame) -> DataFr
 
 @dataclass(frozen=True)
 class Matching:
-    """A way to pair journals with records: the keys of either side, and how a journal chooses."""
+    """A way to pair journals with records: the keys of either side, and how a journal chooses.
+
+    The ``index`` reduces keyed records to one row per ``ids_key``; ids then ``match`` such rows.
+    """
 
     journal_keys: Callable[[str], Column]
     keyed: Callable[[DataFrame], DataFrame]
-    choose: Callable[[DataFrame, DataFrame], DataFrame]
+    index: Callable[[DataFrame], DataFrame]
+    match: Callable[[DataFrame, DataFrame], DataFrame]
 
     def keys_of(self, ids: DataFrame) -> DataFrame:
         """One row per id string and ``ids_key`` under which it may find records."""
@@ -124,7 +128,14 @@ class Matching:
         reaching = with_keys_in(self.keys_of(ids), self.keyed(records), ["ids_key"])
         return reaching.select("journal_ids").distinct()
 
-    def subjects(self, ids: DataFrame, records: DataFrame, *, prune: bool = False) -> DataFrame:
+    def choose(self, ids: DataFrame, keyed: DataFrame, *, colocate: bool = False) -> DataFrame:
+        """Match ids to the index of keyed records, which ``colocate`` builds in one shuffle."""
+        index = colocated(self.index, keyed, "ids_key") if colocate else self.index(keyed)
+        return self.match(ids, index)
+
+    def subjects(
+        self, ids: DataFrame, records: DataFrame, *, prune: bool = False, colocate: bool = False
+    ) -> DataFrame:
         """``source_no``, ``categories`` and ``areas`` of each distinct id string that has a match.
 
         ``prune`` first discards the records that none of the ids can reach. That pays when the ids
@@ -133,9 +144,8 @@ class Matching:
         keyed = self.keyed(records)
         if prune:
             keyed = with_keys_in(keyed, self.keys_of(ids), ["ids_key"])
-        return self.choose(ids, keyed).select("journal_ids", "source_no", "categories", "areas")
+        chosen = self.choose(ids, keyed, colocate=colocate)
+        return chosen.select("journal_ids", "source_no", "categories", "areas")
 
 
-BY_ID_STRING = Matching(
-    candidates, usable, lambda ids, keyed: best_match(ids, subject_index(keyed))
-)
+BY_ID_STRING = Matching(candidates, usable, subject_index, best_match)

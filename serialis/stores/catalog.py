@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from serialis.catalog import Catalog
 from serialis.operators import graph
 from serialis.operators.journals import FIELDS
+from serialis.operators.keyed import SHARED_SORT
 from serialis.operators.ordering import compound_order
 from serialis.operators.records import from_assignments, to_assignments
 from serialis.sources.tables import SCHEMAS
-from serialis.sources.workspace import materialize, releasing_steps
+from serialis.sources.workspace import materialize, releasing_steps, using_settings
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.graph import GraphStore
 from serialis.stores.rdf import RdfStore
@@ -73,7 +74,8 @@ class CatalogStore(Store):
         return old.unionByName(fresh)
 
     def _rebuild(self, commit: Commit, rows: DataFrame, records: DataFrame) -> None:
-        journals = Catalog(self.spark, (graph.ranked_by_subject(rows),), (records,)).journals()
+        listing = graph.ranked_by_subject(rows)
+        journals = Catalog(self.spark, (listing,), (records,), colocate=True).journals()
         values = F.struct(*journals.columns)
         old = commit.read("catalog").select("journal_ids", values.alias("old"))
         change = (
@@ -82,7 +84,8 @@ class CatalogStore(Store):
             .otherwise("updated")
         )
         compared = journals.join(old, "journal_ids", "left").withColumn("change", change)
-        commit.replace("catalog", compared)
+        with using_settings(self.spark, SHARED_SORT):
+            commit.replace("catalog", compared)
 
     def journals(self) -> DataFrame:
         """The catalogue, with each journal's ``change`` in the last refresh."""
