Publish lookup answers with one shuffle of the rows and records

Symptom: publish_lookup_store shuffled many times the bytes that it read.
Evidence: Building the journals took three shuffles of the listing rows (65, 69 and 50 MB), and their subjects two of the ranking mentions (70 and 71 MB), although all five group by an id and further columns.
Fix: Partition rows and records once by their id and run the groupings over one sort; heavy ids keep the combining shuffles. Nothing new is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1674 -> 1682 s, shuffle 7.51 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.77 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 612 -> 587 MB; at 6 GB of input CPU 7566 -> 6160 s, shuffle 45.25 -> 30.48 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 10.64 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1822 -> 1510 s, shuffle 7.57 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.76 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 612 -> 587 MB.

@@ -197,7 +197,12 @@ class Catalog:
         few = not isinstance(ids, DataFrame)
         requests = literal_column(self.spark, "lookup_id", chosen(ids)) if few else ids
         return lookups.entities_by_id(
-            requests, self.listing, self.records, by_overlap=self.by_overlap, prune=few
+            requests,
+            self.listing,
+            self.records,
+            by_overlap=self.by_overlap,
+            prune=few,
+            colocate=self.colocate,
         )
 
     def entity(self, lookup_id: str) -> Row | None:

@@ -59,14 +59,18 @@ def best_id_strings(requests: DataFrame, index: DataFrame) -> DataFrame:
     return best.select("lookup_id", "journal_ids")
 
 
-def lookup_journals(requests: DataFrame, listing: DataFrame, *, prune: bool = False) -> DataFrame:
+def lookup_journals(
+    requests: DataFrame, listing: DataFrame, *, prune: bool = False, colocate: bool = False
+) -> DataFrame:
     """The fields of the best journal for each distinct ISSN-like request that has one.
 
     ``prune`` builds only the journals that were found, which pays when the requests are few.
+    ``colocate`` builds them from ``colocated`` rows, which pays when the requests are many.
     """
     found = best_id_strings(requests, id_index(listing))
     rows = with_keys_in(listing, found, ["journal_ids"]) if prune else listing
-    journals = first_versions(rows, list_pieces).withColumn("languages", join_list("languages"))
+    journals = first_versions(rows, list_pieces, colocate=colocate)
+    journals = journals.withColumn("languages", join_list("languages"))
     return skew_join(found, journals, ["journal_ids"]).select("lookup_id", *FIELDS)
 
 
@@ -91,11 +95,17 @@ def lookup_names(requests: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def _with_subjects(
-    journals: DataFrame, ids: DataFrame, records: DataFrame, matching: Matching, prune: bool
+    journals: DataFrame,
+    ids: DataFrame,
+    records: DataFrame,
+    matching: Matching,
+    prune: bool,
+    colocate: bool,
 ) -> DataFrame:
     """Add subjects by the one column of ``ids``, which the journals have as well."""
     (column,) = ids.columns
-    subjects = matching.subjects(ids.distinct().toDF("journal_ids"), records, prune=prune)
+    ids = ids.distinct().toDF("journal_ids")
+    subjects = matching.subjects(ids, records, prune=prune, colocate=colocate)
     joined = skew_join(
         journals, subjects.withColumnRenamed("journal_ids", column), [column], "left"
     )
@@ -109,18 +119,19 @@ def entities_by_id(
     *,
     by_overlap: bool = False,
     prune: bool = False,
+    colocate: bool = False,
 ) -> DataFrame:
     """One row per distinct requested id; ``kind`` tells which of the other columns apply.
 
     A journal's subjects are those of the id as it was asked. With ``by_overlap`` they are found
     through all ISSNs of the journal that answers it.
     """
-    journals = lookup_journals(requests, listing, prune=prune)
+    journals = lookup_journals(requests, listing, prune=prune, colocate=colocate)
     if by_overlap:
         ids, matching = journals.select("journal_ids"), BY_OVERLAP
     else:
         ids, matching = _asked_journals(requests), BY_ID_STRING
-    journals = _with_subjects(journals, ids, records, matching, prune)
+    journals = _with_subjects(journals, ids, records, matching, prune, colocate)
     asked = _asked_ids(requests).withColumn("name_key", F.lower("lookup_id"))
     named = skew_join(asked, name_index(records), ["name_key"], "left")
     is_name = ~is_journal_id("lookup_id")

@@ -1,6 +1,7 @@
 """The journal graph, the flat rankings and ready answers to lookups, as tables with a name."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,11 @@ from serialis.catalog import Catalog
 from serialis.functions.identifiers import is_journal_id
 from serialis.operators import graph, lookup_entries, lookups
 from serialis.operators.journals import FIELDS, FIELDS_SCHEMA
+from serialis.operators.keyed import SHARED_SORT
 from serialis.operators.ordering import compound_order
 from serialis.operators.records import from_assignments, to_assignments
 from serialis.sources.tables import SCHEMAS, literal_column
-from serialis.sources.workspace import materialize, releasing_steps
+from serialis.sources.workspace import materialize, releasing_steps, using_settings
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.bucketed import BucketedTable
 from serialis.stores.skipping import fetch_keys, may_have_key_of
@@ -103,7 +105,9 @@ class LookupTable(BucketedTable):
         """Replace all answers by those of a catalogue; the earlier ones stay if this fails."""
         with releasing_steps():
             known = materialize(lookups.known_ids(catalog.listing, catalog.records))
-            self.replace(catalog.entities(known))
+            answers = replace(catalog, colocate=True).entities(known)
+            with using_settings(self.spark, SHARED_SORT):
+                self.replace(answers)
 
     def entity(self, lookup_id: str) -> Row | None:
         """The stored answer for an id, or for a name in any case; ``None`` if there is none.

@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from serialis import Catalog, CatalogStore, clean_rows
+from serialis import Catalog, CatalogStore, LookupTable, clean_rows
 from serialis.operators.journals import FIELDS_SCHEMA, PRECEDENCE, first_versions
 from serialis.operators.keyed import SHARED_SORT
 from serialis.plans.inputs import open_catalog
@@ -75,3 +75,11 @@ def test_a_refresh_does_not_shuffle_rows_and_records_for_each_grouping(spark, tm
         store.refresh(listing, records_for(spark, listing))
     assert not shuffles_by(work, "title", "source_no") + shuffles_by(work, "ids_key", "name")
     assert store.journals().where(F.size("categories") == 2).count() == 3000
+
+
+def test_publishing_does_not_shuffle_rows_and_records_for_each_grouping(spark, table_name):
+    listing, store = clean_rows(numbered_rows(spark, 3000)), LookupTable(spark, table_name)
+    with watching(spark) as work:
+        store.publish(Catalog(spark, (listing,), (records_for(spark, listing),)))
+    assert not shuffles_by(work, "title") + shuffles_by(work, "ids_key", "name")
+    assert store.read().where(F.size("categories") == 2).count() == 3000
