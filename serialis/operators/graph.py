Reassemble a stored graph in one shuffle when no subject is oversized

Symptom: refresh_stored_catalog shuffled all stored triples twice each time it put journals together.
Evidence: The first shuffle (18 MB, in each of two passes) only joined the triples to the subjects with over 1,000 values of one property, and that table was empty.
Fix: The catalogue store looks for such subjects first and skips the join if there is none. Otherwise they are still dealt over tasks, and graph searches stay lazy.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1636 -> 1716 s, shuffle 6.54 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 303 -> 437 MB; at 6 GB of input CPU 7045 -> 6731 s, shuffle 40.72 -> 22.07 GB, spill 0.00 -> 0.00 GB, read 11.50 -> 15.99 GB, longest task 26 -> 19 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 1647 -> 1495 s, shuffle 6.50 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 2.51 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -73,17 +73,20 @@ def has_distinct_subjects(journals: DataFrame) -> bool:
     return journals.groupBy("subject").count().where(F.col("count") > 1).isEmpty()
 
 
-def _in_cells(facts: DataFrame, most_gathered: int) -> DataFrame:
+def _in_cells(facts: DataFrame, most_gathered: int, eager: bool) -> DataFrame:
     """Add a ``cell`` so that every combination of a subject's values meets in exactly one.
 
     The values of each property are dealt into as many shares as keep them few, and a cell is a
-    choice of one share per property. An ordinary subject has just the cell 0.
+    choice of one share per property. An ordinary subject has just the cell 0. If ``eager`` finds
+    that all subjects are ordinary, the facts need no ``cell`` and are returned as they are.
     """
     sizes = [f"count_if(predicate = '{predicate}')" for predicate in PREDICATES.values()]
     shares = [F.expr(f"greatest(1, ceil({size} / {most_gathered}))") for size in sizes]
     strides = F.array(*accumulate([*shares, F.lit(1)], mul, initial=F.lit(1)))
     oversized = facts.groupBy("subject").agg(strides.alias("strides"))
     oversized = oversized.where("array_max(strides) > 1")
+    if eager and oversized.isEmpty():
+        return facts
 
     place = f"int(array_position(array{tuple(_PROPERTIES)}, predicate))"
     dealt = skew_join(facts, oversized, ["subject"], "left").selectExpr(
@@ -99,8 +102,9 @@ def _in_cells(facts: DataFrame, most_gathered: int) -> DataFrame:
 
 
 def _combine(facts: DataFrame) -> DataFrame:
+    keys = facts.drop("predicate", "object_value").columns
     # Triples are unordered, so aggregating ahead of the shuffle would combine next to nothing.
-    by_subject = facts.repartition("subject", "cell").groupBy("subject", "cell")
+    by_subject = facts.repartition(*keys).groupBy(*keys)
     rows = by_subject.agg(F.collect_set(F.struct("predicate", "object_value")).alias("facts"))
 
     def values_of(field: str) -> Column:
@@ -120,11 +124,14 @@ def from_triples(
     triples: DataFrame,
     where: Mapping[str, Column] | None = None,
     most_gathered: int = MOST_GATHERED_VALUES,
+    *,
+    eager: bool = False,
 ) -> DataFrame:
     """The ``subject`` and fields of every journal, once per combination of its values.
 
     A journal that lacks a property gives no row. ``where`` maps fields to conditions on them. These
-    are tested as the triples are scanned, so only the subjects that pass are reassembled.
+    are tested as the triples are scanned, so only the subjects that pass are reassembled. ``eager``
+    looks for oversized subjects at once, and saves a shuffle of all triples if there is none.
     """
     facts = triples.select("subject", "predicate", "object_value")
     facts = facts.where(F.col("predicate").isin(*PREDICATES.values()) | _declares_journal())
@@ -133,7 +140,7 @@ def from_triples(
         valued = facts.withColumn(field, _typed(field, F.col("object_value")))
         possible = valued.where(~is_own | condition).drop(field)
         facts = with_keys_in(possible, valued.where(is_own & condition), ["subject"])
-    rows = _combine(_in_cells(facts, most_gathered))
+    rows = _combine(_in_cells(facts, most_gathered, eager))
     return rows.withColumns({flag: _typed(flag, F.col(flag)) for flag in FLAG_FIELDS})
 
 

@@ -20,6 +20,10 @@ from serialis.stores.store import Commit, Snapshot, Store, WrongKindOfStore
 from serialis.stores.uploads import CategoryStore, JournalStore, UploadedGraph
 
 
+def _reassembled(triples: DataFrame) -> DataFrame:
+    return materialize(graph.from_triples(triples, eager=True))
+
+
 class CatalogStore(Store):
     """A journal graph, a flat category table and the catalogue of both, which change together."""
 
@@ -41,7 +45,7 @@ class CatalogStore(Store):
     def adopt(self, triples: DataFrame, assignments: DataFrame) -> None:
         """Start from copies of an existing graph and flat table."""
         with releasing_steps(), self.commit() as commit:
-            rows = materialize(graph.from_triples(commit.replace("triples", triples.distinct())))
+            rows = _reassembled(commit.replace("triples", triples.distinct()))
             records = from_assignments(commit.replace("assignments", assignments))
             self._rebuild(commit, rows, records)
 
@@ -61,7 +65,7 @@ class CatalogStore(Store):
         """Append the new rows of a listing, and return ``from_triples`` of the whole graph."""
         stored = commit.read("triples")
         prefix, any_prefix = graph.unused_prefix(stored), rf"\A{graph.SUBJECT_PREFIX}\d+-"
-        old = materialize(graph.from_triples(stored))
+        old = _reassembled(stored)
         earlier = old.where(F.col("subject").rlike(any_prefix))
         renamed = F.regexp_replace("subject", any_prefix, prefix)
         known = materialize(earlier.withColumn("subject", renamed))
@@ -70,7 +74,7 @@ class CatalogStore(Store):
         added = commit.append("triples", graph.to_triples(fresh))
         # The new subjects are apart from the old ones, and only a shared one has values to combine.
         if not graph.has_distinct_subjects(fresh):
-            fresh = materialize(graph.from_triples(added))
+            fresh = _reassembled(added)
         return old.unionByName(fresh)
 
     def _rebuild(self, commit: Commit, rows: DataFrame, records: DataFrame) -> None:

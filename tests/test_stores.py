@@ -11,6 +11,7 @@ from serialis import (
     CategoryStore,
     GraphStore,
     JournalStore,
+    clean_rows,
     open_stores,
     upload_categories,
     upload_journals,
@@ -24,7 +25,7 @@ from serialis.stores import merging
 from serialis.stores.assignments import AssignmentStore
 from serialis.stores.store import Commit, Store
 from serialis.stores.validated import ValidatedJournalRows
-from tests.support import bag, csv_text, listing_of, make, record, values
+from tests.support import bag, csv_text, listing_of, make, numbered_rows, record, values
 from tests.watching import watching
 
 
@@ -307,3 +308,24 @@ def test_a_refresh_does_not_shuffle_the_triples_that_it_adds(spark, tmp_path):
     store.refresh(listing_of(spark, *twins), records)
     changed = store.journals().where("change != 'unchanged'")
     assert changed.select("title", "publisher", "change").collect() == [("A", "Y", "added")]
+
+
+def test_a_stored_graph_of_ordinary_subjects_is_shuffled_once(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store, records = CatalogStore(spark, tmp_path), make(spark, "category_records")
+    store.refresh(clean_rows(numbered_rows(spark, 3000)), records)
+    with watching(spark) as work:
+        store.refresh(listing_of(spark), records)
+    assert sum(map(sum, work.task_loads.values())) < 2 * 8 * 3000
+    assert values(store.journals(), "change") == ["unchanged"] * 3000
+
+
+@pytest.mark.parametrize("most_gathered", [1, 1000])
+def test_looking_for_oversized_subjects_first_gives_the_same_rows(
+    spark, awkward_dir, most_gathered
+):
+    stored = read_table(spark, awkward_dir, "journal_triples")
+    one = stored.where(F.col("subject") == from_triples(stored).first().subject)
+    triples = stored.union(one).union(one.withColumn("subject", F.lit(None)))
+    eager = from_triples(triples, most_gathered=most_gathered, eager=True)
+    assert bag(eager) == bag(from_triples(triples))
