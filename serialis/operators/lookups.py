Keep requested ids partitioned by id while their answers are joined

Symptom: publish_lookup_store shuffled every known id twice more than needed, and its last stage held the most memory.
Evidence: All 775,671 ids were shuffled by name (17 MB) and back by id (12 MB), although only 556 are not ISSNs or lists of them. The join with subjects added a hash key against skew, and so further sorts, although each id has one row.
Fix: Look up only the ids that are names among the subjects, and join all parts of an answer on the id alone. Matching by overlap keeps its skew handling.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1674 -> 1682 s, shuffle 7.51 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.77 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 612 -> 587 MB; at 6 GB of input CPU 7566 -> 6160 s, shuffle 45.25 -> 30.48 GB, spill 0.00 -> 0.00 GB, read 7.34 -> 10.64 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1822 -> 1510 s, shuffle 7.57 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.76 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 612 -> 587 MB.

@@ -106,9 +106,11 @@ def _with_subjects(
     (column,) = ids.columns
     ids = ids.distinct().toDF("journal_ids")
     subjects = matching.subjects(ids, records, prune=prune, colocate=colocate)
-    joined = skew_join(
-        journals, subjects.withColumnRenamed("journal_ids", column), [column], "left"
-    )
+    # Many requests can lead to one id string, but a ``lookup_id`` has one row and cannot be hot.
+    if column == "lookup_id":
+        joined = journals.join(subjects.withColumnRenamed("journal_ids", column), column, "left")
+    else:
+        joined = skew_join(journals, subjects, [column], "left")
     return joined.withColumns({name: or_empty(name) for name in ("categories", "areas")})
 
 
@@ -132,13 +134,11 @@ def entities_by_id(
     else:
         ids, matching = _asked_journals(requests), BY_ID_STRING
     journals = _with_subjects(journals, ids, records, matching, prune, colocate)
-    asked = _asked_ids(requests).withColumn("name_key", F.lower("lookup_id"))
-    named = skew_join(asked, name_index(records), ["name_key"], "left")
-    is_name = ~is_journal_id("lookup_id")
-    kind = F.when(is_name, F.col("kind")).when(F.isnotnull("journal_ids"), "journal")
-    described = {column: F.when(is_name, F.col(column)) for column in ("name", "quartile")}
-    answers = named.join(journals, "lookup_id", "left")
-    answers = answers.withColumns(described | {"kind": F.nvl(kind, F.lit("none"))})
+    named = lookup_names(requests, name_index(records))
+    asked = _asked_ids(requests).join(named, "lookup_id", "left")
+    answers = asked.join(journals, "lookup_id", "left")
+    otherwise = F.when(F.isnotnull("journal_ids"), "journal").otherwise("none")
+    answers = answers.withColumn("kind", F.nvl("kind", otherwise))
     return answers.select("lookup_id", "kind", *FIELDS, "categories", "areas", "name", "quartile")
 
 

@@ -80,3 +80,18 @@ def test_a_stored_graph_and_an_empty_catalogue_can_be_indexed(spark, table_name)
     assert index.entities(frame(spark, "lookup_id string", [[None]])).collect() == []
     index.publish(Catalog(spark))
     assert index.entity("1000-000") is None
+
+
+def test_only_names_are_looked_up_among_the_subjects(spark):
+    listing = clean_rows(numbered_rows(spark, 2000))
+    records = make(spark, "category_records", record(["0000-0010"], [("9999-9999", "Q1")]))
+    others = [["HEALTH"], ["HEALTH"], ["9999-9999"], ["?"], [""], [None]]
+    requests = frame(spark, "lookup_id string", others).union(listing.select("journal_ids"))
+    with watching(spark) as work:
+        answers = Catalog(spark, (listing,), (records,)).entities(requests).collect()
+    assert sum(row.kind == "journal" for row in answers) == 2000
+    assert bag((row.lookup_id, row.kind, row.name) for row in answers if not row.title) == bag(
+        [("HEALTH", "area", "Health"), *((asked, "none", None) for asked in ("9999-9999", "?", ""))]
+    )
+    by_name = [step for step in work.steps("Join") if "name_key" in step["simpleString"]]
+    assert 0 < work.rows_out(*by_name) < 10
